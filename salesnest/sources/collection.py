@@ -142,8 +142,7 @@ class Collection:
         if commit.updated and commit.key != list(key):
             raise ValueError(f"{self.path} was updated by {commit.key}; compact it first.")
         if len(commit.updated) >= MAX_UPDATE_FOLDERS:
-            commit.updated = [self._save(commit, self._current(commit, commit.updated))]
-            self._publish(commit, ())
+            commit = self._fold_updates(commit)
         commit.key = list(key)
         (commit.updated if commit.added else commit.added).append(self._save(commit, documents))
         self._publish(commit, batches)
@@ -160,6 +159,15 @@ class Collection:
         stored = set(Folder(self.spark, f"{self.path}/data").names())
         return [self._data_path(name) for name in sorted(stored - {*commit.added, *commit.updated})]
 
+    def _fold_updates(self, commit: _Commit) -> _Commit:
+        if _number(commit.added[-1]) > _number(commit.updated[0]):
+            # Rewritten now, an update would replace documents that were added after it.
+            self.compact()
+        else:
+            commit.updated = [self._save(commit, self._current(commit, commit.updated))]
+            self._publish(commit, ())
+        return self._latest()
+
     def _latest(self) -> _Commit:
         names = [name for name in self._commits.names() if name.endswith(".json")]
         return _Commit(**json.loads(self._commits.read_text(max(names)))) if names else _Commit()
@@ -187,9 +195,8 @@ class Collection:
         return reader.options(**self._options, recursiveFileLookup="true").load(paths)
 
     def _numbered(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders``, each with the commit number that begins its folder's name."""
         return union_all(
-            self._scan(commit, [name]).withColumn("_commit", F.lit(int(name.partition("-")[0])))
+            self._scan(commit, [name]).withColumn("_commit", F.lit(_number(name)))
             for name in folders
         )
 
@@ -210,6 +217,11 @@ class Collection:
         )
 
 
+def _number(folder: str) -> int:
+    """The number of the commit that wrote a folder."""
+    return int(folder.partition("-")[0])
+
+
 def _widened(stored: StructType, written: StructType) -> StructType:
     """The stored columns, then the new ones. A column may never change its type."""
     fields = {column.name: column for column in stored}
