@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.functions import orders as figures
+from salesnest.documents.continuations import document_totals
 from salesnest.functions.money import money_total
+from salesnest.functions.orders import order_month
 from salesnest.model import SalesTables
 from salesnest.reports.facts import lines_per_order
 
 
 def monthly_sales(tables: SalesTables, order_docs: DataFrame) -> DataFrame:
     """Orders, customers and value per month. An order's last document beats its other versions."""
-    version = F.struct(figures.order_month(), "customer_number", figures.order_value())
+    version = F.struct(order_month(), "customer_number", "line_value")
     numbered = order_docs.where(F.col("order_number").isNotNull())
     documents = (
-        numbered.select("order_number", "document_id", version.alias("version"))
+        document_totals(numbered)
+        .select("order_number", "document_id", version.alias("version"))
         .groupBy("order_number")
         .agg(F.max_by("version", "document_id").alias("version"))
         .select("version.*", F.lit(True).alias("is_document"))
@@ -25,7 +27,7 @@ def monthly_sales(tables: SalesTables, order_docs: DataFrame) -> DataFrame:
         )
         .join(lines_per_order(tables), "order_number", "left")
         .select(
-            figures.order_month(),
+            order_month(),
             "customer_number",
             F.col("purchased").alias("line_value"),
             F.lit(False).alias("is_document"),

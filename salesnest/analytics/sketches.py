@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.orders import order_month
 from salesnest.model import SalesTables
+from salesnest.operators.skew import spread_join
 from salesnest.reports import facts
 
 # 4,096 registers, and so at most about 4 kB per sketch.
@@ -34,12 +35,13 @@ def estimate_product_sales(tables: SalesTables) -> DataFrame:
 def monthly_line_country_summaries(tables: SalesTables) -> DataFrame:
     """Per month, product line and country: the lines, and sketches of orders and customers."""
     orders = tables.customer_orders.select("order_number", "customer_number", order_month())
-    ordered = facts.order_product_lines(tables).join(orders, "order_number")
+    orders = facts.with_customer(orders, tables, ["country"])
+    lines = facts.lines_with_product(tables, ["order_number"], ["product_line"]).drop("product_code")
     return (
-        facts.with_customer(ordered, tables, ["country"])
+        spread_join(lines, orders, "order_number", keys_from=tables.order_details)
         .groupBy("order_month", "product_line", "country")
         .agg(
-            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("line_count"),
             _sketch("order_number").alias("order_sketch"),
             _sketch("customer_number").alias("customer_sketch"),
         )

@@ -1,0 +1,126 @@
+"""Orders with a list that is too long for one row.
+
+A row must fit in a task, and a document store limits its size too. So a list that would exceed
+``spark.salesnest.maxListLength`` is not gathered. Its elements go, none left out, into
+*continuation* rows of about that length, which repeat the order's other columns and are built by
+many tasks. Only a collection that has such rows has the columns that mark them.
+
+To count documents or total them, use :func:`document_totals`, which is right either way. Code that
+unwinds the lists needs no change.
+"""
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesnest.functions.arrays import list_length
+from salesnest.functions.orders import line_figures, payment_figures
+from salesnest.operators.joins import with_match, without_match
+from salesnest.operators.nesting import chunked_lists
+from salesnest.plans.lineage import materialize
+
+LENGTH_SETTING = "spark.salesnest.maxListLength"
+DEFAULT_MAX_LIST_LENGTH = 100_000
+# Lengths are estimated from a sample that holds about this many elements of a full list.
+SAMPLED_PER_FULL_LIST = 400
+
+IS_CONTINUATION = "_is_continuation"
+# Tells the copies of an order apart if it is loaded twice.
+LOAD_ID = "_load_id"
+LISTS = ("order_details", "payments")
+
+
+def first_rows(orders: DataFrame) -> DataFrame:
+    """One row per document: all but the continuations."""
+    return orders.where(~_is_continuation()) if IS_CONTINUATION in orders.columns else orders
+
+
+def continuation_rows(orders: DataFrame) -> list[DataFrame]:
+    """The continuations, or no DataFrame where there cannot be any."""
+    return [orders.where(_is_continuation())] if IS_CONTINUATION in orders.columns else []
+
+
+def with_totals(orders: DataFrame, **further: Column) -> DataFrame:
+    """Add to each row the counts and sums of its whole document's lists.
+
+    ``further`` names more figures of a row, to be summed over the document in the same way.
+    """
+    figures = {
+        **(line_figures() if "order_details" in orders.columns else {}),
+        **(payment_figures() if "payments" in orders.columns else {}),
+        **further,
+    }
+    rows = orders.withColumns(figures)
+    if IS_CONTINUATION not in orders.columns:
+        return rows
+    identity = [name for name in ("order_number", "document_id", LOAD_ID) if name in orders.columns]
+    rows = rows.withColumn("_document", F.struct(*identity))
+    continued = materialize(rows.where(_is_continuation()).select("_document").distinct(), "continued")
+    totals = (
+        rows.select("_document", *figures)
+        .join(continued, "_document", "left_semi")
+        .groupBy("_document")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in figures)).alias("_whole"))
+    )
+    return (
+        rows.join(materialize(totals, "continued-totals"), "_document", "left")
+        .withColumns({name: F.coalesce(F.col("_whole")[name], name) for name in figures})
+        .drop("_document", "_whole")
+    )
+
+
+def document_totals(orders: DataFrame, **further: Column) -> DataFrame:
+    """One row per document, with its figures in place of its lists."""
+    return first_rows(with_totals(orders, **further)).drop(*LISTS, IS_CONTINUATION, LOAD_ID)
+
+
+def split_overflow(
+    orders: DataFrame, children: DataFrame, key: str, name: str
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the children that fit in the orders' list ``name``, and continuations for the rest.
+
+    Children do not fit if their key has too many, or if an order's list is full already.
+    """
+    limit = int(orders.sparkSession.conf.get(LENGTH_SETTING, str(DEFAULT_MAX_LIST_LENGTH)))
+    fraction = min(1.0, SAMPLED_PER_FULL_LIST / limit)
+    lengths = children.select(key, F.lit(1 / fraction).alias("length")).sample(fraction, seed=0)
+    if name in orders.columns:
+        full = orders.where(list_length(name) >= limit)
+        lengths = lengths.union(full.select(key, F.lit(limit + 1)))
+    chunks = (
+        lengths.groupBy(key)
+        .agg(F.ceil(F.sum("length") / limit).alias("chunks"))
+        .where(F.col(key).isNotNull() & (F.col("chunks") > 1))
+    )
+    if chunks.isEmpty():
+        return children, []
+    chunks = materialize(with_match(chunks, orders, key), "long-lists")
+    if chunks.isEmpty():
+        return children, []
+    overflow = chunked_lists(orders.drop(*LISTS), children, key, name, chunks)
+    return without_match(children, chunks, key), [overflow.withColumn(IS_CONTINUATION, F.lit(True))]
+
+
+def with_continuations(orders: DataFrame, continuations: Sequence[DataFrame]) -> DataFrame:
+    """The orders followed by their continuations, whose other list is empty."""
+
+    def add(rows: DataFrame, more: DataFrame) -> DataFrame:
+        absent = set(LISTS).intersection(orders.columns).difference(more.columns)
+        more = more.withColumns({name: F.array() for name in absent})
+        return rows.unionByName(more, allowMissingColumns=True)
+
+    return reduce(add, continuations, orders)
+
+
+def as_one_load(orders: DataFrame) -> DataFrame:
+    """Tie newly built orders to their continuations, if they have any."""
+    if IS_CONTINUATION not in orders.columns:
+        return orders
+    return orders.withColumn(LOAD_ID, F.lit(uuid.uuid4().hex))
+
+
+def _is_continuation() -> Column:
+    return F.col(IS_CONTINUATION).eqNullSafe(True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesnest.documents.continuations import IS_CONTINUATION, LISTS, LOAD_ID, first_rows
 from salesnest.functions.names import columns_except
 from salesnest.operators.nesting import unwind
 from salesnest.sources.store import Store
@@ -10,7 +11,7 @@ from salesnest.sources.store import Store
 
 def flat_orders(orders: DataFrame) -> DataFrame:
     """One row per document, without its lists."""
-    return orders.drop("order_details", "payments")
+    return first_rows(orders).drop(*LISTS, IS_CONTINUATION, LOAD_ID)
 
 
 def flat_lines(orders: DataFrame, *order_columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.functions.arrays import list_length
@@ -37,10 +37,21 @@ def with_product(lines: DataFrame, documents: SalesDocuments, *columns: str) ->
     return spread_join(lines, products, "product_code", keys_from=codes)
 
 
-def with_customer(rows: DataFrame, documents: SalesDocuments, *columns: str) -> DataFrame:
-    """Add columns of the customer to rows from the orders, dropping those of unknown customers."""
+def with_customer(
+    rows: DataFrame, documents: SalesDocuments, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """Add columns of the customer to lines, or to orders that still hold theirs.
+
+    Customers are weighed by their lines, so a few huge orders make one hot as many small ones do.
+    """
     customers = documents.customers.select("customer_number", *columns)
-    return spread_join(rows, customers, "customer_number", keys_from=documents.orders)
+    per_line = documents.orders.select("customer_number", F.explode_outer(product_codes()))
+    return spread_join(rows, customers, "customer_number", how, keys_from=per_line)
+
+
+def product_codes() -> Column:
+    """The list of the product codes on an order's lines."""
+    return F.col("order_details.product_code")
 
 
 def reps_with_customers(employees: DataFrame, customers: DataFrame) -> DataFrame:
@@ -58,9 +69,7 @@ def reps_with_customers(employees: DataFrame, customers: DataFrame) -> DataFrame
 
 def orders_with_products(documents: SalesDocuments) -> DataFrame:
     """Each order document with the known products that its lines name, once each."""
-    orders = documents.orders.select(
-        "document_id", "order_number", F.col("order_details.product_code").alias("codes")
-    )
+    orders = documents.orders.select("document_id", "order_number", product_codes().alias("codes"))
     products = documents.products.select(*PRODUCT_SUMMARY)
     return embed_by_key_list(
         orders, "document_id", F.col("codes"), products, "product_code", "matched_products"
@@ -110,12 +119,9 @@ def product_countries(documents: SalesDocuments) -> DataFrame:
     Pairs are made distinct before they are gathered, so a best seller's list is no longer than
     the list of countries.
     """
-    orders = documents.orders.select(
-        "customer_number", F.col("order_details.product_code").alias("codes")
-    )
-    countries = documents.customers.select("customer_number", "country")
+    orders = documents.orders.select("customer_number", product_codes().alias("codes"))
     return (
-        spread_join(orders, countries, "customer_number", "left")
+        with_customer(orders, documents, "country", how="left")
         .select(F.explode("codes").alias("product_code"), "country")
         .distinct()
         .groupBy("product_code")

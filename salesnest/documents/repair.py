@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.functions import orders as figures
+from salesnest.documents.continuations import LOAD_ID, document_totals, first_rows
 from salesnest.functions.names import columns_except
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Collection
@@ -13,12 +13,14 @@ def surviving_documents(orders: DataFrame) -> DataFrame:
     """The last inserted ``document_id`` of each order, with its ``copies`` and ``versions``.
 
     A document without an order number is an order of its own. Only ids and digests are shuffled,
-    already counted within each task, so an order may have any number of copies.
+    already counted within each task, so an order may have any number of copies. Versions are told
+    apart by their first rows, without their continuations.
     """
     unnumbered = F.when(F.col("order_number").isNull(), F.col("document_id")).alias("unnumbered")
     last = F.max("document_id").alias("document_id")
     return (
-        orders.groupBy("order_number", unnumbered, _content_digest(orders))
+        first_rows(orders)
+        .groupBy("order_number", unnumbered, _content_digest(orders))
         .agg(last, F.count("*").alias("copies"))
         .groupBy("order_number", "unnumbered")
         .agg(last, F.sum("copies").alias("copies"), F.count("*").alias("versions"))
@@ -34,11 +36,8 @@ def repair_orders(orders: DataFrame, target: Collection, mode: str = "error") ->
     survivors = materialize(surviving_documents(orders), "surviving-documents")
     kept = orders.join(survivors, "document_id", "left_semi").select(*columns_except(orders))
     target.write(kept, mode)
-    return (
-        target.read()
-        .select("document_id", "order_number", "status", figures.line_count(), figures.payment_count())
-        .join(survivors, "document_id")
-    )
+    summary = ["document_id", "order_number", "status", "line_count", "payment_count"]
+    return document_totals(target.read()).select(summary).join(survivors, "document_id")
 
 
 def _content_digest(orders: DataFrame) -> Column:
@@ -48,5 +47,5 @@ def _content_digest(orders: DataFrame) -> Column:
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
-    content = F.to_json(F.struct(*columns_except(orders, "document_id")), exact)
+    content = F.to_json(F.struct(*columns_except(orders, "document_id", LOAD_ID)), exact)
     return F.unhex(F.sha2(content, 256))

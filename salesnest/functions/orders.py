@@ -35,6 +35,18 @@ def payment_amount() -> Column:
     return list_sum("payments.amount").alias("payment_amount")
 
 
+def line_figures() -> dict[str, Column]:
+    return {
+        "line_count": line_count(),
+        "total_quantity": total_quantity(),
+        "line_value": order_value(),
+    }
+
+
+def payment_figures() -> dict[str, Column]:
+    return {"payment_count": payment_count(), "payment_amount": payment_amount()}
+
+
 def order_month() -> Column:
     """The first day of the order's month, null for an undated order."""
     return F.trunc("order_date", "month").alias("order_month")

@@ -51,7 +51,7 @@ def suggest_products(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     own_taste = F.when(is_catalogue, 0).otherwise(F.col("owned") * F.col("shelf_share"))
     best_first = Window.partitionBy("customer_number").orderBy(F.desc("weight"), "product_code")
     return (
-        spread_join(places, _shelves(history), ["shelf", "place"])
+        spread_join(places, materialize(_shelves(history), "shelf-places"), ["shelf", "place"])
         .groupBy("customer_number", "product_code")
         .agg(F.max(own_taste + PRIOR_PURCHASES * F.col("overall_share")).alias("weight"))
         .join(history, ["customer_number", "product_code"], "left_anti")

@@ -7,6 +7,7 @@ without staff. :mod:`salesnest.quality.losses` finds and keeps them.
 
 from pyspark.sql import DataFrame
 
+from salesnest.documents.continuations import as_one_load, split_overflow, with_continuations
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.operators.joins import with_match
 from salesnest.operators.nesting import embed_many, embed_one, embed_shared, paged_lists
@@ -32,13 +33,25 @@ def with_office(employees: DataFrame, offices: DataFrame) -> DataFrame:
 
 
 def order_documents(tables: SalesTables) -> DataFrame:
-    """The orders collection. Payments come last, because copying them makes documents large."""
+    """The orders collection as it is stored, with continuation rows for overlong lists.
+
+    Payments are embedded last, because copying them makes the documents large.
+    """
     orders = tables.customer_orders
-    return with_payments(with_lines(orders, tables.order_details), tables.payments, orders)
+    lines, more_lines = split_overflow(orders, tables.order_details, "order_number", "order_details")
+    payments, more_payments = split_overflow(orders, tables.payments, "customer_number", "payments")
+    documents = with_payments(with_lines(orders, lines), payments, orders)
+    return as_one_load(with_continuations(documents, more_lines + more_payments))
+
+
+def payment_documents(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Like :func:`order_documents`, for a collection that holds no lines."""
+    payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")
+    return as_one_load(with_continuations(with_payments(orders, payments), more_payments))
 
 
 def order_line_pages(tables: SalesTables, page_size: int = LINES_PER_PAGE) -> DataFrame:
-    """Each order's lines as documents of at most ``page_size``, for orders too large to embed."""
+    """Each order's lines in order, as numbered documents of ``page_size``, for paged display."""
     lines = with_match(tables.order_details, tables.customer_orders, "order_number")
     return paged_lists(lines, "order_number", "order_details", page_size, tables.order_details)
 

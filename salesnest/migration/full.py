@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.functions import orders as figures
+from salesnest.documents.continuations import document_totals
 from salesnest.functions.money import money_total
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.migration.embedding import to_documents
@@ -24,7 +24,7 @@ def migrate(tables: SalesTables, target: Store, mode: str = "error") -> SalesDoc
     """
     for name in COLLECTIONS:
         target.collection(name).check_writable(mode)
-    run_together(target.spark, tables.__getitem__, FLAT_TABLES)
+    tables.open(target.spark, FLAT_TABLES)
     documents = to_documents(tables)
 
     def store(name: str) -> None:
@@ -47,16 +47,16 @@ def describe_collections(documents: SalesDocuments) -> DataFrame:
 
 
 def _describe(name: str, documents: DataFrame) -> DataFrame:
-    def only_in(collection: str, term: Column) -> Column:
+    def only_in(collection: str, term: Column | str) -> Column | str:
         return term if name == collection else F.lit(0)
 
     has_office = F.col("office").isNotNull().cast("int")
-    return documents.agg(
+    return (document_totals(documents) if name == "orders" else documents).agg(
         F.lit(name).alias("collection"),
         F.count("*").alias("document_count"),
-        sum_or_zero(only_in("orders", figures.line_count())).alias("embedded_lines"),
-        sum_or_zero(only_in("orders", figures.payment_count())).alias("embedded_payments"),
+        sum_or_zero(only_in("orders", "line_count")).alias("embedded_lines"),
+        sum_or_zero(only_in("orders", "payment_count")).alias("embedded_payments"),
         sum_or_zero(only_in("employees", has_office)).alias("embedded_offices"),
-        money_total(only_in("orders", figures.order_value())).alias("line_value"),
-        money_total(only_in("orders", figures.payment_amount())).alias("payment_amount"),
+        money_total(only_in("orders", "line_value")).alias("line_value"),
+        money_total(only_in("orders", "payment_amount")).alias("payment_amount"),
     )

@@ -1,16 +1,24 @@
 """Keeping a stored orders collection current without migrating everything again.
 
-Each job reads the collection once and writes only the documents that it changes.
+Each job writes only the documents that it changes. Documents must be told apart by a
+``document_id`` or, if they have none, by their order number.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesnest.documents.continuations import (
+    continuation_rows,
+    first_rows,
+    split_overflow,
+    with_continuations,
+)
 from salesnest.functions.names import columns_except
 from salesnest.functions.nulls import differs
-from salesnest.migration.embedding import order_documents, with_lines, with_payments
+from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
 from salesnest.operators.joins import with_match, without_match
 from salesnest.operators.nesting import extend_lists
@@ -24,17 +32,17 @@ def load_orders(
 ) -> None:
     """Store one document per order. Appending neither replaces nor merges stored documents."""
     orders.check_writable(mode)
-    documents = order_documents(tables)
     if mode == "append" and orders.exists():
-        documents = _with_document_ids(documents, orders.read(with_deleted=True))
-    orders.write(documents, mode, batches)
+        numbered = _with_document_ids(tables.customer_orders, orders.read(with_deleted=True))
+        tables = tables.replacing(customer_orders=numbered)
+    orders.write(order_documents(tables), mode, batches)
 
 
 def add_payments(orders: Collection, payments: DataFrame, batch: Batch) -> None:
     """Add new payments to every stored order of their customer, once per ``batch``."""
     if orders.pending([batch]):
         affected = with_match(orders.read(), payments, "customer_number")
-        extended = extend_lists(affected, payments, "customer_number", "payments")
+        extended = _extended(affected, payments, "customer_number", "payments")
         orders.upsert(extended, _identity(affected), [batch])
 
 
@@ -43,7 +51,7 @@ def add_lines(orders: Collection, lines: DataFrame, unmatched: Collection, batch
     affected = with_match(orders.read(), lines, "order_number")
     with cached(affected):
         unmatched.write(without_match(lines, affected, "order_number"), "append", [batch])
-        extended = extend_lists(affected, lines, "order_number", "order_details")
+        extended = _extended(affected, lines, "order_number", "order_details")
         orders.upsert(extended, _identity(affected), [batch])
 
 
@@ -69,15 +77,14 @@ def apply_changes(orders: Collection, changes: DataFrame, tables: SalesTables) -
     """
     stored = orders.read(with_deleted=True)
     changed = materialize(_changed_documents(stored, changes), "changed-orders")
-    is_live = ~F.col(DELETED)
-    inserted = changed.where(is_live & F.col("_is_new"))
-    reassigned = changed.where(is_live & ~F.col("_is_new") & F.col("_is_reassigned"))
-    needs_payments = is_live & (F.col("_is_new") | F.col("_is_reassigned"))
-
-    unpaid = with_lines(inserted.drop("order_details"), tables.order_details).unionByName(reassigned)
-    rebuilt = with_payments(unpaid.drop("payments"), tables.payments, changed.where(needs_payments))
-    documents = changed.where(~needs_payments).unionByName(rebuilt).drop("_is_new", "_is_reassigned")
-    orders.upsert(_with_document_ids(documents, stored), _identity(stored))
+    needs_lines, needs_payments = F.col("_needs_lines"), F.col("_needs_payments")
+    unpaid = _emptied(changed.where(needs_payments), "payments")
+    new = _emptied(unpaid.where(needs_lines), "order_details")
+    new = _extended(new, tables.order_details, "order_number", "order_details")
+    lined = new.unionByName(unpaid.where(~needs_lines), allowMissingColumns=True)
+    paid = _extended(lined, tables.payments, "customer_number", "payments", keys_from=unpaid)
+    documents = paid.unionByName(changed.where(~needs_payments), allowMissingColumns=True)
+    orders.upsert(documents.drop("_needs_lines", "_needs_payments"), _identity(stored))
 
 
 def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -90,16 +97,37 @@ def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.struct("last_change_id", "customer_number", was_live.alias("was_live")).alias("_before"),
     )
     is_stale = F.col("last_change_id") <= F.col("_before.last_change_id")
-    return (
-        latest_changes(changes)
-        .drop("changed_at")
-        .withColumnRenamed("is_deleted", DELETED)
-        .join(before, "order_number", "left")
+    is_new = ~F.col("_before.was_live").eqNullSafe(True)
+    is_reassigned = differs(F.col("customer_number"), F.col("_before.customer_number"))
+    latest = latest_changes(changes).drop("changed_at").withColumnRenamed("is_deleted", DELETED)
+    changed = (
+        latest.join(before, "order_number", "left")
         .where(~is_stale.eqNullSafe(True))
-        .withColumn("_is_new", ~F.col("_before.was_live").eqNullSafe(True))
-        .withColumn("_is_reassigned", differs(F.col("customer_number"), F.col("_before.customer_number")))
-        .drop("_before")
+        .withColumn("_needs_lines", ~F.col(DELETED) & is_new)
+        .withColumn("_needs_payments", ~F.col(DELETED) & (is_new | is_reassigned))
     )
+    return _with_document_ids(changed.drop("_before"), stored, numbers_from=changes)
+
+
+def _emptied(documents: DataFrame, name: str) -> DataFrame:
+    return documents.withColumn(name, F.array().cast(documents.schema[name].dataType))
+
+
+def _extended(
+    documents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """The documents with ``children`` merged into their list ``name``, or into continuations.
+
+    ``keys_from`` is a cheaper table of the same documents, in which only the other list differs.
+    """
+    owners = first_rows(documents if keys_from is None else keys_from)
+    fitting, overflow = split_overflow(owners, children, key, name)
+    extended = extend_lists(first_rows(documents), fitting, key, name, owners)
+    return with_continuations(extended, continuation_rows(documents) + overflow)
 
 
 def _identity(stored: DataFrame) -> list[str]:
@@ -107,11 +135,20 @@ def _identity(stored: DataFrame) -> list[str]:
     return ["document_id" if "document_id" in stored.columns else "order_number"]
 
 
-def _with_document_ids(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """If stored documents have ids, give new ones higher ids, which mark them as inserted later."""
+def _with_document_ids(
+    orders: DataFrame, stored: DataFrame, numbers_from: DataFrame | None = None
+) -> DataFrame:
+    """If stored documents have ids, give new orders higher ones, marking them as inserted later.
+
+    An id follows from the order's number, so a task that runs again gives the same one. Where the
+    64 bits run out, the id stays null.
+    """
     if "document_id" not in stored.columns:
-        return documents
-    highest = stored.agg(F.max("document_id")).first()[0] or 0
-    fresh = F.try_add(F.lit(highest).cast("long"), F.monotonically_increasing_id() + 1)
-    has_id = "document_id" in documents.columns
-    return documents.withColumn("document_id", F.coalesce("document_id", fresh) if has_id else fresh)
+        return orders
+    highest_id = stored.agg(F.max("document_id")).first()[0] or 0
+    numbers = orders if numbers_from is None else numbers_from
+    lowest_number = numbers.agg(F.min("order_number")).first()[0] or 0
+    fresh = (F.col("order_number") + Decimal(highest_id + 1 - lowest_number)).try_cast("long")
+    if "document_id" in orders.columns:
+        fresh = F.coalesce("document_id", fresh)
+    return orders.withColumn("document_id", fresh)

@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesnest.functions import orders as figures
+from salesnest.documents.continuations import document_totals
 from salesnest.functions.arrays import list_length
 from salesnest.functions.money import money_total
+from salesnest.functions.orders import order_month
 from salesnest.migration import embedding, full, incremental, resumable
 from salesnest.model import SalesTables
-from salesnest.sources.collection import Batch
+from salesnest.sources.collection import Batch, Collection
 from salesnest.sources.schemas import ORDER_COLUMNS
 from salesnest.sources.store import Store
 
@@ -40,7 +41,7 @@ def migrate_employee_office(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_order_line_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's lines as documents of at most a hundred, so that no order is too large."""
+    """Each order's lines in order, as numbered documents of at most a hundred."""
     return embedding.order_line_pages(SalesTables.in_folder(spark, folder))
 
 
@@ -61,62 +62,43 @@ def migrate_and_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def migrate_from_text_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Export orders, lines and payments as text, migrate from that text, and total each order."""
-    tables = SalesTables.in_folder(spark, folder)
+    names = ("customer_orders", "order_details", "payments")
     dump = Store.scratch(spark, "dump", "dump")
-    dump.write_all({name: tables[name] for name in ("customer_orders", "order_details", "payments")})
-    orders = Store.scratch(spark, "collections").collection("orders")
-    incremental.load_orders(SalesTables.read(dump), orders)
-    return orders.read().select(
-        "order_number",
-        *ORDER_COLUMNS,
-        figures.line_count(),
-        figures.payment_count(),
-        figures.order_value(),
-        figures.payment_amount(),
-    )
+    dump.write_all(SalesTables.in_folder(spark, folder).open(spark, names))
+    from_text = SalesTables.of(**SalesTables.read(dump).open(spark, names))
+    orders = _new_collection(spark)
+    incremental.load_orders(from_text, orders)
+    figures = ("line_count", "payment_count", "line_value", "payment_amount")
+    return document_totals(orders.read()).select("order_number", *ORDER_COLUMNS, *figures)
 
 
 def migrate_append_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Append the migrated orders to the existing documents, and count what each number has."""
-    orders = Store.scratch(spark, "collections").collection("orders")
+    orders = _new_collection(spark)
     orders.write(Store(spark, folder).read("order_docs"))
     incremental.load_orders(SalesTables.in_folder(spark, folder), orders, "append")
-    return (
-        orders.read()
-        .groupBy("order_number")
-        .agg(F.count("*").alias("document_count"), *_embedded_counts())
-    )
+    return document_totals(orders.read()).groupBy("order_number").agg(*_counts())
 
 
 def migrate_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the orders by month in two sittings, and describe each stored month."""
-    tables = SalesTables.in_folder(spark, folder)
-    target = Store.scratch(spark, "collections")
-    resumable.migrate_by_month(tables, target.collection("orders"), max_steps=1)
-    resumable.migrate_by_month(tables, target.collection("orders"))
+    tables, orders = SalesTables.in_folder(spark, folder), _new_collection(spark)
+    resumable.migrate_by_month(tables, orders, max_steps=1)
+    resumable.migrate_by_month(tables, orders)
     return (
-        target.read("orders")
-        .groupBy(figures.order_month())
-        .agg(
-            F.count("*").alias("document_count"),
-            *_embedded_counts(),
-            money_total(figures.order_value()).alias("line_value"),
-        )
+        document_totals(orders.read())
+        .groupBy(order_month())
+        .agg(*_counts(), money_total("line_value").alias("line_value"))
     )
 
 
 def migrate_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the orders, merge the change feed in, and total each remaining order."""
-    tables = SalesTables.in_folder(spark, folder)
-    orders = Store.scratch(spark, "collections").collection("orders")
+    tables, orders = SalesTables.in_folder(spark, folder), _new_collection(spark)
     incremental.load_orders(tables, orders)
     incremental.apply_changes(orders, Store(spark, folder).read("order_changes"), tables)
-    return orders.read().select(
-        "order_number",
-        *ORDER_COLUMNS,
-        figures.line_count(),
-        figures.payment_count(),
-        figures.payment_amount(),
+    return document_totals(orders.read()).select(
+        "order_number", *ORDER_COLUMNS, "line_count", "payment_count", "payment_amount"
     )
 
 
@@ -124,23 +106,23 @@ def migrate_refresh_payments(
     spark: SparkSession, folder: str, new_from: date = FIRST_DAY_OF_NEW_PAYMENTS
 ) -> DataFrame:
     """Migrate the orders with the older payments, add the newer ones, and total each order."""
-    tables = SalesTables.in_folder(spark, folder)
+    tables, orders = SalesTables.in_folder(spark, folder), _new_collection(spark)
     is_new = (F.col("payment_date") >= new_from).eqNullSafe(True)
-    orders = Store.scratch(spark, "collections").collection("orders")
-    orders.write(embedding.with_payments(tables.customer_orders, tables.payments.where(~is_new)))
+    orders.write(embedding.payment_documents(tables.customer_orders, tables.payments.where(~is_new)))
     incremental.add_payments(orders, tables.payments.where(is_new), Batch(f"payments {new_from}"))
-    added = F.filter("payments.payment_date", lambda day: day >= new_from)
-    return orders.read().select(
-        "order_number",
-        "customer_number",
-        figures.payment_count(),
-        list_length(added).alias("added_payments"),
-        figures.payment_amount(),
+    added = list_length(F.filter("payments.payment_date", lambda day: day >= new_from))
+    return document_totals(orders.read(), added_payments=added).select(
+        "order_number", "customer_number", "payment_count", "added_payments", "payment_amount"
     )
 
 
-def _embedded_counts() -> list[Column]:
+def _new_collection(spark: SparkSession) -> Collection:
+    return Store.scratch(spark, "collections").collection("orders")
+
+
+def _counts() -> list[Column]:
     return [
-        F.sum(figures.line_count()).alias("embedded_lines"),
-        F.sum(figures.payment_count()).alias("embedded_payments"),
+        F.count("*").alias("document_count"),
+        F.sum("line_count").alias("embedded_lines"),
+        F.sum("payment_count").alias("embedded_payments"),
     ]

@@ -1,11 +1,14 @@
 """The two forms of the sales data: seven flat tables, and four collections of documents."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesnest.operators.nesting import embed_one
+from salesnest.plans.concurrency import run_together
+from salesnest.plans.lineage import materialize
 from salesnest.sources.schemas import DOCUMENT_SCHEMAS, KEY_COLUMNS, SCHEMAS, require_columns
 from salesnest.sources.store import Store
 
@@ -20,11 +23,15 @@ class _NamedFrames:
         return self._load(name)
 
     @classmethod
-    def of(cls, **frames: DataFrame):
+    def of(cls, **frames: DataFrame) -> Self:
         """From DataFrames that you have opened yourself."""
         return cls(frames.__getitem__)
 
-    def replacing(self, **frames: DataFrame):
+    def open(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Open several at once, and return them by name."""
+        return dict(zip(names, run_together(spark, self._load, names)))
+
+    def replacing(self, **frames: DataFrame) -> Self:
         """A copy with other DataFrames under some of the names."""
         return type(self)(lambda name: frames[name] if name in frames else self[name])
 
@@ -45,18 +52,22 @@ class SalesTables(_NamedFrames):
     """The flat tables. A payment belongs to a customer, not to an order."""
 
     @classmethod
-    def read(cls, store: Store, names: Mapping[str, str] | None = None) -> "SalesTables":
-        """From a store. ``names`` gives the stored name of any table that is called otherwise."""
+    def read(cls, store: Store, names: Mapping[str, str] | None = None) -> Self:
+        """From a store. ``names`` gives the stored name of any table that is called otherwise.
+
+        Jobs pass over a table several times, mostly over one column. So text and database tables
+        are first copied to Parquet, which also checks every record before anything is written.
+        """
 
         def load(name: str) -> DataFrame:
             rows = store.read((names or {}).get(name, name), SCHEMAS[name])
             require_columns(rows, name, KEY_COLUMNS[name])
-            return rows
+            return rows if store.is_columnar else materialize(rows, name)
 
         return cls(load)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "SalesTables":
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """From a folder of Parquet tables."""
         return cls.read(Store(spark, folder))
 
@@ -81,7 +92,7 @@ class SalesDocuments(_NamedFrames):
     """The collections. Orders embed ``order_details`` and ``payments``, employees an ``office``."""
 
     @classmethod
-    def read(cls, store: Store, names: Mapping[str, str] | None = None) -> "SalesDocuments":
+    def read(cls, store: Store, names: Mapping[str, str] | None = None) -> Self:
         """From a store. ``names`` gives the stored name of any collection called otherwise."""
 
         def load(name: str) -> DataFrame:
@@ -90,7 +101,7 @@ class SalesDocuments(_NamedFrames):
         return cls(load)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "SalesDocuments":
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """From a Parquet folder in which ``order_docs`` lies beside the flat tables."""
         store = Store(spark, folder)
 

@@ -51,16 +51,17 @@ def spread_join(
 ) -> DataFrame:
     """``many.join(few, on, how)``, where ``few`` has few rows per key and ``many`` any number.
 
-    If ``few`` is small, Spark broadcasts it. Otherwise each hot key of ``many`` is split, and only
-    the rows of ``few`` with that key are copied. When ``many`` is costly to compute, pass as
-    ``keys_from`` a stored table whose key columns are spread alike.
+    ``few`` is broadcast if it is within the session's threshold. Otherwise each hot key of ``many``
+    is split, and only the rows of ``few`` with that key are copied. When ``many`` is costly to
+    compute, pass as ``keys_from`` a stored table whose key columns are spread alike.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(few) or not _hash_alike(many, few, keys):
-        return many.join(few, keys, how)
-    pieces = hot_keys(many if keys_from is None else keys_from, keys)
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), keys, how)
+    sampled = many if keys_from is None else keys_from
+    pieces = hot_keys(sampled, keys) if _hash_alike(many, few, keys) else {}
     if not pieces:
         return many.join(few, keys, how)
     many, few = _salted(many, few, keys, pieces, "_salt")
@@ -82,6 +83,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]
     return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def _piece_of_row(rows: DataFrame, count: Column) -> Column:
+    """Deal the rows out evenly to ``count`` pieces, numbered from 0.
+
+    Unlike a random number, this is the same when a lost task runs again. The partition number sets
+    identical rows apart.
+    """
+    plain_types = (T.NumericType, T.StringType, T.DateType)
+    content = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, plain_types)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *content), count)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
@@ -101,10 +113,5 @@ def _salted(
         key = _key_hash(keys)
         by_key = F.create_map(*(F.lit(value).cast("long") for value in chain(*pieces.items())))
         count = F.when(key.isin(*pieces), by_key[key]).otherwise(count)
-    # Unlike a random number, this is the same when a lost task runs again. The partition number
-    # sets identical rows apart.
-    plain_types = (T.NumericType, T.StringType, T.DateType)
-    content = [quoted(f.name) for f in split.schema if isinstance(f.dataType, plain_types)]
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *content), count)
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    return split.withColumn(salt, piece), copied.withColumn(salt, every_piece)
+    return split.withColumn(salt, _piece_of_row(split, count)), copied.withColumn(salt, every_piece)

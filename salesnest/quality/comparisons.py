@@ -4,24 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.functions.money import TOTAL_TYPE, money_total
+from salesnest.functions.names import columns_except
+from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.reports import document, relational
 
 
 def compare_office_customers(tables: SalesTables, documents: SalesDocuments) -> DataFrame:
-    """Customers and foreign customers per office, as each model counts them.
+    """Customers and foreign customers per office, as each model counts them."""
+    country, office_country = F.col("country"), F.col("office_country")
+    offices = tables.offices.select("office_code", F.col("country").alias("office_country"))
+    staff = tables.employees.select("employee_number", "office_code")
+    flat = offices.join(_customers_served(staff, tables.customers), "office_code", "left")
+    before = _per_office(flat, "rel", country != office_country)
 
-    No figure here comes from orders or payments, so Spark drops those joins from both reports.
-    """
-    foreign = F.col("customers_from_different_country")
-    before = relational.office_sales(tables).select(
-        "office_code", F.col("nb_customers").alias("rel_customers"), foreign.alias("rel_foreign")
-    )
-    after = document.office_sales(documents).select(
-        "office_code",
-        F.col("number_of_customers").alias("doc_customers"),
-        foreign.alias("doc_foreign"),
+    staff = documents.employees.select(
+        "employee_number", "office.office_code", F.col("office.country").alias("office_country")
     )
+    after = _per_office(_customers_served(staff, documents.customers), "doc", document.is_foreign())
     verdict = (
         F.when(F.col("rel_customers").isNull(), "only_document")
         .when(F.col("doc_customers").isNull(), "only_relational")
@@ -73,5 +73,22 @@ def compare_country_payments(tables: SalesTables, documents: SalesDocuments) ->
     )
 
 
+def _customers_served(staff: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``customers`` per country and per value of the staff's other columns."""
+    rep = F.col("sales_rep_employee_number").alias("employee_number")
+    return (
+        staff.join(customers.groupBy(rep, "country").count(), "employee_number", "left")
+        .groupBy(*columns_except(staff, "employee_number"), "country")
+        .agg(F.sum("count").alias("customers"))
+    )
+
+
+def _per_office(served: DataFrame, model: str, is_foreign: Column) -> DataFrame:
+    return served.groupBy("office_code").agg(
+        sum_or_zero("customers").alias(f"{model}_customers"),
+        sum_or_zero(F.when(is_foreign, F.col("customers"))).alias(f"{model}_foreign"),
+    )
+
+
 def _same_or_different(before: str, after: str) -> Column:
     return F.when(F.col(before) == F.col(after), "same").otherwise("different")

@@ -28,7 +28,7 @@ def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls, distinct values and longest text of every column of the flat tables."""
     tables = SalesTables.in_folder(spark, folder)
-    return profiling.profile_columns({name: tables[name] for name in FLAT_TABLES})
+    return profiling.profile_columns(tables.open(spark, FLAT_TABLES))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.lookups import embedded_lines, with_customer, with_product
-from salesnest.functions import orders
+from salesnest.documents.continuations import document_totals, with_totals
+from salesnest.documents.lookups import embedded_lines, product_codes, with_customer, with_product
 from salesnest.functions.money import money_or_zero, money_total
 from salesnest.functions.nulls import differs, ranks_below, sum_or_zero
 from salesnest.model import SalesDocuments
@@ -58,7 +58,7 @@ def office_sales(documents: SalesDocuments) -> DataFrame:
         "office.city",
         F.col("office.country").alias("office_country"),
     )
-    is_foreign = F.col("office_code").isNull() | differs(F.col("country"), F.col("office_country"))
+    foreign_customers = F.when(is_foreign(), F.col("number_of_customers"))
     return (
         staff.join(_sales_per_rep(documents, "country"), "employee_number", "left")
         .groupBy("office_code", "city", "office_country")
@@ -66,14 +66,17 @@ def office_sales(documents: SalesDocuments) -> DataFrame:
             sum_or_zero("number_of_customers").alias("number_of_customers"),
             sum_or_zero("number_of_orders").alias("number_of_orders"),
             sum_or_zero("total_order_amount").cast("double").alias("total_order_amount"),
-            sum_or_zero(F.when(is_foreign, F.col("number_of_customers"))).alias(
-                "customers_from_different_country"
-            ),
+            sum_or_zero(foreign_customers).alias("customers_from_different_country"),
         )
         .orderBy("office_code")
     )
 
 
+def is_foreign() -> Column:
+    """Whether ``country`` is not the ``office_country``; always so where there is no office."""
+    return F.col("office_code").isNull() | differs(F.col("country"), F.col("office_country"))
+
+
 def product_sales(documents: SalesDocuments) -> DataFrame:
     """Distinct orders, quantity and distinct customers per sold product."""
     sold = (
@@ -95,9 +98,10 @@ def country_sales(documents: SalesDocuments, money: str = "double") -> DataFrame
     Within a document, a line counts once per payment and a payment once per line. ``money`` is
     the type of the two totals.
     """
-    ordered = with_customer(_cross_totals(documents), documents, "country")
+    countries = documents.customers.select("customer_number", "country")
+    ordered = spread_join(_cross_totals(documents), countries, "customer_number")
     return (
-        ordered.unionByName(documents.customers.select("country"), allowMissingColumns=True)
+        ordered.unionByName(countries, allowMissingColumns=True)
         .groupBy("country")
         .agg(
             F.count_distinct("order_number").alias("number_of_orders"),
@@ -119,7 +123,7 @@ def line_country_orders(
     """
     chosen = documents.products.where(F.col("product_line").isin(list(product_lines)))
     cells = (
-        _lines_by_cell(documents.replacing(products=chosen), F.col("order_number"))
+        _lines_by_cell(documents.replacing(products=chosen), "order_number")
         .distinct()
         .groupBy("product_line", "country")
         .agg(F.count("*").alias("number_of_orders"))
@@ -200,11 +204,14 @@ def overpaying_customers(documents: SalesDocuments) -> DataFrame:
 
 
 def _sales_per_rep(documents: SalesDocuments, *customer_columns: str) -> DataFrame:
-    per_customer = documents.orders.groupBy("customer_number").agg(
-        F.count("*").alias("orders"), F.sum(orders.payment_amount()).alias("paid")
+    per_customer = (
+        document_totals(documents.orders)
+        .groupBy("customer_number")
+        .agg(F.count("*").alias("orders"), F.sum("payment_amount").alias("paid"))
     )
+    columns = ["customer_number", "sales_rep_employee_number", *customer_columns]
     return (
-        documents.customers.select("customer_number", "sales_rep_employee_number", *customer_columns)
+        documents.customers.select(columns)
         .join(per_customer, "customer_number", "left")
         .groupBy(F.col("sales_rep_employee_number").alias("employee_number"), *customer_columns)
         .agg(
@@ -217,30 +224,28 @@ def _sales_per_rep(documents: SalesDocuments, *customer_columns: str) -> DataFra
 
 def _cross_totals(documents: SalesDocuments) -> DataFrame:
     """Per document, the sums that unwinding both of its lists together would give."""
-    return documents.orders.select(
+    return document_totals(documents.orders).select(
         "customer_number",
         "order_number",
-        (orders.order_value() * F.greatest(orders.payment_count(), F.lit(1))).alias("purchased"),
-        (orders.payment_amount() * F.greatest(orders.line_count(), F.lit(1))).alias("paid"),
+        (F.col("line_value") * F.greatest("payment_count", F.lit(1))).alias("purchased"),
+        (F.col("payment_amount") * F.greatest("line_count", F.lit(1))).alias("paid"),
     )
 
 
-def _lines_by_cell(documents: SalesDocuments, figure: Column) -> DataFrame:
-    """``product_line``, ``country`` and a ``figure`` of the document, for every known line."""
-    slim = documents.orders.select(
-        "customer_number", figure.alias("figure"), F.col("order_details.product_code").alias("codes")
-    )
-    lines = with_customer(slim, documents, "country").select(
-        "country", "figure", F.explode("codes").alias("product_code")
+def _lines_by_cell(documents: SalesDocuments, column: str) -> DataFrame:
+    """``product_line``, ``country`` and one ``column`` of the document, for every known line."""
+    orders = documents.orders.select("customer_number", column, product_codes().alias("codes"))
+    lines = with_customer(orders, documents, "country").select(
+        "country", column, F.explode("codes").alias("product_code")
     )
-    return with_product(lines, documents, "product_line").select("product_line", "country", "figure")
+    return with_product(lines, documents, "product_line").select("product_line", "country", column)
 
 
 def _paid_cells(documents: SalesDocuments) -> DataFrame:
     return (
-        _lines_by_cell(documents, orders.payment_amount())
+        _lines_by_cell(documents.replacing(orders=with_totals(documents.orders)), "payment_amount")
         .groupBy("product_line", "country")
-        .agg(money_total("figure").alias("total_paid_amount"))
+        .agg(money_total("payment_amount").alias("total_paid_amount"))
     )
 
 

@@ -14,6 +14,7 @@ from salesnest.model import SalesTables
 from salesnest.operators.skew import spread_join
 
 FACT_COUNTS = ("order_count", "empty_order_count", "line_count", "payment_count")
+VALUE_COLUMNS = ("quantity_ordered", "price_each")
 
 
 def lines_per_order(tables: SalesTables) -> DataFrame:
@@ -96,42 +97,29 @@ def with_customer(
     return spread_join(rows, customers, "customer_number", how, keys_from=tables.customer_orders)
 
 
-def order_product_lines(tables: SalesTables) -> DataFrame:
-    """``line_count`` and ``line_value`` per order number and product line, known orders or not.
-
-    An order has one row per product line here, so counting rows counts distinct orders.
-    """
-    lines = lines_with_product(
-        tables, ["order_number", "quantity_ordered", "price_each"], ["product_line"]
-    )
-    return lines.groupBy("order_number", "product_line").agg(
-        F.count("*").alias("line_count"), money_total(line_value()).alias("line_value")
-    )
-
-
 def customer_product_lines(tables: SalesTables) -> DataFrame:
-    """``order_count``, ``line_count`` and ``line_value`` per customer number and product line.
+    """Distinct orders as ``order_count``, and ``line_count``, per customer and product line.
 
-    Lines without a known order fall under a null customer number and count as no order.
+    Lines without a known order fall under a null customer number and count as no order. Grouping
+    by order right after the join on it needs no shuffle of its own.
     """
-    orders = tables.customer_orders.select("order_number", "customer_number", F.lit(1).alias("known"))
+    lines = lines_with_product(tables, ["order_number"], ["product_line"]).drop("product_code")
     return (
-        order_product_lines(tables)
-        .join(orders, "order_number", "left")
+        with_order(lines, tables, ["customer_number", F.lit(True).alias("is_known")], "left")
+        .groupBy("order_number", "customer_number", "is_known", "product_line")
+        .count()
         .groupBy("customer_number", "product_line")
-        .agg(
-            F.count("known").alias("order_count"),
-            F.sum("line_count").alias("line_count"),
-            money_total("line_value").alias("line_value"),
-        )
+        .agg(F.count("is_known").alias("order_count"), F.sum("count").alias("line_count"))
     )
 
 
 def spending_by_product_line(tables: SalesTables) -> DataFrame:
     """What each known customer ``purchased`` per product line, on lines worth more than 0."""
     sales = tables.replacing(order_details=tables.order_details.where(line_value() > 0))
+    lines = lines_with_product(sales, ["order_number", *VALUE_COLUMNS], ["product_line"])
     return (
-        customer_product_lines(sales)
+        with_order(lines.drop("product_code"), sales, ["customer_number"])
+        .groupBy("customer_number", "product_line")
+        .agg(money_total(line_value()).alias("purchased"))
         .join(tables.customers.select("customer_number", "country"), "customer_number")
-        .select("customer_number", "country", "product_line", F.col("line_value").alias("purchased"))
     )

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesTables
 from salesnest.operators.joins import without_match
+from salesnest.operators.skew import spread_join
+from salesnest.plans.lineage import materialize
+from salesnest.plans.sizing import fits_broadcast
 from salesnest.reports import facts
 from salesnest.reports.margins import TOP_PRODUCTS, best_mean_margins
 
@@ -127,8 +130,12 @@ def sales_at_loss(tables: SalesTables) -> DataFrame:
         tables, ["order_number", "price_each"], ["product_name", "buy_price"]
     ).where(F.col("price_each") < F.col("buy_price"))
     losses = facts.with_order(losses, tables, ["customer_number"], "left")
-    known_customer = F.col("customer_number").alias("known_customer")
-    return facts.with_customer(losses, tables, ["customer_name", known_customer], "left").select(
+    number = F.col("customer_number")
+    customers = tables.customers.select(number, "customer_name", number.alias("known_customer"))
+    if not fits_broadcast(customers):
+        # No stored table tells which customers are hot among the losses, so store the losses.
+        losses = materialize(losses, "loss-lines")
+    return spread_join(losses, customers, "customer_number", "left").select(
         "product_code",
         "product_name",
         "customer_name",

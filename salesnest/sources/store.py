@@ -39,6 +39,10 @@ class Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, label), format)
 
+    @property
+    def is_columnar(self) -> bool:
+        return self.format in ("parquet", "orc")
+
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
 

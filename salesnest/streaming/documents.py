@@ -49,5 +49,5 @@ def follow_order_changes(changes: DataFrame, states: Collection, run: StreamRun)
     latest = latest_changes(changes)
     states.create(latest.schema)
     return run.for_each_update(
-        latest, lambda rows, batch: states.upsert(rows, ["order_number"], [batch])
+        latest, states, lambda rows, batch: states.upsert(rows, ["order_number"], [batch])
     )

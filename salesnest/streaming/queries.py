@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesnest.functions import orders as figures
+from salesnest.documents.continuations import document_totals
 from salesnest.model import SalesTables
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.store import Store
@@ -21,15 +21,15 @@ def stream_migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = Store.scratch(spark, "collections").collection("orders")
     job = partial(documents.migrate_arriving_orders, tables=SalesTables.read(source), orders=orders)
     replay(source, ["customer_orders"], job)
-    return orders.read().select(
+    return document_totals(orders.read()).select(
         "order_number",
         "customer_number",
         "order_date",
         "status",
-        figures.line_count(),
-        figures.payment_count(),
-        figures.order_value(),
-        figures.payment_amount(),
+        "line_count",
+        "payment_count",
+        "line_value",
+        "payment_amount",
     )
 
 
@@ -40,8 +40,8 @@ def stream_embed_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     orders.write(documents.awaiting_lines(source.read("customer_orders"), SCHEMAS["order_details"]))
     job = partial(documents.embed_arriving_lines, orders=orders, unmatched=unmatched)
     replay(source, ["order_details"], job)
-    return orders.read().select(
-        "order_number", figures.line_count(), figures.total_quantity(), figures.order_value()
+    return document_totals(orders.read()).select(
+        "order_number", "line_count", "total_quantity", "line_value"
     )
 
 

@@ -1,6 +1,7 @@
 """Streams that keep stored reports current. Each batch rewrites only the rows that it changes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from salesnest.documents.lookups import embedded_lines
 from salesnest.functions.money import TOTAL_TYPE, line_value, money_total, unit_margin
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.operators.skew import spread_join
+from salesnest.plans.lineage import cached
 from salesnest.sources.collection import Batch, Collection
 from salesnest.streaming.runner import StreamRun
 
@@ -81,12 +83,10 @@ def track_balances(
             .groupBy("customer_number")
             .agg(*totals)
         )
-        updated = (
-            _combined(balances, movements, ["customer_number"], totals)
-            .withColumn("balance", F.col("paid") - F.col("purchased"))
-            .withColumn("is_overpaid", F.col("balance") > 0)
-        )
-        balances.upsert(updated, ["customer_number"], [batch])
+        balance = F.col("paid") - F.col("purchased")
+        with _combined(balances, movements, ["customer_number"], totals) as updated:
+            updated = updated.withColumns({"balance": balance, "is_overpaid": balance > 0})
+            balances.upsert(updated, ["customer_number"], [batch])
 
     return run.for_each_batch(entries, post)
 
@@ -125,12 +125,11 @@ def track_product_sales(
             F.max("quantity_so_far").alias("total_quantity_ordered"),
             F.sum("number_of_distinct_customers").alias("number_of_distinct_customers"),
         ]
-        updated = products.select("product_code", "product_name").join(
-            _combined(report, news, ["product_code"], figures), "product_code"
-        )
-        report.upsert(updated, ["product_code"], [batch])
+        with _combined(report, news, ["product_code"], figures) as updated:
+            named = products.select("product_code", "product_name").join(updated, "product_code")
+            report.upsert(named, ["product_code"], [batch])
 
-    return run.for_each_update(state, post)
+    return run.for_each_update(state, report, post)
 
 
 def monitor_changes(
@@ -167,9 +166,10 @@ def monitor_changes(
             F.sum("late_count").alias("late_count"),
             F.max("max_delay_micros").alias("max_delay_micros"),
         ]
-        report.upsert(_combined(report, news, day, figures), day, [batch])
+        with _combined(report, news, day, figures) as updated:
+            report.upsert(updated, day, [batch])
 
-    return run.for_each_update(_mark_new_groups(deliveries, deliveries.columns), post)
+    return run.for_each_update(_mark_new_groups(deliveries, deliveries.columns), report, post)
 
 
 def _mark_new_groups(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
@@ -184,9 +184,13 @@ def _mark_new_groups(rows: DataFrame, key: Sequence[str], *figures: Column) -> D
     return stamped.groupBy(*key).agg(is_new.alias("is_new"), *figures)
 
 
+@contextmanager
 def _combined(
     report: Collection, news: DataFrame, key: Sequence[str], figures: Sequence[Column]
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The ``figures`` over each row of ``news`` and the stored row with the same ``key``."""
-    stored = report.read().join(news, list(key), "left_semi")
-    return stored.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)
+    with cached(news):
+        # Computing the news first reads the batch exactly once, and tells the join their size.
+        news.count()
+        stored = report.read().join(news, list(key), "left_semi")
+        yield stored.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)

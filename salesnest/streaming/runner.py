@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesnest.plans.lineage import materialize
-from salesnest.sources.collection import Batch
+from salesnest.sources.collection import Batch, Collection
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -43,19 +42,26 @@ class StreamRun:
         """
         return self._start(rows, handle, "append")
 
-    def for_each_update(self, groups: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, for the changed groups of a streaming aggregation."""
+    def for_each_update(
+        self, groups: DataFrame, target: Collection, handle: BatchHandler
+    ) -> StreamingQuery:
+        """Start handing the changed groups of an aggregation to ``handle``, to store in ``target``.
 
-        def handle_once(changed: DataFrame, batch: Batch) -> None:
-            # Reading the batch is what advances the state. That must happen once and in full,
-            # even if the handler has stored the batch before and skips it.
-            handle(materialize(changed, "changed-groups"), batch)
+        Reading a batch is what advances the aggregation's state. So ``handle`` should read it only
+        once, and a repeated batch that ``target`` already has is read all the same.
+        """
+
+        def handle_or_drain(changed: DataFrame, batch: Batch) -> None:
+            if target.pending([batch]):
+                handle(changed, batch)
+            else:
+                changed.write.format("noop").mode("append").save()
 
-        return self._start(groups, handle_once, "update")
+        return self._start(groups, handle_or_drain, "update")
 
     def _start(self, rows: DataFrame, handle: BatchHandler, output_mode: str) -> StreamingQuery:
         def handle_numbered(batch_rows: DataFrame, number: int) -> None:
-            stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch_rows, Batch(f"stream {stream_id}", number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

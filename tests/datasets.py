@@ -211,6 +211,17 @@ ODD_ROWS = {
     ],
 }
 
+# The value that every third row gets in the skewed tables.
+HOT_VALUES = {
+    "employees": {"reports_to": 7000, "office_code": "1"},
+    "customers": {"sales_rep_employee_number": 7000, "country": None},
+    "customer_orders": {"customer_number": 200000},
+    "order_details": {"product_code": "MK43-00000000", "order_number": 5000000},
+    "payments": {"customer_number": None},
+    "order_changes": {"order_number": 5000000},
+    "order_docs": {"customer_number": 200000, "order_number": 5000000},
+}
+
 
 def typed(value, data_type: T.DataType):
     """A value from its shorthand: text for dates, any number for money, trailing nulls left out."""
@@ -245,3 +256,17 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_skewed(source: Path, folder: Path) -> str:
+    """Copy the tables in ``source`` to ``folder``, with a third of the rows on one key."""
+    for name in SCHEMAS:
+        stored = pq.read_table(source / f"{name}.parquet")
+        rows = stored.to_pylist()
+        for turn, (column, value) in enumerate(HOT_VALUES.get(name, {}).items()):
+            for place, row in enumerate(rows):
+                # The copies of a change have to stay equal.
+                if row.get("change_id", place) % 3 == turn:
+                    row[column] = value
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), folder / f"{name}.parquet")
+    return str(folder)

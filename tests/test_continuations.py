@@ -1,0 +1,78 @@
+"""Lists too long for one row are continued in others, and no figure changes."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from salesnest import Batch, SalesTables
+from salesnest.catalog import all_queries, defining_sql
+from salesnest.documents.continuations import LENGTH_SETTING, document_totals
+from salesnest.migration import incremental
+from salesnest.migration.embedding import order_documents
+from salesnest.sources.schemas import ORDER_DOCUMENT
+from tests.datasets import table
+from tests.support import assert_matches_sql, assert_rows, rows_of, settings
+
+STORING_QUERIES = (
+    "migrate_all",
+    "migrate_and_report",
+    "migrate_from_text_dump",
+    "migrate_append_orders",
+    "migrate_resume",
+    "migrate_upsert_changes",
+    "migrate_refresh_payments",
+    "migration_round_trip",
+    "compare_product_sales",
+    "compare_country_sales",
+    "stream_migrate_orders",
+    "stream_embed_late_lines",
+)
+
+
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_results_are_the_same_when_nearly_every_list_is_too_long(spark, odd_folder, name):
+    query = all_queries()[name]
+    with settings(spark, {LENGTH_SETTING: "1"}):
+        assert_matches_sql(query(spark, odd_folder), odd_folder, defining_sql(query))
+
+
+def copies_of_one_line(spark, order_number: int, count: int):
+    line = table(spark, "order_details", [(order_number, "P1", 1, 2, 1)])
+    values = [F.lit(value).cast(field.dataType) for value, field in zip(line.first(), line.schema)]
+    return spark.range(0, count, 1, 200).select(*values).toDF(*line.columns)
+
+
+def test_a_huge_order_is_built_in_bounded_rows_by_many_tasks(spark, shop, large_tables):
+    tables = shop.replacing(order_details=copies_of_one_line(spark, 1, 100_000))
+    with settings(spark, {LENGTH_SETTING: "5000"}):
+        orders = order_documents(tables)
+    rows = rows_of(orders.select(F.size("order_details"), F.spark_partition_id()))
+    assert max(length for length, _ in rows) <= 10_000
+    assert len({task for length, task in rows if length}) > 4
+    totals = document_totals(orders).where("order_number = 1")
+    assert_rows(totals.select("line_count", "line_value", "payment_count"), [(100_000, 200_000, 2)])
+
+
+def test_a_huge_unknown_order_leaves_the_documents_plain(spark, shop):
+    tables = shop.replacing(order_details=copies_of_one_line(spark, 404, 20_000))
+    with settings(spark, {LENGTH_SETTING: "5000"}):
+        assert order_documents(tables).columns == ORDER_DOCUMENT.names
+
+
+def test_an_order_loaded_twice_keeps_two_separate_totals(spark, odd_folder, store):
+    tables, orders = SalesTables.in_folder(spark, odd_folder), store.collection("orders")
+    once = document_totals(order_documents(tables))
+    with settings(spark, {LENGTH_SETTING: "2"}):
+        for _ in range(2):
+            incremental.load_orders(tables, orders, "append")
+    assert_rows(document_totals(orders.read()), once.union(once))
+
+
+def test_a_full_list_stops_growing(spark, shop, store):
+    orders, unmatched = store.collection("orders"), store.collection("unmatched")
+    incremental.load_orders(shop, orders)
+    with settings(spark, {LENGTH_SETTING: "3"}):
+        for number in range(3):
+            late = table(spark, "order_details", [(1, "P1", 1, 1)] * 2)
+            incremental.add_lines(orders, late, unmatched, Batch("late", number))
+    lengths = orders.read().where("order_number = 1").select(F.size("order_details"))
+    assert_rows(lengths, [(4,), (2,), (2,)])
