@@ -12,12 +12,14 @@ from salesnest.reports.facts import lines_with_product
 MIN_SHARED_ORDERS = 3
 
 
-def products_ordered_together(tables: SalesTables, min_orders: int = MIN_SHARED_ORDERS) -> DataFrame:
+def products_ordered_together(
+    tables: SalesTables, min_orders: int = MIN_SHARED_ORDERS
+) -> DataFrame:
     """The product pairs that share at least ``min_orders`` orders, of any size.
 
     ``lift`` is how many times more often they meet than unrelated products would.
     """
-    lines = lines_with_product(tables, ["order_number"], []).dropna()
+    lines = lines_with_product(tables, ["product_code", "order_number"], []).dropna()
     members = materialize(lines.toDF("item", "basket").distinct(), "order-products")
     orders_per_product = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "shared_orders")
@@ -27,7 +29,8 @@ def products_ordered_together(tables: SalesTables, min_orders: int = MIN_SHARED_
         keys = members.select(F.col("item").alias(product))
         pairs = spread_join(pairs, counts, product, keys_from=keys)
     all_orders = members.agg(F.count_distinct("basket").cast("double")).scalar()
-    lift = F.col("shared_orders") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    combinations = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("shared_orders") * all_orders / combinations
     return pairs.select(
         "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
     )

@@ -8,7 +8,7 @@ from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesTables
 from salesnest.operators.crosstab import full_grid
 from salesnest.plans.lineage import materialize
-from salesnest.reports import facts
+from salesnest.reports.facts import VALUE_COLUMNS, customer_product_lines, lines_with_product
 
 
 def line_country_totals(tables: SalesTables) -> DataFrame:
@@ -17,20 +17,20 @@ def line_country_totals(tables: SalesTables) -> DataFrame:
     An order has one customer and a customer one country. Rolling up in that order makes every
     distinct count a plain count, where a cube would shuffle each line a dozen times.
     """
-    lines = facts.lines_with_product(
-        tables, ["order_number", "quantity_ordered", "price_each"], ["product_line"]
-    )
+    orders = tables.customer_orders.select("order_number", "customer_number")
+    lines = lines_with_product(tables, ["order_number", *VALUE_COLUMNS], ["product_line"])
     cell = ["order_number", "product_line"]
     per_order = lines.groupingSets([cell, ["order_number"]], *cell).agg(
         (F.grouping("product_line") == 1).alias("all_lines"), F.sum(line_value()).alias("value")
     )
     per_customer = (
-        per_order.join(tables.customer_orders.select("order_number", "customer_number"), "order_number")
+        per_order.join(orders, "order_number")
         .groupBy("customer_number", "product_line", "all_lines")
         .agg(F.count("*").alias("orders"), F.sum("value").alias("value"))
         .join(tables.customers.select("customer_number", "country"), "customer_number")
     )
-    levels = F.when(F.col("all_lines"), F.lit(["country", "all"])).otherwise(F.lit(["cell", "line"]))
+    over_all_lines, per_line = F.lit(["country", "all"]), F.lit(["cell", "line"])
+    levels = F.when(F.col("all_lines"), over_all_lines).otherwise(per_line)
     grand_total_of_nothing = lines.sparkSession.range(1).select(F.lit("all").alias("total_level"))
     country = F.when(F.col("total_level").isin("cell", "country"), F.col("country"))
     return (
@@ -53,7 +53,7 @@ def line_country_independence(tables: SalesTables) -> DataFrame:
     """
     cell = ["product_line", "country"]
     observed = materialize(
-        facts.customer_product_lines(tables)
+        customer_product_lines(tables)
         .join(tables.customers.select("customer_number", "country"), "customer_number")
         .dropna(subset=cell)
         .groupBy(*cell)

@@ -27,8 +27,8 @@ def run_sql(spark: SparkSession, tables: SalesTables, statement: str) -> DataFra
 
 def payments_with_orders(tables: SalesTables) -> DataFrame:
     """Every payment beside every order of the same customer: the embedded payments, as rows."""
-    orders = tables.customer_orders.select("customer_number", "order_number", "order_date", "status")
+    order_columns = ["order_number", "order_date", "status"]
+    orders = tables.customer_orders.select("customer_number", *order_columns)
     payments = tables.payments.select("customer_number", "amount", "check_number", "payment_date")
-    return many_to_many_join(orders, payments, "customer_number").select(
-        *payments.columns, "order_number", "order_date", "status"
-    )
+    pairs = many_to_many_join(orders, payments, "customer_number")
+    return pairs.select(*payments.columns, *order_columns)

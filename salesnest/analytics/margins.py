@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 2_000
 def rank_lines_by_margin(tables: SalesTables) -> DataFrame:
     """All lines of known products, numbered from the best unit margin to the worst."""
     lines = lines_with_product(
-        tables, ["order_number", "quantity_ordered", "price_each"], ["buy_price"]
+        tables, ["order_number", "product_code", "quantity_ordered", "price_each"], ["buy_price"]
     ).select("order_number", "product_code", "quantity_ordered", unit_margin().alias("unit_margin"))
     tie_breaks = map(F.asc, ("product_code", "order_number", "quantity_ordered"))
     return with_position(lines, [F.desc("unit_margin"), *tie_breaks], "sort_position")

@@ -13,7 +13,7 @@ from salesnest.reports.facts import purchases_per_customer
 def management_chain(employees: DataFrame) -> DataFrame:
     """Every manager of every employee, with their distance and whether they report to nobody."""
     nodes = employees.select("employee_number", "reports_to").toDF("node", "parent")
-    managers = nodes.select(F.col("node").alias("ancestor"), F.col("parent").isNull().alias("is_top"))
+    managers = nodes.select("node", F.col("parent").isNull()).toDF("ancestor", "is_top")
     return spread_join(ancestors(nodes), managers, "ancestor").select(
         F.col("node").alias("employee_number"),
         F.col("ancestor").alias("manager_number"),

@@ -114,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
             _add_store(options, role, required=True)
         return options
 
-    command(migrate, "source", "target").add_argument("--mode", choices=WRITE_MODES, default="error")
+    options = command(migrate, "source", "target")
+    options.add_argument("--mode", choices=WRITE_MODES, default="error")
     options = command(migrate_by_month, "source", "target")
     options.add_argument("--months-per-step", type=int, default=resumable.MONTHS_PER_STEP)
     options.add_argument("--max-steps", type=int)
@@ -155,7 +156,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _store(arguments: Arguments, role: str) -> Store:
     given = vars(arguments)
-    return Store(build_session(), given[role], given[f"{role}_format"], dict(given[f"{role}_option"]))
+    options = dict(given[f"{role}_option"])
+    return Store(build_session(), given[role], given[f"{role}_format"], options)
 
 
 def _tables(arguments: Arguments) -> SalesTables:

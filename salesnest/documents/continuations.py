@@ -58,10 +58,10 @@ def with_totals(orders: DataFrame, **further: Column) -> DataFrame:
         return rows
     identity = [name for name in ("order_number", "document_id", LOAD_ID) if name in orders.columns]
     rows = rows.withColumn("_document", F.struct(*identity))
-    continued = materialize(rows.where(_is_continuation()).select("_document").distinct(), "continued")
+    continued = rows.where(_is_continuation()).select("_document").distinct()
     totals = (
         rows.select("_document", *figures)
-        .join(continued, "_document", "left_semi")
+        .join(materialize(continued, "continued-documents"), "_document", "left_semi")
         .groupBy("_document")
         .agg(F.struct(*(F.sum(name).alias(name) for name in figures)).alias("_whole"))
     )

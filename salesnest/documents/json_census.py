@@ -55,11 +55,12 @@ def field_census(lines: DataFrame, column: str = "body") -> DataFrame:
                     fields = list(fields_of(document))
                     values.update(fields)
                     documents.update(set(fields))
-            if values:
+            # A name may hold half a surrogate pair, which UTF-8 cannot express.
+            paths = [path.encode(errors="replace").decode() for path, _ in values]
+            if paths:
                 yield pa.record_batch(
                     {
-                        # A name may hold half a surrogate pair, which UTF-8 cannot express.
-                        "field_path": [path.encode(errors="replace").decode() for path, _ in values],
+                        "field_path": paths,
                         "json_type": [json_type for _, json_type in values],
                         "value_count": list(values.values()),
                         "document_count": [documents[field] for field in values],

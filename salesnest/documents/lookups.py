@@ -102,7 +102,8 @@ def lines_with_product_document(documents: SalesDocuments) -> DataFrame:
     )
     products = documents.products.select(*PRODUCT_SUMMARY)
     codes = embedded_lines(documents.orders, [])
-    return embed_one(lines, products, "product_code", "product", "inner", codes).drop("product_code")
+    embedded = embed_one(lines, products, "product_code", "product", "inner", keys_from=codes)
+    return embedded.drop("product_code")
 
 
 def line_payment_combinations(orders: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def export_order_docs_json(spark: SparkSession, folder: str) -> DataFrame:
 def load_order_json(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exported JSON orders, quarantine the bad ones, and give each line's verdict."""
     target = Store.scratch(spark, "json-load")
-    lines = Store(spark, folder).read("order_json")
-    return json_load.load_orders(lines, target.collection("orders"), target.collection("quarantine"))
+    orders, quarantine = target.collection("orders"), target.collection("quarantine")
+    return json_load.load_orders(Store(spark, folder).read("order_json"), orders, quarantine)
 
 
 def json_field_census(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT
         AS product_count,
     coalesce(list_sum([line.quantity_ordered FOR line IN order_details]), 0)::BIGINT
         AS total_quantity,
-    coalesce(list_sum([line.quantity_ordered::DECIMAL(20) * line.price_each FOR line IN order_details]), 0)
-        AS line_value,
+    coalesce(list_sum([
+        line.quantity_ordered::DECIMAL(20) * line.price_each FOR line IN order_details
+    ]), 0) AS line_value,
     coalesce(list_sum([payment.amount FOR payment IN payments]), 0) AS payment_amount
 FROM order_docs

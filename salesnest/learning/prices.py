@@ -79,5 +79,5 @@ def predict_later_prices(tables: SalesTables, cutoff: date) -> DataFrame:
 
 def _blend(estimate: str, evidence: str, prior: Column) -> Column:
     """Move from ``prior`` towards ``estimate`` as the ``evidence`` for it grows."""
-    weight = F.coalesce(evidence, F.lit(0))
-    return (weight * F.coalesce(estimate, F.lit(0.0)) + PRIOR_LINES * prior) / (weight + PRIOR_LINES)
+    trust = F.col(evidence) / (F.col(evidence) + PRIOR_LINES)
+    return prior + F.coalesce(trust * (F.col(estimate) - prior), F.lit(0.0))

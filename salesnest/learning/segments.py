@@ -17,7 +17,8 @@ MAX_DIMENSIONS = 512
 def spending_profiles(spending: DataFrame) -> DataFrame:
     """Per customer, the total ``purchased`` and the vector of its shares as ``features``."""
     dimension, dimensions = _dimension_of_product_line(spending)
-    amounts = F.map_from_entries(F.collect_list(F.struct("dimension", in_cents(F.col("purchased")))))
+    cents = in_cents(F.col("purchased"))
+    amounts = F.map_from_entries(F.collect_list(F.struct("dimension", cents)))
     # Dividing whole cents gives customers with equal proportions the very same vector.
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(dimensions - 1)),
@@ -28,7 +29,7 @@ def spending_profiles(spending: DataFrame) -> DataFrame:
         .agg(F.sum("purchased").alias("purchased"))
         .groupBy("customer_number")
         .agg(amounts.alias("amounts"), money_total("purchased").alias("purchased"))
-        .withColumn("cents", in_cents(F.col("purchased")))
+        .withColumn("cents", cents)
         .select("customer_number", "purchased", array_to_vector(shares).alias("features"))
     )
 
@@ -39,8 +40,8 @@ def segment_customers(tables: SalesTables, segments: int = SEGMENTS, seed: int =
     profiles = materialize(spending_profiles(materialize(spending, "spending")), "profiles")
     if profiles.isEmpty():
         return profiles.select("customer_number", "purchased", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
+    return k_means.fit(profiles).transform(profiles).drop("features")
 
 
 def _dimension_of_product_line(spending: DataFrame) -> tuple[Column, int]:

@@ -55,10 +55,13 @@ def with_late_probability(training: DataFrame, orders: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to tell apart: use the rule of succession.
         chance = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
         return orders.withColumn("late_probability", F.lit(chance))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(weightCol="orders", regParam=0.002, maxIter=50, tol=1e-4)
-    scored = Pipeline(stages=[hasher, regression]).fit(cases).transform(orders)
-    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("late_probability"))
+    stages = [
+        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS),
+        LogisticRegression(weightCol="orders", regParam=0.002, maxIter=50, tol=1e-4),
+    ]
+    scored = Pipeline(stages=stages).fit(cases).transform(orders)
+    chance_of_late = vector_to_array("probability")[1]
+    return scored.select(*orders.columns, chance_of_late.alias("late_probability"))
 
 
 def predict_late_shipments(tables: SalesTables, cutoff: date) -> DataFrame:

@@ -37,9 +37,9 @@ def order_documents(tables: SalesTables) -> DataFrame:
 
     Payments are embedded last, because copying them makes the documents large.
     """
-    orders = tables.customer_orders
-    lines, more_lines = split_overflow(orders, tables.order_details, "order_number", "order_details")
-    payments, more_payments = split_overflow(orders, tables.payments, "customer_number", "payments")
+    orders, lines, payments = tables.customer_orders, tables.order_details, tables.payments
+    lines, more_lines = split_overflow(orders, lines, "order_number", "order_details")
+    payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")
     documents = with_payments(with_lines(orders, lines), payments, orders)
     return as_one_load(with_continuations(documents, more_lines + more_payments))
 

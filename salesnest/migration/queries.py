@@ -108,8 +108,9 @@ def migrate_refresh_payments(
     """Migrate the orders with the older payments, add the newer ones, and total each order."""
     tables, orders = SalesTables.in_folder(spark, folder), _new_collection(spark)
     is_new = (F.col("payment_date") >= new_from).eqNullSafe(True)
-    orders.write(embedding.payment_documents(tables.customer_orders, tables.payments.where(~is_new)))
-    incremental.add_payments(orders, tables.payments.where(is_new), Batch(f"payments {new_from}"))
+    old, new = tables.payments.where(~is_new), tables.payments.where(is_new)
+    orders.write(embedding.payment_documents(tables.customer_orders, old))
+    incremental.add_payments(orders, new, Batch(f"payments from {new_from}"))
     added = list_length(F.filter("payments.payment_date", lambda day: day >= new_from))
     return document_totals(orders.read(), added_payments=added).select(
         "order_number", "customer_number", "payment_count", "added_payments", "payment_amount"

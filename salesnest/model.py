@@ -53,16 +53,12 @@ class SalesTables(_NamedFrames):
 
     @classmethod
     def read(cls, store: Store, names: Mapping[str, str] | None = None) -> Self:
-        """From a store. ``names`` gives the stored name of any table that is called otherwise.
-
-        Jobs pass over a table several times, mostly over one column. So text and database tables
-        are first copied to Parquet, which also checks every record before anything is written.
-        """
+        """From a store. ``names`` gives the stored name of any table that is called otherwise."""
 
         def load(name: str) -> DataFrame:
             rows = store.read((names or {}).get(name, name), SCHEMAS[name])
             require_columns(rows, name, KEY_COLUMNS[name])
-            return rows if store.is_columnar else materialize(rows, name)
+            return _columnar(rows, store, name)
 
         return cls(load)
 
@@ -96,7 +92,8 @@ class SalesDocuments(_NamedFrames):
         """From a store. ``names`` gives the stored name of any collection called otherwise."""
 
         def load(name: str) -> DataFrame:
-            return store.read((names or {}).get(name, name), DOCUMENT_SCHEMAS[name])
+            rows = store.read((names or {}).get(name, name), DOCUMENT_SCHEMAS[name])
+            return _columnar(rows, store, name)
 
         return cls(load)
 
@@ -115,3 +112,11 @@ class SalesDocuments(_NamedFrames):
     @property
     def orders(self) -> DataFrame:
         return self["orders"]
+
+
+def _columnar(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Copy a text or database table to Parquet, which also checks every record.
+
+    Jobs pass over a table several times, mostly over one column, and should parse it only once.
+    """
+    return rows if store.is_columnar else materialize(rows, name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesnest.functions.arrays import list_length
+from salesnest.functions.nulls import ranks_below
 from salesnest.operators.nesting import sorted_list
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
@@ -26,55 +27,65 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     sizes = materialize(sizes.where(F.col("size") > block_size), "large-baskets")
-    sized = spread_join(members, sizes, "basket", "left")
-    large = materialize(sized.where(F.col("size").isNotNull()), "large-basket-members")
+    large = materialize(spread_join(members, sizes, "basket"), "large-basket-members")
+    small = spread_join(members, sizes, "basket", "left_anti")
 
     # Spark applies this rank limit before the shuffle, so a hot item does not flood a task.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
-    set_aside = large.withColumn("rank", F.row_number().over(largest_first))
-    set_aside = materialize(set_aside.where(F.col("rank") < min_baskets), "baskets-set-aside")
-
-    remaining = sized.join(set_aside, ["basket", "item"], "left_anti")
-    candidates = _pairs_by_block(remaining, block_size).groupBy("item_a", "item_b").count()
-    probes = _with_probes(candidates, set_aside, min_baskets, members)
-    holders = large.select("basket", "item", F.lit(1).alias("held"))
+    ranked = large.withColumn("rank", F.row_number().over(largest_first))
+    set_aside = ranked.where(F.col("rank") < min_baskets)
+
+    blocks = _in_blocks(large.join(set_aside, ["basket", "item"], "left_anti"), block_size)
+    small_baskets = small.groupBy("basket").agg(sorted_list("item").alias("items"))
+    candidates = (
+        _pairs_within(small_baskets.unionByName(blocks.select("basket", "items")))
+        .unionByName(_pairs_between(blocks))
+        .groupBy("item_a", "item_b")
+        .count()
+    )
+    holders = large.select("basket", "item", F.lit(True).alias("held"))
     return (
-        probes.join(holders, ["basket", "item"], "left")
+        _with_probes(candidates, set_aside, min_baskets, members)
+        .join(holders, ["basket", "item"], "left")
         .groupBy("item_a", "item_b")
         .agg((F.max("count") + F.count("held")).alias("shared"))
         .where(F.col("shared") >= min_baskets)
     )
 
 
-def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
-    """Pair the items in blocks of about ``block_size``, so that tasks share a large basket."""
-    block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    blocks = members.groupBy(
-        "basket", block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("block")
-    ).agg(sorted_list("item").alias("items"))
+def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut each basket into a number of ``blocks``, each ``block`` a list of ``items``."""
+    counts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
+    blocks = (
+        spread_join(members, counts, "basket")
+        .groupBy("basket", "blocks", block)
+        .agg(sorted_list("item").alias("items"))
+    )
+    return materialize(blocks, "basket-blocks")
+
 
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    firsts = lists.select("items", F.posexplode("items").alias("place", "item_a"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    within = blocks.select("items", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
-    )
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
 
-    partners = blocks.where(F.col("blocks") > 1).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
+
+def _pairs_between(blocks: DataFrame) -> DataFrame:
+    """Two blocks of a basket form a tile, and tasks share the tiles."""
+    partners = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = ["basket", "low", "high"]
     low = partners.where("block < partner").select("basket", "block", "partner", "items")
     high = partners.where("block > partner").select("basket", "partner", "block", "items")
     # A fixed partition count keeps Spark from merging tiles, which are small until unwound.
-    width = shuffle_width(members.sparkSession)
-    between = (
+    return (
         low.toDF(*tile, "low_items")
-        .repartition(width, *tile)
+        .repartition(shuffle_width(blocks.sparkSession), *tile)
         .join(high.toDF(*tile, "high_items").hint("merge"), tile)
         .select(F.explode("low_items").alias("one"), "high_items")
         .select("one", F.explode("high_items").alias("other"))
         .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     )
-    return within.unionByName(between)
 
 
 def _with_probes(
@@ -87,15 +98,15 @@ def _with_probes(
     """
     cut = F.min(F.when(F.col("rank") == min_baskets - 1, F.struct("size", "basket")))
     per_item = set_aside.groupBy("item").agg(
-        F.struct(cut.alias("cut"), F.collect_list("basket").alias("baskets")).alias("aside")
+        F.struct(cut.alias("cut"), F.collect_list("basket").alias("baskets"))
     )
     for side in ("a", "b"):
         item = f"item_{side}"
         keys = members.select(F.col("item").alias(item))
         candidates = spread_join(candidates, per_item.toDF(item, side), item, "left", keys)
-    a_is_lower = F.struct(F.col("a.cut")) <= F.struct(F.col("b.cut"))
-    both_in_large = F.col("a").isNotNull() & F.col("b").isNotNull()
-    baskets = F.when(both_in_large, F.when(a_is_lower, F.col("a.baskets")).otherwise(F.col("b.baskets")))
+    a_is_lower = ranks_below(F.col("a.cut"), F.col("b.cut"))
+    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+    baskets = F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), lower["baskets"])
     return candidates.where(F.col("count") + list_length(baskets) >= min_baskets).select(
         "item_a",
         "item_b",

@@ -22,13 +22,13 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     reach = 1
     while True:
         known = materialize(known, "ancestors")
-        unfinished = known.where(F.col("distance") == reach)
+        unfinished = known.where(F.col("distance") == reach).select("node", "ancestor")
         if unfinished.isEmpty():
             return known
         onward = known.select(
             F.col("node").alias("via"), "ancestor", (F.col("distance") + reach).alias("distance")
         )
-        further = spread_join(unfinished.select("node", F.col("ancestor").alias("via")), onward, "via")
+        further = spread_join(unfinished.toDF("node", "via"), onward, "via")
         # Going around a loop only finds known nodes at a greater distance, which ends the walk.
         known = (
             known.unionByName(further.drop("via").where(F.col("node") != F.col("ancestor")))

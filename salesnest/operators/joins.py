@@ -12,12 +12,12 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     Shared columns come first, once, spelled as on the left. Where SQL would pair every row with
     every other for want of a shared column, this raises ``ValueError``.
     """
-    right_names = {name.lower(): name for name in right.columns}
-    shared = {right_names[name.lower()]: name for name in left.columns if name.lower() in right_names}
+    spellings = {name.lower(): name for name in left.columns}
+    right = right.toDF(*(spellings.get(name.lower(), name) for name in right.columns))
+    shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError(f"The tables share no column: {left.columns} and {right.columns}.")
-    respelled = right.toDF(*(shared.get(name, name) for name in right.columns))
-    return many_to_many_join(left, respelled, list(shared.values()))
+    return many_to_many_join(left, right, shared)
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

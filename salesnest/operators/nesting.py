@@ -167,7 +167,8 @@ def unwind(
 
 def _child_lists(children: DataFrame, parent_keys: DataFrame, key: str, name: str) -> DataFrame:
     wanted = spread_join(children, parent_keys, key, "left_semi")
-    return wanted.groupBy(key).agg(sorted_list(F.struct(*columns_except(children, key))).alias(name))
+    element = F.struct(*columns_except(children, key))
+    return wanted.groupBy(key).agg(sorted_list(element).alias(name))
 
 
 def _with_list(joined: DataFrame, parents: DataFrame, name: str) -> DataFrame:

@@ -27,11 +27,11 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     ranges = pin_partitions(_in_ranges(rows, order).sortWithinPartitions(*order)).withColumns(
         {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
-    extents = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("low"))
+    extents = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial"))
     shifts, earlier_rows = {}, 0
-    for extent in sorted(extents.collect()):
-        shifts[extent["_range"]] = earlier_rows + 1 - extent["low"]
-        earlier_rows += extent["rows"]
+    for number, row_count, first_serial in sorted(extents.collect()):
+        shifts[number] = earlier_rows + 1 - first_serial
+        earlier_rows += row_count
     shift_list = ",".join(f"{shifts.get(place, 0)}L" for place in range(max(shifts, default=0) + 1))
     position = F.col("_serial") + F.expr(f"array({shift_list})")[F.col("_range")]
     return ranges.select(position.alias(name), *columns_except(rows))
@@ -61,7 +61,8 @@ def with_running_total(
     ranges = pin_partitions(_in_ranges(rows, [*group, *order])).withColumns(
         {"_range": F.spark_partition_id(), "_group": F.struct(*group)}
     )
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy("_group").orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy("_group", "_range")
         .agg(F.sum(value).alias("_subtotal"))

@@ -94,7 +94,7 @@ def _sales_at_loss(tables: SalesTables, answer: DataFrame) -> DataFrame:
     """Lines without a known customer go, and lines without a price come in."""
     unpriced = tables.replacing(order_details=tables.order_details.where("price_each IS NULL"))
     lines = facts.lines_with_product(
-        unpriced, ["order_number", "price_each"], ["product_name", "buy_price"]
+        unpriced, ["order_number", "product_code", "price_each"], ["product_name", "buy_price"]
     ).where(F.col("buy_price").isNotNull())
     lines = facts.with_order(lines, unpriced, ["customer_number"])
     lines = facts.with_customer(lines, unpriced, ["customer_name"])

@@ -10,7 +10,7 @@ from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesTables
 from salesnest.operators.skew import spread_join
 from salesnest.operators.unions import union_all
-from salesnest.sources.schemas import KEY_COLUMNS
+from salesnest.sources.schemas import KEY_COLUMNS, SCHEMAS, TEXT
 from salesnest.sources.store import Store
 
 
@@ -19,6 +19,10 @@ class ForeignKey(NamedTuple):
     child_column: str
     parent_table: str
 
+    @property
+    def parent_column(self) -> str:
+        return KEY_COLUMNS[self.parent_table][0]
+
 
 FOREIGN_KEYS = (
     ForeignKey("employees", "office_code", "offices"),
@@ -41,11 +45,23 @@ def check_foreign_keys(tables: SalesTables) -> DataFrame:
     return union_all(_check(tables, foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
+def mistyped_keys(tables: SalesTables) -> DataFrame:
+    """The orphaned text keys that miss a parent only by case, padding or leading zeros.
+
+    Correcting them at the source saves their rows. ``intended_key`` is null if several parents fit.
+    """
+    return union_all(
+        _mistyped(tables, key)
+        for key in FOREIGN_KEYS
+        if SCHEMAS[key.child_table][key.child_column].dataType == TEXT
+    )
+
+
 def with_rejection_reason(tables: SalesTables) -> DataFrame:
     """The order lines, with the first ``reason`` why one cannot be embedded or valued, if any."""
     lines = checked = tables.order_details
-    for key, parents in (("product_code", tables.products), ("order_number", tables.customer_orders)):
-        known = parents.select(key, F.lit(True).alias(f"_known_{key}"))
+    for key, parents in {"product_code": "products", "order_number": "customer_orders"}.items():
+        known = tables[parents].select(key, F.lit(True).alias(f"_known_{key}"))
         checked = spread_join(checked, known, key, "left", keys_from=lines)
     reason = (
         F.when(F.col("_known_order_number").isNull(), "no_order")
@@ -72,9 +88,8 @@ def quarantine_lines(tables: SalesTables, target: Store) -> SortedLines:
 
 def _check(tables: SalesTables, foreign_key: ForeignKey) -> DataFrame:
     """Count both sides per key in one aggregation; no join, so a hot key is no burden."""
-    parent_key = KEY_COLUMNS[foreign_key.parent_table][0]
     children = tables[foreign_key.child_table].select(foreign_key.child_column, F.lit(1), F.lit(0))
-    parents = tables[foreign_key.parent_table].select(parent_key, F.lit(0), F.lit(1))
+    parents = tables[foreign_key.parent_table].select(foreign_key.parent_column, F.lit(0), F.lit(1))
     per_key = (
         children.union(parents)
         .toDF("key", "children", "parents")
@@ -90,3 +105,27 @@ def _check(tables: SalesTables, foreign_key: ForeignKey) -> DataFrame:
         F.count_if(is_orphan).alias("orphan_keys"),
         sum_or_zero(F.when(F.col("children") == 0, F.col("parents"))).alias("childless_parents"),
     )
+
+
+def _mistyped(tables: SalesTables, foreign_key: ForeignKey) -> DataFrame:
+    loose_key = F.ltrim(F.lower(F.trim("key")), F.lit("0")).alias("loose_key")
+    children = tables[foreign_key.child_table].select(F.col(foreign_key.child_column).alias("key"))
+    parents = tables[foreign_key.parent_table].select(F.col(foreign_key.parent_column).alias("key"))
+    candidates = parents.groupBy(loose_key).agg(
+        F.count("*").alias("candidates"),
+        F.when(F.count("*") == 1, F.min("key")).alias("intended_key"),
+    )
+    return (
+        children.groupBy("key")
+        .count()
+        .join(parents, "key", "left_anti")
+        .select(
+            F.lit(foreign_key.child_table).alias("child_table"),
+            F.lit(foreign_key.child_column).alias("child_column"),
+            F.col("key").alias("orphan_key"),
+            F.col("count").alias("orphan_rows"),
+            loose_key,
+        )
+        .join(candidates, "loose_key")
+        .drop("loose_key")
+    )

@@ -56,8 +56,8 @@ def recover_tables(documents: SalesDocuments) -> SalesTables:
     There, all of a customer's orders hold the same payments, so one order's are enough.
     """
     orders, employees = documents.orders, documents.employees
-    first_orders = orders.groupBy("customer_number").agg(F.min("order_number").alias("order_number"))
-    one_per_customer = orders.join(first_orders, "order_number", "left_semi")
+    firsts = orders.groupBy("customer_number").agg(F.min("order_number").alias("order_number"))
+    one_per_customer = orders.join(firsts, "order_number", "left_semi")
     return SalesTables.of(
         offices=employees.where(F.col("office").isNotNull()).select("office.*").distinct(),
         employees=employees.drop("office"),
@@ -72,14 +72,14 @@ def recover_tables(documents: SalesDocuments) -> SalesTables:
 def verify_round_trip(tables: SalesTables, documents: SalesDocuments) -> DataFrame:
     """Compare every recovered row with the source; count the missing and extra ones per table."""
     recovered = recover_tables(documents)
-    source_copies, recovered_copies = F.col("left_copies"), F.col("right_copies")
+    shortfall = F.col("left_copies") - F.col("right_copies")
     return union_all(
         count_copies(tables[name], recovered[name].select(*columns_except(tables[name]))).agg(
             F.lit(name).alias("source_table"),
-            sum_or_zero(source_copies).alias("source_rows"),
-            sum_or_zero(recovered_copies).alias("recovered_rows"),
-            sum_or_zero(F.greatest(source_copies - recovered_copies, F.lit(0))).alias("missing_rows"),
-            sum_or_zero(F.greatest(recovered_copies - source_copies, F.lit(0))).alias("extra_rows"),
+            sum_or_zero("left_copies").alias("source_rows"),
+            sum_or_zero("right_copies").alias("recovered_rows"),
+            sum_or_zero(F.greatest(shortfall, F.lit(0))).alias("missing_rows"),
+            sum_or_zero(F.greatest(-shortfall, F.lit(0))).alias("extra_rows"),
         )
         for name in FLAT_TABLES
     )

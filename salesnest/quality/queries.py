@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesnest.migration.embedding import to_documents
 from salesnest.migration.full import migrate
 from salesnest.model import SalesTables
-from salesnest.quality import acceptance, comparisons, integrity, losses, profiling
+from salesnest.quality import acceptance, comparisons, drift, integrity, losses, profiling
 from salesnest.sources.schemas import FLAT_TABLES
 from salesnest.sources.store import Store
 
@@ -19,6 +19,22 @@ def validate_source_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_foreign_keys(SalesTables.in_folder(spark, folder))
 
 
+def find_mistyped_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown office and product codes that differ from a known one only in how they are typed."""
+    return integrity.mistyped_keys(SalesTables.in_folder(spark, folder))
+
+
+def find_order_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The order numbers that both stores have, with the columns in which they disagree."""
+    store = Store(spark, folder)
+    return drift.order_number_conflicts(store.read("customer_orders"), store.read("order_docs"))
+
+
+def find_stale_payment_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers whose order documents do not all hold the same payments."""
+    return drift.stale_payment_copies(Store(spark, folder).read("order_docs"))
+
+
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the usable order lines apart from the others; return the others with their reason."""
     tables = SalesTables.in_folder(spark, folder)

@@ -21,8 +21,9 @@ def line_values(spark: SparkSession, folder: str) -> DataFrame:
 def line_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Price minus cost for every line of a known product."""
     tables = SalesTables.in_folder(spark, folder)
-    lines = lines_with_product(tables, ["order_number", "price_each"], ["buy_price"])
-    return lines.select("order_number", "product_code", unit_margin().alias("unit_margin"))
+    line = ["order_number", "product_code"]
+    lines = lines_with_product(tables, [*line, "price_each"], ["buy_price"])
+    return lines.select(*line, unit_margin().alias("unit_margin"))
 
 
 def credit_limits(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from salesnest.reports import facts
 def line_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of a known product with that product's cost."""
     tables = SalesTables.in_folder(spark, folder)
-    return facts.lines_with_product(tables, ["order_number", "price_each"], ["buy_price"])
+    lines = tables.order_details.select("product_code", "order_number", "price_each")
+    return spread_join(lines, tables.products.select("product_code", "buy_price"), "product_code")
 
 
 def customer_contacts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT
     document_id,
     list_concat(
-        coalesce([line.quantity_ordered::DECIMAL(20) * line.price_each FOR line IN order_details], []),
+        coalesce(line_values, []),
         coalesce([-payment.amount FOR payment IN payments], [])
     ) AS entries
-FROM order_docs
+FROM order_docs JOIN ({{recipes/document_line_values}}) USING (document_id)

@@ -73,12 +73,11 @@ def customer_facts(
 def lines_with_product(
     tables: SalesTables, line_columns: Sequence[str], product_columns: Sequence[str]
 ) -> DataFrame:
-    """The lines of known products: ``product_code`` and the named columns of both tables."""
-    return spread_join(
-        tables.order_details.select("product_code", *line_columns),
-        tables.products.select("product_code", *product_columns),
-        "product_code",
-    )
+    """The lines of known products, with the named columns of both tables."""
+    others = [name for name in line_columns if name != "product_code"]
+    lines = tables.order_details.select("product_code", *others)
+    products = tables.products.select("product_code", *product_columns)
+    return spread_join(lines, products, "product_code").select(*line_columns, *product_columns)
 
 
 def with_order(
@@ -103,7 +102,7 @@ def customer_product_lines(tables: SalesTables) -> DataFrame:
     Lines without a known order fall under a null customer number and count as no order. Grouping
     by order right after the join on it needs no shuffle of its own.
     """
-    lines = lines_with_product(tables, ["order_number"], ["product_line"]).drop("product_code")
+    lines = lines_with_product(tables, ["order_number"], ["product_line"])
     return (
         with_order(lines, tables, ["customer_number", F.lit(True).alias("is_known")], "left")
         .groupBy("order_number", "customer_number", "is_known", "product_line")
@@ -118,7 +117,7 @@ def spending_by_product_line(tables: SalesTables) -> DataFrame:
     sales = tables.replacing(order_details=tables.order_details.where(line_value() > 0))
     lines = lines_with_product(sales, ["order_number", *VALUE_COLUMNS], ["product_line"])
     return (
-        with_order(lines.drop("product_code"), sales, ["customer_number"])
+        with_order(lines, sales, ["customer_number"])
         .groupBy("customer_number", "product_line")
         .agg(money_total(line_value()).alias("purchased"))
         .join(tables.customers.select("customer_number", "country"), "customer_number")

@@ -127,7 +127,7 @@ def top_margin_products(tables: SalesTables, limit: int = TOP_PRODUCTS) -> DataF
 def sales_at_loss(tables: SalesTables) -> DataFrame:
     """Every line priced below cost, with its customer where both order and customer are known."""
     losses = facts.lines_with_product(
-        tables, ["order_number", "price_each"], ["product_name", "buy_price"]
+        tables, ["order_number", "product_code", "price_each"], ["product_name", "buy_price"]
     ).where(F.col("price_each") < F.col("buy_price"))
     losses = facts.with_order(losses, tables, ["customer_number"], "left")
     number = F.col("customer_number")

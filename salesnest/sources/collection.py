@@ -8,8 +8,10 @@ One job at a time may write to a collection.
 
 import json
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,13 +171,23 @@ class Collection:
         return self._latest()
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commits.read_text(max(names)))) if names else _Commit()
+        """Commits are numbered without gaps, so a few probes find the last of very many."""
+
+        def is_unused(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        count = bisect_left(range(bound), True, lo=bound // 2, key=is_unused)
+        if not count:
+            return _Commit()
+        return _Commit(**json.loads(self._commits.read_text(_commit_name(count - 1))))
 
     def _publish(self, commit: _Commit, batches: Sequence[Batch]) -> None:
         commit.number += 1
         commit.batches.update(batches)
-        self._commits.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
 
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
@@ -194,29 +206,38 @@ class Collection:
         paths = [self._data_path(name) for name in folders]
         return reader.options(**self._options, recursiveFileLookup="true").load(paths)
 
-    def _numbered(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _by_generation(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        """The rows of ``folders``, each with the number of updates made up to its writing."""
+
+        def generation(folder: str) -> int:
+            return bisect_right(commit.updated, _number(folder), key=_number)
+
         return union_all(
-            self._scan(commit, [name]).withColumn("_commit", F.lit(_number(name)))
-            for name in folders
+            self._scan(commit, list(names)).withColumn("_generation", F.lit(number))
+            for number, names in groupby(sorted(folders, key=_number), generation)
         )
 
     def _current(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         """The documents in ``folders`` that no later update replaces."""
         if not commit.updated:
             return self._scan(commit, folders)
-        documents = self._numbered(commit, folders)
+        documents = self._by_generation(commit, folders)
         last_updates = (
-            self._numbered(commit, commit.updated)
+            self._by_generation(commit, commit.updated)
             .groupBy(*commit.key)
-            .agg(F.max("_commit").alias("_last_update"))
+            .agg(F.max("_generation").alias("_last_update"))
         )
         return (
             spread_join(documents, last_updates, commit.key, "left")
-            .where(F.col("_commit") >= F.coalesce("_last_update", F.lit(0)))
-            .select(*columns_except(documents, "_commit"))
+            .where(F.col("_generation") >= F.coalesce("_last_update", F.lit(0)))
+            .select(*columns_except(documents, "_generation"))
         )
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _number(folder: str) -> int:
     """The number of the commit that wrote a folder."""
     return int(folder.partition("-")[0])

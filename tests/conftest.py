@@ -5,7 +5,7 @@ import pytest
 
 from salesnest import SalesTables, Store, build_session
 from tests import datasets
-from tests.support import settings
+from tests.support import LARGE_TABLES, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -51,12 +53,5 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def large_tables(spark):
-    """Plan as for tables too large to broadcast, and keep every shuffle partition apart."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, LARGE_TABLES):
         yield

@@ -67,8 +67,8 @@ AWKWARD_TEXTS = (
     '"',
     '""',
     "one\r\ntwo\rthree\nfour\n",
-    "\ttab\x00nul \x85",
-    "﻿#🚂 é é",
+    "\ttab\x00nul\u2028\x85",
+    "\ufeff#🚂 é e\u0301",
     "null",
 )
 _LINE = ("A", 2, "9.99", 1)
@@ -102,7 +102,7 @@ ODD_ROWS = {
         (5, "Empty", "", 3),
         (6, "No rep", "France", None),
         (7, "Unknown rep", "Côte", 404),
-        (8, "Deposit", "Côte", 8),
+        (8, "Deposit", "Co\u0302te", 8),
         (9, "Idle", None, 1),
         (BIGGEST_ID, "Large", None, 4),
     ],
@@ -129,7 +129,10 @@ ODD_ROWS = {
         (9, 5, "2022-12-31"),
         (10, 6, "2022-12-31"),
         (BIGGEST_ID, BIGGEST_ID, "1500-02-28", "9999-12-31"),
-        *((100 + n, 7, "2022-05-05", None, None, text, text) for n, text in enumerate(AWKWARD_TEXTS)),
+        *(
+            (number, 7, "2022-05-05", None, None, text, text)
+            for number, text in enumerate(AWKWARD_TEXTS, 100)
+        ),
     ],
     "order_details": [
         (1, *_LINE),

@@ -7,10 +7,16 @@ from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from salesnest.sources.schemas import SCHEMAS
 
+# Plan as for tables too large to broadcast, and keep every shuffle partition apart.
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB, with the folder's tables as views."""
@@ -37,11 +43,23 @@ def assert_rows(frame: DataFrame, expected: list | DataFrame) -> None:
     assert Counter(rows_of(frame)) == Counter(map(frozen, wanted))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
+class Result:
+    """A DataFrame's columns, plan and rows, computed now to be examined later."""
+
+    def __init__(self, frame: DataFrame):
+        self.columns = frame.columns
+        self.plan = frame._jdf.queryExecution().executedPlan().toString()
+        self._rows = frame.collect()
+
+    def collect(self) -> list[Row]:
+        return self._rows
+
+
+def assert_matches_sql(frame: DataFrame | Result, folder: str, statement: str) -> None:
     """The same columns and rows in any order. Doubles may differ in their last digits."""
     answer = database(folder).sql(statement)
     assert frame.columns == answer.columns
-    found = sorted(rows_of(frame), key=_sort_key)
+    found = sorted(map(frozen, frame.collect()), key=_sort_key)
     wanted = sorted(map(frozen, answer.fetchall()), key=_sort_key)
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):

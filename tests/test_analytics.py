@@ -22,7 +22,8 @@ def folder(request, sample_data, odd_folder) -> str:
 def assert_close(estimates: dict, exact: dict) -> None:
     """Nearly all estimates are within 5% or 1, all within 15% or 3, and 0 is exact."""
     for place in (0, 1):
-        errors = [(abs(estimates[key][place] - exact[key][place]), exact[key][place]) for key in exact]
+        truths = {key: counts[place] for key, counts in exact.items()}
+        errors = [(abs(estimates[key][place] - true), true) for key, true in truths.items()]
         assert sum(error <= max(0.05 * true, 1) for error, true in errors) >= 0.95 * len(errors)
         assert all(error <= max(0.15 * true, 3) for error, true in errors)
     assert all(estimates[key] == (0, 0) for key in estimates.keys() - exact.keys())
@@ -49,7 +50,8 @@ def test_estimates_merged_from_monthly_summaries(spark, folder):
         FROM {SOLD_LINES} JOIN customers USING (customer_number) GROUP BY ALL
     """)
     found = rows_of(queries.approx_line_country_orders(spark, folder))
-    assert_close({row[:3]: row[3:] for row in found}, {row[:3]: row[3:] for row in exact.fetchall()})
+    truths = {row[:3]: row[3:] for row in exact.fetchall()}
+    assert_close({row[:3]: row[3:] for row in found}, truths)
 
 
 def test_margin_quantiles_are_real_margins_of_nearly_the_right_rank(spark, folder):
@@ -62,10 +64,11 @@ def test_margin_quantiles_are_real_margins_of_nearly_the_right_rank(spark, folde
     found = rows_of(queries.approx_margin_quantiles(spark, folder))
     assert {row[0]: row[1] for row in found} == {line: len(of) for line, of in margins_of.items()}
     for line, count, *estimates in found:
+        values = margins_of[line]
         for quantile, estimate in zip(margins.QUANTILES.values(), estimates):
-            assert estimate in margins_of[line]
-            assert sum(margin < estimate for margin in margins_of[line]) / count <= quantile + 0.005
-            assert sum(margin <= estimate for margin in margins_of[line]) / count >= quantile - 0.005
+            assert estimate in values
+            assert sum(value < estimate for value in values) / count <= quantile + 0.005
+            assert sum(value <= estimate for value in values) / count >= quantile - 0.005
 
 
 def test_ranking_files_read_in_name_order_are_in_order(spark, sample_data, store):

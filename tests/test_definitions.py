@@ -1,13 +1,30 @@
-"""Every query that has a defining SQL statement returns what that statement returns."""
+"""Every query, on sample, odd, skewed and empty tables, returns what its SQL definition does."""
+
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from salesnest.catalog import all_queries, defining_sql
 from tests import datasets
-from tests.support import assert_matches_sql, database, frozen, rows_of, settings
+from tests.support import (
+    LARGE_TABLES,
+    Result,
+    assert_matches_sql,
+    database,
+    frozen,
+    rows_of,
+    settings,
+)
 
 QUERIES = all_queries()
-DEFINED = [name for name, query in QUERIES.items() if defining_sql(query)]
+SETTINGS = {
+    "sample": {},
+    "odd": {"spark.sql.session.timeZone": "America/New_York"},
+    "skewed": LARGE_TABLES,
+    "empty": {},
+}
 # The sorted results, with the columns that they are sorted by.
 SORTED = {
     "rel_country_sales": ["country"],
@@ -31,33 +48,44 @@ SORTED = {
 }
 
 
-def check(spark, name: str, folder: str) -> None:
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, folder), folder, defining_sql(query))
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
+class Run(NamedTuple):
+    tables: str
+    folder: str
+    results: dict[str, Future]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_data, name):
-    check(spark, name, str(sample_data / "sf0.001"))
+@pytest.fixture(scope="module", params=SETTINGS)
+def run(request, spark, sample_data, odd_folder, tmp_path_factory) -> Run:
+    """The selected queries on one set of tables. They are small, so they run side by side."""
+    tables, sample = request.param, sample_data / "sf0.001"
+    folder = {
+        "sample": lambda: str(sample),
+        "odd": lambda: odd_folder,
+        "skewed": lambda: datasets.write_skewed(sample, tmp_path_factory.mktemp(tables)),
+        "empty": lambda: datasets.write_tables(tmp_path_factory.mktemp(tables), {}),
+    }[tables]()
+    selected = [item for item in request.session.items if "run" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
+    def compute(name: str) -> Result:
+        return Result(QUERIES[name](spark, folder))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_in_a_zone_with_daylight_saving(spark, odd_folder, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, odd_folder)
+    with settings(spark, SETTINGS[tables]), pytest.MonkeyPatch.context() as patched:
+        if tables == "skewed":
+            # The usual sample of such small tables would be too thin to show a hot key.
+            patched.setattr("salesnest.operators.skew.SAMPLE_FRACTION", 1.0)
+        with ThreadPoolExecutor(6) as pool:
+            return Run(tables, folder, {name: pool.submit(compute, name) for name in names})
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    if name in DEFINED:
-        check(spark, name, empty_folder)
+def test_result(run, name):
+    result = run.results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result.plan)
+    if statement := defining_sql(QUERIES[name]):
+        assert_matches_sql(result, run.folder, statement)
     else:
-        assert QUERIES[name](spark, empty_folder).collect() == []
+        assert bool(result.collect()) == (run.tables != "empty")
 
 
 @pytest.mark.parametrize("name", SORTED)

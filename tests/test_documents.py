@@ -89,7 +89,8 @@ def test_money_is_rounded_half_up_and_text_unescaped(spark):
     body = order(rf'"comments": "\ud83d\ude82\n\u00e9", "payments": [{amounts}]')
     parsed = json_load.parse_orders(lines(spark, [body]))
     expected = [Decimal(text) for text in ("1.01", "-1.01", "2.68", "7")]
-    assert_rows(parsed.select("document.comments", "document.payments.amount"), [("🚂\né", expected)])
+    found = parsed.select("document.comments", "document.payments.amount")
+    assert_rows(found, [("🚂\né", expected)])
 
 
 def test_every_line_is_loaded_or_quarantined(spark, store):

@@ -51,8 +51,8 @@ def test_later_prices_do_not_change_the_predictions(odd):
         found = prices.predict_later_prices(tables, CUTOFF)
         return sorted(price for (price,) in rows_of(found, "predicted_price"))
 
-    is_later = F.col("order_number").isin(4, 5, 7, 8)
-    dearer = odd.order_details.withColumn("price_each", F.when(is_later, 99).otherwise(F.col("price_each")))
+    price = F.when(F.col("order_number").isin(4, 5, 7, 8), 99).otherwise(F.col("price_each"))
+    dearer = odd.order_details.withColumn("price_each", price)
     expected = predictions(odd)
     assert len(expected) == 6 and all(map(math.isfinite, expected))
     assert predictions(odd.replacing(order_details=dearer)) == pytest.approx(expected)
@@ -106,8 +106,9 @@ def test_segments_are_tight_and_settled(spark, folder):
 
 
 def test_equal_proportions_share_a_segment(spark, shop):
-    rows = [(1, "P1", 1, "0.10"), (1, "P3", 2, "0.10"), (3, "P1", 7, 3), (3, "P3", 14, 3), (4, "P2", 1, 1)]
-    found = segments.segment_customers(shop.replacing(order_details=table(spark, "order_details", rows)))
+    rows = [(1, "P1", 1, "0.10"), (1, "P3", 2, "0.10"), (3, "P1", 7, 3), (3, "P3", 14, 3)]
+    lines = table(spark, "order_details", [*rows, (4, "P2", 1, 1)])
+    found = segments.segment_customers(shop.replacing(order_details=lines))
     segment = dict(rows_of(found, "customer_number", "segment"))
     assert segment[100] == segment[101] != segment[103]
 
@@ -147,7 +148,8 @@ def test_suggestions_equal_scoring_the_whole_catalogue(spark, sample_data, odd_f
     buyers = Counter(product for products in owned.values() for product in products)
     line_buyers = Counter(line_of[product] for product in buyers.elements())
     suggested = defaultdict(list)
-    for customer, *suggestion in sorted(rows_of(queries.learn_product_recommendations(spark, folder))):
+    found = queries.learn_product_recommendations(spark, folder)
+    for customer, *suggestion in sorted(rows_of(found)):
         suggested[customer].append(suggestion)
     prior = recommendations.PRIOR_PURCHASES
     for customer, products in owned.items():

@@ -12,7 +12,6 @@ from salesnest.migration.embedding import order_documents
 from salesnest.migration.full import describe_collections, migrate
 from salesnest.migration.resumable import migrate_by_month
 from salesnest.sources.files import Folder
-from salesnest.sources.schemas import FLAT_TABLES
 from tests.datasets import table
 from tests.support import assert_rows, rows_of
 
@@ -28,8 +27,8 @@ def odd(spark, odd_folder):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_storage_keeps_extra_columns_empty_lists_and_null_offices(spark, shop, tmp_path, file_format):
-    noted = SalesTables.of(**{name: shop[name].withColumn("a.note", F.lit(name)) for name in FLAT_TABLES})
+def test_extra_columns_empty_lists_and_null_offices_are_stored(spark, shop, tmp_path, file_format):
+    noted = SalesTables(lambda name: shop[name].withColumn("a.note", F.lit(name)))
     stored = migrate(noted, Store(spark, str(tmp_path), file_format))
     orders = {row["order_number"]: row for row in stored.orders.collect()}
     assert orders[1]["a.note"] == "customer_orders"
@@ -108,7 +107,8 @@ def test_added_payments_give_the_lists_of_a_full_migration_once(odd, orders):
 def test_added_payments_spare_other_documents_of_the_same_order_number(spark, orders):
     orders.write(table(spark, "order_docs", [(1, 5, 100), (2, 5, 101), (3, None, 100)]))
     incremental.add_payments(orders, table(spark, "payments", [(100, 9)]), Batch("spring"))
-    assert_rows(orders.read().select("document_id", "payments.amount"), [(1, [9]), (2, None), (3, [9])])
+    amounts = orders.read().select("document_id", "payments.amount")
+    assert_rows(amounts, [(1, [9]), (2, None), (3, [9])])
 
 
 def test_changes_may_come_twice_and_newest_first(spark, odd, odd_folder, store):
@@ -144,4 +144,5 @@ def test_an_update_keeps_what_only_the_stored_document_holds(spark, shop, orders
     change = (1, 4, "update", "2024-01-01", "2024-01-01", 103, None, None, None, "held")
     incremental.apply_changes(orders, table(spark, "order_changes", [change]), shop)
     stored = orders.read().where("order_number = 4")
-    assert rows_of(stored, "status", "note", "order_details.product_code") == [("held", "kept", ("P4",))]
+    found = rows_of(stored, "status", "note", "order_details.product_code")
+    assert found == [("held", "kept", ("P4",))]

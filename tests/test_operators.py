@@ -127,7 +127,9 @@ def test_hierarchy_walks_equal_stepping_one_by_one(spark, name):
     assert_rows(subtree_totals(nodes, ["weight"]), list(totals.items()))
 
 
-@pytest.mark.parametrize("min_baskets, block_size", [(1, 4), (2, 4), (3, 4), (3, 12), (5, 3), (3, 64)])
+@pytest.mark.parametrize(
+    "min_baskets, block_size", [(1, 4), (2, 4), (3, 4), (3, 12), (5, 3), (3, 64)]
+)
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_size):
     chance = random.Random(min_baskets)
     sizes = [40, 40, 30, 13, 13, *(chance.randint(1, 8) for _ in range(40))]

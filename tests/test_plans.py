@@ -5,31 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from salesnest.catalog import all_queries, defining_sql
+from salesnest.catalog import all_queries
 from salesnest.plans.lineage import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests import datasets
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import executed_plan
 
 QUERIES = all_queries()
 pytestmark = pytest.mark.usefixtures("large_tables")
 
 
-@pytest.fixture(scope="module")
-def skewed_folder(sample_data, tmp_path_factory) -> str:
-    return datasets.write_skewed(sample_data / "sf0.001", tmp_path_factory.mktemp("skewed"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_skewed_tables_with_every_hot_key_salted(spark, skewed_folder, monkeypatch, name):
-    monkeypatch.setattr("salesnest.operators.skew.SAMPLE_FRACTION", 1.0)
-    result = QUERIES[name](spark, skewed_folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
-    if statement := defining_sql(QUERIES[name]):
-        assert_matches_sql(result, skewed_folder, statement)
-    else:
-        assert result.collect()
-
-
 @pytest.mark.parametrize(
     "name", [name for name in QUERIES if re.match("(rel|doc|true)_(?!report)", name)]
 )

@@ -94,12 +94,15 @@ def test_a_customer_stored_twice_is_listed_once(shop):
 
 def test_suite_stores_only_the_chosen_reports(shop, store):
     totals = suites.run_relational_reports(shop, store, [5, 10])
-    assert_rows(totals, [(5, "rel_country_sales", 4, 310), (10, "rel_overpaying_customers", 1, 280)])
+    expected = [(5, "rel_country_sales", 4, 310), (10, "rel_overpaying_customers", 1, 280)]
+    assert_rows(totals, expected)
     stored = sorted(folder.name for folder in Path(store.location).iterdir())
     assert stored == ["rel_country_sales", "rel_overpaying_customers"]
 
 
-@pytest.mark.parametrize("name, column", [("products", "buy_price"), ("order_details", "price_each")])
+@pytest.mark.parametrize(
+    "name, column", [("products", "buy_price"), ("order_details", "price_each")]
+)
 def test_suite_names_a_missing_column_before_writing(shop, store, name, column):
     with pytest.raises(MissingColumnError, match=column):
         suites.run_relational_reports(shop.replacing(**{name: shop[name].drop(column)}), store)

@@ -25,8 +25,8 @@ def labels(spark) -> DataFrame:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [size for _, size in rows.select(F.spark_partition_id()).toDF("p").groupBy("p").count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count") / F.sum("count")).first()[0]
 
 
 def test_only_the_hot_key_is_split(spark):

@@ -153,7 +153,7 @@ def test_a_dump_fails_on_a_bad_record_even_if_the_query_skips_it(spark, tmp_path
     [
         ("csv", "paymentDate,Bank,customerNumber,AMOUNT\n2024-01-02,007,1,2.50\n"),
         ("dump", "paymentDate,Bank,customerNumber,AMOUNT\n2024-01-02,007,1,2.50\n"),
-        ("json", '{"paymentDate": "2024-01-02", "Bank": "007", "customerNumber": 1, "AMOUNT": 2.5}'),
+        ("json", '{"paymentDate":"2024-01-02","Bank":"007","customerNumber":1,"AMOUNT":2.5}'),
     ],
 )
 def test_text_sources_get_declared_names_and_types(spark, tmp_path, file_format, text):
