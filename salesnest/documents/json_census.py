@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesnest.plans.sizing import on_all_cores
+
 JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
@@ -68,8 +70,7 @@ def field_census(lines: DataFrame, column: str = "body") -> DataFrame:
                 )
 
     return (
-        lines.select(column)
-        .dropna()
+        on_all_cores(lines.select(column).dropna())
         .mapInArrow(count_fields, _COUNTS)
         .groupBy("field_path", "json_type")
         .agg(*(F.sum(name).alias(name) for name in ("value_count", "document_count")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesnest.functions import orders as figures
 from salesnest.functions.json_values import fits_type, is_missing, parse_object
 from salesnest.plans.lineage import cached
+from salesnest.plans.sizing import on_all_cores
 from salesnest.sources.collection import Collection
 from salesnest.sources.schemas import ORDER_DOCUMENT
 
@@ -26,7 +27,8 @@ def parse_orders(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lines.withColumn("_parsed", parse_object(F.col("body")))
+        on_all_cores(lines)
+        .withColumn("_parsed", parse_object(F.col("body")))
         .withColumn("verdict", verdict)
         .withColumn("document", F.when(F.col("verdict") == ACCEPTED, parsed.cast(ORDER_DOCUMENT)))
         .drop("_parsed")

@@ -29,13 +29,9 @@ WHOLE_CATALOGUE = "all"
 def purchase_history(tables: SalesTables, cutoff: date) -> DataFrame:
     """The distinct known customers and products of the orders placed before ``cutoff``."""
     earlier = tables.customer_orders.where(F.col("order_date") < cutoff)
-    orders = facts.with_customer(earlier.select("order_number", "customer_number"), tables, [])
     lines = facts.lines_with_product(tables, ["order_number", "product_code"], ["product_line"])
-    return (
-        facts.with_order(lines, tables.replacing(customer_orders=orders), ["customer_number"])
-        .select("customer_number", "product_code", "product_line")
-        .distinct()
-    )
+    lines = facts.with_order(lines, tables.replacing(customer_orders=earlier), ["customer_number"])
+    return facts.with_customer(lines.drop("order_number").distinct(), tables, [])
 
 
 def suggest_products(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:

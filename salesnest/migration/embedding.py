@@ -11,6 +11,7 @@ from salesnest.documents.continuations import as_one_load, split_overflow, with_
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.operators.joins import with_match
 from salesnest.operators.nesting import embed_many, embed_one, embed_shared, paged_lists
+from salesnest.plans.sizing import on_all_cores
 
 LINES_PER_PAGE = 100
 
@@ -20,11 +21,9 @@ def with_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
     return embed_many(orders, order_details, "order_number", "order_details")
 
 
-def with_payments(
-    orders: DataFrame, payments: DataFrame, keys_from: DataFrame | None = None
-) -> DataFrame:
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Give each order the list of all its customer's payments, whatever their dates."""
-    return embed_shared(orders, payments, "customer_number", "payments", keys_from)
+    return embed_shared(on_all_cores(orders), payments, "customer_number", "payments", orders)
 
 
 def with_office(employees: DataFrame, offices: DataFrame) -> DataFrame:
@@ -40,7 +39,8 @@ def order_documents(tables: SalesTables) -> DataFrame:
     orders, lines, payments = tables.customer_orders, tables.order_details, tables.payments
     lines, more_lines = split_overflow(orders, lines, "order_number", "order_details")
     payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")
-    documents = with_payments(with_lines(orders, lines), payments, orders)
+    documents = with_lines(orders, lines)
+    documents = embed_shared(documents, payments, "customer_number", "payments", keys_from=orders)
     return as_one_load(with_continuations(documents, more_lines + more_payments))
 
 

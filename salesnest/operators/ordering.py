@@ -24,17 +24,26 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
 
     The result is sorted within and across partitions, so it is written as files in name order.
     """
-    ranges = pin_partitions(_in_ranges(rows, order).sortWithinPartitions(*order)).withColumns(
-        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = pin_partitions(_in_ranges(rows, order).sortWithinPartitions(*order))
+    return numbered_as_stored(ranges, name)
+
+
+def numbered_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 as they lie in their partitions, without a shuffle.
+
+    The rows are read twice and must lie alike both times, as those of files or a checkpoint do.
+    """
+    marked = rows.withColumns(
+        {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
-    extents = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial"))
+    extents = marked.groupBy("_partition").agg(F.count("*"), F.min("_serial"))
     shifts, earlier_rows = {}, 0
     for number, row_count, first_serial in sorted(extents.collect()):
         shifts[number] = earlier_rows + 1 - first_serial
         earlier_rows += row_count
     shift_list = ",".join(f"{shifts.get(place, 0)}L" for place in range(max(shifts, default=0) + 1))
-    position = F.col("_serial") + F.expr(f"array({shift_list})")[F.col("_range")]
-    return ranges.select(position.alias(name), *columns_except(rows))
+    position = F.col("_serial") + F.expr(f"array({shift_list})")[F.col("_partition")]
+    return marked.select(position.alias(name), *columns_except(rows))
 
 
 def with_running_total(

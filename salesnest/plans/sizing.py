@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's scans give a task no less than about 4 MB, which is a lot if the rows are costly.
+SMALLEST_SCAN_TASK_BYTES = 4 << 20
+SMALLEST_COSTLY_TASK_BYTES = 128 << 10
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is divided among."""
@@ -17,3 +21,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Share out an input too small to occupy every core, ahead of costly work on each row."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_COSTLY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, size / SMALLEST_SCAN_TASK_BYTES) else rows

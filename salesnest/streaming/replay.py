@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesnest.operators.ordering import numbered_as_stored
 from salesnest.plans.concurrency import run_together
 from salesnest.sources.files import Folder
 from salesnest.sources.schemas import SCHEMAS
@@ -22,20 +23,21 @@ def replay(
 ) -> None:
     """Deliver every row of ``tables``, unchanged, to the job ``start(*feeds, run=...)``.
 
-    Rows are dealt out to the deliveries in turn, so related rows arrive apart and out of order.
-    The job stops after each delivery, and starts again from its checkpoint for the next.
+    Rows arrive in the order in which they are stored, in deliveries of equal size. The job stops
+    after each delivery, and starts again from its checkpoint for the next.
     """
     spark = source.spark
     staging = Store.scratch(spark, "replay")
     folder = Folder(spark, staging.location)
 
-    def deal_out(name: str) -> None:
-        delivery = F.pmod(F.monotonically_increasing_id(), deliveries)
-        rows = source.read(name).to(SCHEMAS[name]).withColumn("delivery", delivery)
-        staging.write(f"waiting/{name}", rows, partition_by=["delivery"])
+    def pack(name: str) -> None:
+        rows = source.read(name).to(SCHEMAS[name])
+        delivery = F.floor((F.col("_place") - 1) * deliveries / max(rows.count(), 1))
+        packed = numbered_as_stored(rows, "_place").withColumn("delivery", delivery).drop("_place")
+        staging.write(f"waiting/{name}", packed, partition_by=["delivery"])
         folder.make(f"arrived/{name}")
 
-    run_together(spark, deal_out, tables)
+    run_together(spark, pack, tables)
     feeds = [read_feed(spark, staging.path(f"arrived/{name}"), SCHEMAS[name]) for name in tables]
     for delivery in range(deliveries):
         for name in tables:

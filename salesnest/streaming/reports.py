@@ -1,7 +1,6 @@
 """Streams that keep stored reports current. Each batch rewrites only the rows that it changes."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from salesnest.documents.lookups import embedded_lines
 from salesnest.functions.money import TOTAL_TYPE, line_value, money_total, unit_margin
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.operators.skew import spread_join
-from salesnest.plans.lineage import cached
+from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Batch, Collection
 from salesnest.streaming.runner import StreamRun
 
@@ -84,9 +83,9 @@ def track_balances(
             .agg(*totals)
         )
         balance = F.col("paid") - F.col("purchased")
-        with _combined(balances, movements, ["customer_number"], totals) as updated:
-            updated = updated.withColumns({"balance": balance, "is_overpaid": balance > 0})
-            balances.upsert(updated, ["customer_number"], [batch])
+        updated = _combined(balances, movements, ["customer_number"], totals)
+        updated = updated.withColumns({"balance": balance, "is_overpaid": balance > 0})
+        balances.upsert(updated, ["customer_number"], [batch])
 
     return run.for_each_batch(entries, post)
 
@@ -125,9 +124,9 @@ def track_product_sales(
             F.max("quantity_so_far").alias("total_quantity_ordered"),
             F.sum("number_of_distinct_customers").alias("number_of_distinct_customers"),
         ]
-        with _combined(report, news, ["product_code"], figures) as updated:
-            named = products.select("product_code", "product_name").join(updated, "product_code")
-            report.upsert(named, ["product_code"], [batch])
+        updated = _combined(report, news, ["product_code"], figures)
+        named = products.select("product_code", "product_name").join(updated, "product_code")
+        report.upsert(named, ["product_code"], [batch])
 
     return run.for_each_update(state, report, post)
 
@@ -166,8 +165,7 @@ def monitor_changes(
             F.sum("late_count").alias("late_count"),
             F.max("max_delay_micros").alias("max_delay_micros"),
         ]
-        with _combined(report, news, day, figures) as updated:
-            report.upsert(updated, day, [batch])
+        report.upsert(_combined(report, news, day, figures), day, [batch])
 
     return run.for_each_update(_mark_new_groups(deliveries, deliveries.columns), report, post)
 
@@ -184,13 +182,11 @@ def _mark_new_groups(rows: DataFrame, key: Sequence[str], *figures: Column) -> D
     return stamped.groupBy(*key).agg(is_new.alias("is_new"), *figures)
 
 
-@contextmanager
 def _combined(
     report: Collection, news: DataFrame, key: Sequence[str], figures: Sequence[Column]
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """The ``figures`` over each row of ``news`` and the stored row with the same ``key``."""
-    with cached(news):
-        # Computing the news first reads the batch exactly once, and tells the join their size.
-        news.count()
-        stored = report.read().join(news, list(key), "left_semi")
-        yield stored.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)
+    # Storing the news first reads the batch exactly once, and tells the join their size.
+    news = materialize(news, "report-news")
+    stored = report.read().join(news, list(key), "left_semi")
+    return stored.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)

@@ -160,6 +160,7 @@ ODD_ROWS = {
         (None, None, None, None, None),
         (BIGGEST_ID, "C", BIGGEST_INT, BIGGEST_PRICE, 1),
         (BIGGEST_ID, "C", BIGGEST_INT, BIGGEST_PRICE, 1),
+        (1, *_LINE),
     ],
     "payments": [
         (1, 20, "K-1", "2023-12-31"),
@@ -179,15 +180,17 @@ ODD_ROWS = {
     ],
     "order_changes": [
         (5, 1, "update", "2024-03-10 02:30", "2024-03-10 03:30:00.000001", 2, "2022-03-01"),
-        (4, 1, "delete", "2024-03-11 00:00", "2024-03-11 01:00"),
         (5, 1, "update", "2024-03-10 02:30", "2024-03-10 03:30:00.000001", 2, "2022-03-01"),
         (6, 2, "delete", "2024-01-01 10:00", "2024-01-01 09:00", 1, "2022-03-01"),
-        (7, 3, "delete", "2024-01-01 10:00", "2024-01-01 09:30"),
         (8, 3, "insert", "2024-01-01 10:00", "2024-01-10 10:00", 1),
         (9, 500, "update", "2024-02-01 23:59:59.999999", "2024-02-02 00:00", 8, "2024-02-01"),
         (10, 600, "delete", "2024-02-01 00:00", "2024-02-01 00:00"),
         (11, 4, "Delete", "2024-02-01 00:00", "2024-02-01 00:00", None),
         (12, 5, "update", "2024-02-01 00:00", "2024-02-01 00:00", 3, None, None, None, "open", ""),
+        (7, 3, "delete", "2024-01-01 10:00", "2024-01-01 09:30"),
+        (4, 1, "delete", "2024-03-11 00:00", "2024-03-11 01:00"),
+        (3, 2, "update", "2024-01-01 09:00", "2024-01-09 09:00", 1),
+        (8, 3, "insert", "2024-01-01 10:00", "2024-01-10 10:00", 1),
     ],
     "order_docs": [
         (1, 20, 1, "2024-02-01", None, None, "held", None, [_LINE, _LINE], [_PAYMENT, _PAYMENT]),
@@ -206,6 +209,7 @@ ODD_ROWS = {
         (14, 26, 1, None, None, None, None, None, [()], [_PAYMENT]),
         (BIGGEST_ID, 27, 7, None, None, None, None, None, [("C", BIGGEST_INT, BIGGEST_PRICE)] * 2),
         *((100 + n, 30, 7, None, None, None, text, text) for n, text in enumerate(AWKWARD_TEXTS)),
+        (0, 20, 1, None, None, None, None, None, [("A", -9, 12)]),
     ],
     "order_json": [
         (1, '{"order_number": 1, "payments": [null, {"amount": 1.005}]}'),
