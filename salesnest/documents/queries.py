@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesnest.documents import flattening, json_census, json_load, lookups, repair, shaping
 from salesnest.model import SalesDocuments, SalesTables
+from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.store import Store
 
 
@@ -75,7 +76,9 @@ def flatten_order_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_order_docs_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export the order documents as JSON Lines with explicit nulls, and read them back."""
-    return Store.scratch(spark, "export", "json").write("orders", _orders(spark, folder))
+    export = Store.scratch(spark, "export", "json")
+    export.write("order_docs", _orders(spark, folder))
+    return export.read("order_docs", SCHEMAS["order_docs"], discover=False)
 
 
 def load_order_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from salesnest.documents.continuations import as_one_load, split_overflow, with_continuations
 from salesnest.model import SalesDocuments, SalesTables
-from salesnest.operators.joins import with_match
+from salesnest.operators.joins import with_match, within_range_of
 from salesnest.operators.nesting import embed_many, embed_one, embed_shared, paged_lists
 from salesnest.plans.sizing import on_all_cores
 
@@ -44,6 +44,12 @@ def order_documents(tables: SalesTables) -> DataFrame:
     return as_one_load(with_continuations(documents, more_lines + more_payments))
 
 
+def restricted_to(tables: SalesTables, orders: DataFrame) -> SalesTables:
+    """The tables for migrating just these ``orders``, without reading every line."""
+    lines = within_range_of(tables.order_details, orders, "order_number")
+    return tables.replacing(customer_orders=orders, order_details=lines)
+
+
 def payment_documents(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Like :func:`order_documents`, for a collection that holds no lines."""
     payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")

@@ -20,7 +20,7 @@ from salesnest.functions.names import columns_except
 from salesnest.functions.nulls import differs
 from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
-from salesnest.operators.joins import with_match, without_match
+from salesnest.operators.joins import without_match
 from salesnest.operators.nesting import extend_lists
 from salesnest.plans.lineage import cached, materialize
 from salesnest.sources.collection import DELETED, Batch, Collection
@@ -33,7 +33,7 @@ def load_orders(
     """Store one document per order. Appending neither replaces nor merges stored documents."""
     orders.check_writable(mode)
     if mode == "append" and orders.exists():
-        numbered = _with_document_ids(tables.customer_orders, orders.read(with_deleted=True))
+        numbered = _with_document_ids(tables.customer_orders, orders)
         tables = tables.replacing(customer_orders=numbered)
     orders.write(order_documents(tables), mode, batches)
 
@@ -41,14 +41,14 @@ def load_orders(
 def add_payments(orders: Collection, payments: DataFrame, batch: Batch) -> None:
     """Add new payments to every stored order of their customer, once per ``batch``."""
     if orders.pending([batch]):
-        affected = with_match(orders.read(), payments, "customer_number")
+        affected = orders.find(payments, "customer_number")
         extended = _extended(affected, payments, "customer_number", "payments")
         orders.upsert(extended, _identity(affected), [batch])
 
 
 def add_lines(orders: Collection, lines: DataFrame, unmatched: Collection, batch: Batch) -> None:
     """Add late lines to their stored orders, once per ``batch``; keep the rest in ``unmatched``."""
-    affected = with_match(orders.read(), lines, "order_number")
+    affected = orders.find(lines, "order_number")
     with cached(affected):
         unmatched.write(without_match(lines, affected, "order_number"), "append", [batch])
         extended = _extended(affected, lines, "order_number", "order_details")
@@ -75,8 +75,9 @@ def apply_changes(orders: Collection, changes: DataFrame, tables: SalesTables) -
     or in any order over several calls: an older one never undoes a newer one. Stored lists are
     kept; new orders get their lines from ``tables``, and new or reassigned ones their payments.
     """
-    stored = orders.read(with_deleted=True)
-    changed = materialize(_changed_documents(stored, changes), "changed-orders")
+    stored = orders.find(changes, "order_number", with_deleted=True)
+    changed = _with_document_ids(_changed_documents(stored, changes), orders, numbers_from=changes)
+    changed = materialize(changed, "changed-orders")
     needs_lines, needs_payments = F.col("_needs_lines"), F.col("_needs_payments")
     unpaid = _emptied(changed.where(needs_payments), "payments")
     new = _emptied(unpaid.where(needs_lines), "order_details")
@@ -92,7 +93,7 @@ def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
     if "last_change_id" not in stored.columns:
         stored = stored.withColumn("last_change_id", F.lit(None).cast("long"))
     was_live = ~F.col(DELETED).eqNullSafe(True) if DELETED in stored.columns else F.lit(True)
-    before = with_match(stored, changes, "order_number").select(
+    before = stored.select(
         *columns_except(stored, *ORDER_COLUMNS, "last_change_id", DELETED),
         F.struct("last_change_id", "customer_number", was_live.alias("was_live")).alias("_before"),
     )
@@ -100,13 +101,13 @@ def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
     is_new = ~F.col("_before.was_live").eqNullSafe(True)
     is_reassigned = differs(F.col("customer_number"), F.col("_before.customer_number"))
     latest = latest_changes(changes).drop("changed_at").withColumnRenamed("is_deleted", DELETED)
-    changed = (
+    return (
         latest.join(before, "order_number", "left")
         .where(~is_stale.eqNullSafe(True))
         .withColumn("_needs_lines", ~F.col(DELETED) & is_new)
         .withColumn("_needs_payments", ~F.col(DELETED) & (is_new | is_reassigned))
+        .drop("_before")
     )
-    return _with_document_ids(changed.drop("_before"), stored, numbers_from=changes)
 
 
 def _emptied(documents: DataFrame, name: str) -> DataFrame:
@@ -136,13 +137,14 @@ def _identity(stored: DataFrame) -> list[str]:
 
 
 def _with_document_ids(
-    orders: DataFrame, stored: DataFrame, numbers_from: DataFrame | None = None
+    orders: DataFrame, collection: Collection, numbers_from: DataFrame | None = None
 ) -> DataFrame:
     """If stored documents have ids, give new orders higher ones, marking them as inserted later.
 
     An id follows from the order's number, so a task that runs again gives the same one. Where the
     64 bits run out, the id stays null.
     """
+    stored = collection.read(with_deleted=True)
     if "document_id" not in stored.columns:
         return orders
     highest_id = stored.agg(F.max("document_id")).first()[0] or 0

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesnest.functions.orders import order_month
-from salesnest.migration.embedding import order_documents
+from salesnest.migration.embedding import order_documents, restricted_to
 from salesnest.model import SalesTables
 from salesnest.sources.collection import Batch, Collection
 
@@ -38,7 +38,7 @@ def migrate_by_month(
     steps = [waiting[at : at + months_per_step] for at in range(0, len(waiting), months_per_step)]
     for step in steps[:max_steps]:
         share = tables.customer_orders.where(reduce(or_, map(_in_month, step)))
-        documents = order_documents(tables.replacing(customer_orders=share))
+        documents = order_documents(restricted_to(tables, share))
         # Documents that no earlier step wrote would be doubled, so the first step refuses them.
         mode = "error" if waiting == months else "append"
         batches = [Batch(month) for month in step]

@@ -1,6 +1,7 @@
 """Natural joins, and tests for the existence of a match."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesnest.functions.names import columns_except
 from salesnest.operators.skew import many_to_many_join, spread_join
@@ -30,3 +31,13 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or in no row of ``others``."""
     unmatched = spread_join(rows, others.select(key).distinct(), key, "left_anti")
     return unmatched.select(*columns_except(rows))
+
+
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the smallest and the largest one of ``others``.
+
+    No possible match is lost. Unlike a join, the filter reaches the scan, so joining a batch to a
+    table that is stored in key order reads only that stretch of it.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

@@ -10,6 +10,7 @@ before anything is gathered. Where a parent may have more children than a row ca
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from salesnest.functions.arrays import or_empty
 from salesnest.functions.names import columns_except, quoted
@@ -45,6 +46,12 @@ def embed_shared(
     return _with_list(spread_join(parents, lists, key, "left", keys), parents, name)
 
 
+def with_empty_list(parents: DataFrame, child_schema: StructType, key: str, name: str) -> DataFrame:
+    """Add the list ``name`` as :func:`embed_many` would if there were no children yet."""
+    element = StructType([field for field in child_schema if field.name != key])
+    return parents.withColumn(name, F.array().cast(ArrayType(element)))
+
+
 def extend_lists(
     parents: DataFrame,
     children: DataFrame,

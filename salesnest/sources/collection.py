@@ -14,13 +14,15 @@ from dataclasses import asdict, dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesnest.functions.names import columns_except
+from salesnest.operators.joins import with_match
 from salesnest.operators.skew import spread_join
 from salesnest.operators.unions import union_all
+from salesnest.plans.sizing import fits_broadcast
 from salesnest.sources.files import Folder
 
 COMMITS = "_commits"
@@ -55,6 +57,10 @@ class _Commit:
     key: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return self.added + self.updated
+
     def has(self, batch: Batch) -> bool:
         return self.batches.get(batch.name, -1) >= batch.number
 
@@ -87,13 +93,22 @@ class Collection:
 
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The documents as of now. Later writes do not change the returned DataFrame."""
-        commit = self._latest()
-        if commit.number < 0:
-            raise FileNotFoundError(f"No collection is stored at {self.path}.")
-        documents = self._current(commit, commit.added + commit.updated)
-        if with_deleted or DELETED not in documents.columns:
-            return documents
-        return documents.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+        commit = self._existing()
+        return _visible(self._current(commit, commit.folders), with_deleted)
+
+    def find(self, others: DataFrame, column: str, with_deleted: bool = False) -> DataFrame:
+        """The documents whose ``column`` has a value that occurs in ``others``.
+
+        A first scan of that column alone finds the files that have to be read in full.
+        """
+        commit = self._existing()
+        stored, in_files = self._scan(commit, commit.folders), None
+        if not fits_broadcast(stored):
+            file = F.col("_metadata.file_name")
+            matches = with_match(stored.select(column, file), others, column)
+            in_files = file.isin([name for (name,) in matches.drop(column).distinct().collect()])
+        documents = _visible(self._current(commit, commit.folders, in_files), with_deleted)
+        return with_match(documents, others, column)
 
     def check_writable(self, mode: str) -> None:
         """Raise what :meth:`write` would raise for ``mode``, without writing."""
@@ -159,7 +174,7 @@ class Collection:
         """Superseded and half-written folders, which may be removed while no job is running."""
         commit = self._latest()
         stored = set(Folder(self.spark, f"{self.path}/data").names())
-        return [self._data_path(name) for name in sorted(stored - {*commit.added, *commit.updated})]
+        return [self._data_path(name) for name in sorted(stored.difference(commit.folders))]
 
     def _fold_updates(self, commit: _Commit) -> _Commit:
         if _number(commit.added[-1]) > _number(commit.updated[0]):
@@ -170,6 +185,12 @@ class Collection:
             self._publish(commit, ())
         return self._latest()
 
+    def _existing(self) -> _Commit:
+        commit = self._latest()
+        if commit.number < 0:
+            raise FileNotFoundError(f"No collection is stored at {self.path}.")
+        return commit
+
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last of very many."""
 
@@ -201,27 +222,34 @@ class Collection:
         writer.partitionBy(*partition_by).save(self._data_path(name))
         return name
 
-    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _scan(
+        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
+    ) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(StructType.fromJson(commit.schema))
         paths = [self._data_path(name) for name in folders]
-        return reader.options(**self._options, recursiveFileLookup="true").load(paths)
+        rows = reader.options(**self._options, recursiveFileLookup="true").load(paths)
+        return rows if in_files is None else rows.where(in_files)
 
-    def _by_generation(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _by_generation(
+        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
+    ) -> DataFrame:
         """The rows of ``folders``, each with the number of updates made up to its writing."""
 
         def generation(folder: str) -> int:
             return bisect_right(commit.updated, _number(folder), key=_number)
 
         return union_all(
-            self._scan(commit, list(names)).withColumn("_generation", F.lit(number))
+            self._scan(commit, list(names), in_files).withColumn("_generation", F.lit(number))
             for number, names in groupby(sorted(folders, key=_number), generation)
         )
 
-    def _current(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        """The documents in ``folders`` that no later update replaces."""
+    def _current(
+        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
+    ) -> DataFrame:
+        """The documents in ``folders`` that no later update, in whatever file, replaces."""
         if not commit.updated:
-            return self._scan(commit, folders)
-        documents = self._by_generation(commit, folders)
+            return self._scan(commit, folders, in_files)
+        documents = self._by_generation(commit, folders, in_files)
         last_updates = (
             self._by_generation(commit, commit.updated)
             .groupBy(*commit.key)
@@ -234,6 +262,12 @@ class Collection:
         )
 
 
+def _visible(documents: DataFrame, with_deleted: bool) -> DataFrame:
+    if with_deleted or DELETED not in documents.columns:
+        return documents
+    return documents.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

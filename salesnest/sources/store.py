@@ -50,14 +50,17 @@ class Store:
         """A table that can be appended to, updated and superseded."""
         return Collection(self.spark, self.path(name), self.format, self.options_for(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self, name: str, schema: StructType | None = None, discover: bool = True
+    ) -> DataFrame:
         """Read the file ``name.format``, or the folder or collection ``name``.
 
         ``schema`` defaults to the declared one of a sales table of that name. It gives columns
         their spelling and, in text formats, their types. Other columns are kept as found.
+        Without ``discover``, JSON is read with ``schema`` alone, which saves a pass over the files.
         """
         schema = schema or SCHEMAS.get(name, StructType())
-        return with_declared_names(self._load(name, schema), schema)
+        return with_declared_names(self._load(name, schema, discover), schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a plain folder of files, which must not exist yet, and return it as stored."""
@@ -87,7 +90,7 @@ class Store:
                     options[option] = value
         return options
 
-    def _load(self, name: str, schema: StructType) -> DataFrame:
+    def _load(self, name: str, schema: StructType, discover: bool) -> DataFrame:
         options = self.options_for(name)
         reader = self.spark.read.format(self.format).options(**options)
         if self.format == "jdbc":
@@ -99,6 +102,8 @@ class Store:
             return self.collection(name).read()
         if self.format == "dump":
             return read_dump(self.spark, path, schema, options)
+        if self.format == "json" and not discover:
+            return reader.schema(schema).load(path)
         found = reader.load(path)
         if self.format not in UNTYPED_FORMATS:
             return found

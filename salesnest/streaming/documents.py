@@ -1,13 +1,13 @@
 """Streams that keep stored orders current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from salesnest.migration.embedding import order_documents
+from salesnest.migration.embedding import restricted_to
 from salesnest.migration.incremental import add_lines, latest_changes, load_orders
 from salesnest.model import SalesTables
+from salesnest.operators.nesting import with_empty_list
 from salesnest.sources.collection import Batch, Collection
 from salesnest.streaming.runner import StreamRun
 
@@ -16,20 +16,19 @@ def migrate_arriving_orders(
     arriving: DataFrame, tables: SalesTables, orders: Collection, run: StreamRun
 ) -> StreamingQuery:
     """Append a document for each arriving order, with its lines and payments from ``tables``."""
-    if not orders.exists():
-        none_yet = orders.spark.createDataFrame([], arriving.schema).limit(0)
-        orders.create(order_documents(tables.replacing(customer_orders=none_yet)).schema)
+    blank = awaiting_lines(arriving, tables.order_details.schema)
+    blank = with_empty_list(blank, tables.payments.schema, "customer_number", "payments")
+    orders.create(blank.schema)
 
     def append(new_orders: DataFrame, batch: Batch) -> None:
-        load_orders(tables.replacing(customer_orders=new_orders), orders, "append", [batch])
+        load_orders(restricted_to(tables, new_orders), orders, "append", [batch])
 
     return run.for_each_batch(arriving, append)
 
 
 def awaiting_lines(orders: DataFrame, line_schema: StructType) -> DataFrame:
     """Order documents whose lists are still empty, for :func:`embed_arriving_lines` to fill."""
-    element = StructType([field for field in line_schema if field.name != "order_number"])
-    return orders.withColumn("order_details", F.array().cast(ArrayType(element)))
+    return with_empty_list(orders, line_schema, "order_number", "order_details")
 
 
 def embed_arriving_lines(
