@@ -21,26 +21,26 @@ from salesnest.functions.orders import line_figures, payment_figures
 from salesnest.operators.joins import with_match, without_match
 from salesnest.operators.nesting import chunked_lists
 from salesnest.plans.lineage import materialize
+from salesnest.sources.collection import PART
 
 LENGTH_SETTING = "spark.salesnest.maxListLength"
 DEFAULT_MAX_LIST_LENGTH = 100_000
 # Lengths are estimated from a sample that holds about this many elements of a full list.
 SAMPLED_PER_FULL_LIST = 400
 
-IS_CONTINUATION = "_is_continuation"
 # Tells the copies of an order apart if it is loaded twice.
 LOAD_ID = "_load_id"
 LISTS = ("order_details", "payments")
 
 
-def first_rows(orders: DataFrame) -> DataFrame:
-    """One row per document: all but the continuations."""
-    return orders.where(~_is_continuation()) if IS_CONTINUATION in orders.columns else orders
+def is_first_row(orders: DataFrame) -> Column:
+    """Whether a row of ``orders`` is not a continuation."""
+    return F.col(PART).isNull() if PART in orders.columns else F.lit(True)
 
 
-def continuation_rows(orders: DataFrame) -> list[DataFrame]:
-    """The continuations, or no DataFrame where there cannot be any."""
-    return [orders.where(_is_continuation())] if IS_CONTINUATION in orders.columns else []
+def first_rows(orders: DataFrame) -> DataFrame:
+    """One row per document."""
+    return orders.where(is_first_row(orders))
 
 
 def with_totals(orders: DataFrame, **further: Column) -> DataFrame:
@@ -54,11 +54,11 @@ def with_totals(orders: DataFrame, **further: Column) -> DataFrame:
         **further,
     }
     rows = orders.withColumns(figures)
-    if IS_CONTINUATION not in orders.columns:
+    if PART not in orders.columns:
         return rows
     identity = [name for name in ("order_number", "document_id", LOAD_ID) if name in orders.columns]
     rows = rows.withColumn("_document", F.struct(*identity))
-    continued = rows.where(_is_continuation()).select("_document").distinct()
+    continued = rows.where(~is_first_row(rows)).select("_document").distinct()
     totals = (
         rows.select("_document", *figures)
         .join(materialize(continued, "continued-documents"), "_document", "left_semi")
@@ -74,7 +74,7 @@ def with_totals(orders: DataFrame, **further: Column) -> DataFrame:
 
 def document_totals(orders: DataFrame, **further: Column) -> DataFrame:
     """One row per document, with its figures in place of its lists."""
-    return first_rows(with_totals(orders, **further)).drop(*LISTS, IS_CONTINUATION, LOAD_ID)
+    return first_rows(with_totals(orders, **further)).drop(*LISTS, PART, LOAD_ID)
 
 
 def split_overflow(
@@ -101,7 +101,8 @@ def split_overflow(
     if chunks.isEmpty():
         return children, []
     overflow = chunked_lists(orders.drop(*LISTS), children, key, name, chunks)
-    return without_match(children, chunks, key), [overflow.withColumn(IS_CONTINUATION, F.lit(True))]
+    part = F.concat_ws("-", F.lit(uuid.uuid4().hex), "_chunk")
+    return without_match(children, chunks, key), [overflow.withColumn(PART, part).drop("_chunk")]
 
 
 def with_continuations(orders: DataFrame, continuations: Sequence[DataFrame]) -> DataFrame:
@@ -117,10 +118,6 @@ def with_continuations(orders: DataFrame, continuations: Sequence[DataFrame]) ->
 
 def as_one_load(orders: DataFrame) -> DataFrame:
     """Tie newly built orders to their continuations, if they have any."""
-    if IS_CONTINUATION not in orders.columns:
+    if PART not in orders.columns:
         return orders
     return orders.withColumn(LOAD_ID, F.lit(uuid.uuid4().hex))
-
-
-def _is_continuation() -> Column:
-    return F.col(IS_CONTINUATION).eqNullSafe(True)

@@ -7,12 +7,12 @@ Each job writes only the documents that it changes. Documents must be told apart
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.documents.continuations import (
-    continuation_rows,
     first_rows,
+    is_first_row,
     split_overflow,
     with_continuations,
 )
@@ -20,8 +20,9 @@ from salesnest.functions.names import columns_except
 from salesnest.functions.nulls import differs
 from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
-from salesnest.operators.joins import without_match
+from salesnest.operators.joins import with_match, without_match
 from salesnest.operators.nesting import extend_lists
+from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import cached, materialize
 from salesnest.sources.collection import DELETED, Batch, Collection
 from salesnest.sources.schemas import ORDER_COLUMNS
@@ -41,18 +42,18 @@ def load_orders(
 def add_payments(orders: Collection, payments: DataFrame, batch: Batch) -> None:
     """Add new payments to every stored order of their customer, once per ``batch``."""
     if orders.pending([batch]):
-        affected = orders.find(payments, "customer_number")
-        extended = _extended(affected, payments, "customer_number", "payments")
-        orders.upsert(extended, _identity(affected), [batch])
+        affected = _documents_for(payments, orders, "customer_number")
+        extended, overflow = _extended(affected, payments, "customer_number", "payments")
+        orders.upsert(with_continuations(extended, overflow), _identity(affected), [batch])
 
 
 def add_lines(orders: Collection, lines: DataFrame, unmatched: Collection, batch: Batch) -> None:
     """Add late lines to their stored orders, once per ``batch``; keep the rest in ``unmatched``."""
-    affected = orders.find(lines, "order_number")
+    affected = _documents_for(lines, orders, "order_number")
     with cached(affected):
         unmatched.write(without_match(lines, affected, "order_number"), "append", [batch])
-        extended = _extended(affected, lines, "order_number", "order_details")
-        orders.upsert(extended, _identity(affected), [batch])
+        extended, overflow = _extended(affected, lines, "order_number", "order_details")
+        orders.upsert(with_continuations(extended, overflow), _identity(affected), [batch])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -75,21 +76,23 @@ def apply_changes(orders: Collection, changes: DataFrame, tables: SalesTables) -
     or in any order over several calls: an older one never undoes a newer one. Stored lists are
     kept; new orders get their lines from ``tables``, and new or reassigned ones their payments.
     """
-    stored = orders.find(changes, "order_number", with_deleted=True)
-    changed = _with_document_ids(_changed_documents(stored, changes), orders, numbers_from=changes)
-    changed = materialize(changed, "changed-orders")
+    latest = materialize(latest_changes(changes).drop("changed_at"), "latest-changes")
+    changed = materialize(_changed_documents(orders, latest), "changed-orders")
     needs_lines, needs_payments = F.col("_needs_lines"), F.col("_needs_payments")
-    unpaid = _emptied(changed.where(needs_payments), "payments")
-    new = _emptied(unpaid.where(needs_lines), "order_details")
-    new = _extended(new, tables.order_details, "order_number", "order_details")
-    lined = new.unionByName(unpaid.where(~needs_lines), allowMissingColumns=True)
-    paid = _extended(lined, tables.payments, "customer_number", "payments", keys_from=unpaid)
-    documents = paid.unionByName(changed.where(~needs_payments), allowMissingColumns=True)
-    orders.upsert(documents.drop("_needs_lines", "_needs_payments"), _identity(stored))
+    unpaid = changed.where(needs_payments)
+    lined, more_lines = _extended(
+        unpaid.where(needs_lines), tables.order_details, "order_number", "order_details"
+    )
+    lined = lined.unionByName(unpaid.where(~needs_lines))
+    paid, more_payments = _extended(lined, tables.payments, "customer_number", "payments", unpaid)
+    documents = paid.unionByName(changed.where(~needs_payments))
+    documents = with_continuations(documents, more_lines + more_payments)
+    orders.upsert(documents.drop("_needs_lines", "_needs_payments"), _identity(changed))
 
 
-def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders that ``changes`` have news for: new order columns beside the stored rest."""
+def _changed_documents(orders: Collection, latest: DataFrame) -> DataFrame:
+    """The orders that ``latest`` has news for, with the lists that no longer hold emptied."""
+    stored = orders.candidates(latest, "order_number", with_deleted=True)
     if "last_change_id" not in stored.columns:
         stored = stored.withColumn("last_change_id", F.lit(None).cast("long"))
     was_live = ~F.col(DELETED).eqNullSafe(True) if DELETED in stored.columns else F.lit(True)
@@ -97,21 +100,30 @@ def _changed_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
         *columns_except(stored, *ORDER_COLUMNS, "last_change_id", DELETED),
         F.struct("last_change_id", "customer_number", was_live.alias("was_live")).alias("_before"),
     )
+    latest = latest.withColumnRenamed("is_deleted", DELETED)
     is_stale = F.col("last_change_id") <= F.col("_before.last_change_id")
+    known = spread_join(before, latest, "order_number").where(~is_stale.eqNullSafe(True))
+    unknown = without_match(_with_document_ids(latest, orders), stored, "order_number")
+
     is_new = ~F.col("_before.was_live").eqNullSafe(True)
-    is_reassigned = differs(F.col("customer_number"), F.col("_before.customer_number"))
-    latest = latest_changes(changes).drop("changed_at").withColumnRenamed("is_deleted", DELETED)
-    return (
-        latest.join(before, "order_number", "left")
-        .where(~is_stale.eqNullSafe(True))
-        .withColumn("_needs_lines", ~F.col(DELETED) & is_new)
-        .withColumn("_needs_payments", ~F.col(DELETED) & (is_new | is_reassigned))
-        .drop("_before")
-    )
+    has_new_payer = is_new | differs(F.col("customer_number"), F.col("_before.customer_number"))
+    gets_lists = ~F.col(DELETED) & is_first_row(stored)
+
+    def emptied_if(outdated: Column, name: str) -> Column:
+        return F.when(outdated | F.col(DELETED), F.array()).otherwise(F.col(name))
+
+    updates = {
+        "order_details": emptied_if(is_new, "order_details"),
+        "payments": emptied_if(has_new_payer, "payments"),
+        "_needs_lines": gets_lists & is_new,
+        "_needs_payments": gets_lists & has_new_payer,
+    }
+    return known.unionByName(unknown, allowMissingColumns=True).withColumns(updates).drop("_before")
 
 
-def _emptied(documents: DataFrame, name: str) -> DataFrame:
-    return documents.withColumn(name, F.array().cast(documents.schema[name].dataType))
+def _documents_for(children: DataFrame, orders: Collection, key: str) -> DataFrame:
+    """The stored documents that ``children`` belong in. Their continuations stay as they are."""
+    return with_match(first_rows(orders.candidates(children, key)), children, key)
 
 
 def _extended(
@@ -120,15 +132,14 @@ def _extended(
     key: str,
     name: str,
     keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """The documents with ``children`` merged into their list ``name``, or into continuations.
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The documents with ``children`` merged into their list ``name``, and new continuations.
 
     ``keys_from`` is a cheaper table of the same documents, in which only the other list differs.
     """
-    owners = first_rows(documents if keys_from is None else keys_from)
+    owners = documents if keys_from is None else keys_from
     fitting, overflow = split_overflow(owners, children, key, name)
-    extended = extend_lists(first_rows(documents), fitting, key, name, owners)
-    return with_continuations(extended, continuation_rows(documents) + overflow)
+    return extend_lists(documents, fitting, key, name, owners), overflow
 
 
 def _identity(stored: DataFrame) -> list[str]:
@@ -136,9 +147,7 @@ def _identity(stored: DataFrame) -> list[str]:
     return ["document_id" if "document_id" in stored.columns else "order_number"]
 
 
-def _with_document_ids(
-    orders: DataFrame, collection: Collection, numbers_from: DataFrame | None = None
-) -> DataFrame:
+def _with_document_ids(orders: DataFrame, collection: Collection) -> DataFrame:
     """If stored documents have ids, give new orders higher ones, marking them as inserted later.
 
     An id follows from the order's number, so a task that runs again gives the same one. Where the
@@ -148,9 +157,6 @@ def _with_document_ids(
     if "document_id" not in stored.columns:
         return orders
     highest_id = stored.agg(F.max("document_id")).first()[0] or 0
-    numbers = orders if numbers_from is None else numbers_from
-    lowest_number = numbers.agg(F.min("order_number")).first()[0] or 0
-    fresh = (F.col("order_number") + Decimal(highest_id + 1 - lowest_number)).try_cast("long")
-    if "document_id" in orders.columns:
-        fresh = F.coalesce("document_id", fresh)
-    return orders.withColumn("document_id", fresh)
+    lowest_number = orders.agg(F.min("order_number")).first()[0] or 0
+    fresh = F.col("order_number") + Decimal(highest_id + 1 - lowest_number)
+    return orders.withColumn("document_id", fresh.try_cast("long"))

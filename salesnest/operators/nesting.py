@@ -116,7 +116,7 @@ def embed_by_key_list(
 def chunked_lists(
     parents: DataFrame, children: DataFrame, key: str, name: str, chunks: DataFrame
 ) -> DataFrame:
-    """Share a key's children among its number of ``chunks``, giving a row per parent and chunk.
+    """Share a key's children among its ``chunks``, giving one row per parent and ``_chunk``.
 
     Keys that ``chunks`` does not name are left out. Children are dealt out at random, which parts
     even identical ones. The deal is stored, so that a task that runs again sees the same one.
@@ -130,7 +130,8 @@ def chunked_lists(
     )
     every_chunk = F.explode(F.sequence(F.lit(0), count - 1))
     copies = spread_join(parents, chunks, key).withColumn("_chunk", every_chunk)
-    return copies.join(lists.hint("merge"), [key, "_chunk"]).select(*columns_except(parents), name)
+    joined = copies.join(lists.hint("merge"), [key, "_chunk"])
+    return joined.select(*columns_except(parents), "_chunk", name)
 
 
 def paged_lists(

@@ -28,6 +28,8 @@ from salesnest.sources.files import Folder
 COMMITS = "_commits"
 # A document with this column set to true stands for a deleted one.
 DELETED = "_deleted"
+# Names the further rows of a document that has several, so that each can be replaced on its own.
+PART = "_part"
 WRITE_MODES = ("error", "append", "overwrite")
 # Superseded documents slow reading down, so this many updates are folded into one.
 MAX_UPDATE_FOLDERS = 16
@@ -96,10 +98,10 @@ class Collection:
         commit = self._existing()
         return _visible(self._current(commit, commit.folders), with_deleted)
 
-    def find(self, others: DataFrame, column: str, with_deleted: bool = False) -> DataFrame:
-        """The documents whose ``column`` has a value that occurs in ``others``.
+    def candidates(self, others: DataFrame, column: str, with_deleted: bool = False) -> DataFrame:
+        """At least the documents whose ``column`` has a value that occurs in ``others``.
 
-        A first scan of that column alone finds the files that have to be read in full.
+        A first scan of that column alone finds the files that need not be read at all.
         """
         commit = self._existing()
         stored, in_files = self._scan(commit, commit.folders), None
@@ -107,8 +109,7 @@ class Collection:
             file = F.col("_metadata.file_name")
             matches = with_match(stored.select(column, file), others, column)
             in_files = file.isin([name for (name,) in matches.drop(column).distinct().collect()])
-        documents = _visible(self._current(commit, commit.folders, in_files), with_deleted)
-        return with_match(documents, others, column)
+        return _visible(self._current(commit, commit.folders, in_files), with_deleted)
 
     def check_writable(self, mode: str) -> None:
         """Raise what :meth:`write` would raise for ``mode``, without writing."""
@@ -250,15 +251,16 @@ class Collection:
         if not commit.updated:
             return self._scan(commit, folders, in_files)
         documents = self._by_generation(commit, folders, in_files)
-        last_updates = (
-            self._by_generation(commit, commit.updated)
-            .groupBy(*commit.key)
-            .agg(F.max("_generation").alias("_last_update"))
-        )
+        updates, key = self._by_generation(commit, commit.updated), commit.key
+        if PART in documents.columns:
+            part = {"_part_key": F.coalesce(PART, F.lit(""))}
+            documents, updates = documents.withColumns(part), updates.withColumns(part)
+            key = [*key, *part]
+        last_updates = updates.groupBy(*key).agg(F.max("_generation").alias("_last_update"))
         return (
-            spread_join(documents, last_updates, commit.key, "left")
+            spread_join(documents, last_updates, key, "left")
             .where(F.col("_generation") >= F.coalesce("_last_update", F.lit(0)))
-            .select(*columns_except(documents, "_generation"))
+            .select(*columns_except(documents, "_generation", "_part_key"))
         )
 
 

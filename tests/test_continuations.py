@@ -1,5 +1,7 @@
 """Lists too long for one row are continued in others, and no figure changes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,43 @@ def test_a_full_list_stops_growing(spark, shop, store):
             incremental.add_lines(orders, late, unmatched, Batch("late", number))
     lengths = orders.read().where("order_number = 1").select(F.size("order_details"))
     assert_rows(lengths, [(4,), (2,), (2,)])
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_any_run_of_updates_ends_like_a_fresh_migration(spark, store, seed):
+    chance = random.Random(seed)
+    customer_of, lines, payments = {1: 1, 2: 1, 3: 2}, [], []
+
+    def source() -> SalesTables:
+        return SalesTables.of(
+            customer_orders=table(spark, "customer_orders", list(customer_of.items())),
+            order_details=table(spark, "order_details", lines),
+            payments=table(spark, "payments", payments),
+        )
+
+    def bring_lines(step: int) -> None:
+        new = [(chance.randint(1, 4), "P1", chance.randint(1, 9), 1) for _ in range(8)]
+        lines.extend(new)
+        late = table(spark, "order_details", new)
+        incremental.add_lines(orders, late, store.collection("unmatched"), Batch("lines", step))
+
+    def bring_payments(step: int) -> None:
+        new = [(chance.randint(1, 3), chance.randint(1, 99)) for _ in range(6)]
+        payments.extend(new)
+        incremental.add_payments(orders, table(spark, "payments", new), Batch("payments", step))
+
+    def change_orders(step: int) -> None:
+        changes = []
+        for number, kind in zip(chance.sample(range(1, 5), 3), ("delete", "update", "insert")):
+            customer_of[number] = chance.randint(1, 3)
+            changes.append((step, number, kind, "2024-01-01", "2024-01-01", customer_of[number]))
+        del customer_of[changes[0][1]]
+        incremental.apply_changes(orders, table(spark, "order_changes", changes), source())
+
+    orders = store.collection("orders")
+    incremental.load_orders(source(), orders)
+    with settings(spark, {LENGTH_SETTING: "2"}):
+        for step, update in enumerate([bring_lines, bring_payments, change_orders] * 2):
+            update(step)
+    stored = document_totals(orders.read()).drop("last_change_id")
+    assert_rows(stored, document_totals(order_documents(source())))

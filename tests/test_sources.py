@@ -110,19 +110,17 @@ def test_many_updates_are_folded(spark, store):
     assert len({Path(file).parent for file in collection.read().inputFiles()}) < 8
 
 
-def test_finding_in_a_large_collection_rereads_only_the_files_with_a_match(
-    spark, store, large_tables
-):
+def test_candidates_come_only_from_the_files_with_a_match(spark, store, large_tables):
     collection = store.collection("things")
     collection.write(pairs(spark, (9, "far")))
     far_files = collection.read().inputFiles()
     collection.write(pairs(spark, (1, "wanted"), (2, "wanted"), (3, "other")), "append")
     collection.upsert(pairs(spark, (2, "moved on")), ["key"])
-    found = collection.find(pairs(spark, (0, "wanted")), "value")
+    found = collection.candidates(pairs(spark, (0, "wanted")), "value")
     for file in far_files:
         # Deliberately corrupted for the test: reading it again would fail.
         Path(urlparse(file).path).write_bytes(b"unreadable")
-    assert_rows(found, [(1, "wanted")])
+    assert_rows(found.where("value = 'wanted'"), [(1, "wanted")])
 
 
 def test_columns_may_be_added_but_not_retyped(spark, store):
