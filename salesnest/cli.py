@@ -1,7 +1,6 @@
 """Move flat sales tables into document collections, keep them current, and report on both."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from salesnest.reports import suites
 from salesnest.session import build_session
 from salesnest.sources.collection import WRITE_MODES, Batch
 from salesnest.sources.store import Store
+from salesnest.streaming.jobs import JOBS, Wiring
+from salesnest.streaming.runner import StreamRun
 
 PREVIEW_ROWS = 40
 Arguments = argparse.Namespace
@@ -48,6 +49,18 @@ def add_payments(arguments: Arguments) -> None:
     incremental.add_payments(orders, _tables(arguments).payments, Batch(arguments.batch))
 
 
+def stream(arguments: Arguments) -> None:
+    """Run a streaming job on the Parquet files that arrive in an inbox."""
+    wiring = Wiring(
+        arguments.inbox,
+        _tables(arguments),
+        _store(arguments, "target"),
+        StreamRun(arguments.checkpoint, arguments.interval),
+        arguments.files_per_batch,
+    )
+    JOBS[arguments.name](wiring).awaitTermination()
+
+
 def compact(arguments: Arguments) -> None:
     """Rewrite a collection as one folder, and list the folders that it no longer needs."""
     collection = _store(arguments, "target").collection(arguments.collection)
@@ -89,8 +102,7 @@ def run(arguments: Arguments) -> None:
 
 def queries(arguments: Arguments) -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:32} {inspect.getdoc(query)}")
+    print("\n".join(f"{name:32} {query.__doc__}" for name, query in all_queries().items()))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -122,6 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     command(apply_changes, "source", "target")
     options = command(add_payments, "source", "target")
     options.add_argument("--batch", required=True, help="a name; the same one is applied once")
+    options = command(stream, "source", "target")
+    options.add_argument("name", choices=JOBS)
+    options.add_argument("--inbox", required=True, help="holds one folder per arriving table")
+    options.add_argument("--checkpoint", required=True, help="where the job saves its position")
+    options.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+    options.add_argument("--files-per-batch", type=int)
     command(compact, "target").add_argument("collection")
     options = command(report, "source", "target")
     options.add_argument("model", choices=("relational", "document"))

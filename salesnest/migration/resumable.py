@@ -12,7 +12,7 @@ from salesnest.model import SalesTables
 from salesnest.sources.collection import Batch, Collection
 
 UNDATED = "undated"
-MONTHS_PER_STEP = 20
+MONTHS_PER_STEP = 24
 
 
 def migrate_by_month(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from salesnest.sources.store import Store
 
 
 class _NamedFrames:
-    """DataFrames by name, each opened when first used, so a job touches only what it needs."""
+    """DataFrames by name, each opened once and only when a job first needs it."""
 
     def __init__(self, load: Callable[[str], DataFrame]):
         self._load = cache(load)
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        with self._locks.setdefault(name, Lock()):
+            return self._load(name)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Self:
@@ -29,7 +32,7 @@ class _NamedFrames:
 
     def open(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
         """Open several at once, and return them by name."""
-        return dict(zip(names, run_together(spark, self._load, names)))
+        return dict(zip(names, run_together(spark, self.__getitem__, names)))
 
     def replacing(self, **frames: DataFrame) -> Self:
         """A copy with other DataFrames under some of the names."""

@@ -5,6 +5,7 @@ and a busy order, customer or rep reaches the shuffle as one row per task.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,11 +97,13 @@ def with_customer(
     return spread_join(rows, customers, "customer_number", how, keys_from=tables.customer_orders)
 
 
+@lru_cache(maxsize=1)
 def customer_product_lines(tables: SalesTables) -> DataFrame:
     """Distinct orders as ``order_count``, and ``line_count``, per customer and product line.
 
     Lines without a known order fall under a null customer number and count as no order. Grouping
-    by order right after the join on it needs no shuffle of its own.
+    by order right after the join on it needs no shuffle of its own. Planning this may sample the
+    lines, so reports on the same tables share the plan.
     """
     lines = lines_with_product(tables, ["order_number"], ["product_line"])
     return (

@@ -73,7 +73,9 @@ def doc_customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def doc_employee_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, orders and payment total per employee, from the documents."""
-    return document.employee_sales(SalesDocuments.in_folder(spark, folder))
+    # This report needs no embedded office, so the flat employees serve as they are.
+    documents = SalesDocuments.read(Store(spark, folder), {"orders": "order_docs"})
+    return document.employee_sales(documents)
 
 
 def doc_office_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.functions.nulls import sum_or_zero
@@ -117,12 +117,17 @@ def _missing_columns_named() -> Iterator[None]:
 
 
 def _control_totals(stored: dict[Report, DataFrame]) -> DataFrame:
+    def total(measure: str | None) -> Column:
+        # Summed as doubles, the last digits would depend on the order of the rows.
+        terms = F.col(measure) if measure else F.lit(0)
+        return sum_or_zero(terms.cast("decimal(38,12)")).cast("double")
+
     return union_all(
         rows.agg(
             F.lit(report.question).alias("question"),
             F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
-            sum_or_zero(report.measure or F.lit(0)).cast("double").alias("measure_total"),
+            total(report.measure).alias("measure_total"),
         )
         for report, rows in stored.items()
     )

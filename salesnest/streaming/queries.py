@@ -3,85 +3,65 @@
 Each stores its result in a new folder under ``spark.checkpoint.dir``, and returns it from there.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesnest.documents.continuations import document_totals
-from salesnest.model import SalesTables
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.store import Store
-from salesnest.streaming import documents, reports
+from salesnest.streaming import jobs
+from salesnest.streaming.documents import awaiting_lines
 from salesnest.streaming.replay import replay
 
 
 def stream_migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Turn each arriving order into a stored document, and total each."""
-    source = Store(spark, folder)
-    orders = Store.scratch(spark, "collections").collection("orders")
-    job = partial(documents.migrate_arriving_orders, tables=SalesTables.read(source), orders=orders)
-    replay(source, ["customer_orders"], job)
-    return document_totals(orders.read()).select(
-        "order_number",
-        "customer_number",
-        "order_date",
-        "status",
-        "line_count",
-        "payment_count",
-        "line_value",
-        "payment_amount",
-    )
+    target = Store.scratch(spark, "collections")
+    replay(jobs.migrate_orders, Store(spark, folder), ["customer_orders"], target)
+    order = ("order_number", "customer_number", "order_date", "status")
+    figures = ("line_count", "payment_count", "line_value", "payment_amount")
+    return document_totals(target.read("orders")).select(*order, *figures)
 
 
 def stream_embed_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders without lines, add the lines as they arrive, and total each order."""
     source, target = Store(spark, folder), Store.scratch(spark, "collections")
-    orders, unmatched = target.collection("orders"), target.collection("unmatched_lines")
-    orders.write(documents.awaiting_lines(source.read("customer_orders"), SCHEMAS["order_details"]))
-    job = partial(documents.embed_arriving_lines, orders=orders, unmatched=unmatched)
-    replay(source, ["order_details"], job)
-    return document_totals(orders.read()).select(
-        "order_number", "line_count", "total_quantity", "line_value"
-    )
+    orders = target.collection("orders")
+    orders.write(awaiting_lines(source.read("customer_orders"), SCHEMAS["order_details"]))
+    replay(jobs.embed_lines, source, ["order_details"], target)
+    figures = ("line_count", "total_quantity", "line_value")
+    return document_totals(orders.read()).select("order_number", *figures)
 
 
 def stream_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The latest state of every order in the change feed."""
-    states = Store.scratch(spark, "collections").collection("order_states")
-    job = partial(documents.follow_order_changes, states=states)
-    replay(Store(spark, folder), ["order_changes"], job)
-    return states.read()
+    target = Store.scratch(spark, "collections")
+    replay(jobs.order_states, Store(spark, folder), ["order_changes"], target)
+    return target.read("order_states")
 
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, quantity and distinct customers per product, from arriving order documents."""
-    source = Store(spark, folder)
-    report = Store.scratch(spark, "live-reports").collection("product_sales")
-    job = partial(reports.track_product_sales, products=source.read("products"), report=report)
-    replay(source, ["order_docs"], job)
-    return report.read()
+    target = Store.scratch(spark, "live-reports")
+    replay(jobs.product_sales, Store(spark, folder), ["order_docs"], target)
+    return target.read("product_sales")
 
 
 def stream_sales_at_loss(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each arriving order line that is priced below cost."""
-    source = Store(spark, folder)
-    alerts = Store.scratch(spark, "live-reports").collection("loss_alerts")
-    job = partial(reports.alert_on_losses, products=source.read("products"), alerts=alerts)
-    replay(source, ["order_details"], job)
-    return alerts.read()
+    target = Store.scratch(spark, "live-reports")
+    replay(jobs.loss_alerts, Store(spark, folder), ["order_details"], target)
+    return target.read("loss_alerts")
 
 
 def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's balance, from arriving order lines and payments."""
-    source = Store(spark, folder)
-    balances = Store.scratch(spark, "live-reports").collection("balances")
-    job = partial(reports.track_balances, orders=source.read("customer_orders"), balances=balances)
-    replay(source, ["order_details", "payments"], job)
-    return balances.read()
+    target = Store.scratch(spark, "live-reports")
+    replay(jobs.balances, Store(spark, folder), ["order_details", "payments"], target)
+    return target.read("balances")
 
 
 def stream_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The changes per day and kind in the change feed, and how late they arrived."""
-    report = Store.scratch(spark, "live-reports").collection("daily_changes")
-    replay(Store(spark, folder), ["order_changes"], partial(reports.monitor_changes, report=report))
-    return report.read()
+    target = Store.scratch(spark, "live-reports")
+    replay(jobs.daily_changes, Store(spark, folder), ["order_changes"], target)
+    return target.read("daily_changes")

@@ -5,43 +5,46 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesnest.model import SalesTables
 from salesnest.operators.ordering import numbered_as_stored
 from salesnest.plans.concurrency import run_together
 from salesnest.sources.files import Folder
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.store import Store
-from salesnest.streaming.runner import StreamRun, read_feed
+from salesnest.streaming.jobs import Wiring
+from salesnest.streaming.runner import StreamRun
 
 DELIVERIES = 3
 
 
 def replay(
+    job: Callable[[Wiring], StreamingQuery],
     source: Store,
-    tables: Sequence[str],
-    start: Callable[..., StreamingQuery],
+    feeds: Sequence[str],
+    target: Store,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver every row of ``tables``, unchanged, to the job ``start(*feeds, run=...)``.
+    """Deliver every row of the source's tables ``feeds``, unchanged, to a streaming ``job``.
 
     Rows arrive in the order in which they are stored, in deliveries of equal size. The job stops
     after each delivery, and starts again from its checkpoint for the next.
     """
-    spark = source.spark
-    staging = Store.scratch(spark, "replay")
-    folder = Folder(spark, staging.location)
+    staging = Store.scratch(source.spark, "replay")
+    folder = Folder(source.spark, staging.location)
 
     def pack(name: str) -> None:
         rows = source.read(name).to(SCHEMAS[name])
         delivery = F.floor((F.col("_place") - 1) * deliveries / max(rows.count(), 1))
         packed = numbered_as_stored(rows, "_place").withColumn("delivery", delivery).drop("_place")
         staging.write(f"waiting/{name}", packed, partition_by=["delivery"])
-        folder.make(f"arrived/{name}")
+        folder.make(f"inbox/{name}")
 
-    run_together(spark, pack, tables)
-    feeds = [read_feed(spark, staging.path(f"arrived/{name}"), SCHEMAS[name]) for name in tables]
+    run_together(source.spark, pack, feeds)
+    run = StreamRun(staging.path("checkpoint"))
+    wiring = Wiring(staging.path("inbox"), SalesTables.read(source), target, run)
     for delivery in range(deliveries):
-        for name in tables:
+        for name in feeds:
             waiting = f"waiting/{name}/delivery={delivery}"
             if folder.has(waiting):
-                folder.rename(waiting, f"arrived/{name}/{delivery}")
-        start(*feeds, run=StreamRun(staging.path("checkpoint"))).awaitTermination()
+                folder.rename(waiting, f"inbox/{name}/{delivery}")
+        job(wiring).awaitTermination()

@@ -18,6 +18,10 @@ from salesnest.streaming.runner import StreamRun
 LATE_AFTER_SECONDS = 3_600
 MICROS_PER_SECOND = 1_000_000
 
+_ALERTS = (
+    "order_number long, product_code string, quantity_ordered int, price_each decimal(12,2),"
+    f" buy_price decimal(12,2), loss {TOTAL_TYPE}"
+)
 _BALANCES = (
     f"customer_number long, purchased {TOTAL_TYPE}, paid {TOTAL_TYPE}, balance {TOTAL_TYPE},"
     " is_overpaid boolean"
@@ -48,9 +52,7 @@ def alert_on_losses(
     lines: DataFrame, products: DataFrame, alerts: Collection, run: StreamRun
 ) -> StreamingQuery:
     """Append an alert for each arriving line that is priced below cost."""
-    if not alerts.exists():
-        none_yet = alerts.spark.createDataFrame([], lines.schema).limit(0)
-        alerts.create(loss_alerts(none_yet, products).schema)
+    alerts.create(StructType.fromDDL(_ALERTS))
     return run.for_each_batch(
         lines, lambda rows, batch: alerts.write(loss_alerts(rows, products), "append", [batch])
     )

@@ -37,6 +37,15 @@ def test_monthly_migration_changes_and_compaction(spark, odd_folder, tmp_path, c
     assert_rows(stored.where("order_number IN (2, 500)"), [(500,)])
 
 
+def test_a_stream_started_twice_alerts_once(spark, shop, shop_folder, store, tmp_path):
+    store.write("order_details", shop.order_details)
+    places = ("--inbox", store.location, "--source", shop_folder, "--target", tmp_path)
+    for _ in range(2):
+        assert run("stream", "loss-alerts", *places, "--checkpoint", tmp_path / "position") == 0
+    alerts = Store(spark, str(tmp_path)).read("loss_alerts")
+    assert_rows(alerts.select("order_number", "loss"), [(1, 2), (2, 3), (2, 2), (99, 1)])
+
+
 def test_an_occupied_target_is_reported_in_one_line(shop, shop_folder, store, capsys):
     store.collection("products").write(shop.products)
     with pytest.raises(SystemExit, match="2"):

@@ -30,16 +30,16 @@ def test_dying_in_the_second_batch(spark, odd_folder, monkeypatch, name, stored)
             deaths.append(file_name)
             raise OSError("the job was stopped")
 
-    def replay_with_restart(source, tables, start):
-        def start_until_done(*feeds, run):
-            stream = start(*feeds, run=run)
+    def replay_with_restart(job, *arguments):
+        def start_until_done(wiring):
+            stream = job(wiring)
             try:
                 stream.awaitTermination()
             except StreamingQueryException:
-                return start(*feeds, run=run)
+                return job(wiring)
             return stream
 
-        replay(source, tables, start_until_done)
+        replay(start_until_done, *arguments)
 
     monkeypatch.setattr(Folder, "publish_text", publish_or_die)
     monkeypatch.setattr(queries, "replay", replay_with_restart)
