@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from salesnest.model import SalesTables
 from salesnest.operators.cooccurrence import frequent_pairs
 from salesnest.operators.skew import spread_join
-from salesnest.plans.lineage import materialize
 from salesnest.reports.facts import lines_with_product
 
 MIN_SHARED_ORDERS = 3
@@ -19,18 +18,16 @@ def products_ordered_together(
 
     ``lift`` is how many times more often they meet than unrelated products would.
     """
-    lines = lines_with_product(tables, ["product_code", "order_number"], []).dropna()
-    members = materialize(lines.toDF("item", "basket").distinct(), "order-products")
-    orders_per_product = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "shared_orders")
-    for side in ("a", "b"):
-        product = f"product_{side}"
-        counts = orders_per_product.toDF(product, f"orders_{side}")
-        keys = members.select(F.col("item").alias(product))
-        pairs = spread_join(pairs, counts, product, keys_from=keys)
-    all_orders = members.agg(F.count_distinct("basket").cast("double")).scalar()
+    lines = tables.order_details.select("order_number", "product_code").dropna()
+    columns = ["product_a", "product_b", "shared_orders", "orders_a", "orders_b"]
+    pairs = frequent_pairs(lines.toDF("basket", "item"), min_orders).toDF(*columns)
+    # Unknown codes are rare, so they are cheaper to remove from the pairs than from the lines.
+    for product in ("product_a", "product_b"):
+        code = F.col("product_code").alias(product)
+        known = tables.products.select(code)
+        pairs = spread_join(pairs, known, product, keys_from=lines.select(code))
+    known_lines = lines_with_product(tables, ["order_number"], [])
+    all_orders = known_lines.agg(F.count_distinct("order_number").cast("double")).scalar()
     combinations = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("shared_orders") * all_orders / combinations
-    return pairs.select(
-        "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
-    )
+    return pairs.select(*columns, lift.alias("lift"))

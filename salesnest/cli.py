@@ -9,7 +9,7 @@ from salesnest.analytics.extracts import run_sql
 from salesnest.catalog import all_queries
 from salesnest.migration import full, incremental, resumable
 from salesnest.model import SalesDocuments, SalesTables
-from salesnest.quality.acceptance import judge_migration
+from salesnest.quality.acceptance import assess_migration
 from salesnest.reports import suites
 from salesnest.session import build_session
 from salesnest.sources.collection import WRITE_MODES, Batch
@@ -81,7 +81,7 @@ def report(arguments: Arguments) -> None:
 def accept(arguments: Arguments) -> int:
     """Compare both models' answers. Exit with status 1 if any difference is unexplained."""
     documents = SalesDocuments.read(_store(arguments, "collections"))
-    result = judge_migration(_tables(arguments), documents, _store(arguments, "target"))
+    result = assess_migration(_tables(arguments), documents, _store(arguments, "target"))
     causes = ["question", "outcome", "explanation"]
     _show(result.findings.groupBy(causes).sum("row_count").toDF(*causes, "rows").orderBy(causes))
     print("Accepted" if result.accepted else "Rejected")
@@ -106,6 +106,7 @@ def queries(arguments: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:

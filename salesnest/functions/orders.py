@@ -11,18 +11,22 @@ from salesnest.functions.arrays import list_length, list_sum
 
 
 def line_count() -> Column:
+    """The number of lines, null ones included."""
     return list_length("order_details.quantity_ordered").alias("line_count")
 
 
 def payment_count() -> Column:
+    """The number of payments, null ones included."""
     return list_length("payments.amount").alias("payment_count")
 
 
 def total_quantity() -> Column:
+    """The pieces ordered, less those returned."""
     return list_sum("order_details.quantity_ordered", result_type="long").alias("total_quantity")
 
 
 def order_value() -> Column:
+    """Quantity times price over all lines, named ``line_value``."""
     values = F.zip_with(
         "order_details.quantity_ordered",
         "order_details.price_each",
@@ -32,10 +36,12 @@ def order_value() -> Column:
 
 
 def payment_amount() -> Column:
+    """The sum of the embedded payments."""
     return list_sum("payments.amount").alias("payment_amount")
 
 
 def line_figures() -> dict[str, Column]:
+    """The figures that need the list of lines, by name."""
     return {
         "line_count": line_count(),
         "total_quantity": total_quantity(),
@@ -44,6 +50,7 @@ def line_figures() -> dict[str, Column]:
 
 
 def payment_figures() -> dict[str, Column]:
+    """The figures that need the list of payments, by name."""
     return {"payment_count": payment_count(), "payment_amount": payment_amount()}
 
 

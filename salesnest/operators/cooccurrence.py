@@ -17,40 +17,76 @@ from salesnest.plans.lineage import materialize
 from salesnest.plans.sizing import shuffle_width
 
 BLOCK_SIZE = 64
+# Each basket that an item may set aside costs one join.
+MAX_SET_ASIDE = 4
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``shared`` by at least ``min_baskets`` baskets.
 
-    ``members`` holds distinct, non-null ``basket`` and ``item``. It is read several times, so it
-    should be a stored table. A basket with more than ``block_size`` items counts as large.
+    ``baskets_a`` and ``baskets_b`` count each item's own baskets. ``rows`` holds a non-null
+    ``basket`` and ``item``, any number of times, and is read three times. A basket with more than
+    ``block_size`` rows counts as large, and only the others are gathered into one list.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") > block_size), "large-baskets")
-    large = materialize(spread_join(members, sizes, "basket"), "large-basket-members")
-    small = spread_join(members, sizes, "basket", "left_anti")
-
-    # Spark applies this rank limit before the shuffle, so a hot item does not flood a task.
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
-    ranked = large.withColumn("rank", F.row_number().over(largest_first))
-    set_aside = ranked.where(F.col("rank") < min_baskets)
+    large_baskets = rows.groupBy("basket").count().where(F.col("count") > block_size)
+    large_baskets = materialize(large_baskets.select("basket"), "large-baskets")
+    small = (
+        spread_join(rows, large_baskets, "basket", "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+    small = materialize(small.select("items"), "small-baskets")
+    large = spread_join(rows, large_baskets, "basket", "left_semi").distinct()
+    large = materialize(large, "large-basket-items")
 
+    room = min(min_baskets - 1, MAX_SET_ASIDE)
+    set_aside = _largest_baskets(large, room)
     blocks = _in_blocks(large.join(set_aside, ["basket", "item"], "left_anti"), block_size)
-    small_baskets = small.groupBy("basket").agg(sorted_list("item").alias("items"))
-    candidates = (
-        _pairs_within(small_baskets.unionByName(blocks.select("basket", "items")))
+    pairs = (
+        _pairs_within(small.unionByName(blocks.select("items")))
         .unionByName(_pairs_between(blocks))
         .groupBy("item_a", "item_b")
-        .count()
+        .agg(F.count("*").alias("shared"))
     )
-    holders = large.select("basket", "item", F.lit(True).alias("held"))
+    about = _about_items(small, large, set_aside, room)
+    for side in ("a", "b"):
+        item = f"item_{side}"
+        keys = rows.select(F.col("item").alias(item))
+        pairs = spread_join(pairs, about.toDF(item, side), item, keys_from=keys)
     return (
-        _with_probes(candidates, set_aside, min_baskets, members)
-        .join(holders, ["basket", "item"], "left")
-        .groupBy("item_a", "item_b")
-        .agg((F.max("count") + F.count("held")).alias("shared"))
-        .where(F.col("shared") >= min_baskets)
+        _with_baskets_set_aside(pairs, large, room, min_baskets)
+        .select("item_a", "item_b", "shared", "a.baskets", "b.baskets")
+        .toDF("item_a", "item_b", "shared", "baskets_a", "baskets_b")
+    )
+
+
+def _largest_baskets(members: DataFrame, count: int) -> DataFrame:
+    """Each item's ``count`` largest baskets, with their ``size`` and ``rank``."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
+    # Spark applies this rank limit before the shuffle, so a hot item does not flood a task.
+    return (
+        spread_join(members, sizes, "basket")
+        .withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") <= count)
+    )
+
+
+def _about_items(small: DataFrame, large: DataFrame, set_aside: DataFrame, room: int) -> DataFrame:
+    """Per item: its number of ``baskets``, those that it set ``aside``, and its ``cut``.
+
+    The cut is the smallest basket set aside, or null if there was room for more.
+    """
+    memberships = small.select(F.explode("items").alias("item")).union(large.select("item"))
+    cut = F.min(F.when(F.col("rank") == room, F.struct("size", "basket")))
+    aside = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"), cut.alias("cut"))
+    about = (
+        memberships.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
+        .join(aside, "item", "left")
+        .select("item", F.struct("baskets", "aside", "cut").alias("about"))
     )
+    return materialize(about, "basket-items")
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -88,29 +124,27 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_probes(
-    candidates: DataFrame, set_aside: DataFrame, min_baskets: int, members: DataFrame
+def _with_baskets_set_aside(
+    pairs: DataFrame, large: DataFrame, room: int, min_baskets: int
 ) -> DataFrame:
-    """One row per candidate and uncounted ``basket``, with the ``item`` to look for in it.
+    """Complete each pair's count, dropping the pair once it can no longer reach ``min_baskets``.
 
-    An item's ``cut`` is the smallest basket that it set aside, or null if it had room for more.
-    Every uncounted basket of a pair was set aside by the item with the lower cut.
+    Every uncounted basket of a pair was set aside by the item with the lower cut. So it is enough
+    to look for the other item in those.
     """
-    cut = F.min(F.when(F.col("rank") == min_baskets - 1, F.struct("size", "basket")))
-    per_item = set_aside.groupBy("item").agg(
-        F.struct(cut.alias("cut"), F.collect_list("basket").alias("baskets"))
-    )
-    for side in ("a", "b"):
-        item = f"item_{side}"
-        keys = members.select(F.col("item").alias(item))
-        candidates = spread_join(candidates, per_item.toDF(item, side), item, "left", keys)
     a_is_lower = ranks_below(F.col("a.cut"), F.col("b.cut"))
-    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
-    baskets = F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), lower["baskets"])
-    return candidates.where(F.col("count") + list_length(baskets) >= min_baskets).select(
-        "item_a",
-        "item_b",
-        "count",
-        F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        F.explode_outer(baskets).alias("basket"),
-    )
+    lower_aside = F.when(a_is_lower, F.col("a.aside")).otherwise(F.col("b.aside"))
+    both_in_large = F.col("a.aside").isNotNull() & F.col("b.aside").isNotNull()
+    other_item = F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a"))
+    pairs = pairs.withColumns({"unasked": F.when(both_in_large, lower_aside), "item": other_item})
+    holders = large.withColumn("held", F.lit(1))
+    for asked in range(room):
+        still_possible = F.greatest(list_length("unasked") - asked, F.lit(0))
+        pairs = (
+            pairs.where(F.col("shared") + still_possible >= min_baskets)
+            .withColumn("basket", F.get("unasked", asked))
+            .join(holders, ["basket", "item"], "left")
+            .withColumn("shared", F.col("shared") + F.coalesce("held", F.lit(0)))
+            .drop("held")
+        )
+    return pairs.where(F.col("shared") >= min_baskets)

@@ -104,14 +104,14 @@ class Acceptance(NamedTuple):
     findings: DataFrame
 
 
-def judge_migration(tables: SalesTables, documents: SalesDocuments, target: Store) -> Acceptance:
+def assess_migration(tables: SalesTables, documents: SalesDocuments, target: Store) -> Acceptance:
     """Store the twenty answers and each question's comparison in ``target``, and give a verdict.
 
     The findings have a row for every differing report row: its ``row_key``, the ``relational``,
     ``document`` and ``expected`` figures as JSON, an ``outcome`` of ``explained`` or
     ``unexplained``, and the ``explanation``. Rows that agree are only counted, under ``same``.
     """
-    with cached(*suites.shared_aggregates(tables)):
+    with cached(*suites.shared_aggregates(tables), *suites.shared_aggregates(documents)):
         before = _by_question(suites.store_reports(suites.RELATIONAL_REPORTS, tables, target))
         after = _by_question(suites.store_reports(suites.DOCUMENT_REPORTS, documents, target))
         expected = expected_answers(tables, before)

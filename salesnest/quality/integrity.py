@@ -15,6 +15,8 @@ from salesnest.sources.store import Store
 
 
 class ForeignKey(NamedTuple):
+    """A column whose values should be keys of the parent table."""
+
     child_table: str
     child_column: str
     parent_table: str
@@ -36,6 +38,8 @@ FOREIGN_KEYS = (
 
 
 class SortedLines(NamedTuple):
+    """The lines that passed, and the others with their ``reason``."""
+
     accepted: DataFrame
     rejected: DataFrame
 

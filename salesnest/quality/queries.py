@@ -91,5 +91,5 @@ def compare_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate, explain every row in which the two models' answers differ, and give a verdict."""
     tables = SalesTables.in_folder(spark, folder)
     documents = migrate(tables, Store.scratch(spark, "collections"))
-    result = acceptance.judge_migration(tables, documents, Store.scratch(spark, "acceptance"))
+    result = acceptance.assess_migration(tables, documents, Store.scratch(spark, "acceptance"))
     return result.findings.withColumn("verdict", F.lit("accept" if result.accepted else "reject"))

@@ -7,6 +7,7 @@ unwound together, and a customer's documents are never gathered into one row.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -203,9 +204,16 @@ def overpaying_customers(documents: SalesDocuments) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def order_figures(documents: SalesDocuments) -> DataFrame:
+    """Each document's counts and sums. Four reports share this plan, and a suite its result."""
+    figures = ("line_count", "payment_count", "line_value", "payment_amount")
+    return document_totals(documents.orders).select("customer_number", "order_number", *figures)
+
+
 def _sales_per_rep(documents: SalesDocuments, *customer_columns: str) -> DataFrame:
     per_customer = (
-        document_totals(documents.orders)
+        order_figures(documents)
         .groupBy("customer_number")
         .agg(F.count("*").alias("orders"), F.sum("payment_amount").alias("paid"))
     )
@@ -224,7 +232,7 @@ def _sales_per_rep(documents: SalesDocuments, *customer_columns: str) -> DataFra
 
 def _cross_totals(documents: SalesDocuments) -> DataFrame:
     """Per document, the sums that unwinding both of its lists together would give."""
-    return document_totals(documents.orders).select(
+    return order_figures(documents).select(
         "customer_number",
         "order_number",
         (F.col("line_value") * F.greatest("payment_count", F.lit(1))).alias("purchased"),

@@ -53,11 +53,11 @@ DOCUMENT_REPORTS = (
 )
 ALL_QUESTIONS = tuple(report.question for report in RELATIONAL_REPORTS)
 
-# The aggregates that shuffle the order lines, with the questions that are built on each.
-_SHARED_AGGREGATES = (
-    (facts.purchases_per_customer, {5, 10}),
-    (facts.customer_product_lines, {6, 7}),
-)
+# The costly aggregates of each model, with the questions that are built on them.
+_SHARED_AGGREGATES = {
+    SalesTables: ((facts.purchases_per_customer, {5, 10}), (facts.customer_product_lines, {6, 7})),
+    SalesDocuments: ((document.order_figures, {2, 3, 5, 10}),),
+}
 _MISSING_COLUMN_ERRORS = ("UNRESOLVED_COLUMN", "UNRESOLVED_USING_COLUMN", "FIELD_NOT_FOUND")
 
 
@@ -75,15 +75,16 @@ def run_document_reports(
 ) -> DataFrame:
     """Store the answers from the collections; return each one's row count and control total."""
     reports = _choose(DOCUMENT_REPORTS, questions)
-    with _missing_columns_named():
+    with _missing_columns_named(), cached(*shared_aggregates(documents, questions)):
         return _control_totals(store_reports(reports, documents, target))
 
 
 def shared_aggregates(
-    tables: SalesTables, questions: Sequence[int] = ALL_QUESTIONS
+    source: SalesTables | SalesDocuments, questions: Sequence[int] = ALL_QUESTIONS
 ) -> list[DataFrame]:
-    """The costly aggregates that several of the relational ``questions`` are built on."""
-    return [build(tables) for build, users in _SHARED_AGGREGATES if users <= set(questions)]
+    """The costly aggregates that more than one of the ``questions`` is built on."""
+    aggregates = _SHARED_AGGREGATES[type(source)]
+    return [build(source) for build, users in aggregates if len(users.intersection(questions)) > 1]
 
 
 def store_reports(

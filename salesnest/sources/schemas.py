@@ -110,6 +110,7 @@ class MissingColumnError(ValueError):
 
 
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None:
+    """Raise :class:`MissingColumnError` unless ``rows`` has all of ``columns``."""
     missing = [column for column in columns if column not in rows.columns]
     if missing:
         raise MissingColumnError(

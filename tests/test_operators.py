@@ -128,7 +128,7 @@ def test_hierarchy_walks_equal_stepping_one_by_one(spark, name):
 
 
 @pytest.mark.parametrize(
-    "min_baskets, block_size", [(1, 4), (2, 4), (3, 4), (3, 12), (5, 3), (3, 64)]
+    "min_baskets, block_size", [(1, 4), (2, 4), (3, 4), (3, 12), (5, 3), (6, 3), (3, 64)]
 )
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_size):
     chance = random.Random(min_baskets)
@@ -136,14 +136,15 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_size)
     baskets = [sorted(chance.sample(range(45), size)) for size in sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    members = spark.createDataFrame(rows, "basket long, item long")
+    own = Counter(item for _, item in rows)
+    members = spark.createDataFrame(rows + chance.sample(rows, 60), "basket long, item long")
     assert_rows(
         frequent_pairs(members, min_baskets, block_size),
-        [(*pair, count) for pair, count in counts.items() if count >= min_baskets],
+        [(a, b, count, own[a], own[b]) for (a, b), count in counts.items() if count >= min_baskets],
     )
 
 
 def test_baskets_too_large_to_pair_up_are_still_counted(spark):
     huge = spark.range(400_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = spark.range(2).selectExpr("2L AS basket", "id AS item")
-    assert_rows(frequent_pairs(huge.union(small), 3), [(0, 1, 3)])
+    assert_rows(frequent_pairs(huge.union(small), 3), [(0, 1, 3, 3, 3)])

@@ -45,7 +45,7 @@ def test_a_barely_dominant_value_is_found_wherever_it_lies(spark, place):
 
 
 def test_every_difference_of_a_faithful_migration_has_its_cause(shop, migrated_shop, store):
-    accepted, findings = acceptance.judge_migration(shop, migrated_shop, store)
+    accepted, findings = acceptance.assess_migration(shop, migrated_shop, store)
     assert accepted
     assert_rows(
         findings.where("outcome != 'same'").groupBy("question", "explanation").count(),
@@ -71,12 +71,12 @@ def test_every_difference_of_a_faithful_migration_has_its_cause(shop, migrated_s
 
 def test_odd_rows_are_no_reason_to_reject(spark, odd, store):
     documents = migrate(odd, Store.scratch(spark, "odd"))
-    assert acceptance.judge_migration(odd, documents, store).accepted
+    assert acceptance.assess_migration(odd, documents, store).accepted
 
 
 def test_a_lost_payment_is_rejected_even_where_a_difference_is_expected(shop, migrated_shop, store):
     damaged = migrated_shop.orders.withColumn("payments", F.slice("payments", 1, 1))
-    result = acceptance.judge_migration(shop, migrated_shop.replacing(orders=damaged), store)
+    result = acceptance.assess_migration(shop, migrated_shop.replacing(orders=damaged), store)
     assert not result.accepted
     unexplained = result.findings.where("outcome = 'unexplained'")
     assert {question for (question,) in rows_of(unexplained, "question")} == {2, 3, 5, 7, 10}
