@@ -55,7 +55,11 @@ def product_codes() -> Column:
 
 
 def reps_with_customers(employees: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each employee with the list of the customers they serve."""
+    """Each employee with the list of the customers they serve.
+
+    Each list is one value and must fit in a task. For a rep with more customers than that, use
+    :func:`salesnest.operators.nesting.paged_lists`.
+    """
     reps = employees.select("employee_number", "first_name", "last_name")
     served = customers.select(
         F.col("sales_rep_employee_number").alias("employee_number"),

@@ -17,7 +17,7 @@ LINES_PER_PAGE = 100
 
 
 def with_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Give each order the list of its lines."""
+    """Give each order the whole list of its lines. :func:`order_documents` bounds the lists."""
     return embed_many(orders, order_details, "order_number", "order_details")
 
 

@@ -5,8 +5,8 @@ when one side was just aggregated by the join key, which is the usual shape here
 found from a sample and salted. The sample only decides where rows go, never what comes out.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,18 @@ def _piece_of_row(rows: DataFrame, count: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *content), count)
 
 
+def _piece_count(keys: Sequence[str], pieces: Pieces) -> Column:
+    """The number of pieces for a row's key, 1 unless it is hot.
+
+    Raised to powers of two, the numbers take a few set lookups however many hot keys there are.
+    """
+    keys_by_count = defaultdict(list)
+    for key, count in sorted(pieces.items()):
+        keys_by_count[1 << (count - 1).bit_length()].append(key)
+    choices = [F.when(_key_hash(keys).isin(hot), count) for count, hot in keys_by_count.items()]
+    return F.coalesce(*choices, F.lit(1))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
@@ -108,10 +120,6 @@ def _salted(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], pieces: Pieces, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Send each row of ``split`` to one piece of its key, and each row of ``copied`` to all."""
-    count = F.lit(1)
-    if pieces:
-        key = _key_hash(keys)
-        by_key = F.create_map(*(F.lit(value).cast("long") for value in chain(*pieces.items())))
-        count = F.when(key.isin(*pieces), by_key[key]).otherwise(count)
+    count = _piece_count(keys, pieces)
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     return split.withColumn(salt, _piece_of_row(split, count)), copied.withColumn(salt, every_piece)

@@ -33,6 +33,8 @@ PART = "_part"
 WRITE_MODES = ("error", "append", "overwrite")
 # Superseded documents slow reading down, so this many updates are folded into one.
 MAX_UPDATE_FOLDERS = 16
+# With matches in more files than this, all files are read rather than naming each.
+MAX_NAMED_FILES = 50_000
 # The formats that hold nested documents, with the options that make them lossless.
 NESTED_FORMATS = {
     "parquet": {},
@@ -108,7 +110,9 @@ class Collection:
         if not fits_broadcast(stored):
             file = F.col("_metadata.file_name")
             matches = with_match(stored.select(column, file), others, column)
-            in_files = file.isin([name for (name,) in matches.drop(column).distinct().collect()])
+            found = matches.drop(column).distinct().take(MAX_NAMED_FILES + 1)
+            if len(found) <= MAX_NAMED_FILES:
+                in_files = file.isin([name for (name,) in found])
         return _visible(self._current(commit, commit.folders, in_files), with_deleted)
 
     def check_writable(self, mode: str) -> None:

@@ -124,10 +124,14 @@ def declared_spelling(name: str, schema: T.StructType) -> str:
     return spellings.get(name.replace("_", "").lower(), name)
 
 
-def with_declared_names(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rename the columns that differ from a declared one only in case or underscores."""
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give declared columns their declared spelling, and turn floating-point money into cents."""
     names = [declared_spelling(name, schema) for name in rows.columns]
-    return rows if names == rows.columns else rows.toDF(*names)
+    if names != rows.columns:
+        rows = rows.toDF(*names)
+    floating = {name for name, kind in rows.dtypes if kind in ("float", "double")}
+    money = [field.name for field in schema if field.dataType == MONEY and field.name in floating]
+    return rows.withColumns({name: rows[name].cast(MONEY) for name in money}) if money else rows
 
 
 def with_declared_types(found: T.StructType, schema: T.StructType) -> T.StructType:

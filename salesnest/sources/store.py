@@ -10,12 +10,19 @@ from salesnest.plans.concurrency import run_together
 from salesnest.plans.lineage import scratch_folder
 from salesnest.sources.collection import COMMITS, NESTED_FORMATS, Collection
 from salesnest.sources.files import Folder
-from salesnest.sources.schemas import SCHEMAS, with_declared_names, with_declared_types
+from salesnest.sources.schemas import SCHEMAS, conformed, with_declared_types
 from salesnest.sources.text_dump import read_dump, write_dump
 
 DEFAULT_OPTIONS = {
     **NESTED_FORMATS,
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 UNTYPED_FORMATS = ("csv", "json")
 
@@ -56,11 +63,12 @@ class Store:
         """Read the file ``name.format``, or the folder or collection ``name``.
 
         ``schema`` defaults to the declared one of a sales table of that name. It gives columns
-        their spelling and, in text formats, their types. Other columns are kept as found.
-        Without ``discover``, JSON is read with ``schema`` alone, which saves a pass over the files.
+        their spelling, money its exact type and, in text formats, all others theirs. Undeclared
+        columns are kept as found. Without ``discover``, JSON is read with ``schema`` alone, which
+        saves a pass over the files.
         """
         schema = schema or SCHEMAS.get(name, StructType())
-        return with_declared_names(self._load(name, schema, discover), schema)
+        return conformed(self._load(name, schema, discover), schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a plain folder of files, which must not exist yet, and return it as stored."""

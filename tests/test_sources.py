@@ -181,6 +181,12 @@ def test_text_sources_get_declared_names_and_types(spark, tmp_path, file_format,
     }
 
 
+def test_floating_point_money_becomes_cents(spark, store):
+    floating = spark.sql("SELECT 1L AS customerNumber, 1.15D AS amount, 0.125D AS rate")
+    store.write("payments", floating)
+    assert_rows(store.read("payments"), [(1, Decimal("1.15"), 0.125)])
+
+
 def test_a_missing_key_column_is_named(spark, tmp_path):
     store = text_store(spark, tmp_path, "csv", "payments", "amount\n1\n")
     with pytest.raises(MissingColumnError, match="payments has no column customer_number"):
