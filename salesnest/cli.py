@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 
 from salesnest.analytics.extracts import run_sql
 from salesnest.catalog import all_queries
+from salesnest.documents import json_load
+from salesnest.documents.repair import repair_orders
 from salesnest.migration import full, incremental, resumable
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.quality.acceptance import assess_migration
+from salesnest.quality.integrity import quarantine_lines
+from salesnest.quality.losses import audit_losses
 from salesnest.reports import suites
 from salesnest.session import build_session
 from salesnest.sources.collection import WRITE_MODES, Batch
@@ -21,6 +25,19 @@ PREVIEW_ROWS = 40
 Arguments = argparse.Namespace
 
 
+def quarantine(arguments: Arguments) -> None:
+    """Store the usable order lines apart from the others, and count the others by reason."""
+    rejected = quarantine_lines(_tables(arguments), _store(arguments, "target")).rejected
+    _show(rejected.groupBy("reason").count())
+
+
+def audit(arguments: Arguments) -> None:
+    """Store the rows that a migration would drop, and show their number and worth."""
+    losses = audit_losses(_tables(arguments), _store(arguments, "target"))
+    figures = ["lost_rows", "lost_amount"]
+    _show(losses.groupBy("source_table").sum(*figures).toDF("source_table", *figures))
+
+
 def migrate(arguments: Arguments) -> None:
     """Store the four collections, and describe them."""
     stored = full.migrate(_tables(arguments), _store(arguments, "target"), arguments.mode)
@@ -61,6 +78,25 @@ def stream(arguments: Arguments) -> None:
     JOBS[arguments.name](wiring).awaitTermination()
 
 
+def load_json(arguments: Arguments) -> None:
+    """Load the source's order_json as typed documents, quarantining the lines that do not fit."""
+    lines, target = _store(arguments, "source").read("order_json"), _store(arguments, "target")
+    orders, rejected = target.collection("orders"), target.collection("quarantine")
+    _show(json_load.load_orders(lines, orders, rejected, arguments.mode).groupBy("verdict").count())
+
+
+def repair(arguments: Arguments) -> None:
+    """Keep only the last inserted document of each stored order. Documents must have ids."""
+    orders = _store(arguments, "target").collection("orders")
+    _show(repair_orders(orders.read(), orders, "overwrite").groupBy("copies").count())
+
+
+def convert(arguments: Arguments) -> None:
+    """Copy tables or collections to plain files in another format, such as JSON Lines."""
+    source = _store(arguments, "source")
+    _store(arguments, "target").write_all({name: source.read(name) for name in arguments.names})
+
+
 def compact(arguments: Arguments) -> None:
     """Rewrite a collection as one folder, and list the folders that it no longer needs."""
     collection = _store(arguments, "target").collection(arguments.collection)
@@ -127,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
             _add_store(options, role, required=True)
         return options
 
+    command(quarantine, "source", "target")
+    command(audit, "source", "target")
     options = command(migrate, "source", "target")
     options.add_argument("--mode", choices=WRITE_MODES, default="error")
     options = command(migrate_by_month, "source", "target")
@@ -141,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--checkpoint", required=True, help="where the job saves its position")
     options.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
     options.add_argument("--files-per-batch", type=int)
+    options = command(load_json, "source", "target")
+    options.add_argument("--mode", choices=WRITE_MODES, default="error")
+    command(repair, "target")
+    command(convert, "source", "target").add_argument("names", nargs="+", metavar="name")
     command(compact, "target").add_argument("collection")
     options = command(report, "source", "target")
     options.add_argument("model", choices=("relational", "document"))

@@ -7,6 +7,7 @@ from salesnest.documents.continuations import LOAD_ID, document_totals, first_ro
 from salesnest.functions.names import columns_except
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Collection
+from salesnest.sources.schemas import require_columns
 
 
 def surviving_documents(orders: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def repair_orders(orders: DataFrame, target: Collection, mode: str = "error") ->
 
     To repair a collection in place, pass it as ``target`` with the mode ``overwrite``.
     """
+    require_columns(orders, "orders", ["document_id"])
     survivors = materialize(surviving_documents(orders), "surviving-documents")
     kept = orders.join(survivors, "document_id", "left_semi").select(*columns_except(orders))
     target.write(kept, mode)

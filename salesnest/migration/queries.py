@@ -1,7 +1,7 @@
 """The migration jobs, ready to run on a folder of Parquet tables.
 
-Each stores its collections in a new folder under ``spark.checkpoint.dir``, and takes the figures
-that it returns from what it stored.
+Jobs that store collections do so in a new folder under ``spark.checkpoint.dir``, and take the
+figures that they return from what they stored.
 """
 
 from datetime import date

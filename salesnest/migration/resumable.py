@@ -25,8 +25,8 @@ def migrate_by_month(
 
     A step writes several months and then records them as complete, in the commit that makes them
     readable. A step that dies has no commit, so its files are never read and its months are
-    written afresh. Each step scans the lines and payments once: larger steps scan less, smaller
-    ones lose less. ``max_steps`` stops the job early, to fit a maintenance window.
+    written afresh. Each step scans all payments again: larger steps scan less, smaller ones lose
+    less. ``max_steps`` stops the job early, to fit a maintenance window.
     """
     if months_per_step < 1:
         raise ValueError("A step must take at least one month.")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from salesnest.documents.lookups import embedded_lines
 from salesnest.functions.money import TOTAL_TYPE, line_value, money_total, unit_margin
 from salesnest.functions.nulls import sum_or_zero
+from salesnest.operators.joins import within_range_of
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Batch, Collection
@@ -72,10 +73,11 @@ def track_balances(
     )
 
     def post(rows: DataFrame, batch: Batch) -> None:
+        buyers = within_range_of(orders, rows, "order_number")
         bought = (
             rows.groupBy("order_number")
             .agg(F.sum("purchased").alias("purchased"))
-            .join(orders.select("order_number", "customer_number"), "order_number")
+            .join(buyers.select("order_number", "customer_number"), "order_number")
         )
         totals = [money_total(name).alias(name) for name in ("purchased", "paid")]
         movements = (

@@ -5,6 +5,7 @@ import pytest
 from salesnest import Store
 from salesnest.catalog import all_queries
 from salesnest.cli import main
+from tests.datasets import table
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +47,28 @@ def test_a_stream_started_twice_alerts_once(spark, shop, shop_folder, store, tmp
     assert_rows(alerts.select("order_number", "loss"), [(1, 2), (2, 3), (2, 2), (99, 1)])
 
 
+@pytest.mark.parametrize(
+    "command, shown, stored",
+    [
+        ("quarantine", "no_quantity", "order_details/outcome=accepted"),
+        ("audit", "payments", "offices"),
+        ("load-json", "malformed", "quarantine"),
+    ],
+)
+def test_checks_store_and_show_their_findings(odd_folder, tmp_path, capsys, command, shown, stored):
+    assert run(command, "--source", odd_folder, "--target", tmp_path) == 0
+    assert shown in capsys.readouterr().out and (tmp_path / stored).is_dir()
+
+
+def test_repair_in_place_and_export_as_json(spark, store, tmp_path):
+    store.collection("orders").write(table(spark, "order_docs", [(1, 5), (2, 5), (3, 6)]))
+    assert run("repair", "--target", store.location) == 0
+    export = ("--target", tmp_path / "export", "--target-format", "json")
+    assert run("convert", "orders", "--source", store.location, *export) == 0
+    exported = spark.read.json(str(tmp_path / "export" / "orders"))
+    assert_rows(exported.select("document_id", "order_number"), [(2, 5), (3, 6)])
+
+
 def test_an_occupied_target_is_reported_in_one_line(shop, shop_folder, store, capsys):
     store.collection("products").write(shop.products)
     with pytest.raises(SystemExit, match="2"):
