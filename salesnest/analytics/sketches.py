@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.orders import order_month
 from salesnest.model import SalesTables
+from salesnest.operators.grouping import summarise_by_code
 from salesnest.operators.skew import spread_join
 from salesnest.reports import facts
 
@@ -20,14 +21,12 @@ def estimate_product_sales(tables: SalesTables) -> DataFrame:
     """Lines, and estimated distinct orders and customers, for every product."""
     lines = tables.order_details.select("order_number", "product_code")
     known_order = F.col("order_number").alias("known_order")
-    sold = (
-        facts.with_order(lines, tables, [known_order, "customer_number"], "left")
-        .groupBy("product_code")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.hll_sketch_estimate(_sketch("known_order")).alias("approx_orders"),
-            F.hll_sketch_estimate(_sketch("customer_number")).alias("approx_customers"),
-        )
+    sold = summarise_by_code(
+        facts.with_order(lines, tables, [known_order, "customer_number"], "left"),
+        "product_code",
+        F.count("*").alias("line_count"),
+        F.hll_sketch_estimate(_sketch("known_order")).alias("approx_orders"),
+        F.hll_sketch_estimate(_sketch("customer_number")).alias("approx_customers"),
     )
     return tables.products.select("product_code").join(sold, "product_code", "left").fillna(0)
 

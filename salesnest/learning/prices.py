@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.model import SalesTables
+from salesnest.operators.grouping import summarise_by_code
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.reports.facts import with_order
@@ -30,7 +31,9 @@ def fit_price_list(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     costs = products.select("product_code", F.struct("product_line").alias("group"), "buy_price")
     size, price = F.log("quantity_ordered"), F.log("price_each")
-    history = lines.groupBy("product_code").agg(
+    history = summarise_by_code(
+        lines,
+        "product_code",
         F.count("*").alias("lines"),
         F.avg(size).alias("usual_size"),
         F.percentile_approx(price, 0.5, MEDIAN_ACCURACY).alias("usual_price"),
