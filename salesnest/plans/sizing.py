@@ -25,6 +25,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Share out an input too small to occupy every core, ahead of costly work on each row."""
+    if rows.isStreaming:
+        return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_COSTLY_TASK_BYTES)
     return rows.repartition(tasks) if tasks > max(1, size / SMALLEST_SCAN_TASK_BYTES) else rows

@@ -116,30 +116,3 @@ def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None
         raise MissingColumnError(
             f"{table} has no column {', '.join(missing)}; it has {', '.join(rows.columns)}."
         )
-
-
-def declared_spelling(name: str, schema: T.StructType) -> str:
-    """The schema's name for a column such as ``orderNumber``; ``name`` if it is not declared."""
-    spellings = {declared.replace("_", ""): declared for declared in schema.names}
-    return spellings.get(name.replace("_", "").lower(), name)
-
-
-def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give declared columns their declared spelling, and turn floating-point money into cents."""
-    names = [declared_spelling(name, schema) for name in rows.columns]
-    if names != rows.columns:
-        rows = rows.toDF(*names)
-    floating = {name for name, kind in rows.dtypes if kind in ("float", "double")}
-    money = [field.name for field in schema if field.dataType == MONEY and field.name in floating]
-    return rows.withColumns({name: rows[name].cast(MONEY) for name in money}) if money else rows
-
-
-def with_declared_types(found: T.StructType, schema: T.StructType) -> T.StructType:
-    """The columns found in a text file, the declared ones among them with their declared type."""
-    declared = {field.name: field.dataType for field in schema}
-    return _record(
-        **{
-            field.name: declared.get(declared_spelling(field.name, schema), field.dataType)
-            for field in found
-        }
-    )

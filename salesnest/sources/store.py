@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from salesnest.plans.concurrency import run_together
 from salesnest.plans.lineage import scratch_folder
 from salesnest.sources.collection import COMMITS, NESTED_FORMATS, Collection
+from salesnest.sources.conforming import conformed, with_declared_types
 from salesnest.sources.files import Folder
-from salesnest.sources.schemas import SCHEMAS, conformed, with_declared_types
+from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.text_dump import read_dump, write_dump
 
 DEFAULT_OPTIONS = {
@@ -115,4 +116,4 @@ class Store:
         found = reader.load(path)
         if self.format not in UNTYPED_FORMATS:
             return found
-        return reader.schema(with_declared_types(found.schema, schema) or schema).load(path)
+        return reader.schema(with_declared_types(found.schema, schema)).load(path)

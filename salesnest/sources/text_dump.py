@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesnest.functions.names import quoted
-from salesnest.sources.schemas import with_declared_types
+from salesnest.sources.conforming import with_declared_types
 
 DIALECT = {
     "header": "true",

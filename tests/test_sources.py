@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesnest import Batch, SalesTables, Store
+from salesnest import Batch, SalesDocuments, SalesTables, Store
+from salesnest.migration.embedding import to_documents
+from salesnest.reports import document
 from salesnest.sources.collection import DELETED, MAX_UPDATE_FOLDERS, NESTED_FORMATS
 from salesnest.sources.schemas import MissingColumnError
 from tests.datasets import AWKWARD_TEXTS, table
@@ -181,6 +183,16 @@ def test_text_sources_get_declared_names_and_types(spark, tmp_path, file_format,
     }
 
 
+def test_documents_exported_elsewhere_are_conformed_at_every_depth(spark, shop, tmp_path):
+    line = {"productCode": "P1", "quantityOrdered": 2, "priceEach": 9.15, "note": "kept"}
+    order = {"_id": {"$oid": "1"}, "customerNumber": 100, "orderDetails": [line], "payments": []}
+    store = text_store(spark, tmp_path, "json", "orders", json.dumps(order))
+    documents = to_documents(shop).replacing(orders=SalesDocuments.read(store).orders)
+    assert_rows(documents.orders.select("order_details.note", "payments.amount"), [(["kept"], [])])
+    losses = document.sales_at_loss(documents).select("product_code", "price_each")
+    assert_rows(losses, [("P1", Decimal("9.15"))])
+
+
 def test_floating_point_money_becomes_cents(spark, store):
     floating = spark.sql("SELECT 1L AS customerNumber, 1.15D AS amount, 0.125D AS rate")
     store.write("payments", floating)
