@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.arrays import list_length
 from salesnest.functions.orders import line_figures, payment_figures
-from salesnest.operators.joins import with_match, without_match
+from salesnest.operators.joins import without_match
 from salesnest.operators.nesting import chunked_lists
+from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import PART
 
@@ -97,7 +98,8 @@ def split_overflow(
     )
     if chunks.isEmpty():
         return children, []
-    chunks = materialize(with_match(chunks, orders, key), "long-lists")
+    owned = spread_join(orders.select(key), materialize(chunks, "long-keys"), key).distinct()
+    chunks = materialize(owned, "long-lists")
     if chunks.isEmpty():
         return children, []
     overflow = chunked_lists(orders.drop(*LISTS), children, key, name, chunks)
