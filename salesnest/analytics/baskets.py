@@ -19,15 +19,11 @@ def products_ordered_together(
     ``lift`` is how many times more often they meet than unrelated products would.
     """
     lines = tables.order_details.select("order_number", "product_code").dropna()
-    columns = ["product_a", "product_b", "shared_orders", "orders_a", "orders_b"]
-    pairs = frequent_pairs(lines.toDF("basket", "item"), min_orders).toDF(*columns)
-    # Unknown codes are rare, so they are cheaper to remove from the pairs than from the lines.
-    for product in ("product_a", "product_b"):
-        code = F.col("product_code").alias(product)
-        known = tables.products.select(code)
-        pairs = spread_join(pairs, known, product, keys_from=lines.select(code))
+    known = tables.products.select(F.col("product_code").alias("item"))
+    pairs = frequent_pairs(lines.toDF("basket", "item"), min_orders, items=known)
+    pairs = pairs.toDF("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
     known_lines = lines_with_product(tables, ["order_number"], [])
     all_orders = known_lines.agg(F.count_distinct("order_number").cast("double")).scalar()
     combinations = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("shared_orders") * all_orders / combinations
-    return pairs.select(*columns, lift.alias("lift"))
+    return pairs.withColumn("lift", lift)

@@ -21,12 +21,15 @@ BLOCK_SIZE = 64
 MAX_SET_ASIDE = 4
 
 
-def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE, items: DataFrame | None = None
+) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``shared`` by at least ``min_baskets`` baskets.
 
     ``baskets_a`` and ``baskets_b`` count each item's own baskets. ``rows`` holds a non-null
     ``basket`` and ``item``, any number of times, and is read three times. A basket with more than
     ``block_size`` rows counts as large, and only the others are gathered into one list.
+    If ``items`` is given, only pairs of its distinct ``item`` values are returned.
     """
     large_baskets = rows.groupBy("basket").count().where(F.col("count") > block_size)
     large_baskets = materialize(large_baskets.select("basket"), "large-baskets")
@@ -49,6 +52,9 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
         .agg(F.count("*").alias("shared"))
     )
     about = _about_items(small, large, set_aside, room)
+    if items is not None:
+        about = about.join(items, "item", "left_semi")
+    about = materialize(about, "basket-items")
     for side in ("a", "b"):
         item = f"item_{side}"
         keys = rows.select(F.col("item").alias(item))
@@ -80,13 +86,12 @@ def _about_items(small: DataFrame, large: DataFrame, set_aside: DataFrame, room:
     memberships = small.select(F.explode("items").alias("item")).union(large.select("item"))
     cut = F.min(F.when(F.col("rank") == room, F.struct("size", "basket")))
     aside = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"), cut.alias("cut"))
-    about = (
+    return (
         memberships.groupBy("item")
         .agg(F.count("*").alias("baskets"))
         .join(aside, "item", "left")
         .select("item", F.struct("baskets", "aside", "cut").alias("about"))
     )
-    return materialize(about, "basket-items")
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
