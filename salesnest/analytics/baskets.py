@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from salesnest.model import SalesTables
 from salesnest.operators.cooccurrence import frequent_pairs
-from salesnest.operators.skew import spread_join
 from salesnest.reports.facts import lines_with_product
 
 MIN_SHARED_ORDERS = 3
