@@ -46,7 +46,10 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     leads into the loop.
     """
     own = materialize(nodes.select("node", "parent", *measures), "subtree-own")
-    state = own.withColumnRenamed("parent", "jump").withColumn("lowest", F.col("node"))
+    # Unknown parents become null, since the counts below are comparable only among real nodes.
+    known_parents = own.select(F.col("node").alias("parent"), F.col("node").alias("jump"))
+    state = spread_join(own, known_parents, "parent", "left").withColumn("lowest", F.col("node"))
+    state = materialize(state.drop("parent"), "subtree-start")
     while True:
         state = materialize(_double_reach(state, measures), "subtree-step")
         progress = state.agg(

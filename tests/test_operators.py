@@ -100,6 +100,7 @@ HIERARCHIES = {
     "loop of sixteen": {node: (node + 1) % 16 for node in range(16)},
     "long loop under low tail": {node: node + 1 if node < 49 else 9 for node in range(50)},
     "no links": {1: None, 2: 2, 3: 999},
+    "unknown parent beside a loop": {0: 6, 6: 999, 1: 1, 7: 1},
     "random": random_links(1),
     "random again": random_links(2),
 }
