@@ -50,7 +50,7 @@ def drop_contaminated(
     texts are clean, and an empty benchmark drops nothing.
     """
     digest = F.unhex(F.sha2(text_of(text), 256))
-    index = build_index(docs.select(digest.alias("digest"), text_of(text).alias("text")), key="digest")
+    index = build_index(docs.select(digest.alias("key"), text_of(text).alias("text")), key="key")
     leaked = find_matches(index, benchmark, window, max_gap).select("key").distinct()
     packed = docs.select(digest.alias("key"), F.struct("*").alias("row"))
     return packed.join(materialize(leaked, "contaminated"), "key", "left_anti").select("row.*")

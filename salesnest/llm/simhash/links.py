@@ -100,7 +100,7 @@ def _sizes(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _within(left: pa.ListArray, right: pa.ListArray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _within(left: pa.ListArray, right: pa.ListArray, distance: int) -> tuple[np.ndarray, ...]:
     """The two ends of every link between a tile's left and right fingerprints."""
     tile, _ = spread(_sizes(left))
     member, partner = spread(_sizes(right)[tile])

@@ -13,12 +13,15 @@ Symbol = frozenset[str]
 Pattern = tuple[str, ...]
 Arc = tuple[Hashable, Symbol, Pattern]
 
-WORD_CLASSES = ("insult", "violence", "intent", "target", "negator", "report", "filler", "word")
+# A slight is an insult that has harmless uses too.
+TRIGGERS = ("insult", "slight", "violence")
+WORD_CLASSES = (*TRIGGERS, "intent", "target", "negator", "report", "filler", "word")
 CLAUSE_ENDS = frozenset({"pause", "stop", "quote", "break"})
 # How many words, fillers aside, a negator or a statement of intent reaches over.
 REACH = 2
 
 DEFAULT_WEIGHTS = {
+    "slight": 0.75,
     "insult": 0.9,
     "insults": 0.98,
     "threat": 0.97,
@@ -72,13 +75,13 @@ def clause_grammar() -> list[dict[str, tuple[int, Pattern]]]:
     return table
 
 
-def _insult(count: int, symbol: Symbol) -> Arc:
-    """Mark insults as hits, and match a clause that has one or several."""
-    if "insult" in symbol:
-        return min(count + 1, 2), symbol | {"hit"}, ()
-    if count and symbol & CLAUSE_ENDS:
-        return 0, symbol | {"match", "insulting"}, ("insult" if count == 1 else "insults",)
-    return count, symbol, ()
+def _insult(force: int, symbol: Symbol) -> Arc:
+    """Mark insults as hits and match their clause by its force: two slights make an insult."""
+    if symbol & {"insult", "slight"}:
+        return min(force + (2 if "insult" in symbol else 1), 3), symbol | {"hit"}, ()
+    if force and symbol & CLAUSE_ENDS:
+        return 0, symbol | {"match", "insulting"}, (("slight", "insult", "insults")[force - 1],)
+    return force, symbol, ()
 
 
 def _threat(state: tuple[int, bool], symbol: Symbol) -> Arc:

@@ -1,4 +1,4 @@
-"""Learn further insults and the grammar's weights from a bounded sample of labelled texts."""
+"""Learn the lexicon and the grammar's weights from a bounded sample of labelled texts."""
 
 import heapq
 import math
@@ -15,38 +15,42 @@ from salesnest.llm.toxicity.model import SEED_WORDS, WORD, ToxicityModel, normal
 STEM_LENGTHS = (4, 5, 6)
 # A term qualifies if chance would put its uses in toxic texts this rarely at most.
 SIGNIFICANCE = 1e-4
-MIN_TOXIC_USES_PER_CLEAN = 10
-# What a term must explain: a toxic text's first insult counts 1, its next 1/2, and so on.
-MIN_GAIN = 1.5
+# The toxic uses that a term needs for each clean one, to be a slight or an outright insult.
+SLIGHT_ODDS, INSULT_ODDS = 3, 25
+# A toxic text with n known insults is worth log(1 + n); a new term must add this much.
+MIN_GAIN = 0.7
+CLEAN_USE_COST = 0.25
 SKETCH_SIZE = 16
 # The default weights count as this many labelled clauses each.
 PRIOR_STRENGTH = 10
 
 
-def learn_insults(toxic: pa.Array, clean: pa.Array) -> list[str]:
-    """Words and stems that set toxic texts apart and explain what known insults do not.
+def learn_lexicon(toxic: pa.Array, clean: pa.Array) -> dict[str, str]:
+    """The words and stems that set toxic texts apart, each as an insult or a slight.
 
     Terms are taken greedily, so a harmless word that merely shares texts with insults gains little.
     """
     texts = list(_without_near_copies(toxic))
-    uses = _telling_terms(texts, clean)
-    found = [words & set(SEED_WORDS["insult"].split()) for words in texts]
+    uses, clean_uses = _telling_terms(texts, clean)
+    found = [set() for _ in texts]
 
     def gain(term: str) -> float:
         new = Counter(text for text, word in uses[term] if word not in found[text])
-        return sum(0.5 ** len(found[text]) * 2 * (1 - 0.5**count) for text, count in new.items())
+        explained = sum(math.log1p(count / (len(found[text]) + 1)) for text, count in new.items())
+        return explained - CLEAN_USE_COST * clean_uses[term]
 
     queue = sorted((-gain(term), -len(term.rstrip("*")), term) for term in uses)
-    chosen = []
+    lexicon = {}
     while queue and -queue[0][0] >= MIN_GAIN:
         earlier, specificity, term = heapq.heappop(queue)
         if (current := -gain(term)) > earlier:
             heapq.heappush(queue, (current, specificity, term))
             continue
-        chosen.append(term)
+        outright = len(uses[term]) >= INSULT_ODDS * (clean_uses[term] + 1)
+        lexicon[term] = "insult" if outright else "slight"
         for text, word in uses[term]:
             found[text].add(word)
-    return chosen
+    return lexicon
 
 
 def learn_weights(
@@ -56,16 +60,14 @@ def learn_weights(
 
     Each clean text counts ``clean_weight`` times, which undoes unequal sampling of the classes.
     """
-    counts = [
-        Counter(pattern for _, _, pattern in clauses)
-        for clauses in model.clauses(toxic) + model.clauses(clean)
-    ]
-    matched = [text for text, found in enumerate(counts) if found]
+    found = model.clauses(toxic) + model.clauses(clean)
+    matched = [text for text, clauses in enumerate(found) if clauses]
     weights = dict(DEFAULT_WEIGHTS)
-    if not matched:
-        return weights
-    patterns = sorted(set().union(*counts))
-    table = np.array([[counts[text][pattern] for pattern in patterns] for text in matched])
+    patterns = sorted({clause.pattern for clauses in found for clause in clauses})
+    table = np.zeros((len(matched), len(patterns)))
+    for row, text in enumerate(matched):
+        for clause in found[text]:
+            table[row, patterns.index(clause.pattern)] += clause.share
     is_toxic = np.array(matched) < len(toxic)
 
     def posterior(name: str, value: float) -> float:
@@ -84,8 +86,8 @@ def learn_weights(
     return weights
 
 
-def _telling_terms(toxic: list[set[str]], clean: pa.Array) -> dict[str, list[tuple[int, str]]]:
-    """The terms that are significantly toxic, each with the texts and words that it covers."""
+def _telling_terms(toxic: list[set[str]], clean: pa.Array) -> tuple[dict[str, list], Counter]:
+    """Significantly toxic terms with the (text, word) that each covers, and their clean uses."""
     toxic_words, clean_words = Counter(), Counter()
     for words in toxic:
         toxic_words.update(words)
@@ -96,7 +98,8 @@ def _telling_terms(toxic: list[set[str]], clean: pa.Array) -> dict[str, list[tup
     telling = {
         term
         for term, count in in_toxic.items()
-        if toxic_share ** max(count - MIN_TOXIC_USES_PER_CLEAN * in_clean[term], 0) < SIGNIFICANCE
+        if count >= SLIGHT_ODDS * in_clean[term]
+        and _log_chance(count, in_clean[term], toxic_share) < math.log(SIGNIFICANCE)
     }
     covered = {word: terms for word in toxic_words if (terms := telling.intersection(_terms(word)))}
     uses = defaultdict(list)
@@ -104,7 +107,13 @@ def _telling_terms(toxic: list[set[str]], clean: pa.Array) -> dict[str, list[tup
         for word in words & covered.keys():
             for term in covered[word]:
                 uses[term].append((text, word))
-    return {term: places for term, places in uses.items() if places[0][0] != places[-1][0]}
+    in_several = {term: places for term, places in uses.items() if places[0][0] != places[-1][0]}
+    return in_several, in_clean
+
+
+def _log_chance(toxic: int, clean: int, toxic_share: float) -> float:
+    """An upper bound on the log of the chance that so many of a term's uses are toxic."""
+    return math.log(math.comb(toxic + clean, clean)) + toxic * math.log(toxic_share)
 
 
 def _without_near_copies(texts: pa.Array) -> Iterator[set[str]]:

@@ -3,21 +3,29 @@
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from salesnest.llm.toxicity.grammar import CLAUSE_ENDS, DEFAULT_WEIGHTS, Pattern, clause_grammar
+from salesnest.llm.toxicity.grammar import (
+    CLAUSE_ENDS,
+    DEFAULT_WEIGHTS,
+    TRIGGERS,
+    Pattern,
+    clause_grammar,
+)
 
 # English words of each class. Insults of any language are added by learning.
 SEED_WORDS = {
-    "insult": """asshole bastard bitch cretin dimwit disgusting dumb dumbass idiot idiotic idiots
-        imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid worthless""",
+    "insult": """asshole bastard bitch cretin dimwit dumbass idiot idiotic idiots imbecile moron
+        moronic morons scumbag stupid""",
+    "slight": "disgusting dumb fool garbage jerk loser pathetic pig scum ugly useless worthless",
     "violence": "beat burn choke destroy hang hurt kill murder punch shoot smash stab strangle",
     "intent": "going gonna i'd i'll shall should wanna want we'll will won't would",
     "target": "he he's her him she she's them they they're u you you're your yours yourself",
-    "negator": """ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no nobody
-        nor not wasn't weren't wouldn't""",
+    "negator": """ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no
+        nobody nor not wasn't weren't wouldn't""",
     "report": """according alleged called claimed claims quoted replied reported said says shouted
         testified told tweeted writes wrote yelled""",
     "filler": "a an are at be ever is just really so such that the to very was were",
@@ -26,11 +34,20 @@ SEED_WORDS = {
 PUNCTUATION = {"pause": ",;:", "stop": ".!?", "quote": '"“”„«»', "break": "\n"}
 # The one contraction that both negates and states an intent.
 CONTRACTIONS = {"won't": ("intent", "negator")}
+# Any long text has stray slights, so they count by their number in this many characters.
+SLIGHT_SPAN = 1000
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 _TOKEN = re.compile(f"{WORD.pattern}|[{''.join(PUNCTUATION.values())}]")
 
-Clause = tuple[int, int, Pattern]
+
+class Clause(NamedTuple):
+    """A match from ``start`` to ``end`` in code points, which counts as ``share`` of a clause."""
+
+    start: int
+    end: int
+    pattern: Pattern
+    share: float
 
 
 def normalised(texts: pa.Array) -> pa.Array:
@@ -39,48 +56,58 @@ def normalised(texts: pa.Array) -> pa.Array:
 
 
 class ToxicityModel:
-    """The clause grammar with its weights and further insults; ``stem*`` stands for any ending."""
-
-    def __init__(self, insults: Iterable[str] = (), weights: Mapping[str, float] = DEFAULT_WEIGHTS):
-        self.insults = tuple(sorted(insults))
-        self.weights = {**DEFAULT_WEIGHTS, **weights}
-        self._stems = tuple(term[:-1] for term in self.insults if term.endswith("*"))
-        self._classes = {term: ("insult",) for term in self.insults if not term.endswith("*")}
-        for name, words in SEED_WORDS.items():
-            self._classes |= dict.fromkeys(words.split(), (name,))
-        for name, marks in PUNCTUATION.items():
-            self._classes |= dict.fromkeys(marks, (name,))
-        self._classes |= CONTRACTIONS
+    """The clause grammar with its weights and lexicon.
+
+    ``lexicon`` gives the class of further words, and of all words that begin like a ``stem*``.
+    """
+
+    def __init__(
+        self, lexicon: Mapping[str, str] | None = None, weights: Mapping[str, float] | None = None
+    ):
+        self.lexicon = dict(sorted((lexicon or {}).items()))
+        self.weights = DEFAULT_WEIGHTS | dict(weights or {})
+        seeds = {word: kind for kind, words in SEED_WORDS.items() for word in words.split()}
+        marks = {mark: kind for kind, signs in PUNCTUATION.items() for mark in signs}
+        terms = {term: (kind,) for term, kind in (seeds | marks | self.lexicon).items()}
+        self._stems = {term[:-1]: kinds for term, kinds in terms.items() if term.endswith("*")}
+        self._words = {term: kinds for term, kinds in terms.items() if not term.endswith("*")}
+        self._words |= CONTRACTIONS
+        self._longest_first = tuple(sorted(self._stems, key=len, reverse=True))
         self._grammar = clause_grammar()
 
     def clauses(self, texts: pa.Array) -> list[list[Clause]]:
-        """The matched clauses of each text: start and end in code points, and pattern."""
+        """The matched clauses of each text."""
         texts = normalised(texts)
         # The grammar matches nothing in a text without an insult or a word of violence.
         possible = pc.match_substring_regex(texts, self._trigger()).to_pylist()
         return [list(self._run(text.as_py())) if may else [] for text, may in zip(texts, possible)]
 
-    def weight(self, pattern: Pattern) -> float:
-        """The chance that one clause of this pattern is toxic."""
-        return math.prod(self.weights[name] for name in pattern)
+    def weight(self, clause: Clause) -> float:
+        """The chance that this clause alone makes its text toxic."""
+        return 1.0 - (1.0 - math.prod(map(self.weights.get, clause.pattern))) ** clause.share
 
     def score(self, clauses: Iterable[Clause]) -> float:
-        """The chance that at least one of the clauses is toxic."""
-        return 1.0 - math.prod(1.0 - self.weight(pattern) for _, _, pattern in clauses)
+        """The chance that at least one of the clauses does."""
+        return 1.0 - math.prod(1.0 - self.weight(clause) for clause in clauses)
 
     def _trigger(self) -> str:
-        words = [word for word, kind in self._classes.items() if kind[0] in ("insult", "violence")]
+        words = [word for word, kinds in self._words.items() if kinds[0] in TRIGGERS]
         whole = f"(?:{'|'.join(map(re.escape, words))})(?:$|[^a-z])"
         return f"(?:^|[^a-z])(?:{'|'.join([whole, *map(re.escape, self._stems)])})"
 
+    def _classes(self, token: str) -> tuple[str, ...]:
+        if token in self._words or not token.startswith(self._longest_first):
+            return self._words.get(token, ("word",))
+        return self._stems[next(filter(token.startswith, self._longest_first))]
+
     def _run(self, text: str) -> Iterator[Clause]:
         state, start, end = 0, None, 0
+        slight_share = SLIGHT_SPAN / max(len(text), SLIGHT_SPAN)
         for token in _TOKEN.finditer(text + "\n"):
-            known = self._classes.get(token[0])
-            for kind in known or ("insult" if token[0].startswith(self._stems) else "word",):
+            for kind in self._classes(token[0]):
                 state, pattern = self._grammar[state][kind]
                 if pattern:
-                    yield start, end, pattern
+                    yield Clause(start, end, pattern, slight_share if "slight" in pattern else 1.0)
                 if kind in CLAUSE_ENDS:
                     start = None
                 else:

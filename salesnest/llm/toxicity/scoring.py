@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from salesnest.functions.names import quoted
 from salesnest.llm.batches import annotate, valid_text
 from salesnest.llm.columns import bounded_sample
-from salesnest.llm.toxicity.learning import learn_insults, learn_weights
+from salesnest.llm.toxicity.learning import learn_lexicon, learn_weights
 from salesnest.llm.toxicity.model import ToxicityModel
 
 THRESHOLD = 0.7
-SCORES = "score double, clauses array<struct<start: int, end: int, pattern: string, weight: double>>"
+SCORES = """score double,
+    clauses array<struct<start: int, end: int, pattern: array<string>, weight: double>>"""
 
 
 def fit_toxicity(
@@ -36,8 +37,9 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
     )
     totals = dict(verdicts.groupBy("toxic").count().collect())
-    chosen = bounded_sample(verdicts.where("toxic"), max_toxic, "key").union(
-        bounded_sample(verdicts.where("NOT toxic"), max_clean, "key")
+    all_toxic, all_clean = totals.get(True, 0), totals.get(False, 0)
+    chosen = bounded_sample(verdicts.where("toxic"), max_toxic, all_toxic).union(
+        bounded_sample(verdicts.where("NOT toxic"), max_clean, all_clean)
     )
     texts = docs.select(quoted(key).alias("key"), valid_text(text).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic")
@@ -46,13 +48,9 @@ def fit_toxicity(
         sample["text"].filter(wanted).combine_chunks()
         for wanted in (sample["toxic"], pc.invert(sample["toxic"]))
     )
-    stands_for = {
-        verdict: max(totals.get(verdict, 0) / bound, 1)
-        for verdict, bound in ((True, max_toxic), (False, max_clean))
-    }
-    draft = ToxicityModel(learn_insults(toxic, clean))
-    weights = learn_weights(draft, toxic, clean, stands_for[False] / stands_for[True])
-    return ToxicityModel(draft.insults, weights)
+    lexicon = learn_lexicon(toxic, clean)
+    clean_weight = max(all_clean / max_clean, 1) / max(all_toxic / max_toxic, 1)
+    return ToxicityModel(lexicon, learn_weights(ToxicityModel(lexicon), toxic, clean, clean_weight))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -64,10 +62,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def scores(texts: pa.Array) -> list[tuple]:
         return [
-            (
-                model.score(clauses),
-                [(start, end, "+".join(kind), model.weight(kind)) for start, end, kind in clauses],
-            )
+            (model.score(clauses), [(*clause[:3], model.weight(clause)) for clause in clauses])
             for clauses in model.clauses(texts)
         ]
 
