@@ -3,10 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesnest.llm.columns import text_of
 from salesnest.llm.decontamination import build_index, contamination_report, find_matches
+from salesnest.llm.extraction import bootstrap_extractor, extract_main_text
+from salesnest.llm.licenses import default_model, scan_licenses
+from salesnest.llm.pieces import load_vocabulary, sample_segmentations
+from salesnest.llm.pii import bootstrap_tagger, find_personal_data
+from salesnest.llm.pii.patterns import PATTERN_KINDS
+from salesnest.llm.quality_rules import check_quality, compile_rules, rules_named
 from salesnest.llm.simhash import near_duplicate_groups
 from salesnest.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from salesnest.llm.toxicity.scoring import THRESHOLD
+from salesnest.llm.urls import UrlRule, filter_urls
+
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+# The quality rules whose breach labels a page as spam, and those that no document may break.
+SPAM_RULES = ("symbols", "shouting", "repetitive")
+BASE_RULES = ("too_short", "repetitive")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +74,71 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct SentencePiece segmentations of every document, each checked by decoding it."""
+    encoded = sample_segmentations(read_table(spark, folder, "documents"), load_vocabulary())
+    return encoded.select("doc_id", "segmentations", "round_trip")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's URL. Pages whose words read as spam label the templates."""
+    words = F.regexp_replace(text_of("html"), r"<[^<>]*+>|&#?\w++;", " ")
+    is_spam = ~compile_rules(words, rules_named(SPAM_RULES))["kept"]
+    pages = read_table(spark, folder, "pages")
+    judged = filter_urls(pages, F.when(F.col("html").isNotNull(), is_spam), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the patterns' spans, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    tagger = bootstrap_tagger(docs)
+    kinds = [*PATTERN_KINDS, *sorted(set(tagger.kinds) - set(PATTERN_KINDS))]
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        ordered = F.concat(*(F.sort_array(of_kind(spans, kind)) for kind in kinds))
+        named = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    base = F.col("pattern_spans")
+    return find_personal_data(docs, tagger).select(
+        "doc_id",
+        *(F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.concat(base, "tagged_spans")).alias("spans"),
+        F.size("tagged_spans").cast("long").alias("n_added"),
+    )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, bootstrap_extractor(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main counts, and the quality rules that it breaks."""
+    return check_quality(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.exists("failed_rules", lambda rule: rule.isin(*BASE_RULES)).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence, with the notices that it rests on."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"), default_model())
+    return scanned.select("doc_id", "license", "families", "notices")
