@@ -1,9 +1,9 @@
 """Parse HTML, however broken, into a tree of block elements with runs of visible text as leaves."""
 
+import html
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 Role = IntEnum("Role", "RUN PARAGRAPH TITLE HEADING ITEM BOX PAGE", start=0)
@@ -25,11 +25,10 @@ MARKED_TAGS = {
     Mark.HEADER: "header",
     Mark.CHROME: "aside dialog footer form menu nav",
 }
-INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+INVISIBLE = frozenset("audio button canvas object select svg template video".split())
+WITHOUT_NODE = frozenset(
+    "area base body col embed head html img input link meta param source track wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides the paragraph that any block closes.
 CLOSES = {
     "li": ("li",),
@@ -54,6 +53,17 @@ MARKING_WORDS = {
 
 _ROLE_OF = {tag: role for role, tags in BLOCKS.items() for tag in tags.split()}
 _MARK_OF = {tag: mark for mark, tags in MARKED_TAGS.items() for tag in tags.split()}
+# Anything unclosed runs to the end of the page, as in a browser, so the search stays linear.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>iframe|noscript|script|style|textarea|title)(?:\s[^>]*+)?(?<!/)(?:>|\Z)
+        .*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
@@ -71,11 +81,19 @@ class Node(NamedTuple):
     text: str = ""
 
 
-def parse_page(html: str) -> list[Node]:
+def parse_page(source: str) -> list[Node]:
     """The nodes of a page. A run has its references decoded and its white space collapsed."""
-    builder = _TreeBuilder()
-    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    builder.close()
+    builder, place = _TreeBuilder(), 0
+    for markup in _MARKUP.finditer(source):
+        builder.add_text(source[place : markup.start()])
+        place, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag in ("br", "hr"):
+            builder.add_text(" ")
+        elif markup["closes"]:
+            builder.close(tag)
+        elif tag and tag not in WITHOUT_NODE:
+            builder.open(tag, markup["attributes"])
+    builder.add_text(source[place:])
     builder.end_run()
     return builder.nodes
 
@@ -83,56 +101,49 @@ def parse_page(html: str) -> list[Node]:
 class _Open(NamedTuple):
     tag: str
     node: int
-    is_block: bool
     is_hidden: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(0, 0, Role.PAGE)]
         self._node_tags = [""]
-        self._stack = [_Open("", 0, True, False)]
+        self._stack = [_Open("", 0, False)]
         self._open_tags = Counter()
         self._run, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            self.handle_endtag(tag)
-            return
-        if tag in ("html", "head", "body"):
-            return
-        role, attributes = _ROLE_OF.get(tag), dict(attrs)
-        if role:
+    def open(self, tag: str, written: str) -> None:
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
+        if tag in _ROLE_OF:
             while (current := self._node_tags[self._stack[-1].node]) in ("p", *CLOSES.get(tag, ())):
-                self.handle_endtag(current)
+                self.close(current)
         elif tag == "a":
-            self.handle_endtag(tag)
-        _, node, _, is_hidden = self._stack[-1]
-        is_hidden = is_hidden or tag in INVISIBLE or _hides(attributes)
-        is_block = bool(role) and not is_hidden
-        if is_block:
+            self.close(tag)
+        elif written.endswith("/"):
+            return
+        _, node, is_hidden = self._stack[-1]
+        if tag in _ROLE_OF:
             self.end_run()
             depth = self.nodes[node].depth + 1
-            node = self._add(Node(node, depth, role, _mark(tag, attributes)), tag)
-        self._stack.append(_Open(tag, node, is_block, is_hidden))
+            node = self._add(Node(node, depth, _ROLE_OF[tag], _mark(tag, attributes)), tag)
+        self._stack.append(_Open(tag, node, is_hidden or tag in INVISIBLE or _hides(attributes)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in ("br", "hr"):
-            self.handle_data(" ")
+    def close(self, tag: str) -> None:
+        """Close the innermost such element with all that is open inside it, if there is one."""
         while self._open_tags[tag]:
-            if self._stack[-1].is_block:
+            if self._stack[-1].tag in _ROLE_OF:
                 self.end_run()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].is_hidden:
-            self._run.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def add_text(self, written: str) -> None:
+        if written and not self._stack[-1].is_hidden:
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", written))
+            self._run.append(text)
+            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
@@ -146,14 +157,14 @@ class _TreeBuilder(HTMLParser):
         return len(self.nodes) - 1
 
 
-def _hides(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _hides(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _mark(tag: str, attributes: dict[str, str | None]) -> int:
+def _mark(tag: str, attributes: dict[str, str]) -> int:
     by_tag = _MARK_OF.get(tag, Mark.NONE)
     if not attributes:
         return by_tag
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return max(by_tag, next((mark for mark, own in MARKING_WORDS.items() if own & words), by_tag))

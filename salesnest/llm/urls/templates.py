@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from salesnest.plans.lineage import materialize
 
 COUNTS = ("urls", "labelled", "bad")
+# Even among spotless siblings, one stray label must not make a branch stand out.
+MIN_VARIANCE = 0.05
 # A UUID or a long hexadecimal number, and any other run of digits.
 PLACEHOLDERS = (
     (r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b", "{id}"),
@@ -64,9 +66,13 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by the branch that its ``segment`` takes, if it has one."""
     node = ("host", "template")
     children = _totals(shapes.where(F.col("segment").isNotNull()), *node, "segment")
-    parents = _totals(children, *node).toDF(*node, *(f"all_{name}" for name in COUNTS))
+    share = F.try_divide("bad", "labelled")
+    # Rounded, the shares take 101 values at most, which bounds what the median has to hold.
+    usual = F.percentile(F.round(share, 2), 0.5, F.col("labelled")).alias("usual")
+    parents = children.groupBy(*node).agg(F.sum("urls").alias("all_urls"), usual)
     is_only_child = F.col("urls") == F.col("all_urls")
-    stays = (F.col("urls") >= settings.min_urls) & (is_only_child | (_z_score() >= settings.min_z))
+    stands_out = _z_score(share) >= settings.min_z
+    stays = (F.col("urls") >= settings.min_urls) & (is_only_child | stands_out)
     branch = F.when(stays, F.col("segment")).otherwise("*").alias("branch")
     branches = _attach(children, parents, *node).select(*node, "segment", branch)
     extended = _attach(shapes, branches, *node, "segment").withColumn(
@@ -75,13 +81,11 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return materialize(extended.drop("segment", "branch"), "path-shapes")
 
 
-def _z_score() -> Column:
-    """The two-proportion test of a child against all its siblings together."""
-    own, others = F.col("labelled"), F.col("all_labelled") - F.col("labelled")
-    pooled = F.try_divide("all_bad", "all_labelled")
-    gap = F.try_divide("bad", own) - F.try_divide(F.col("all_bad") - F.col("bad"), others)
-    variance = pooled * (1 - pooled) * F.try_divide("all_labelled", own.cast("double") * others)
-    return F.try_divide(F.abs(gap), F.sqrt(variance))
+def _z_score(share: Column) -> Column:
+    """How many standard errors a child's share lies from the median of its siblings'."""
+    usual = F.col("usual")
+    variance = F.greatest(usual * (1 - usual), F.lit(MIN_VARIANCE))
+    return F.abs(share - usual) * F.sqrt(F.col("labelled") / variance)
 
 
 def _purity(prior: Column | float, settings: TreeSettings) -> Column:
