@@ -4,7 +4,7 @@ import heapq
 import math
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ def learn_lexicon(toxic: pa.Array, clean: pa.Array) -> dict[str, str]:
         explained = sum(math.log1p(count / (len(found[text]) + 1)) for text, count in new.items())
         return explained - CLEAN_USE_COST * clean_uses[term]
 
+    def is_outright(term: str) -> bool:
+        return len(uses.get(term, ())) >= INSULT_ODDS * (clean_uses[term] + 1)
+
     queue = sorted((-gain(term), -len(term.rstrip("*")), term) for term in uses)
     lexicon = {}
     while queue and -queue[0][0] >= MIN_GAIN:
@@ -46,10 +49,11 @@ def learn_lexicon(toxic: pa.Array, clean: pa.Array) -> dict[str, str]:
         if (current := -gain(term)) > earlier:
             heapq.heappush(queue, (current, specificity, term))
             continue
-        outright = len(uses[term]) >= INSULT_ODDS * (clean_uses[term] + 1)
-        lexicon[term] = "insult" if outright else "slight"
+        lexicon[term] = "insult" if is_outright(term) else "slight"
         for text, word in uses[term]:
             found[text].add(word)
+            if is_outright(word) and not is_outright(term):
+                lexicon[word] = "insult"
     return lexicon
 
 
@@ -94,7 +98,8 @@ def _telling_terms(toxic: list[set[str]], clean: pa.Array) -> tuple[dict[str, li
     for words in _words(clean):
         clean_words.update(set(words))
     toxic_share = toxic_words.total() / max(toxic_words.total() + clean_words.total(), 1)
-    in_toxic, in_clean = _term_counts(toxic_words), _term_counts(clean_words)
+    in_toxic = _term_counts(toxic_words)
+    in_clean = _term_counts(clean_words, among=in_toxic)
     telling = {
         term
         for term, count in in_toxic.items()
@@ -135,9 +140,10 @@ def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
 
 
-def _term_counts(words: Counter) -> Counter:
+def _term_counts(words: Counter, among: Container[str] | None = None) -> Counter:
     counts = Counter()
     for word, count in words.items():
         for term in _terms(word):
-            counts[term] += count
+            if among is None or term in among:
+                counts[term] += count
     return counts
