@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from salesnest.llm.toxicity.grammar import DEFAULT_WEIGHTS
-from salesnest.llm.toxicity.model import SEED_WORDS, WORD, ToxicityModel, normalised
+from salesnest.llm.toxicity.model import WORD, ToxicityModel, normalised
 
 STEM_LENGTHS = (4, 5, 6)
 # A term qualifies if chance would put its uses in toxic texts this rarely at most.
