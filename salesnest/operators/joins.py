@@ -21,16 +21,17 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return many_to_many_join(left, right, shared)
 
 
-def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` some row of ``others`` has. A key may be hot on either side."""
-    matched = spread_join(rows, others.select(key).distinct(), key, "left_semi")
-    return matched.select(*columns_except(rows))
+def with_match(rows: DataFrame, others: DataFrame, key: str, unique: bool = False) -> DataFrame:
+    """The rows whose ``key`` some row of ``others`` has.
+
+    A key may be hot on either side. If it is ``unique`` in ``rows``, none is looked for.
+    """
+    return _existence_join(rows, others, key, "left_semi", unique)
 
 
-def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or in no row of ``others``."""
-    unmatched = spread_join(rows, others.select(key).distinct(), key, "left_anti")
-    return unmatched.select(*columns_except(rows))
+def without_match(rows: DataFrame, others: DataFrame, key: str, unique: bool = False) -> DataFrame:
+    """The rows whose ``key`` is null or in no row of ``others``; see :func:`with_match`."""
+    return _existence_join(rows, others, key, "left_anti", unique)
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -41,3 +42,11 @@ def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """
     lowest, highest = others.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+def _existence_join(
+    rows: DataFrame, others: DataFrame, key: str, how: str, unique: bool
+) -> DataFrame:
+    keys = others.select(key).distinct()
+    joined = rows.join(keys, key, how) if unique else spread_join(rows, keys, key, how)
+    return joined.select(*columns_except(rows))

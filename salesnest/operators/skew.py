@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesnest.functions.names import quoted
+from salesnest.plans.memo import once_per_frame
 from salesnest.plans.sizing import fits_broadcast, shuffle_width
 
 SAMPLE_FRACTION = 0.01
@@ -29,17 +30,10 @@ Pieces = dict[int, int]
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Pieces:
     """Sample the key columns, and say into how many pieces to split each hot key.
 
-    By their definition there are fewer than two hot keys per shuffle partition.
+    By their definition there are fewer than two hot keys per shuffle partition. The sample is the
+    same on every run, and is drawn once for all jobs that are given the same DataFrame.
     """
-    counts = (
-        rows.select(_key_hash(keys).alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("key")
-        .count()
-    )
-    tasks = F.col("count") * shuffle_width(rows.sparkSession) / counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > HOT_TASK_SHARE))
-    return dict(hot.select("key", F.least(F.ceil(tasks * PIECES_PER_TASK), "count")).collect())
+    return _sampled_hot_keys(rows, tuple(keys), shuffle_width(rows.sparkSession))
 
 
 def spread_join(
@@ -52,8 +46,8 @@ def spread_join(
     """``many.join(few, on, how)``, where ``few`` has few rows per key and ``many`` any number.
 
     ``few`` is broadcast if it is within the session's threshold. Otherwise each hot key of ``many``
-    is split, and only the rows of ``few`` with that key are copied. When ``many`` is costly to
-    compute, pass as ``keys_from`` a stored table whose key columns are spread alike.
+    is split, and only the rows of ``few`` with that key are copied. Pass as ``keys_from`` the table
+    that ``many`` stems from: it is cheaper to sample, and other joins can share the sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
@@ -77,21 +71,29 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]
     right_pieces = hot_keys(right, keys) if _hash_alike(left, right, keys) else {}
     if not right_pieces:
         return spread_join(left, right, keys)
-    left, right = _salted(left, right, keys, hot_keys(left, keys), "_row")
-    right, left = _salted(right, left, keys, right_pieces, "_column")
+    # Matches multiply here, so even one partition's rows are split, by their numbers and dates.
+    left, right = _salted(left, right, keys, hot_keys(left, keys), "_row", *_narrow_columns(left))
+    right, left = _salted(right, left, keys, right_pieces, "_column", *_narrow_columns(right))
     # A broadcast would leave the matches in the tasks that read the other side.
     return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
-def _piece_of_row(rows: DataFrame, count: Column) -> Column:
-    """Deal the rows out evenly to ``count`` pieces, numbered from 0.
+@once_per_frame
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], width: int) -> Pieces:
+    counts = (
+        rows.select(_key_hash(keys).alias("key"))
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
+        .groupBy("key")
+        .count()
+    )
+    tasks = F.col("count") * width / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > HOT_TASK_SHARE))
+    return dict(hot.select("key", F.least(F.ceil(tasks * PIECES_PER_TASK), "count")).collect())
+
 
-    Unlike a random number, this is the same when a lost task runs again. The partition number sets
-    identical rows apart.
-    """
-    plain_types = (T.NumericType, T.StringType, T.DateType)
-    content = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, plain_types)]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *content), count)
+def _narrow_columns(rows: DataFrame) -> list[Column]:
+    narrow = (T.NumericType, T.DateType)
+    return [quoted(field.name) for field in rows.schema if isinstance(field.dataType, narrow)]
 
 
 def _piece_count(keys: Sequence[str], pieces: Pieces) -> Column:
@@ -117,9 +119,14 @@ def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def _salted(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], pieces: Pieces, salt: str
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], pieces: Pieces, salt: str, *by: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Send each row of ``split`` to one piece of its key, and each row of ``copied`` to all."""
+    """Send each row of ``split`` to one piece of its key, and each row of ``copied`` to all.
+
+    The piece follows from the partition that a row comes from, and from any columns ``by``. So
+    salting reads no other column, and unlike a random number is the same when a task runs again.
+    """
     count = _piece_count(keys, pieces)
+    origin = F.xxhash64(F.spark_partition_id(), *by) if by else F.spark_partition_id().cast("long")
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    return split.withColumn(salt, _piece_of_row(split, count)), copied.withColumn(salt, every_piece)
+    return split.withColumn(salt, F.pmod(origin, count)), copied.withColumn(salt, every_piece)

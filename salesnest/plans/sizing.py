@@ -12,6 +12,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """How much of a table one task reads at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, as ``explain("cost")`` shows it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -37,7 +37,7 @@ def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products that are on no order line."""
     tables = SalesTables.in_folder(spark, folder)
     products = tables.products.select("product_code", "product_name")
-    return without_match(products, tables.order_details, "product_code")
+    return without_match(products, tables.order_details, "product_code", unique=True)
 
 
 def employees_with_known_office(spark: SparkSession, folder: str) -> DataFrame:

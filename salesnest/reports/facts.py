@@ -78,7 +78,8 @@ def lines_with_product(
     others = [name for name in line_columns if name != "product_code"]
     lines = tables.order_details.select("product_code", *others)
     products = tables.products.select("product_code", *product_columns)
-    return spread_join(lines, products, "product_code").select(*line_columns, *product_columns)
+    known = spread_join(lines, products, "product_code", keys_from=tables.order_details)
+    return known.select(*line_columns, *product_columns)
 
 
 def with_order(

@@ -22,7 +22,7 @@ from salesnest.reports.margins import TOP_PRODUCTS, best_mean_margins
 def customers_without_orders(tables: SalesTables) -> DataFrame:
     """The customers who never ordered."""
     customers = tables.customers.select("customer_number", "customer_name")
-    return without_match(customers, tables.customer_orders, "customer_number")
+    return without_match(customers, tables.customer_orders, "customer_number", unique=True)
 
 
 def employee_sales(tables: SalesTables) -> DataFrame:
@@ -188,10 +188,10 @@ def _line_country_table(
     """Sum ``term`` per cell. Unsold products and unknown buyers make a cell without a country."""
     sold = facts.customer_product_lines(tables).join(buyers, "customer_number", "left")
     products = tables.products.select("product_code", "product_line")
-    unsold = without_match(products, tables.order_details, "product_code").select("product_line")
+    unsold = without_match(products, tables.order_details, "product_code", unique=True)
     return (
         sold.select("product_line", "country", term.alias(name))
-        .unionByName(unsold, allowMissingColumns=True)
+        .unionByName(unsold.select("product_line"), allowMissingColumns=True)
         .groupBy("product_line", "country")
         .agg(sum_or_zero(name).cast(result_type).alias(name))
         .orderBy("product_line", "country")

@@ -34,6 +34,12 @@ def test_only_the_hot_key_is_split(spark):
     assert hot_keys(spark.range(ROWS), ["id"]) == {}
 
 
+def test_equal_input_is_always_sampled_alike(spark):
+    # So few rows are sampled that other samples would often miss the hot key.
+    found = [hot_keys(skewed(spark, rows=4_000), ["key"]) for _ in range(6)]
+    assert all(pieces == found[0] for pieces in found)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", [7, 5_000, None], ids=["known", "unknown", "null"])
 def test_spread_join_equals_a_plain_join(spark, how, hot):
