@@ -1,36 +1,40 @@
 """Customer segments: k-means on the share of each customer's spending per product line."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesnest.functions.money import in_cents, money_total
 from salesnest.model import SalesTables
+from salesnest.operators.nesting import sorted_list
+from salesnest.operators.ordering import with_position
+from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.reports.facts import spending_by_product_line
 
 SEGMENTS = 6
-MAX_DIMENSIONS = 512
 
 
 def spending_profiles(spending: DataFrame) -> DataFrame:
-    """Per customer, the total ``purchased`` and the vector of its shares as ``features``."""
-    dimension, dimensions = _dimension_of_product_line(spending)
+    """Per customer, the total ``purchased`` and its shares as the sparse vector ``features``.
+
+    ``spending`` has one row per customer and product line, and every line gets its own dimension.
+    """
+    lines = spending.select("product_line").distinct()
+    lines = materialize(with_position(lines, [F.col("product_line")], "place"), "product-lines")
     cents = in_cents(F.col("purchased"))
-    amounts = F.map_from_entries(F.collect_list(F.struct("dimension", cents)))
+    entry = F.struct((F.col("place") - 1).alias("dimension"), cents.alias("cents"))
     # Dividing whole cents gives customers with equal proportions the very same vector.
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda place: F.coalesce(F.col("amounts")[place], F.lit(0.0)) / F.col("cents"),
-    )
+    shares = F.transform("entries.cents", lambda part: part / F.col("cents"))
+    features = _sparse_vector(lines.count(), F.col("entries.dimension"), shares)
     return (
-        spending.groupBy("customer_number", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("purchased").alias("purchased"))
+        spread_join(spending, lines, "product_line")
         .groupBy("customer_number")
-        .agg(amounts.alias("amounts"), money_total("purchased").alias("purchased"))
+        .agg(sorted_list(entry).alias("entries"), money_total("purchased").alias("purchased"))
         .withColumn("cents", cents)
-        .select("customer_number", "purchased", array_to_vector(shares).alias("features"))
+        .select("customer_number", "purchased", features.alias("features"))
     )
 
 
@@ -44,10 +48,8 @@ def segment_customers(tables: SalesTables, segments: int = SEGMENTS, seed: int =
     return k_means.fit(profiles).transform(profiles).drop("features")
 
 
-def _dimension_of_product_line(spending: DataFrame) -> tuple[Column, int]:
-    """A dimension for each product line, and their number. Very many lines share them by hash."""
-    found = spending.select("product_line").distinct().take(MAX_DIMENSIONS + 1)
-    if not 0 < len(found) <= MAX_DIMENSIONS:
-        return F.pmod(F.xxhash64("product_line"), MAX_DIMENSIONS), MAX_DIMENSIONS
-    names = sorted(row["product_line"] for row in found)
-    return F.array_position(F.lit(names), F.col("product_line")) - 1, len(names)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but ``from_json`` reads one from its fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector

@@ -113,6 +113,14 @@ def test_equal_proportions_share_a_segment(spark, shop):
     assert segment[100] == segment[101] != segment[103]
 
 
+def test_every_product_line_has_a_dimension_of_its_own(spark):
+    spending = spark.range(600).selectExpr(
+        "id AS customer_number", "string(id) AS product_line", "1.00 AS purchased"
+    )
+    profiles = segments.spending_profiles(spending).select("features").collect()
+    assert sorted(vector.indices[0] for (vector,) in profiles) == list(range(600))
+
+
 def purchases(folder: str) -> tuple[dict, set, dict]:
     """What each customer owned at the cutoff, what was bought later, and each product's line."""
     found = database(folder).sql(f"""
