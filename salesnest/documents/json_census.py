@@ -1,19 +1,21 @@
 """Discovering the real schema of a schemaless collection."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesnest.functions.exact_json import Integer, ObjectParser, encodable
 from salesnest.plans.sizing import on_all_cores
 
 JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
-    float: "number",
+    Integer: "number",
+    Decimal: "number",
     str: "string",
     list: "array",
     dict: "object",
@@ -45,20 +47,14 @@ def field_census(lines: DataFrame, column: str = "body") -> DataFrame:
                 waiting.extend((f"{path}[]", element) for element in value)
 
     def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=reject_constant)
+        parser = ObjectParser()
         for batch in batches:
             values, documents = Counter(), Counter()
             for text in batch.column(0).to_pylist():
-                try:
-                    document = decoder.decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    fields = list(fields_of(document))
-                    values.update(fields)
-                    documents.update(set(fields))
-            # A name may hold half a surrogate pair, which UTF-8 cannot express.
-            paths = [path.encode(errors="replace").decode() for path, _ in values]
+                fields = list(fields_of(parser.parse(text) or {}))
+                values.update(fields)
+                documents.update(set(fields))
+            paths = [encodable(path) for path, _ in values]
             if paths:
                 yield pa.record_batch(
                     {

@@ -16,7 +16,7 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+    """The text as a variant if it is exactly one JSON object within the parser's limits.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of a list, and is accepted only if the second element is the text's own hash.
@@ -35,6 +35,11 @@ def parse_object(text: Column) -> Column:
     )
 
 
+def may_hold_inexact_number(text: Column) -> Column:
+    """Whether Spark might read a number as a double: one with an exponent or very many digits."""
+    return text.rlike("[0-9][eE][-+0-9]|[0-9.]{30}")
+
+
 def is_missing(value: Column) -> Column:
     """Whether a variant is absent or JSON's null."""
     return value.isNull() | F.is_variant_null(value)
