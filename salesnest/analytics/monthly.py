@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import document_totals
 from salesnest.functions.money import money_total
-from salesnest.functions.orders import order_month
+from salesnest.functions.orders import document_totals, order_month
 from salesnest.model import SalesTables
 from salesnest.reports.facts import lines_per_order
 

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,12 @@ def defining_sql(query: Query) -> str | None:
     It lies in the ``sql`` folder beside the query, and the tests hold the query to it. Within it,
     ``{{package/name}}`` stands for another such statement.
     """
-    return _read_sql(query.__module__.split(".")[1], query.__name__)
+    package = resources.files(import_module(query.__module__).__package__ or "salesnest")
+    return _read_sql(package / "sql" / f"{query.__name__}.sql")
 
 
-def _read_sql(package: str, name: str) -> str | None:
-    file = resources.files("salesnest") / package / "sql" / f"{name}.sql"
-    if not file.is_file():
-        return None
-    return _INCLUSION.sub(lambda found: _read_sql(*found.groups()), file.read_text("utf-8"))
+def _read_sql(file: Traversable) -> str | None:
+    def included(found: re.Match) -> str:
+        return _read_sql(resources.files("salesnest") / found[1] / "sql" / f"{found[2]}.sql")
+
+    return _INCLUSION.sub(included, file.read_text("utf-8")) if file.is_file() else None

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from salesnest.analytics.extracts import run_sql
 from salesnest.catalog import all_queries
 from salesnest.documents import json_load
-from salesnest.documents.repair import repair_orders
+from salesnest.documents.repair import repair_migration, repair_orders
 from salesnest.migration import full, incremental, resumable
+from salesnest.migration.consolidation import consolidate_orders
+from salesnest.migration.sync import sync_orders
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.quality.acceptance import assess_migration
 from salesnest.quality.integrity import quarantine_lines
@@ -17,6 +19,7 @@ from salesnest.quality.losses import audit_losses
 from salesnest.reports import suites
 from salesnest.session import build_session
 from salesnest.sources.collection import WRITE_MODES, Batch
+from salesnest.sources.partitioning import by_key
 from salesnest.sources.store import Store
 from salesnest.streaming.jobs import JOBS, Wiring
 from salesnest.streaming.runner import StreamRun
@@ -85,12 +88,38 @@ def load_json(arguments: Arguments) -> None:
     _show(json_load.load_orders(lines, orders, rejected, arguments.mode).groupBy("verdict").count())
 
 
+def sync(arguments: Arguments) -> None:
+    """Make the stored orders equal to the source, a newer snapshot, and count what changed."""
+    orders = _store(arguments, "target").collection("orders")
+    changed = sync_orders(orders, _tables(arguments), _store(arguments, "report"))
+    _show(changed.groupBy("action").count())
+
+
+def consolidate(arguments: Arguments) -> None:
+    """Store each order once, from the source's order_docs and order_json or the migrated orders."""
+    source, migrated = _store(arguments, "source"), _store(arguments, "collections").read("orders")
+    candidates = (source.read("order_docs"), source.read("order_json"), migrated)
+    _show(consolidate_orders(*candidates, _store(arguments, "target")).groupBy("source").count())
+
+
 def repair(arguments: Arguments) -> None:
-    """Keep only the last inserted document of each stored order. Documents must have ids."""
+    """Keep only the last inserted document of each stored order."""
     orders = _store(arguments, "target").collection("orders")
     _show(repair_orders(orders.read(), orders, "overwrite").groupBy("copies").count())
 
 
+def repair_all(arguments: Arguments) -> None:
+    """Undo a migration that ran several times, keeping the last copy in all four collections."""
+    for name, keys in repair_migration(_store(arguments, "target")).items():
+        print(f"{name}: {keys.where('copies > 1').count()} keys had several documents")
+
+
+def publish(arguments: Arguments) -> None:
+    """Write the four collections for other tools, in any format that holds nested data."""
+    documents = SalesDocuments.read(_store(arguments, "source"), dict(arguments.stored_as))
+    full.publish(documents, _store(arguments, "target"), arguments.mode)
+
+
 def convert(arguments: Arguments) -> None:
     """Copy tables or collections to plain files in another format, such as JSON Lines."""
     source = _store(arguments, "source")
@@ -98,10 +127,11 @@ def convert(arguments: Arguments) -> None:
 
 
 def compact(arguments: Arguments) -> None:
-    """Rewrite a collection as one folder, and list the folders that it no longer needs."""
+    """Rewrite a collection in files of even size, if wanted in folders by a key."""
     collection = _store(arguments, "target").collection(arguments.collection)
-    collection.compact()
-    print(*collection.unused_folders(), sep="\n")
+    documents = collection.read()
+    partitioning = arguments.by and by_key(documents, arguments.by)
+    collection.rewrite(documents.hint("rebalance"), partitioning)
 
 
 def report(arguments: Arguments) -> None:
@@ -165,8 +195,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(quarantine, "source", "target")
     command(audit, "source", "target")
-    options = command(migrate, "source", "target")
-    options.add_argument("--mode", choices=WRITE_MODES, default="error")
+    mode = {"choices": WRITE_MODES, "default": "error"}
+    command(migrate, "source", "target").add_argument("--mode", **mode)
     options = command(migrate_by_month, "source", "target")
     options.add_argument("--months-per-step", type=int, default=resumable.MONTHS_PER_STEP)
     options.add_argument("--max-steps", type=int)
@@ -179,11 +209,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--checkpoint", required=True, help="where the job saves its position")
     options.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
     options.add_argument("--files-per-batch", type=int)
-    options = command(load_json, "source", "target")
-    options.add_argument("--mode", choices=WRITE_MODES, default="error")
+    command(load_json, "source", "target").add_argument("--mode", **mode)
+    command(sync, "source", "target", "report")
+    command(consolidate, "source", "collections", "target")
     command(repair, "target")
+    command(repair_all, "target")
+    command(publish, "source", "target").add_argument("--mode", **mode)
     command(convert, "source", "target").add_argument("names", nargs="+", metavar="name")
-    command(compact, "target").add_argument("collection")
+    options = command(compact, "target")
+    options.add_argument("collection")
+    options.add_argument("--by", metavar="KEY", help="the key by which later batches arrive")
     options = command(report, "source", "target")
     options.add_argument("model", choices=("relational", "document"))
     options.add_argument("--questions", type=int, nargs="+", default=suites.ALL_QUESTIONS)
@@ -204,6 +239,8 @@ def _add_store(options: argparse.ArgumentParser, role: str, required: bool) -> N
     options.add_argument(f"--{role}", required=required, metavar="LOCATION")
     options.add_argument(f"--{role}-format", default="parquet", metavar="FORMAT")
     options.add_argument(f"--{role}-option", metavar="[TABLE:]NAME=VALUE", **pairs)
+    if role == "target":
+        options.add_argument("--target-archive", metavar="LOCATION", help="takes replaced files")
     if role == "source":
         options.add_argument("--stored-as", metavar="TABLE=STORED_NAME", **pairs)
 
@@ -217,8 +254,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _store(arguments: Arguments, role: str) -> Store:
     given = vars(arguments)
-    options = dict(given[f"{role}_option"])
-    return Store(build_session(), given[role], given[f"{role}_format"], options)
+    options, archive = dict(given[f"{role}_option"]), given.get(f"{role}_archive")
+    return Store(build_session(), given[role], given[f"{role}_format"], options, archive)
 
 
 def _tables(arguments: Arguments) -> SalesTables:

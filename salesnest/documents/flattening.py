@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import LISTS, LOAD_ID, first_rows
 from salesnest.functions.names import columns_except
+from salesnest.functions.orders import LISTS
 from salesnest.operators.nesting import unwind
-from salesnest.sources.collection import PART
 from salesnest.sources.store import Store
 
 
 def flat_orders(orders: DataFrame) -> DataFrame:
     """One row per document, without its lists."""
-    return first_rows(orders).drop(*LISTS, PART, LOAD_ID)
+    return orders.drop(*LISTS)
 
 
 def flat_lines(orders: DataFrame, *order_columns: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """Loading exported JSON orders under the declared schema, setting aside what does not fit."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from salesnest.documents.identity import as_later_load
 from salesnest.functions import orders as figures
-from salesnest.functions.json_values import fits_type, is_missing, parse_object
+from salesnest.functions.exact_json import ObjectParser, as_type
+from salesnest.functions.json_values import (
+    fits_type,
+    is_missing,
+    may_hold_inexact_number,
+    parse_object,
+)
 from salesnest.plans.lineage import cached
 from salesnest.plans.sizing import on_all_cores
 from salesnest.sources.collection import Collection
@@ -18,20 +28,29 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
     The other verdicts are, in this order: ``malformed`` (not exactly one JSON object), ``no_key``
     (no order number) and ``bad_type`` (some declared field, at any depth, is of another type).
+
+    Spark's parser reads nearly all lines. It has limits on depth and length, and reads some numbers
+    as doubles, so the lines that it refuses or might round are read again by an exact parser.
     """
-    parsed = F.col("_parsed")
+    body, parsed, exact = F.col("body"), F.col("_parsed"), F.col("_exact")
     verdict = (
-        F.when(parsed.isNull(), "malformed")
+        F.when(exact.isNotNull(), exact["verdict"])
+        .when(parsed.isNull(), "malformed")
         .when(is_missing(F.try_variant_get(parsed, "$.order_number", "variant")), "no_key")
         .when(~fits_type(parsed, ORDER_DOCUMENT), "bad_type")
         .otherwise(ACCEPTED)
     )
+    document = F.when(exact.isNotNull(), exact["document"]).when(
+        F.col("verdict") == ACCEPTED, parsed.cast(ORDER_DOCUMENT)
+    )
+    doubtful = F.when(parsed.isNull() | may_hold_inexact_number(body), F.make_valid_utf8(body))
     return (
         on_all_cores(lines)
-        .withColumn("_parsed", parse_object(F.col("body")))
+        .withColumn("_parsed", parse_object(body))
+        .withColumn("_exact", _read_exactly(doubtful))
         .withColumn("verdict", verdict)
-        .withColumn("document", F.when(F.col("verdict") == ACCEPTED, parsed.cast(ORDER_DOCUMENT)))
-        .drop("_parsed")
+        .withColumn("document", document)
+        .drop("_parsed", "_exact")
     )
 
 
@@ -44,7 +63,8 @@ def load_orders(
     is_good = F.col("verdict") == ACCEPTED
     parsed = parse_orders(lines).withColumn("body", F.when(~is_good, F.col("body")))
     with cached(parsed):
-        orders.write(parsed.where(is_good).select("line_id", "document.*"), mode)
+        good = parsed.where(is_good).select("line_id", "document.*")
+        orders.write(as_later_load(good, orders) if mode == "append" else good, mode)
         quarantine.write(parsed.where(~is_good).select("line_id", "body", "verdict"), mode)
     loaded = orders.read().select(
         "line_id",
@@ -59,3 +79,25 @@ def load_orders(
     )
     rejected = quarantine.read().select("line_id", "verdict")
     return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
+def _read_exactly(text: Column) -> Column:
+    """The ``verdict`` and ``document`` of a text by the exact parser; null for a null text."""
+    outcome = StructType().add("verdict", "string").add("document", ORDER_DOCUMENT)
+    arrow_outcome = to_arrow_type(outcome)
+
+    def judge(order: dict | None) -> tuple[str, dict | None]:
+        if order is None or order.get("order_number") is None:
+            return "malformed" if order is None else "no_key", None
+        try:
+            return ACCEPTED, as_type(order, ORDER_DOCUMENT)
+        except ValueError:
+            return "bad_type", None
+
+    def read(texts: pa.Array) -> pa.Array:
+        parser = ObjectParser()
+        found = [None if body is None else judge(parser.parse(body)) for body in texts.to_pylist()]
+        return pa.array(found, arrow_outcome)
+
+    # Marked so that Spark does not copy the call into each expression that uses its result.
+    return F.arrow_udf(read, outcome).asNondeterministic()(text)

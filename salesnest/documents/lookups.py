@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.arrays import list_length
 from salesnest.model import SalesDocuments
-from salesnest.operators.joins import without_match
+from salesnest.operators.joins import with_match, without_match
 from salesnest.operators.nesting import (
     embed_by_key_list,
     embed_many,
     embed_one,
+    paged_lists,
     sorted_list,
     unwind,
 )
 from salesnest.operators.skew import spread_join
+from salesnest.plans.memo import once_per_frame
+from salesnest.plans.sizing import shuffle_width
 
 PRODUCT_SUMMARY = ("product_code", "product_name", "product_line", "buy_price")
 LINE_SUMMARY = ("line.product_code", "line.quantity_ordered", "line.price_each")
+CUSTOMERS_PER_PAGE = 100
+# One task combines at most this many lines of a document with this many of its payments.
+TILE_SIZE = 256
 
 
 def embedded_lines(orders: DataFrame, fields: Sequence[str], *order_columns: str) -> DataFrame:
@@ -33,7 +39,7 @@ def embedded_lines(orders: DataFrame, fields: Sequence[str], *order_columns: str
 def with_product(lines: DataFrame, documents: SalesDocuments, *columns: str) -> DataFrame:
     """Add columns of the product to unwound lines, dropping those of unknown products."""
     products = documents.products.select("product_code", *columns)
-    codes = embedded_lines(documents.orders, [])
+    codes = _keys_per_line(documents.orders)
     return spread_join(lines, products, "product_code", keys_from=codes)
 
 
@@ -45,7 +51,7 @@ def with_customer(
     Customers are weighed by their lines, so a few huge orders make one hot as many small ones do.
     """
     customers = documents.customers.select("customer_number", *columns)
-    per_line = documents.orders.select("customer_number", F.explode_outer(product_codes()))
+    per_line = _keys_per_line(documents.orders)
     return spread_join(rows, customers, "customer_number", how, keys_from=per_line)
 
 
@@ -58,19 +64,22 @@ def reps_with_customers(employees: DataFrame, customers: DataFrame) -> DataFrame
     """Each employee with the list of the customers they serve.
 
     Each list is one value and must fit in a task. For a rep with more customers than that, use
-    :func:`salesnest.operators.nesting.paged_lists`.
+    :func:`rep_customer_pages`.
     """
     reps = employees.select("employee_number", "first_name", "last_name")
-    served = customers.select(
-        F.col("sales_rep_employee_number").alias("employee_number"),
-        "customer_number",
-        "customer_name",
-        "country",
-    )
-    with_lists = embed_many(reps, served, "employee_number", "served")
+    with_lists = embed_many(reps, _served(customers), "employee_number", "served")
     return with_lists.withColumn("served_count", list_length("served"))
 
 
+def rep_customer_pages(
+    employees: DataFrame, customers: DataFrame, page_size: int = CUSTOMERS_PER_PAGE
+) -> DataFrame:
+    """Each rep's customers in order, as numbered pages of ``page_size``, however many there are."""
+    served = _served(customers)
+    of_known_reps = with_match(served, employees, "employee_number")
+    return paged_lists(of_known_reps, "employee_number", "served", page_size, served)
+
+
 def orders_with_products(documents: SalesDocuments) -> DataFrame:
     """Each order document with the known products that its lines name, once each."""
     orders = documents.orders.select("document_id", "order_number", product_codes().alias("codes"))
@@ -95,7 +104,7 @@ def customer_order_lines(documents: SalesDocuments) -> DataFrame:
         "customer_number", "country", "document_id", "order_number", "line_position", *LINE_SUMMARY
     )
     customers = documents.customers.select("customer_number", "country")
-    idle = without_match(customers, orders, "customer_number")
+    idle = without_match(customers, orders, "customer_number", unique=True)
     return lines.unionByName(idle, allowMissingColumns=True)
 
 
@@ -105,17 +114,34 @@ def lines_with_product_document(documents: SalesDocuments) -> DataFrame:
         "document_id", "order_number", "customer_number", "line_position", *LINE_SUMMARY
     )
     products = documents.products.select(*PRODUCT_SUMMARY)
-    codes = embedded_lines(documents.orders, [])
+    codes = _keys_per_line(documents.orders)
     embedded = embed_one(lines, products, "product_code", "product", "inner", keys_from=codes)
     return embedded.drop("product_code")
 
 
-def line_payment_combinations(orders: DataFrame) -> DataFrame:
-    """Both lists of each document unwound: one row per line and payment, none of them lost."""
-    lines = unwind(orders, "order_details", "line", "line_position", keep_empty=True)
-    return unwind(lines, "payments.amount", "amount", "payment_position", keep_empty=True).select(
-        "document_id", "order_number", "line_position", "payment_position", *LINE_SUMMARY, "amount"
-    )
+def line_payment_combinations(orders: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Both lists of each document unwound: one row per line and payment, none of them lost.
+
+    A document with a long list is first cut into tiles, which are shared out among the tasks.
+    """
+    lists = {"line": F.col("order_details"), "payment": F.col("payments.amount")}
+    documents = orders.withColumns(lists).select("document_id", "order_number", *lists)
+    is_large = F.greatest(*map(list_length, lists)) > tile_size
+    tiles = documents.where(is_large)
+    for name in lists:
+        last = F.greatest(F.array_size(name) - 1, F.lit(0))
+        first = F.explode(F.sequence(F.lit(0), last, F.lit(tile_size)))
+        part = F.slice(name, F.col(f"first_{name}") + 1, tile_size)
+        tiles = tiles.withColumn(f"first_{name}", first).withColumn(name, part)
+    firsts = {f"first_{name}": F.lit(0) for name in lists}
+    tiles = tiles.repartition(shuffle_width(orders.sparkSession), "document_id", *firsts)
+    rows = documents.where(~is_large).withColumns(firsts).unionByName(tiles)
+    for name in lists:
+        rows = unwind(rows, name, name, "place", keep_empty=True)
+        position = F.col(f"first_{name}") + F.col("place")
+        rows = rows.withColumn(f"{name}_position", position).drop("place")
+    positions, amount = ("line_position", "payment_position"), F.col("payment").alias("amount")
+    return rows.select("document_id", "order_number", *positions, *LINE_SUMMARY, amount)
 
 
 def product_countries(documents: SalesDocuments) -> DataFrame:
@@ -133,3 +159,14 @@ def product_countries(documents: SalesDocuments) -> DataFrame:
         .agg(sorted_list("country").alias("countries"), F.count("country").alias("country_count"))
         .join(documents.products.select("product_code"), "product_code")
     )
+
+
+@once_per_frame
+def _keys_per_line(orders: DataFrame) -> DataFrame:
+    """Each line's customer and product, as the one DataFrame in which all joins seek hot keys."""
+    return orders.select("customer_number", F.explode_outer(product_codes()).alias("product_code"))
+
+
+def _served(customers: DataFrame) -> DataFrame:
+    rep = F.col("sales_rep_employee_number").alias("employee_number")
+    return customers.select(rep, "customer_number", "customer_name", "country")

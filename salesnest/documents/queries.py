@@ -37,6 +37,12 @@ def lookup_rep_customers(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.reps_with_customers(tables.employees, tables.customers)
 
 
+def lookup_rep_customer_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's customers in order, as numbered documents of at most a hundred."""
+    tables = SalesTables.in_folder(spark, folder)
+    return lookups.rep_customer_pages(tables.employees, tables.customers)
+
+
 def lookup_array_key_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each order document with the products that its lines name."""
     return lookups.orders_with_products(SalesDocuments.in_folder(spark, folder))

@@ -1,53 +1,99 @@
-"""Repairing a collection that was loaded more than once."""
+"""Repairing collections that were loaded more than once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from salesnest.documents.continuations import LOAD_ID, document_totals, first_rows
-from salesnest.functions.names import columns_except
+from salesnest.documents.identity import DOCUMENT_ID, GENERATED_COLUMNS, LOAD_NUMBER, recency
+from salesnest.functions.names import columns_except, quoted
+from salesnest.functions.orders import document_totals
+from salesnest.operators.skew import spread_join
+from salesnest.plans.concurrency import run_together
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Collection
-from salesnest.sources.schemas import require_columns
+from salesnest.sources.schemas import DOCUMENT_KEYS
+from salesnest.sources.store import Store
 
 
-def surviving_documents(orders: DataFrame) -> DataFrame:
-    """The last inserted ``document_id`` of each order, with its ``copies`` and ``versions``.
+def surviving_documents(
+    documents: DataFrame, key: str = "order_number", list_order_counts: bool = True
+) -> DataFrame:
+    """The last stored document of each key, whole, with its number of ``copies`` and ``versions``.
 
-    A document without an order number is an order of its own. Only ids and digests are shuffled,
-    already counted within each task, so an order may have any number of copies. Versions are told
-    apart by their first rows, without their continuations.
+    Documents without a key all stay, each on its own. Between equally late documents a digest of
+    their content decides. Copies are counted within each task first, so a key may have any number.
     """
-    unnumbered = F.when(F.col("order_number").isNull(), F.col("document_id")).alias("unnumbered")
-    last = F.max("document_id").alias("document_id")
-    return (
-        first_rows(orders)
-        .groupBy("order_number", unnumbered, _content_digest(orders))
-        .agg(last, F.count("*").alias("copies"))
-        .groupBy("order_number", "unnumbered")
-        .agg(last, F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-        .select("document_id", "copies", "versions")
+    marks = {"_recency": recency(documents), "_digest": _digest(documents, list_order_counts)}
+    keyed = documents.where(F.col(key).isNotNull()).withColumns(marks)
+    verdicts = (
+        keyed.groupBy(key, "_digest")
+        .agg(F.max("_recency").alias("_recency"), F.count("*").alias("copies"))
+        .groupBy(key)
+        .agg(
+            F.max(F.struct(*marks)).alias("_last"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("versions"),
+        )
     )
+    last = (
+        spread_join(keyed, verdicts, key, keys_from=documents)
+        .where(F.struct(*marks) == F.col("_last"))
+        .select(*columns_except(documents), "copies", "versions")
+        .dropDuplicates([key])
+    )
+    alone = dict.fromkeys(("copies", "versions"), F.lit(1).cast("long"))
+    return last.union(documents.where(F.col(key).isNull()).withColumns(alone))
 
 
 def repair_orders(orders: DataFrame, target: Collection, mode: str = "error") -> DataFrame:
     """Store the last inserted document of each order, whole; return one summary row for each.
 
-    To repair a collection in place, pass it as ``target`` with the mode ``overwrite``.
+    To repair a collection in place, pass it as ``target`` with the mode ``overwrite``. It then
+    still knows which batches it has had.
     """
-    require_columns(orders, "orders", ["document_id"])
+    target.check_writable(mode)
     survivors = materialize(surviving_documents(orders), "surviving-documents")
-    kept = orders.join(survivors, "document_id", "left_semi").select(*columns_except(orders))
-    target.write(kept, mode)
-    summary = ["document_id", "order_number", "status", "line_count", "payment_count"]
-    return document_totals(target.read()).select(summary).join(survivors, "document_id")
+    if mode == "overwrite":
+        target.rewrite(_as_stored(survivors))
+    else:
+        target.write(_as_stored(survivors), mode)
+    identity = [name for name in (DOCUMENT_ID, "order_number") if name in orders.columns]
+    summary = [*identity, "status", "line_count", "payment_count", "copies", "versions"]
+    return document_totals(survivors).select(summary)
+
+
+def repair_migration(collections: Store) -> dict[str, DataFrame]:
+    """Leave only the last loaded copy of every document in the four collections.
+
+    Returns the ``copies`` and ``versions`` that each key had, by collection.
+    """
+
+    def repair(name: str) -> DataFrame:
+        collection, key = collections.collection(name), DOCUMENT_KEYS[name]
+        found = surviving_documents(collection.read(), key, list_order_counts=False)
+        survivors = materialize(found, f"surviving-{name}")
+        collection.rewrite(_as_stored(survivors))
+        return survivors.select(key, "copies", "versions")
+
+    return dict(zip(DOCUMENT_KEYS, run_together(collections.spark, repair, DOCUMENT_KEYS)))
+
+
+def _as_stored(survivors: DataFrame) -> DataFrame:
+    return survivors.drop("copies", "versions", LOAD_NUMBER)
 
 
-def _content_digest(orders: DataFrame) -> Column:
-    """SHA-256 of all that a document holds besides its id."""
+def _digest(documents: DataFrame, list_order_counts: bool) -> Column:
+    """SHA-256 of all that a document holds besides generated fields."""
     exact = {
         "ignoreNullFields": "false",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
-    content = F.to_json(F.struct(*columns_except(orders, "document_id", LOAD_ID)), exact)
-    return F.unhex(F.sha2(content, 256))
+    content = [
+        F.sort_array(quoted(field.name))
+        if isinstance(field.dataType, ArrayType) and not list_order_counts
+        else quoted(field.name)
+        for field in documents.schema
+        if field.name not in GENERATED_COLUMNS
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*content), exact), 256))

@@ -4,11 +4,13 @@ Each names the fields it needs, one field being enough for a length, so that a c
 the rest of the lists.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.functions.arrays import list_length, list_sum
 
+LISTS = ("order_details", "payments")
+
 
 def line_count() -> Column:
     """The number of lines, null ones included."""
@@ -54,6 +56,16 @@ def payment_figures() -> dict[str, Column]:
     return {"payment_count": payment_count(), "payment_amount": payment_amount()}
 
 
+def document_totals(orders: DataFrame, **further: Column) -> DataFrame:
+    """Each document with its figures, and any ``further`` ones, in place of its lists."""
+    figures = {
+        **(line_figures() if "order_details" in orders.columns else {}),
+        **(payment_figures() if "payments" in orders.columns else {}),
+        **further,
+    }
+    return orders.withColumns(figures).drop(*LISTS)
+
+
 def order_month() -> Column:
     """The first day of the order's month, null for an undated order."""
     return F.trunc("order_date", "month").alias("order_month")

@@ -7,7 +7,6 @@ without staff. :mod:`salesnest.quality.losses` finds and keeps them.
 
 from pyspark.sql import DataFrame
 
-from salesnest.documents.continuations import as_one_load, split_overflow, with_continuations
 from salesnest.model import SalesDocuments, SalesTables
 from salesnest.operators.joins import with_match, within_range_of
 from salesnest.operators.nesting import embed_many, embed_one, embed_shared, paged_lists
@@ -17,7 +16,7 @@ LINES_PER_PAGE = 100
 
 
 def with_lines(orders: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Give each order the whole list of its lines. :func:`order_documents` bounds the lists."""
+    """Give each order the whole list of its lines."""
     return embed_many(orders, order_details, "order_number", "order_details")
 
 
@@ -32,16 +31,13 @@ def with_office(employees: DataFrame, offices: DataFrame) -> DataFrame:
 
 
 def order_documents(tables: SalesTables) -> DataFrame:
-    """The orders collection as it is stored, with continuation rows for overlong lists.
+    """One whole document per order, however long its lists. :func:`order_line_pages` has pages.
 
     Payments are embedded last, because copying them makes the documents large.
     """
-    orders, lines, payments = tables.customer_orders, tables.order_details, tables.payments
-    lines, more_lines = split_overflow(orders, lines, "order_number", "order_details")
-    payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")
-    documents = with_lines(orders, lines)
-    documents = embed_shared(documents, payments, "customer_number", "payments", keys_from=orders)
-    return as_one_load(with_continuations(documents, more_lines + more_payments))
+    orders = tables.customer_orders
+    documents = with_lines(orders, tables.order_details)
+    return embed_shared(documents, tables.payments, "customer_number", "payments", keys_from=orders)
 
 
 def restricted_to(tables: SalesTables, orders: DataFrame) -> SalesTables:
@@ -50,12 +46,6 @@ def restricted_to(tables: SalesTables, orders: DataFrame) -> SalesTables:
     return tables.replacing(customer_orders=orders, order_details=lines)
 
 
-def payment_documents(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Like :func:`order_documents`, for a collection that holds no lines."""
-    payments, more_payments = split_overflow(orders, payments, "customer_number", "payments")
-    return as_one_load(with_continuations(with_payments(orders, payments), more_payments))
-
-
 def order_line_pages(tables: SalesTables, page_size: int = LINES_PER_PAGE) -> DataFrame:
     """Each order's lines in order, as numbered documents of ``page_size``, for paged display."""
     lines = with_match(tables.order_details, tables.customer_orders, "order_number")

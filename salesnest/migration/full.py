@@ -3,35 +3,48 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import document_totals
+from salesnest.documents.identity import as_later_load
 from salesnest.functions.money import money_total
 from salesnest.functions.nulls import sum_or_zero
+from salesnest.functions.orders import document_totals
 from salesnest.migration.embedding import to_documents
 from salesnest.model import SalesDocuments, SalesTables
-from salesnest.operators.unions import union_all
+from salesnest.operators.unions import union_all, union_any
 from salesnest.plans.concurrency import run_together
 from salesnest.reports.suites import run_document_reports
-from salesnest.sources.schemas import COLLECTIONS, FLAT_TABLES
+from salesnest.sources.schemas import COLLECTIONS, DOCUMENT_KEYS, FLAT_TABLES
 from salesnest.sources.store import Store
 
 
 def migrate(tables: SalesTables, target: Store, mode: str = "error") -> SalesDocuments:
-    """Store the four collections and return them as stored.
+    """Store the four collections as plain nested files, and return them as stored.
 
     If a collection already holds documents, ``mode`` decides: ``error`` refuses, ``append`` adds
-    every document once more, ``overwrite`` supersedes. All inputs and targets are checked before
-    anything is written.
+    every document once more, with a ``load_number``, and ``overwrite`` supersedes. All inputs and
+    targets are checked before anything is written.
     """
-    for name in COLLECTIONS:
-        target.collection(name).check_writable(mode)
     tables.open(target.spark, FLAT_TABLES)
     documents = to_documents(tables)
 
+    def appended(name: str) -> DataFrame:
+        return as_later_load(documents[name], target.collection(name))
+
+    publish(SalesDocuments(appended) if mode == "append" else documents, target, mode)
+    return SalesDocuments.read(target)
+
+
+def publish(documents: SalesDocuments, target: Store, mode: str = "error") -> None:
+    """Write each collection to a folder that any reader of the target's format can open.
+
+    With ``overwrite``, an earlier publication leaves those folders for the target's archive.
+    """
+    for name in COLLECTIONS:
+        target.collection(name).check_writable(mode)
+
     def store(name: str) -> None:
         target.collection(name).write(documents[name], mode)
 
     run_together(target.spark, store, COLLECTIONS)
-    return SalesDocuments.read(target)
 
 
 def migrate_and_report(
@@ -46,6 +59,22 @@ def describe_collections(documents: SalesDocuments) -> DataFrame:
     return union_all(_describe(name, documents[name]) for name in COLLECTIONS)
 
 
+def list_documents(documents: SalesDocuments) -> DataFrame:
+    """One row per document: its collection and key, an employee's office, an order's figures."""
+    figures = ["status", "line_count", "payment_count", "line_value", "payment_amount"]
+    details = {"employees": ["office.office_code"], "orders": figures}
+    totalled = documents.replacing(orders=document_totals(documents.orders))
+    listed = (
+        totalled[name].select(
+            F.lit(name).alias("collection"),
+            F.col(key).cast("string").alias("document_key"),
+            *details.get(name, ()),
+        )
+        for name, key in DOCUMENT_KEYS.items()
+    )
+    return union_any(listed).select("collection", "document_key", "office_code", *figures)
+
+
 def _describe(name: str, documents: DataFrame) -> DataFrame:
     def only_in(collection: str, term: Column | str) -> Column | str:
         return term if name == collection else F.lit(0)

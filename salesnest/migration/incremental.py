@@ -1,59 +1,60 @@
 """Keeping a stored orders collection current without migrating everything again.
 
-Each job writes only the documents that it changes. Documents must be told apart by a
-``document_id`` or, if they have none, by their order number.
+Each job rewrites only the files that may hold a document which it changes. All other
+documents in them are carried over as they are, so documents need no identity of their own.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import (
-    first_rows,
-    is_first_row,
-    split_overflow,
-    with_continuations,
-)
+from salesnest.documents.identity import LOAD_NUMBER, as_later_load, with_new_ids
 from salesnest.functions.names import columns_except
 from salesnest.functions.nulls import differs
 from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
-from salesnest.operators.joins import with_match, without_match
+from salesnest.operators.joins import without_match
 from salesnest.operators.nesting import extend_lists
 from salesnest.operators.skew import spread_join
-from salesnest.plans.lineage import cached, materialize
-from salesnest.sources.collection import DELETED, Batch, Collection
+from salesnest.operators.unions import union_all
+from salesnest.plans.lineage import materialize
+from salesnest.sources.collection import NOTES, Batch, Collection
 from salesnest.sources.schemas import ORDER_COLUMNS
 
+# The change ids that each order has had.
+SEEN_CHANGES = f"{NOTES}/seen_changes"
+
 
 def load_orders(
     tables: SalesTables, orders: Collection, mode: str = "error", batches: Sequence[Batch] = ()
 ) -> None:
     """Store one document per order. Appending neither replaces nor merges stored documents."""
     orders.check_writable(mode)
-    if mode == "append" and orders.exists():
-        numbered = _with_document_ids(tables.customer_orders, orders)
-        tables = tables.replacing(customer_orders=numbered)
-    orders.write(order_documents(tables), mode, batches)
+    new = tables.customer_orders
+    if mode == "append":
+        new = with_new_ids(new, orders)
+        # A named batch cannot be loaded twice, so it needs a number only where others have one.
+        if not batches or LOAD_NUMBER in orders.schema().names:
+            new = as_later_load(new, orders)
+    orders.write(order_documents(tables.replacing(customer_orders=new)), mode, batches)
 
 
 def add_payments(orders: Collection, payments: DataFrame, batch: Batch) -> None:
     """Add new payments to every stored order of their customer, once per ``batch``."""
     if orders.pending([batch]):
-        affected = _documents_for(payments, orders, "customer_number")
-        extended, overflow = _extended(affected, payments, "customer_number", "payments")
-        orders.upsert(with_continuations(extended, overflow), _identity(affected), [batch])
+        section = orders.section(payments, "customer_number")
+        extended = extend_lists(section.documents, payments, "customer_number", "payments")
+        orders.replace(section, extended, [batch])
 
 
 def add_lines(orders: Collection, lines: DataFrame, unmatched: Collection, batch: Batch) -> None:
     """Add late lines to their stored orders, once per ``batch``; keep the rest in ``unmatched``."""
-    affected = _documents_for(lines, orders, "order_number")
-    with cached(affected):
-        unmatched.write(without_match(lines, affected, "order_number"), "append", [batch])
-        extended, overflow = _extended(affected, lines, "order_number", "order_details")
-        orders.upsert(with_continuations(extended, overflow), _identity(affected), [batch])
+    if orders.pending([batch]):
+        section = orders.section(lines, "order_number")
+        unmatched.write(without_match(lines, section.documents, "order_number"), "append", [batch])
+        extended = extend_lists(section.documents, lines, "order_number", "order_details")
+        orders.replace(section, extended, [batch])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -72,91 +73,53 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(orders: Collection, changes: DataFrame, tables: SalesTables) -> None:
     """Merge inserts, updates and deletes of orders into the collection.
 
-    Documents, deleted ones too, remember their ``last_change_id``. So changes may be merged twice,
-    or in any order over several calls: an older one never undoes a newer one. Stored lists are
-    kept; new orders get their lines from ``tables``, and new or reassigned ones their payments.
+    The collection remembers each order's highest change, deletes included. So changes may be merged
+    twice, or in any order over several calls: an older one never undoes a newer one. Stored lists
+    are kept; new orders get their lines from ``tables``, and new or reassigned ones their payments.
     """
-    latest = materialize(latest_changes(changes).drop("changed_at"), "latest-changes")
-    changed = materialize(_changed_documents(orders, latest), "changed-orders")
-    needs_lines, needs_payments = F.col("_needs_lines"), F.col("_needs_payments")
-    unpaid = changed.where(needs_payments)
-    lined, more_lines = _extended(
-        unpaid.where(needs_lines), tables.order_details, "order_number", "order_details"
-    )
-    lined = lined.unionByName(unpaid.where(~needs_lines))
-    paid, more_payments = _extended(lined, tables.payments, "customer_number", "payments", unpaid)
-    documents = paid.unionByName(changed.where(~needs_payments))
-    documents = with_continuations(documents, more_lines + more_payments)
-    orders.upsert(documents.drop("_needs_lines", "_needs_payments"), _identity(changed))
-
-
-def _changed_documents(orders: Collection, latest: DataFrame) -> DataFrame:
-    """The orders that ``latest`` has news for, with the lists that no longer hold emptied."""
-    stored = orders.candidates(latest, "order_number", with_deleted=True)
-    if "last_change_id" not in stored.columns:
-        stored = stored.withColumn("last_change_id", F.lit(None).cast("long"))
-    was_live = ~F.col(DELETED).eqNullSafe(True) if DELETED in stored.columns else F.lit(True)
-    before = stored.select(
-        *columns_except(stored, *ORDER_COLUMNS, "last_change_id", DELETED),
-        F.struct("last_change_id", "customer_number", was_live.alias("was_live")).alias("_before"),
-    )
-    latest = latest.withColumnRenamed("is_deleted", DELETED)
-    is_stale = F.col("last_change_id") <= F.col("_before.last_change_id")
-    known = spread_join(before, latest, "order_number").where(~is_stale.eqNullSafe(True))
-    unknown = without_match(_with_document_ids(latest, orders), stored, "order_number")
-
-    is_new = ~F.col("_before.was_live").eqNullSafe(True)
-    has_new_payer = is_new | differs(F.col("customer_number"), F.col("_before.customer_number"))
-    gets_lists = ~F.col(DELETED) & is_first_row(stored)
-
-    def emptied_if(outdated: Column, name: str) -> Column:
-        return F.when(outdated | F.col(DELETED), F.array()).otherwise(F.col(name))
-
-    updates = {
-        "order_details": emptied_if(is_new, "order_details"),
-        "payments": emptied_if(has_new_payer, "payments"),
-        "_needs_lines": gets_lists & is_new,
-        "_needs_payments": gets_lists & has_new_payer,
-    }
-    return known.unionByName(unknown, allowMissingColumns=True).withColumns(updates).drop("_before")
-
-
-def _documents_for(children: DataFrame, orders: Collection, key: str) -> DataFrame:
-    """The stored documents that ``children`` belong in. Their continuations stay as they are."""
-    return with_match(first_rows(orders.candidates(children, key)), children, key)
-
-
-def _extended(
-    documents: DataFrame,
-    children: DataFrame,
-    key: str,
-    name: str,
-    keys_from: DataFrame | None = None,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The documents with ``children`` merged into their list ``name``, and new continuations.
-
-    ``keys_from`` is a cheaper table of the same documents, in which only the other list differs.
+    news = _unless_outdated(materialize(latest_changes(changes), "latest-changes"), orders)
+    section = orders.section(news, "order_number")
+    living = news.where(~F.col("is_deleted")).select("order_number", *ORDER_COLUMNS)
+    changed = materialize(_changed_documents(section.documents, living, orders), "changed-orders")
+    is_new, has_new_payer = F.col("_is_new"), F.col("_has_new_payer")
+    unpaid = changed.where(has_new_payer)
+    new = extend_lists(changed.where(is_new), tables.order_details, "order_number", "order_details")
+    lined = new.unionByName(unpaid.where(~is_new))
+    paid = extend_lists(lined, tables.payments, "customer_number", "payments", unpaid)
+    untouched = without_match(section.documents, news, "order_number")
+    parts = (untouched, paid, changed.where(~has_new_payer))
+    orders.replace(section, union_all(part.drop("_is_new", "_has_new_payer") for part in parts))
+
+
+def _unless_outdated(latest: DataFrame, orders: Collection) -> DataFrame:
+    """Note the changes as seen, and keep those of orders that have had no newer one.
+
+    Noting comes first and repeats pass, so a merge that dies afterwards can simply be run again.
     """
-    owners = documents if keys_from is None else keys_from
-    fitting, overflow = split_overflow(owners, children, key, name)
-    return extend_lists(documents, fitting, key, name, owners), overflow
-
-
-def _identity(stored: DataFrame) -> list[str]:
-    """What tells documents apart: their id if they have one, since numbers may then repeat."""
-    return ["document_id" if "document_id" in stored.columns else "order_number"]
-
+    if not orders.exists():
+        raise FileNotFoundError(f"No collection is stored at {orders.path}.")
+    ids, path = latest.select("order_number", "last_change_id"), f"{orders.path}/{SEEN_CHANGES}"
+    ids.write.mode("append").parquet(path)
+    seen = orders.spark.read.schema(ids.schema).parquet(path).groupBy("order_number")
+    highest = seen.agg(F.max("last_change_id").alias("last_change_id"))
+    return materialize(latest.join(highest, ids.columns, "left_semi"), "current-changes")
+
+
+def _changed_documents(stored: DataFrame, living: DataFrame, orders: Collection) -> DataFrame:
+    """The new form of the ``living`` orders, with the lists that no longer hold emptied."""
+    payer = F.col("customer_number")
+    before = stored.select(*columns_except(stored, *ORDER_COLUMNS), payer.alias("_payer"))
+    known = spread_join(before, living, "order_number", keys_from=stored).withColumns(
+        {"_is_new": F.lit(False), "_has_new_payer": differs(payer, F.col("_payer"))}
+    )
+    unknown = with_new_ids(without_match(living, stored, "order_number", unique=True), orders)
+    unknown = unknown.withColumns({"_is_new": F.lit(True), "_has_new_payer": F.lit(True)})
 
-def _with_document_ids(orders: DataFrame, collection: Collection) -> DataFrame:
-    """If stored documents have ids, give new orders higher ones, marking them as inserted later.
+    def emptied_if(outdated: str, name: str) -> Column:
+        return F.when(F.col(outdated), F.array()).otherwise(F.col(name))
 
-    An id follows from the order's number, so a task that runs again gives the same one. Where the
-    64 bits run out, the id stays null.
-    """
-    stored = collection.read(with_deleted=True)
-    if "document_id" not in stored.columns:
-        return orders
-    highest_id = stored.agg(F.max("document_id")).first()[0] or 0
-    lowest_number = orders.agg(F.min("order_number")).first()[0] or 0
-    fresh = F.col("order_number") + Decimal(highest_id + 1 - lowest_number)
-    return orders.withColumn("document_id", fresh.try_cast("long"))
+    lists = {
+        "order_details": emptied_if("_is_new", "order_details"),
+        "payments": emptied_if("_has_new_payer", "payments"),
+    }
+    return known.drop("_payer").unionByName(unknown, allowMissingColumns=True).withColumns(lists)

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import document_totals
 from salesnest.functions.arrays import list_length
 from salesnest.functions.money import money_total
-from salesnest.functions.orders import order_month
-from salesnest.migration import embedding, full, incremental, resumable
-from salesnest.model import SalesTables
+from salesnest.functions.orders import document_totals, order_month
+from salesnest.migration import consolidation, embedding, full, incremental, resumable
+from salesnest.model import SalesDocuments, SalesTables
+from salesnest.plans.lineage import scratch_folder
 from salesnest.sources.collection import Batch, Collection
 from salesnest.sources.schemas import ORDER_COLUMNS
 from salesnest.sources.store import Store
@@ -109,7 +109,7 @@ def migrate_refresh_payments(
     tables, orders = SalesTables.in_folder(spark, folder), _new_collection(spark)
     is_new = (F.col("payment_date") >= new_from).eqNullSafe(True)
     old, new = tables.payments.where(~is_new), tables.payments.where(is_new)
-    orders.write(embedding.payment_documents(tables.customer_orders, old))
+    orders.write(embedding.with_payments(tables.customer_orders, old))
     incremental.add_payments(orders, new, Batch(f"payments from {new_from}"))
     added = list_length(F.filter("payments.payment_date", lambda day: day >= new_from))
     return document_totals(orders.read(), added_payments=added).select(
@@ -117,6 +117,32 @@ def migrate_refresh_payments(
     )
 
 
+def publish_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the collections as JSON Lines before and after a merge; list what a reader finds."""
+    tables, stored = SalesTables.in_folder(spark, folder), Store.scratch(spark, "collections")
+    location, archive = (scratch_folder(spark, label) for label in ("published", "unpublished"))
+    target = Store(spark, location, "json", archive=archive)
+    full.publish(full.migrate(tables, stored), target)
+    changes = Store(spark, folder).read("order_changes")
+    incremental.apply_changes(stored.collection("orders"), changes, tables)
+    current = SalesDocuments.read(stored)
+    full.publish(current, target, "overwrite")
+    found = SalesDocuments(lambda name: spark.read.json(target.path(name), current[name].schema))
+    return full.list_documents(found)
+
+
+def consolidate_order_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each order once, from the documents, the JSON export or the flat tables; total each."""
+    source, tables = Store(spark, folder), SalesTables.in_folder(spark, folder)
+    migrated = _new_collection(spark)
+    incremental.load_orders(tables, migrated)
+    incremental.apply_changes(migrated, source.read("order_changes"), tables)
+    candidates = (source.read("order_docs"), source.read("order_json"), migrated.read())
+    kept = consolidation.consolidate_orders(*candidates, Store.scratch(spark, "consolidated"))
+    figures = ("candidate_count", "line_count", "payment_count", "line_value", "payment_amount")
+    return document_totals(kept).select("order_number", *ORDER_COLUMNS, "source", *figures)
+
+
 def _new_collection(spark: SparkSession) -> Collection:
     return Store.scratch(spark, "collections").collection("orders")
 

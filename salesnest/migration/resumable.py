@@ -6,12 +6,11 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesnest.functions.orders import order_month
 from salesnest.migration.embedding import order_documents, restricted_to
 from salesnest.model import SalesTables
 from salesnest.sources.collection import Batch, Collection
+from salesnest.sources.partitioning import BY_ORDER_MONTH, UNDATED
 
-UNDATED = "undated"
 MONTHS_PER_STEP = 24
 
 
@@ -23,14 +22,14 @@ def migrate_by_month(
 ) -> list[str]:
     """Store the months that ``orders`` still lacks, one folder each; return those left to do.
 
-    A step writes several months and then records them as complete, in the commit that makes them
-    readable. A step that dies has no commit, so its files are never read and its months are
-    written afresh. Each step scans all payments again: larger steps scan less, smaller ones lose
-    less. ``max_steps`` stops the job early, to fit a maintenance window.
+    A step writes several months aside, records them as complete and moves them into place. A step
+    that dies sooner leaves no record, so its files are never read and its months are written
+    afresh. Each step scans all payments again: larger steps scan less, smaller ones lose less.
+    ``max_steps`` stops the job early, to fit a maintenance window.
     """
     if months_per_step < 1:
         raise ValueError("A step must take at least one month.")
-    label = F.coalesce(order_month().cast("string"), F.lit(UNDATED))
+    label = BY_ORDER_MONTH.value()
     months = sorted(month for (month,) in tables.customer_orders.select(label).distinct().collect())
     if not months:
         orders.create(order_documents(tables).schema)
@@ -41,8 +40,7 @@ def migrate_by_month(
         documents = order_documents(restricted_to(tables, share))
         # Documents that no earlier step wrote would be doubled, so the first step refuses them.
         mode = "error" if waiting == months else "append"
-        batches = [Batch(month) for month in step]
-        orders.write(documents.withColumn("order_month", label), mode, batches, ["order_month"])
+        orders.write(documents, mode, [Batch(month) for month in step], BY_ORDER_MONTH)
         waiting = waiting[len(step) :]
     return waiting
 

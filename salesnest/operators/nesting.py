@@ -5,7 +5,7 @@ do not depend on the order of the input.
 
 A list is one value of one row, so it must fit in a task. Children without a parent are removed
 before anything is gathered. Where a parent may have more children than a row can hold, use
-:func:`chunked_lists` or :func:`paged_lists`.
+:func:`paged_lists`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from salesnest.functions.arrays import or_empty
 from salesnest.functions.names import columns_except, quoted
 from salesnest.operators.ordering import with_running_total
 from salesnest.operators.skew import spread_join
-from salesnest.plans.lineage import materialize
 
 
 def embed_many(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
@@ -41,8 +40,8 @@ def embed_shared(
     Each list is built once and copied to its parents by the last join, so the copies are never
     shuffled. ``keys_from`` is a cheaper table with exactly the parents' keys.
     """
-    keys = (parents if keys_from is None else keys_from).select(key)
-    lists = _child_lists(children, keys.distinct(), key, name)
+    keys = parents if keys_from is None else keys_from
+    lists = _child_lists(children, keys.select(key).distinct(), key, name)
     return _with_list(spread_join(parents, lists, key, "left", keys), parents, name)
 
 
@@ -59,14 +58,15 @@ def extend_lists(
     name: str,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge further children into the parents' list ``name``, which stays sorted."""
+    """Merge further children into the parents' list ``name`` and sort it; other lists stay."""
     fields = parents.schema[name].dataType.elementType.names
     if set(children.columns) != {key, *fields}:
         raise ValueError(f"The elements of {name} hold {fields}, not {children.columns}.")
     further = children.select(key, *map(quoted, fields))
     extended = embed_shared(parents, further, key, "_further", keys_from)
     merged = F.sort_array(F.concat(or_empty(name), "_further"))
-    return extended.withColumn(name, merged).drop("_further")
+    lists = F.when(F.size("_further") > 0, merged).otherwise(F.col(name))
+    return extended.withColumn(name, lists).drop("_further")
 
 
 def embed_one(
@@ -113,27 +113,6 @@ def embed_by_key_list(
     return _with_list(parents.join(lists.hint("merge"), parent_id, "left"), parents, name)
 
 
-def chunked_lists(
-    parents: DataFrame, children: DataFrame, key: str, name: str, chunks: DataFrame
-) -> DataFrame:
-    """Share a key's children among its ``chunks``, giving one row per parent and ``_chunk``.
-
-    Keys that ``chunks`` does not name are left out. Children are dealt out at random, which parts
-    even identical ones. The deal is stored, so that a task that runs again sees the same one.
-    """
-    chunks, count = chunks.toDF(key, "_chunks"), F.col("_chunks")
-    dealt = spread_join(children, chunks, key).withColumn("_chunk", F.floor(F.rand(0) * count))
-    lists = (
-        materialize(dealt, "dealt-children")
-        .groupBy(key, "_chunk")
-        .agg(sorted_list(F.struct(*columns_except(children, key))).alias(name))
-    )
-    every_chunk = F.explode(F.sequence(F.lit(0), count - 1))
-    copies = spread_join(parents, chunks, key).withColumn("_chunk", every_chunk)
-    joined = copies.join(lists.hint("merge"), [key, "_chunk"])
-    return joined.select(*columns_except(parents), "_chunk", name)
-
-
 def paged_lists(
     children: DataFrame, key: str, name: str, page_size: int, keys_from: DataFrame | None = None
 ) -> DataFrame:

@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_any(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, with null in the columns that a row's own lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row of either side with its ``left_copies`` and ``right_copies``.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import document_totals, first_rows
 from salesnest.documents.flattening import flat_payments
 from salesnest.functions.arrays import list_length
 from salesnest.functions.nulls import differs
+from salesnest.functions.orders import document_totals
 from salesnest.sources.schemas import ORDER_COLUMNS
 
 
@@ -16,13 +16,9 @@ def order_number_conflicts(customer_orders: DataFrame, order_docs: DataFrame) ->
     ``differing_columns`` compares the flat row with the order's last document. If it is empty, the
     order is a plain repeat; otherwise someone has to decide which version holds.
     """
-    last_documents = (
-        first_rows(order_docs)
-        .groupBy("order_number")
-        .agg(
-            F.count("*").alias("document_count"),
-            F.max(F.struct("document_id", *ORDER_COLUMNS)).alias("last"),
-        )
+    last_documents = order_docs.groupBy("order_number").agg(
+        F.count("*").alias("document_count"),
+        F.max(F.struct("document_id", *ORDER_COLUMNS)).alias("last"),
     )
     differing = [F.when(differs(F.col(name), F.col("last")[name]), name) for name in ORDER_COLUMNS]
     return customer_orders.join(last_documents, "order_number").select(

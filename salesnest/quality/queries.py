@@ -6,9 +6,10 @@ Jobs that store something do so in a new folder under ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesnest.migration.embedding import to_documents
+from salesnest.migration.embedding import order_documents, to_documents, with_lines
 from salesnest.migration.full import migrate
 from salesnest.model import SalesTables
+from salesnest.plans.lineage import materialize
 from salesnest.quality import acceptance, comparisons, drift, integrity, losses, profiling
 from salesnest.sources.schemas import FLAT_TABLES
 from salesnest.sources.store import Store
@@ -78,13 +79,23 @@ def compare_office_sales(spark: SparkSession, folder: str) -> DataFrame:
 def compare_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The quantity sold per product, before and after the migration."""
     tables = SalesTables.in_folder(spark, folder)
-    return comparisons.compare_product_quantities(tables, to_documents(tables))
+    orders = tables.customer_orders.select("order_number", "customer_number")
+    lines = tables.order_details.select("order_number", "product_code", "quantity_ordered")
+    documents = to_documents(tables).replacing(orders=with_lines(orders, lines))
+    return comparisons.compare_product_quantities(tables, documents)
 
 
 def compare_country_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The reported paid total per country, before and after the migration."""
     tables = SalesTables.in_folder(spark, folder)
-    return comparisons.compare_country_payments(tables, to_documents(tables))
+    needed = SalesTables.of(
+        customer_orders=tables.customer_orders.select("order_number", "customer_number"),
+        order_details=tables.order_details.select("order_number", "quantity_ordered", "price_each"),
+        payments=tables.payments.select("customer_number", "amount"),
+    )
+    orders = materialize(order_documents(needed), "order-documents")
+    documents = to_documents(tables).replacing(orders=orders)
+    return comparisons.compare_country_payments(tables, documents)
 
 
 def compare_all_reports(spark: SparkSession, folder: str) -> DataFrame:

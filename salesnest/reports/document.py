@@ -12,10 +12,10 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesnest.documents.continuations import document_totals, with_totals
 from salesnest.documents.lookups import embedded_lines, product_codes, with_customer, with_product
 from salesnest.functions.money import money_or_zero, money_total
 from salesnest.functions.nulls import differs, ranks_below, sum_or_zero
+from salesnest.functions.orders import document_totals, payment_amount
 from salesnest.model import SalesDocuments
 from salesnest.operators.crosstab import with_placeholder_rows
 from salesnest.operators.joins import without_match
@@ -34,7 +34,8 @@ def customers_without_orders(documents: SalesDocuments) -> DataFrame:
     customers = documents.customers.groupBy("customer_number").agg(
         F.min("customer_name").alias("customer_name")
     )
-    return without_match(customers, documents.orders, "customer_number").orderBy("customer_number")
+    idle = without_match(customers, documents.orders, "customer_number", unique=True)
+    return idle.orderBy("customer_number")
 
 
 def employee_sales(documents: SalesDocuments) -> DataFrame:
@@ -100,7 +101,8 @@ def country_sales(documents: SalesDocuments, money: str = "double") -> DataFrame
     the type of the two totals.
     """
     countries = documents.customers.select("customer_number", "country")
-    ordered = spread_join(_cross_totals(documents), countries, "customer_number")
+    totals = _cross_totals(documents)
+    ordered = spread_join(totals, countries, "customer_number", keys_from=documents.orders)
     return (
         ordered.unionByName(countries, allowMissingColumns=True)
         .groupBy("country")
@@ -124,7 +126,7 @@ def line_country_orders(
     """
     chosen = documents.products.where(F.col("product_line").isin(list(product_lines)))
     cells = (
-        _lines_by_cell(documents.replacing(products=chosen), "order_number")
+        _lines_by_cell(documents.replacing(products=chosen), F.col("order_number"))
         .distinct()
         .groupBy("product_line", "country")
         .agg(F.count("*").alias("number_of_orders"))
@@ -240,18 +242,17 @@ def _cross_totals(documents: SalesDocuments) -> DataFrame:
     )
 
 
-def _lines_by_cell(documents: SalesDocuments, column: str) -> DataFrame:
-    """``product_line``, ``country`` and one ``column`` of the document, for every known line."""
-    orders = documents.orders.select("customer_number", column, product_codes().alias("codes"))
-    lines = with_customer(orders, documents, "country").select(
-        "country", column, F.explode("codes").alias("product_code")
-    )
-    return with_product(lines, documents, "product_line").select("product_line", "country", column)
+def _lines_by_cell(documents: SalesDocuments, figure: Column) -> DataFrame:
+    """``product_line``, ``country`` and one ``figure`` of the document, for every known line."""
+    orders = documents.orders.select("customer_number", figure, product_codes().alias("codes"))
+    lines = with_customer(orders, documents, "country")
+    lines = lines.withColumn("product_code", F.explode("codes")).drop("customer_number", "codes")
+    return with_product(lines, documents, "product_line").drop("product_code")
 
 
 def _paid_cells(documents: SalesDocuments) -> DataFrame:
     return (
-        _lines_by_cell(documents.replacing(orders=with_totals(documents.orders)), "payment_amount")
+        _lines_by_cell(documents, payment_amount())
         .groupBy("product_line", "country")
         .agg(money_total("payment_amount").alias("total_paid_amount"))
     )

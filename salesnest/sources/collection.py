@@ -1,46 +1,30 @@
-"""A stored set of documents that jobs can add to and update, each batch exactly once.
+"""A plain folder of nested files, which any reader of their format can open.
 
-Every write is an ordinary Spark write into a new folder under ``data/``, followed by one small
-file in ``_commits/`` that lists the folders now in use. So a write that fails halfway is never
-read, an update costs only the changed documents, and no stored file is altered or removed.
-One job at a time may write to a collection.
+Writing and appending are ordinary Spark writes. A merge, or a batch that must count only once, is
+first written aside and noted in a small record; then the files that it replaces are moved to the
+archive and its own take their place. If a job dies in between, the next one finishes the moves.
+Nothing is ever deleted. One job at a time may write, and readers must not overlap with a merge.
 """
 
 import json
 import uuid
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesnest.functions.names import columns_except
+from salesnest.functions.names import quoted
 from salesnest.operators.joins import with_match
-from salesnest.operators.skew import spread_join
-from salesnest.operators.unions import union_all
-from salesnest.plans.sizing import fits_broadcast
-from salesnest.sources.files import Folder
-
-COMMITS = "_commits"
-# A document with this column set to true stands for a deleted one.
-DELETED = "_deleted"
-# Names the further rows of a document that has several, so that each can be replaced on its own.
-PART = "_part"
+from salesnest.sources.files import Folder, NumberedNotes
+from salesnest.sources.partitioning import Partitioning
+
+# Folders that readers skip: for the records, and for tables that jobs keep about the documents.
+RECORDS, NOTES = "_batches", "_notes"
 WRITE_MODES = ("error", "append", "overwrite")
-# Superseded documents slow reading down, so this many updates are folded into one.
-MAX_UPDATE_FOLDERS = 16
-# With matches in more files than this, all files are read rather than naming each.
-MAX_NAMED_FILES = 50_000
-# The formats that hold nested documents, with the options that make them lossless.
-NESTED_FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
-}
+SELF_DESCRIBING_FORMATS = ("parquet", "orc", "avro")
 
 
 class Batch(NamedTuple):
@@ -50,246 +34,183 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Commit:
-    """The state after a write. An ``updated`` folder replaces earlier documents by ``key``."""
+class Section(NamedTuple):
+    """Some ``files`` of a collection, and all ``documents`` in them."""
+
+    documents: DataFrame
+    files: Sequence[str]
 
-    number: int = -1
-    schema: dict = field(default_factory=StructType().jsonValue)
-    added: list[str] = field(default_factory=list)
-    updated: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return self.added + self.updated
+class _Record(NamedTuple):
+    """The batches applied so far, what the files cannot tell, and the moves of the last write."""
 
-    def has(self, batch: Batch) -> bool:
-        return self.batches.get(batch.name, -1) >= batch.number
+    batches: dict[str, int]
+    schema: dict | None = None
+    partitioning: Sequence | None = None
+    workspace: str | None = None
+    replaced: Sequence[str] = ()
 
 
 class Collection:
-    """The documents stored at ``path``."""
+    """The documents at ``path``. Replaced files go to ``archive``, on the same file system."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, path: str, format: str, options: Mapping[str, str], archive: str
     ):
-        if file_format not in NESTED_FORMATS:
-            raise ValueError(f"Documents need one of {list(NESTED_FORMATS)}, not {file_format!r}.")
-        self.spark = spark
-        self.path = path
-        self._format = file_format
-        self._options = {**NESTED_FORMATS[file_format], **(options or {})}
-        self._commits = Folder(spark, f"{path}/{COMMITS}")
+        self.spark, self.path = spark, path
+        self._format, self._options, self._archive = format, options, archive
+        self._folder = Folder(spark, path)
+        self._records = NumberedNotes(spark, f"{path}/{RECORDS}")
 
     def exists(self) -> bool:
-        return self._latest().number >= 0
+        return self._record().schema is not None or any(self._folder.files())
 
     def pending(self, batches: Iterable[Batch]) -> list[Batch]:
         """Those of ``batches`` that have not been written yet."""
-        commit = self._latest()
-        return [batch for batch in batches if not commit.has(batch)]
-
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The documents as of now. Later writes do not change the returned DataFrame."""
-        commit = self._existing()
-        return _visible(self._current(commit, commit.folders), with_deleted)
+        applied = self._record().batches
+        return [batch for batch in batches if applied.get(batch.name, -1) < batch.number]
+
+    def schema(self) -> StructType:
+        """The stored columns; none if there is no collection yet."""
+        if noted := self._record().schema:
+            return StructType.fromJson(noted)
+        if not any(self._folder.files()):
+            return StructType()
+        return self.spark.read.load(self.path, self._format, **self._options).schema
+
+    def read(self) -> DataFrame:
+        """The documents. Read them anew after a merge or an overwrite, which moves files."""
+        if not self.exists():
+            raise FileNotFoundError(f"No collection is stored at {self.path}.")
+        return self._scan([self.path])
 
-    def candidates(self, others: DataFrame, column: str, with_deleted: bool = False) -> DataFrame:
-        """At least the documents whose ``column`` has a value that occurs in ``others``.
+    def section(self, news: DataFrame, key: str) -> Section:
+        """A part of the collection with every document whose ``key`` occurs in ``news``.
 
-        A first scan of that column alone finds the files that need not be read at all.
+        If the folders are divided by that key, no other is even listed. Otherwise a scan of the
+        key column finds the files with a match.
         """
-        commit = self._existing()
-        stored, in_files = self._scan(commit, commit.folders), None
-        if not fits_broadcast(stored):
-            file = F.col("_metadata.file_name")
-            matches = with_match(stored.select(column, file), others, column)
-            found = matches.drop(column).distinct().take(MAX_NAMED_FILES + 1)
-            if len(found) <= MAX_NAMED_FILES:
-                in_files = file.isin([name for (name,) in found])
-        return _visible(self._current(commit, commit.folders, in_files), with_deleted)
+        partitioning = self._partitioning()
+        if partitioning and partitioning.column == key:
+            values = news.select(partitioning.value()).distinct().collect()
+            folders = [*filter(self._folder.has, (f"{partitioning.name}={v}" for (v,) in values))]
+            files = [file for folder in folders for file in self._folder.files(folder)]
+            return Section(self._scan([f"{self.path}/{folder}" for folder in folders]), files)
+        matches = with_match(self.read().select(key, "_metadata.file_path"), news, key)
+        paths = (unquote(path).split("/") for (path,) in matches.drop(key).distinct().collect())
+        files = ["/".join(steps[-2 if partitioning else -1 :]) for steps in paths]
+        return Section(self._scan([f"{self.path}/{file}" for file in files]), files)
 
     def check_writable(self, mode: str) -> None:
         """Raise what :meth:`write` would raise for ``mode``, without writing."""
         if mode not in WRITE_MODES:
             raise ValueError(f"The write mode must be one of {WRITE_MODES}, not {mode!r}.")
-        if set(Folder(self.spark, self.path).names()) - {COMMITS, "data"}:
-            raise FileExistsError(f"{self.path} holds files that are no part of a collection.")
-        if mode == "error" and self._latest().added:
+        partitioning, file = self._partitioning(), next(self._folder.files(), "")
+        if file and mode == "error":
             raise FileExistsError(f"{self.path} holds documents: ask for append or overwrite.")
+        if "/" in file and mode == "append" and not partitioning:
+            raise FileExistsError(f"{self.path} was partitioned by another tool: overwrite it.")
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Start the collection without documents, unless it exists already."""
         if not self.exists():
-            self.check_writable("error")
-            self._publish(_Commit(schema=schema.toNullable().jsonValue()), ())
+            self._note(_Record({}, schema.toNullable().jsonValue(), partitioning))
 
     def write(
         self,
         documents: DataFrame,
         mode: str = "error",
         batches: Sequence[Batch] = (),
-        partition_by: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> None:
-        """Store documents, refusing to join or supersede stored ones unless ``mode`` says so.
+        """Store documents, unless all ``batches`` were written before.
 
-        Nothing happens if all ``batches`` were written before. The ``partition_by`` columns only
-        name folders; they do not become fields of the documents.
+        Appended documents follow the stored partitioning. Overwriting starts afresh, and so
+        forgets the earlier batches; :meth:`rewrite` remembers them.
         """
-        commit = self._latest()
-        if batches and all(map(commit.has, batches)):
+        if batches and not self.pending(batches):
             return
         self.check_writable(mode)
-        if mode == "overwrite":
-            commit = _Commit(number=commit.number)
-        commit.added.append(self._save(commit, documents, partition_by))
-        self._publish(commit, batches)
+        if mode == "overwrite" or not self.exists():
+            old = [*self._folder.files(), *self._folder.files(NOTES)]
+            self._store(documents, StructType(), partitioning, {}, batches, old)
+        else:
+            self.replace(Section(documents.limit(0), ()), documents, batches)
 
-    def upsert(
-        self, documents: DataFrame, key: Sequence[str], batches: Sequence[Batch] = ()
-    ) -> None:
-        """Store documents in place of those with the same ``key``. A null key replaces nothing.
+    def replace(self, old: Section, documents: DataFrame, batches: Sequence[Batch] = ()) -> None:
+        """Store documents in place of a section, unless all ``batches`` were written before."""
+        if not batches or self.pending(batches):
+            self.check_writable("append")
+            layout, applied = self._partitioning(), self._record().batches
+            self._store(documents, self.schema(), layout, applied, batches, old.files)
 
-        Nothing happens if all ``batches`` were written before.
-        """
-        commit = self._latest()
-        if batches and all(map(commit.has, batches)):
-            return
-        if commit.updated and commit.key != list(key):
-            raise ValueError(f"{self.path} was updated by {commit.key}; compact it first.")
-        if len(commit.updated) >= MAX_UPDATE_FOLDERS:
-            commit = self._fold_updates(commit)
-        commit.key = list(key)
-        (commit.updated if commit.added else commit.added).append(self._save(commit, documents))
-        self._publish(commit, batches)
-
-    def compact(self) -> None:
-        """Rewrite the collection as one folder, so that reading it is a plain scan again."""
-        commit = self._latest()
-        commit.added, commit.updated = [self._save(commit, self.read(with_deleted=True))], []
-        self._publish(commit, ())
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and half-written folders, which may be removed while no job is running."""
-        commit = self._latest()
-        stored = set(Folder(self.spark, f"{self.path}/data").names())
-        return [self._data_path(name) for name in sorted(stored.difference(commit.folders))]
-
-    def _fold_updates(self, commit: _Commit) -> _Commit:
-        if _number(commit.added[-1]) > _number(commit.updated[0]):
-            # Rewritten now, an update would replace documents that were added after it.
-            self.compact()
-        else:
-            commit.updated = [self._save(commit, self._current(commit, commit.updated))]
-            self._publish(commit, ())
-        return self._latest()
+    def rewrite(self, documents: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Store a repaired, compacted or newly divided form of the whole collection."""
+        layout, applied = partitioning or self._partitioning(), self._record().batches
+        self._store(documents, StructType(), layout, applied, (), list(self._folder.files()))
 
-    def _existing(self) -> _Commit:
-        commit = self._latest()
-        if commit.number < 0:
-            raise FileNotFoundError(f"No collection is stored at {self.path}.")
-        return commit
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so a few probes find the last of very many."""
-
-        def is_unused(number: int) -> bool:
-            return not self._commits.has(_commit_name(number))
-
-        bound = 1
-        while not is_unused(bound):
-            bound *= 2
-        count = bisect_left(range(bound), True, lo=bound // 2, key=is_unused)
-        if not count:
-            return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(_commit_name(count - 1))))
-
-    def _publish(self, commit: _Commit, batches: Sequence[Batch]) -> None:
-        commit.number += 1
-        commit.batches.update(batches)
-        self._commits.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
-
-    def _data_path(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _save(self, commit: _Commit, documents: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write a new folder, widen the commit's schema by any new column, return the name."""
-        fields = documents.drop(*partition_by).schema
-        commit.schema = _widened(StructType.fromJson(commit.schema), fields).jsonValue()
-        name = f"{commit.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        writer = documents.write.format(self._format).options(**self._options)
-        writer.partitionBy(*partition_by).save(self._data_path(name))
-        return name
-
-    def _scan(
-        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
-    ) -> DataFrame:
-        reader = self.spark.read.format(self._format).schema(StructType.fromJson(commit.schema))
-        paths = [self._data_path(name) for name in folders]
-        rows = reader.options(**self._options, recursiveFileLookup="true").load(paths)
-        return rows if in_files is None else rows.where(in_files)
-
-    def _by_generation(
-        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
-    ) -> DataFrame:
-        """The rows of ``folders``, each with the number of updates made up to its writing."""
-
-        def generation(folder: str) -> int:
-            return bisect_right(commit.updated, _number(folder), key=_number)
-
-        return union_all(
-            self._scan(commit, list(names), in_files).withColumn("_generation", F.lit(number))
-            for number, names in groupby(sorted(folders, key=_number), generation)
-        )
-
-    def _current(
-        self, commit: _Commit, folders: Sequence[str], in_files: Column | None = None
-    ) -> DataFrame:
-        """The documents in ``folders`` that no later update, in whatever file, replaces."""
-        if not commit.updated:
-            return self._scan(commit, folders, in_files)
-        documents = self._by_generation(commit, folders, in_files)
-        updates, key = self._by_generation(commit, commit.updated), commit.key
-        if PART in documents.columns:
-            part = {"_part_key": F.coalesce(PART, F.lit(""))}
-            documents, updates = documents.withColumns(part), updates.withColumns(part)
-            key = [*key, *part]
-        last_updates = updates.groupBy(*key).agg(F.max("_generation").alias("_last_update"))
-        return (
-            spread_join(documents, last_updates, key, "left")
-            .where(F.col("_generation") >= F.coalesce("_last_update", F.lit(0)))
-            .select(*columns_except(documents, "_generation", "_part_key"))
-        )
-
-
-def _visible(documents: DataFrame, with_deleted: bool) -> DataFrame:
-    if with_deleted or DELETED not in documents.columns:
-        return documents
-    return documents.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _number(folder: str) -> int:
-    """The number of the commit that wrote a folder."""
-    return int(folder.partition("-")[0])
-
-
-def _widened(stored: StructType, written: StructType) -> StructType:
-    """The stored columns, then the new ones. A column may never change its type."""
-    fields = {column.name: column for column in stored}
-    for column in written.toNullable():
-        known = fields.setdefault(column.name, column).dataType.simpleString()
-        if known != column.dataType.simpleString():
-            raise TypeError(
-                f"{column.name} is stored as {known}, not {column.dataType.simpleString()}."
-            )
-    return StructType(list(fields.values()))
+    def _store(
+        self,
+        documents: DataFrame,
+        stored: StructType,
+        partitioning: Partitioning | None,
+        applied: dict[str, int],
+        batches: Sequence[Batch],
+        replaced: Sequence[str],
+    ) -> None:
+        documents = _with_columns_of(documents, stored)
+        schema = documents.schema.toNullable()
+        record = _Record(applied | dict(batches), schema.jsonValue(), partitioning)
+        writer = documents.write
+        if partitioning:
+            divided = documents.withColumn(partitioning.name, partitioning.value())
+            writer = divided.hint("rebalance", partitioning.name).write
+            writer = writer.partitionBy(partitioning.name)
+        writer = writer.format(self._format).options(**self._options)
+        if batches or replaced:
+            workspace = f"{self._archive}/{uuid.uuid4().hex}"
+            writer.save(f"{workspace}/new")
+            self._note(record._replace(workspace=workspace, replaced=replaced))
+            return
+        writer.mode("append").save(self.path)
+        files_tell_all = self._format in SELF_DESCRIBING_FORMATS and len(stored) in (0, len(schema))
+        if partitioning or not files_tell_all or self._record().schema:
+            self._note(record)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        nested = {"recursiveFileLookup": "true"} if self._partitioning() else {}
+        return self.spark.read.load(paths, self._format, self.schema(), **self._options, **nested)
+
+    def _partitioning(self) -> Partitioning | None:
+        noted = self._record().partitioning
+        return noted and Partitioning(*noted)
+
+    def _note(self, record: _Record) -> None:
+        self._records.add(json.dumps(record._asdict()))
+        self._finish_moves(record)
+
+    def _record(self) -> _Record:
+        text = self._records.latest()
+        record = _Record(**json.loads(text)) if text else _Record({})
+        self._finish_moves(record)
+        return record
+
+    def _finish_moves(self, record: _Record) -> None:
+        """No file name is ever used twice, so the moves can safely be repeated."""
+        if record.workspace and (workspace := Folder(self.spark, record.workspace)).has("new"):
+            self._folder.move(record.replaced, workspace.child("replaced"))
+            new = workspace.child("new")
+            new.move(list(new.files()), self._folder)
+            workspace.move(["new"], workspace.child("done"))
+
+
+def _with_columns_of(documents: DataFrame, stored: StructType) -> DataFrame:
+    """The stored columns, null where missing, then the new ones. None may change its type."""
+    written = {field.name: field.dataType.simpleString() for field in documents.schema}
+    columns = {}
+    for field in stored:
+        known = field.dataType.simpleString()
+        if written.get(field.name, known) != known:
+            raise TypeError(f"{field.name} is stored as {known}, not {written[field.name]}.")
+        columns[field.name] = F.lit(None).cast(field.dataType).alias(field.name)
+    return documents.select(*(columns | {name: quoted(name) for name in written}).values())

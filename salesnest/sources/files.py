@@ -1,6 +1,8 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,18 +11,28 @@ class Folder:
     """A path on a Hadoop file system. Never used for rows, which go through Spark's writers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._path = spark, path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The entries of the folder, none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self._path}/{name}")
+
+    def files(self, inside: str = "") -> Iterator[str]:
+        """The relative paths of all files that a reader would take for data, listed as needed."""
+        folder = self._child(inside) if inside else self._root
+        if not self._files.exists(folder):
+            return
+        entries = self._files.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                path = f"{inside}/{name}".lstrip("/")
+                yield from self.files(path) if entry.isDirectory() else [path]
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
@@ -49,5 +61,39 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} already exists or cannot be created.")
 
+    def move(self, files: Iterable[str], target: "Folder") -> None:
+        """Move files to the same places in ``target``, except those that have gone already."""
+        for name in filter(self.has, files):
+            destination = target._child(name)
+            self._files.mkdirs(destination.getParent())
+            if not self._files.rename(self._child(name), destination) and self.has(name):
+                raise OSError(f"{self._path}/{name} cannot be moved to {target._path}.")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class NumberedNotes:
+    """Small texts in a folder, each of which supersedes those before it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._count, self._latest = 0, None
+
+    def latest(self) -> str | None:
+        """Notes are numbered without gaps, so a few probes find the last of very many."""
+        step = 0
+        while not self._is_unused(self._count + step):
+            step = 2 * step + 1
+        if step:
+            numbers = range(self._count + step)
+            self._count = bisect_left(numbers, True, lo=self._count, key=self._is_unused)
+            self._latest = self._folder.read_text(f"{self._count - 1:012d}")
+        return self._latest
+
+    def add(self, text: str) -> None:
+        self.latest()
+        self._folder.publish_text(f"{self._count:012d}", text)
+
+    def _is_unused(self, number: int) -> bool:
+        return not self._folder.has(f"{number:012d}")

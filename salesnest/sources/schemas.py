@@ -103,6 +103,12 @@ DOCUMENT_SCHEMAS = {
     "employees": T.StructType([*SCHEMAS["employees"], T.StructField("office", SCHEMAS["offices"])]),
 }
 COLLECTIONS = tuple(DOCUMENT_SCHEMAS)
+DOCUMENT_KEYS = {
+    "products": "product_code",
+    "customers": "customer_number",
+    "orders": "order_number",
+    "employees": "employee_number",
+}
 
 
 class MissingColumnError(ValueError):

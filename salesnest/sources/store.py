@@ -8,14 +8,15 @@ from pyspark.sql.types import StructType
 
 from salesnest.plans.concurrency import run_together
 from salesnest.plans.lineage import scratch_folder
-from salesnest.sources.collection import COMMITS, NESTED_FORMATS, Collection
+from salesnest.sources.collection import RECORDS, Collection
 from salesnest.sources.conforming import conformed, with_declared_types
 from salesnest.sources.files import Folder
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.text_dump import read_dump, write_dump
 
+# The options that make the text formats lossless.
 DEFAULT_OPTIONS = {
-    **NESTED_FORMATS,
+    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
     "csv": {
         "header": "true",
         "escape": '"',
@@ -32,15 +33,17 @@ UNTYPED_FORMATS = ("csv", "json")
 class Store:
     """Tables in one format under one ``location``.
 
-    ``format`` is one of Spark's (parquet, orc, json, csv, jdbc) or ``dump``, the lossless text
-    dialect of :mod:`salesnest.sources.text_dump`. ``options`` go to Spark's reader or writer.
+    ``format`` is any of Spark's (parquet, orc, json, csv, jdbc, ...) or ``dump``, the lossless
+    text dialect of :mod:`salesnest.sources.text_dump`. ``options`` go to Spark's reader or writer.
     An option named ``table:option`` applies to that table alone, as JDBC partitioning needs.
+    Files that a collection replaces are kept in ``archive``, by default ``location/_archive``.
     """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    archive: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, format: str = "parquet") -> "Store":
@@ -56,7 +59,8 @@ class Store:
 
     def collection(self, name: str) -> Collection:
         """A table that can be appended to, updated and superseded."""
-        return Collection(self.spark, self.path(name), self.format, self.options_for(name))
+        archive = f"{self.archive or self.path('_archive')}/{name}"
+        return Collection(self.spark, self.path(name), self.format, self.options_for(name), archive)
 
     def read(
         self, name: str, schema: StructType | None = None, discover: bool = True
@@ -107,7 +111,7 @@ class Store:
         folder = Folder(self.spark, self.location)
         single_file = f"{name}.{self.format}"
         path = self.path(single_file if folder.has(single_file) else name)
-        if folder.has(f"{name}/{COMMITS}"):
+        if folder.has(f"{name}/{RECORDS}"):
             return self.collection(name).read()
         if self.format == "dump":
             return read_dump(self.spark, path, schema, options)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesnest.migration.embedding import restricted_to
 from salesnest.migration.incremental import add_lines, latest_changes, load_orders
 from salesnest.model import SalesTables
 from salesnest.operators.nesting import with_empty_list
+from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Batch, Collection
+from salesnest.sources.partitioning import by_key
+from salesnest.streaming.lookups import keyed_copy
 from salesnest.streaming.runner import StreamRun
 
 
@@ -19,9 +21,13 @@ def migrate_arriving_orders(
     blank = awaiting_lines(arriving, tables.order_details.schema)
     blank = with_empty_list(blank, tables.payments.schema, "customer_number", "payments")
     orders.create(blank.schema)
+    lines_of = keyed_copy(tables.order_details, "order_number", run, "order_details")
+    payments_of = keyed_copy(tables.payments, "customer_number", run, "payments")
 
     def append(new_orders: DataFrame, batch: Batch) -> None:
-        load_orders(restricted_to(tables, new_orders), orders, "append", [batch])
+        children = {"order_details": lines_of(new_orders), "payments": payments_of(new_orders)}
+        share = SalesTables.of(customer_orders=new_orders, **children)
+        load_orders(share, orders, "append", [batch])
 
     return run.for_each_batch(arriving, append)
 
@@ -34,19 +40,31 @@ def awaiting_lines(orders: DataFrame, line_schema: StructType) -> DataFrame:
 def embed_arriving_lines(
     lines: DataFrame, orders: Collection, unmatched: Collection, run: StreamRun
 ) -> StreamingQuery:
-    """Add each arriving line to its stored order, however late; others go to ``unmatched``."""
+    """Add each arriving line to its stored order, however late; others go to ``unmatched``.
+
+    Divide ``orders`` by order number first, so that a batch reads only the folders of its orders.
+    """
     unmatched.create(lines.schema)
     return run.for_each_batch(lines, lambda rows, batch: add_lines(orders, rows, unmatched, batch))
 
 
-def follow_order_changes(changes: DataFrame, states: Collection, run: StreamRun) -> StreamingQuery:
+def follow_order_changes(
+    changes: DataFrame, orders: DataFrame, states: Collection, run: StreamRun
+) -> StreamingQuery:
     """Keep the latest state of every changed order in ``states``.
 
     The aggregation remembers each order's highest change, deletes included, so an older change
-    that arrives later can neither overwrite nor revive the order.
+    that arrives later can neither overwrite nor revive the order. The static ``orders`` only tell
+    how to divide a new collection into folders.
     """
     latest = latest_changes(changes)
-    states.create(latest.schema)
-    return run.for_each_update(
-        latest, states, lambda rows, batch: states.upsert(rows, ["order_number"], [batch])
-    )
+    if not states.exists():
+        states.create(latest.schema, by_key(orders, "order_number"))
+
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        news = materialize(changed, "order-states")
+        section = states.section(news, "order_number")
+        others = section.documents.join(news, "order_number", "left_anti")
+        states.replace(section, others.unionByName(news), [batch])
+
+    return run.for_each_update(latest, states, upsert)

@@ -42,7 +42,8 @@ def embed_lines(wiring: Wiring) -> StreamingQuery:
 def order_states(wiring: Wiring) -> StreamingQuery:
     """From ``order_changes`` to the collection ``order_states``."""
     changes, states = wiring.feed("order_changes"), wiring.target.collection("order_states")
-    return documents.follow_order_changes(changes, states, wiring.run)
+    orders = wiring.tables.customer_orders
+    return documents.follow_order_changes(changes, orders, states, wiring.run)
 
 
 def product_sales(wiring: Wiring) -> StreamingQuery:

@@ -5,7 +5,8 @@ Each stores its result in a new folder under ``spark.checkpoint.dir``, and retur
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesnest.documents.continuations import document_totals
+from salesnest.functions.orders import document_totals
+from salesnest.sources.partitioning import by_key
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.store import Store
 from salesnest.streaming import jobs
@@ -26,7 +27,8 @@ def stream_embed_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders without lines, add the lines as they arrive, and total each order."""
     source, target = Store(spark, folder), Store.scratch(spark, "collections")
     orders = target.collection("orders")
-    orders.write(awaiting_lines(source.read("customer_orders"), SCHEMAS["order_details"]))
+    empty = awaiting_lines(source.read("customer_orders"), SCHEMAS["order_details"])
+    orders.write(empty, partitioning=by_key(source.read("order_details"), "order_number"))
     replay(jobs.embed_lines, source, ["order_details"], target)
     figures = ("line_count", "total_quantity", "line_value")
     return document_totals(orders.read()).select("order_number", *figures)

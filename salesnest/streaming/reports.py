@@ -1,6 +1,6 @@
-"""Streams that keep stored reports current. Each batch rewrites only the rows that it changes."""
+"""Streams that keep stored reports current. A batch rewrites only the folders of its keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from salesnest.documents.lookups import embedded_lines
 from salesnest.functions.money import TOTAL_TYPE, line_value, money_total, unit_margin
 from salesnest.functions.nulls import sum_or_zero
-from salesnest.operators.joins import within_range_of
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.sources.collection import Batch, Collection
-from salesnest.streaming.runner import StreamRun
+from salesnest.sources.partitioning import by_key
+from salesnest.streaming.lookups import keyed_copy
+from salesnest.streaming.runner import StreamRun, batch_number
 
 LATE_AFTER_SECONDS = 3_600
 MICROS_PER_SECOND = 1_000_000
@@ -67,17 +68,19 @@ def track_balances(
     The stored balances are the only state. Lines are summed per order before they are joined, so
     a huge order is one row by then.
     """
-    balances.create(StructType.fromDDL(_BALANCES))
+    orders = orders.select("order_number", "customer_number")
+    if not balances.exists():
+        balances.create(StructType.fromDDL(_BALANCES), by_key(orders, "customer_number"))
+    buyers_of = keyed_copy(orders, "order_number", run, "buyers")
     entries = lines.select("order_number", line_value().alias("purchased")).unionByName(
         payments.select("customer_number", F.col("amount").alias("paid")), allowMissingColumns=True
     )
 
     def post(rows: DataFrame, batch: Batch) -> None:
-        buyers = within_range_of(orders, rows, "order_number")
         bought = (
             rows.groupBy("order_number")
             .agg(F.sum("purchased").alias("purchased"))
-            .join(buyers.select("order_number", "customer_number"), "order_number")
+            .join(buyers_of(rows.dropna(subset="order_number")), "order_number")
         )
         totals = [money_total(name).alias(name) for name in ("purchased", "paid")]
         movements = (
@@ -87,9 +90,11 @@ def track_balances(
             .agg(*totals)
         )
         balance = F.col("paid") - F.col("purchased")
-        updated = _combined(balances, movements, ["customer_number"], totals)
-        updated = updated.withColumns({"balance": balance, "is_overpaid": balance > 0})
-        balances.upsert(updated, ["customer_number"], [batch])
+
+        def with_balance(summed: DataFrame) -> DataFrame:
+            return summed.withColumns({"balance": balance, "is_overpaid": balance > 0})
+
+        _add_to(balances, movements, ["customer_number"], totals, batch, with_balance)
 
     return run.for_each_batch(entries, post)
 
@@ -102,7 +107,10 @@ def track_product_sales(
     The state has one small row per product and order, per product and customer, and per product.
     A best seller's sets are thus spread over all tasks instead of growing inside one.
     """
-    report.create(StructType.fromDDL(_PRODUCT_SALES))
+    products = products.select("product_code", "product_name")
+    if not report.exists():
+        report.create(StructType.fromDDL(_PRODUCT_SALES), by_key(products, "product_code"))
+    names_of = keyed_copy(products, "product_code", run, "product_names")
     kind = F.col("kind")
     member = F.when(kind == "order", F.col("order_number")).when(
         kind == "customer", F.col("customer_number")
@@ -124,13 +132,14 @@ def track_product_sales(
             F.max(F.when(kind == "quantity", F.col("quantity"))).alias("quantity_so_far"),
         )
         figures = [
+            F.max_by("product_name", "quantity_so_far").alias("product_name"),
             F.sum("number_of_orders").alias("number_of_orders"),
             F.max("quantity_so_far").alias("total_quantity_ordered"),
             F.sum("number_of_distinct_customers").alias("number_of_distinct_customers"),
         ]
-        updated = _combined(report, news, ["product_code"], figures)
-        named = products.select("product_code", "product_name").join(updated, "product_code")
-        report.upsert(named, ["product_code"], [batch])
+        news = materialize(news, "product-news")
+        named = news.join(names_of(news), "product_code")
+        _add_to(report, named, ["product_code"], figures, batch)
 
     return run.for_each_update(state, report, post)
 
@@ -169,7 +178,7 @@ def monitor_changes(
             F.sum("late_count").alias("late_count"),
             F.max("max_delay_micros").alias("max_delay_micros"),
         ]
-        report.upsert(_combined(report, news, day, figures), day, [batch])
+        _add_to(report, news, day, figures, batch)
 
     return run.for_each_update(_mark_new_groups(deliveries, deliveries.columns), report, post)
 
@@ -178,19 +187,25 @@ def _mark_new_groups(rows: DataFrame, key: Sequence[str], *figures: Column) -> D
     """Aggregate a stream by ``key``; ``is_new`` is true in the batch that first brings a group.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is
-    delivered over and over does not flood one task. The clock stands still within a batch, and a
-    repeated batch gets its old time again.
+    delivered over and over does not flood one task.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch") == F.max("_batch")
+    stamped = rows.withColumn("_batch", batch_number())
     return stamped.groupBy(*key).agg(is_new.alias("is_new"), *figures)
 
 
-def _combined(
-    report: Collection, news: DataFrame, key: Sequence[str], figures: Sequence[Column]
-) -> DataFrame:
-    """The ``figures`` over each row of ``news`` and the stored row with the same ``key``."""
-    # Storing the news first reads the batch exactly once, and tells the join their size.
+def _add_to(
+    report: Collection,
+    news: DataFrame,
+    key: Sequence[str],
+    figures: Sequence[Column],
+    batch: Batch,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Store the ``figures`` over each row of ``news`` and the stored row with the same ``key``."""
+    # Storing the news first reads the batch exactly once, and tells the joins their size.
     news = materialize(news, "report-news")
-    stored = report.read().join(news, list(key), "left_semi")
-    return stored.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)
+    section = report.section(news, key[0])
+    touched, others = (section.documents.join(news, list(key), how) for how in ("semi", "anti"))
+    updated = touched.unionByName(news, allowMissingColumns=True).groupBy(*key).agg(*figures)
+    report.replace(section, others.unionByName(finish(updated)), [batch])

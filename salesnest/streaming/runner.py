@@ -1,15 +1,22 @@
 """Reading a feed, and running a stream so that each batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesnest.session import STATE_ON_DISK
 from salesnest.sources.collection import Batch, Collection
 
 BatchHandler = Callable[[DataFrame, Batch], None]
+_STARTING = Lock()
 
 
 def read_feed(
@@ -23,6 +30,16 @@ def read_feed(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def batch_number() -> Column:
+    """The number of the batch that brings a row. Only a task's properties tell it."""
+
+    def current(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(current, "long")(F.lit(True))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream saves its position, and how often it looks for input.
@@ -57,7 +74,8 @@ class StreamRun:
             else:
                 changed.write.format("noop").mode("append").save()
 
-        return self._start(groups, handle_or_drain, "update")
+        with _state_on_disk(groups.sparkSession):
+            return self._start(groups, handle_or_drain, "update")
 
     def _start(self, rows: DataFrame, handle: BatchHandler, output_mode: str) -> StreamingQuery:
         def handle_numbered(batch_rows: DataFrame, number: int) -> None:
@@ -72,3 +90,17 @@ class StreamRun:
             .trigger(**trigger)
             .start()
         )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream started here keeps its state in RocksDB, unless the session chose a store."""
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

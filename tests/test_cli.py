@@ -28,12 +28,13 @@ def test_migrate_report_accept_and_then_reject(spark, shop_folder, tmp_path, cap
     assert capsys.readouterr().out.endswith("Rejected\n")
 
 
-def test_monthly_migration_changes_and_compaction(spark, odd_folder, tmp_path, capsys):
+def test_monthly_migration_changes_and_compaction(spark, odd_folder, tmp_path):
     places = ("--source", odd_folder, "--target", tmp_path)
     assert run("migrate-by-month", *places) == 0
     assert run("apply-changes", *places) == 0
-    assert run("compact", "orders", "--target", tmp_path) == 0
-    assert capsys.readouterr().out.count("/orders/data/") == 2
+    assert run("compact", "orders", "--target", tmp_path, "--by", "order_number") == 0
+    divided_by = {file.parent.name.split("=")[0] for file in tmp_path.glob("orders/*/*.parquet")}
+    assert divided_by == {"order_number_range"}
     stored = Store(spark, str(tmp_path)).read("orders").select("order_number")
     assert_rows(stored.where("order_number IN (2, 500)"), [(500,)])
 
@@ -69,6 +70,22 @@ def test_repair_in_place_and_export_as_json(spark, store, tmp_path):
     assert_rows(exported.select("document_id", "order_number"), [(2, 5), (3, 6)])
 
 
+def test_repair_all_sync_publish_and_consolidate(spark, shop_folder, tmp_path, capsys):
+    source, stored = ("--source", shop_folder), tmp_path / "collections"
+    for _ in range(2):
+        assert run("migrate", *source, "--target", stored, "--mode", "append") == 0
+    assert run("repair-all", "--target", stored) == 0
+    assert "customers: 6 keys had several documents" in capsys.readouterr().out
+    assert run("sync", *source, "--target", stored, "--report", tmp_path / "report") == 0
+    assert spark.read.parquet(str(tmp_path / "report" / "order_changes_applied")).isEmpty()
+    published = ("--target", tmp_path / "out", "--target-format", "orc", "--mode", "overwrite")
+    for _ in range(2):
+        assert run("publish", "--source", stored, *published, "--target-archive", tmp_path) == 0
+    assert spark.read.orc(str(tmp_path / "out"), recursiveFileLookup=True).count() == 18
+    assert run("consolidate", *source, "--collections", stored, "--target", tmp_path / "one") == 0
+    assert spark.read.parquet(str(tmp_path / "one" / "orders")).count() == 4
+
+
 def test_an_occupied_target_is_reported_in_one_line(shop, shop_folder, store, capsys):
     store.collection("products").write(shop.products)
     with pytest.raises(SystemExit, match="2"):

@@ -5,9 +5,13 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesnest import Store
-from salesnest.documents import flattening, json_census, json_load, repair
+from salesnest.documents import flattening, json_census, json_load, lookups, repair, shaping
+from salesnest.functions.exact_json import ObjectParser
 from tests.datasets import table
 from tests.support import assert_rows, rows_of
 
@@ -84,6 +88,40 @@ def test_verdicts(spark, verdict):
     assert dict(rows_of(parsed, "body", "verdict")) == dict.fromkeys(BODIES[verdict], verdict)
 
 
+@pytest.mark.parametrize("verdict", ["no_key", "bad_type", "ok"])
+@pytest.mark.parametrize(
+    "member",
+    ['"x": ' + "[" * 1100 + "]" * 1100, '"x": ' + "9" * 5000, f'"{"x" * 60_000}": 1'],
+    ids=["deep", "long number", "long name"],
+)
+def test_an_unknown_field_of_any_size_changes_no_verdict(spark, verdict, member):
+    bodies = [body.replace("{", "{" + member + ",", 1) for body in BODIES[verdict] if body != "{}"]
+    parsed = json_load.parse_orders(lines(spark, bodies))
+    plain = json_load.parse_orders(lines(spark, [body for body in BODIES[verdict] if body != "{}"]))
+    assert_rows(parsed.drop("body"), plain.drop("body"))
+
+
+def test_money_is_rounded_from_its_text(spark):
+    texts = ("1.00499999999999999999e0", "1.004" + "9" * 60, "100.5e-2", "1e-99999999999999999999")
+    bodies = [order(f'"payments": [{{"amount": {text}}}]') for text in texts]
+    parsed = json_load.parse_orders(lines(spark, bodies))
+    found = parsed.select("line_id", "document.payments.amount")
+    assert_rows(found, [(0, [1]), (1, [1]), (2, [Decimal("1.01")]), (3, [0])])
+
+
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"{}[],: 1", '"a"', '"b":', "-0.5e1", "null", "[]", "{}"])))
+def test_parsing_without_recursion_equals_pythons_parser(tokens):
+    def outcome(decode):
+        try:
+            return decode('{"k":' + "".join(tokens) + "}")
+        except ValueError:
+            return "refused"
+
+    pythons = json.JSONDecoder(parse_float=Decimal)
+    assert outcome(ObjectParser().decode_without_recursion) == outcome(pythons.decode)
+
+
 def test_money_is_rounded_half_up_and_text_unescaped(spark):
     amounts = ", ".join(f'{{"amount": {text}}}' for text in ("1.005", "-1.005", "2675e-3", "7"))
     body = order(rf'"comments": "\ud83d\ude82\n\u00e9", "payments": [{amounts}]')
@@ -136,9 +174,9 @@ def test_census_by_hand(spark):
 
 
 def test_census_descends_to_any_depth(spark):
-    depth = 600
-    census = json_census.field_census(lines(spark, ['{"a":' * depth + "1" + "}" * depth]))
-    assert Counter(kind for (kind,) in rows_of(census, "json_type")) == {"object": 599, "number": 1}
+    depth = 12_000
+    census = json_census.field_census(lines(spark, ['{"":' * depth + "1" + "}" * depth]))
+    assert_rows(census.groupBy("json_type").count(), [("object", depth - 1), ("number", 1)])
 
 
 def test_census_and_load_agree_with_python_on_the_sample(spark, sample_data):
@@ -173,3 +211,24 @@ def test_flattening_stores_every_order_and_line(spark, store):
     assert_rows(stored["orders"], [(1, 5, 9, *empty), (2, 5, 9, *empty)])
     assert_rows(stored["lines"], [(1, 5, *line), (1, 5, None, None, None, None)])
     assert_rows(stored["payments"].select("customer_number", "amount"), [(9, 3), (9, 3), (9, 4)])
+
+
+def test_statuses_and_list_size_to_match_can_be_chosen(spark, odd_folder):
+    documents = Store(spark, odd_folder).read("order_docs")
+    found = shaping.find_orders(documents, ["open", "held"], payment_count=2)
+    assert_rows(found.select("document_id", "line_count"), [(1, 2), (2, 2), (10, None)])
+    assert_rows(shaping.find_orders(documents, ["held "]).select("document_id"), [(8,), (9,)])
+
+
+def test_tiles_of_any_size_give_the_same_combinations(spark, odd_folder):
+    documents = Store(spark, odd_folder).read("order_docs")
+    whole = lookups.line_payment_combinations(documents).collect()
+    for tile_size in (1, 2):
+        assert_rows(lookups.line_payment_combinations(documents, tile_size), whole)
+
+
+def test_a_large_documents_combinations_come_from_several_tasks(spark):
+    row = (1, 5, 9, *(None,) * 5, [("A", 1, 2, 1)] * 3000, [(3,)] * 600)
+    combinations = lookups.line_payment_combinations(table(spark, "order_docs", [row]))
+    sizes = [size for _, size in rows_of(combinations.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3000 * 600 and max(sizes) < 0.3 * sum(sizes)

@@ -1,18 +1,24 @@
 """Full, resumed and incremental migrations."""
 
+import json
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesnest import Batch, SalesTables, Store
-from salesnest.documents.repair import repair_orders
+from salesnest.documents import json_load
+from salesnest.documents.repair import repair_migration, repair_orders
 from salesnest.migration import incremental
-from salesnest.migration.embedding import order_documents
+from salesnest.migration.consolidation import consolidate_orders
+from salesnest.migration.embedding import order_documents, to_documents
 from salesnest.migration.full import describe_collections, migrate
 from salesnest.migration.resumable import migrate_by_month
+from salesnest.migration.sync import sync_orders
 from salesnest.sources.files import Folder
-from tests.datasets import table
+from salesnest.sources.schemas import COLLECTIONS
+from tests.datasets import BIGGEST_ID, table
 from tests.support import assert_rows, rows_of
 
 
@@ -65,7 +71,7 @@ def test_a_migration_that_died_goes_on_without_losing_or_repeating(shop, orders,
     first_month = set(orders.read().inputFiles())
 
     def die(*arguments):
-        raise OSError("stopped between the files and their commit")
+        raise OSError("stopped between the files and their record")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Folder, "publish_text", die)
@@ -73,7 +79,7 @@ def test_a_migration_that_died_goes_on_without_losing_or_repeating(shop, orders,
 
     assert migrate_by_month(shop, orders, 1) == []
     finished = set(orders.read().inputFiles())
-    assert first_month < finished and len(orders.unused_folders()) == 1
+    assert first_month < finished
     assert {Path(file).parent.name for file in finished} == {
         f"order_month={month}" for month in ("2022-01-01", "2022-02-01", "undated")
     }
@@ -88,12 +94,53 @@ def test_months_are_not_added_to_a_whole_migration(shop, orders):
         migrate_by_month(shop, orders)
 
 
-def test_appended_orders_count_as_inserted_later(spark, shop, orders):
-    orders.write(table(spark, "order_docs", [(70, 1, 100, None, None, None, "earlier")]))
-    incremental.load_orders(shop, orders, "append")
+@pytest.mark.parametrize("highest, first_new", [(70, 71), (BIGGEST_ID, BIGGEST_ID - 5)])
+def test_appended_orders_count_as_inserted_later(spark, shop, orders, highest, first_new):
+    orders.write(table(spark, "order_docs", [(highest, 1, 100, None, None, None, "earlier")]))
+    far_apart = shop.customer_orders.union(table(spark, "customer_orders", [(BIGGEST_ID, 100)]))
+    incremental.load_orders(shop.replacing(customer_orders=far_apart), orders, "append")
     kept = repair_orders(orders.read(), orders, "overwrite")
-    expected = [(1, None, 2), (2, None, 1), (3, None, 1), (4, None, 1)]
+    expected = [(1, None, 2), (2, None, 1), (3, None, 1), (4, None, 1), (BIGGEST_ID, None, 1)]
     assert_rows(kept.select("order_number", "status", "copies"), expected)
+    assert_rows(orders.read().select("document_id"), [(first_new + step,) for step in range(5)])
+
+
+def test_plain_spark_opens_all_four_collections(spark, shop, store):
+    for times in (1, 2):
+        migrate(shop, store, "append")
+        for name in COLLECTIONS:
+            stored = spark.read.parquet(store.path(name)).drop("load_number")
+            assert_rows(stored, to_documents(shop)[name].collect() * times)
+
+
+def test_a_migration_that_ran_three_times_is_repaired_to_its_last_run(shop, store):
+    renamed = shop.replacing(products=shop.products.replace("Glider", "Kite"))
+    for tables in (shop, shop, renamed):
+        migrate(tables, store, "append")
+    counts = repair_migration(store)["products"]
+    assert_rows(counts, [("P1", 3, 1), ("P2", 3, 1), ("P3", 3, 2), ("P4", 3, 1)])
+    assert set(rows_of(repair_migration(store)["orders"], "copies")) == {(1,)}
+    for name in COLLECTIONS:
+        assert_rows(store.read(name), to_documents(renamed)[name])
+
+
+def test_a_batch_is_not_applied_again_after_a_repair(spark, shop, orders):
+    for _ in range(2):
+        incremental.load_orders(shop, orders, "append")
+    payment = table(spark, "payments", [(101, 9)])
+    incremental.add_payments(orders, payment, Batch("spring"))
+    repair_orders(orders.read(), orders, "overwrite")
+    incremental.add_payments(orders, payment, Batch("spring"))
+    assert_rows(orders.read().where("order_number = 3").select("payments.amount"), [([9],)])
+
+
+def test_added_payments_spare_a_namesake_even_without_document_ids(spark, orders, store):
+    bodies = [json.dumps({"order_number": 5, "customer_number": number}) for number in (100, 101)]
+    lines = table(spark, "order_json", list(enumerate(bodies))).coalesce(1)
+    json_load.load_orders(lines, orders, store.collection("quarantine"))
+    incremental.add_payments(orders, table(spark, "payments", [(100, 9)]), Batch("spring"))
+    amounts = orders.read().select("customer_number", "payments.amount")
+    assert_rows(amounts, [(100, [9]), (101, None)])
 
 
 def test_added_payments_give_the_lists_of_a_full_migration_once(odd, orders):
@@ -146,3 +193,97 @@ def test_an_update_keeps_what_only_the_stored_document_holds(spark, shop, orders
     stored = orders.read().where("order_number = 4")
     found = rows_of(stored, "status", "note", "order_details.product_code")
     assert found == [("held", "kept", ("P4",))]
+
+
+def test_a_changed_order_moves_to_the_folder_of_its_new_month(spark, shop, orders):
+    migrate_by_month(shop, orders)
+    change = (1, 1, "update", "2024-01-01", "2024-01-01", 100, "2022-02-03")
+    incremental.apply_changes(orders, table(spark, "order_changes", [change]), shop)
+    months = spark.read.parquet(orders.path).groupBy("order_month").count()
+    assert_rows(months, [("2022-02-01", 3), ("undated", 1)])
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_any_run_of_updates_ends_like_a_fresh_migration(spark, store, orders, seed):
+    chance = random.Random(seed)
+    customer_of, lines, payments = {1: 1, 2: 1, 3: 2}, [], []
+
+    def source() -> SalesTables:
+        return SalesTables.of(
+            customer_orders=table(spark, "customer_orders", list(customer_of.items())),
+            order_details=table(spark, "order_details", lines),
+            payments=table(spark, "payments", payments),
+        )
+
+    def bring_lines(step: int) -> None:
+        new = [(chance.randint(1, 4), "P1", chance.randint(1, 9), 1) for _ in range(8)]
+        lines.extend(new)
+        late = table(spark, "order_details", new)
+        incremental.add_lines(orders, late, store.collection("unmatched"), Batch("lines", step))
+
+    def bring_payments(step: int) -> None:
+        new = [(chance.randint(1, 3), chance.randint(1, 99)) for _ in range(6)]
+        payments.extend(new)
+        incremental.add_payments(orders, table(spark, "payments", new), Batch("payments", step))
+
+    def change_orders(step: int) -> None:
+        changes = []
+        for number, kind in zip(chance.sample(range(1, 5), 3), ("delete", "update", "insert")):
+            customer_of[number] = chance.randint(1, 3)
+            changes.append((step, number, kind, "2024-01-01", "2024-01-01", customer_of[number]))
+        del customer_of[changes[0][1]]
+        incremental.apply_changes(orders, table(spark, "order_changes", changes), source())
+
+    incremental.load_orders(source(), orders)
+    for step, update in enumerate([bring_lines, bring_payments, change_orders] * 2):
+        update(step)
+    assert_rows(spark.read.parquet(orders.path), order_documents(source()))
+
+
+def test_sync_reports_and_applies_each_kind_of_difference_once(spark, shop, orders):
+    incremental.load_orders(shop, orders)
+    strays = table(spark, "customer_orders", [(4, 103), (None, 101)])
+    incremental.load_orders(shop.replacing(customer_orders=strays), orders, "append")
+    repeated = table(spark, "order_details", [(2, "P2", 1, 18, 2)])
+    newer = shop.replacing(
+        customer_orders=shop.customer_orders.replace(3, 99, "order_number"),
+        order_details=shop.order_details.replace(3, 7, "quantity_ordered").union(repeated),
+    )
+    assert_rows(
+        sync_orders(orders, newer, Store.scratch(spark, "report")),
+        [
+            (None, "delete", 0, 0, 0, 0, 0, 0),
+            (2, "update", 2, 1, 0, 0, 3, 2),
+            (3, "delete", 0, 1, 0, 0, 0, 0),
+            (4, "update", 0, 0, 0, 0, 0, 1),
+            (99, "insert", 1, 0, 0, 0, 1, 0),
+        ],
+    )
+    assert_rows(orders.read().drop("load_number"), order_documents(newer))
+    files = orders.read().inputFiles()
+    assert sync_orders(orders, newer, Store.scratch(spark, "report")).isEmpty()
+    assert sorted(orders.read().inputFiles()) == sorted(files)
+
+
+def test_consolidation_keeps_the_best_candidate_and_accounts_for_the_rest(spark, shop, store):
+    documents = table(spark, "order_docs", [(7, 1, 107), (8, 1, 108), (9, None, 109)])
+    bodies = [{"order_number": number, "customer_number": 200} for number in (1, 2, 2, None, "3")]
+    export = table(spark, "order_json", list(enumerate(map(json.dumps, bodies))))
+    kept = consolidate_orders(documents, export, order_documents(shop), store)
+    assert_rows(
+        kept.select("order_number", "source", "source_id", "candidate_count", "payments.amount"),
+        [
+            (1, "store", 8, 4, None),
+            (2, "export", 2, 3, None),
+            (3, "flat", None, 1, []),
+            (4, "flat", None, 1, [5]),
+        ],
+    )
+    assert_rows(
+        store.read("superseded_orders").select("order_number", "source", "source_id"),
+        [(1, "store", 7), (1, "export", 0), (1, "flat", None), (2, "export", 1), (2, "flat", None)],
+    )
+    assert_rows(
+        store.read("quarantine").select("source", "source_id", "reason"),
+        [("store", 9, "no_key"), ("export", 3, "no_key"), ("export", 4, "bad_type")],
+    )

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from salesnest.catalog import all_queries
+from salesnest.operators import skew
 from salesnest.plans.lineage import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.support import executed_plan
 
@@ -34,6 +35,28 @@ def test_filters_reach_the_scan(spark, shop_folder, name, pushed):
     assert pushed in executed_plan(QUERIES[name](spark, shop_folder))
 
 
+@pytest.mark.parametrize("name", ["compare_product_sales", "compare_country_sales"])
+def test_comparisons_read_no_comments_even_when_salted(spark, shop_folder, monkeypatch, name):
+    monkeypatch.setattr(skew, "hot_keys", lambda rows, keys: {0: 2})
+    assert "comments" not in executed_plan(QUERIES[name](spark, shop_folder))
+
+
+# Flat: lines by order and by product, and losses by customer. Documents: lines by customer and by
+# product, orders by customer, and employees by office.
+@pytest.mark.parametrize("name, samples", [("rel_report_suite", 3), ("doc_report_suite", 4)])
+def test_a_suite_samples_each_table_and_key_once(spark, odd_folder, monkeypatch, name, samples):
+    frame_type, drawn = type(spark.range(1)), []
+    sample = frame_type.sample
+
+    def counted(rows, **options):
+        drawn.append(rows)
+        return sample(rows, **options)
+
+    monkeypatch.setattr(frame_type, "sample", counted)
+    QUERIES[name](spark, odd_folder)
+    assert len(drawn) == samples
+
+
 def cluster_session(folder: str | None) -> SimpleNamespace:
     """Stands in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)

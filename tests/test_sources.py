@@ -4,7 +4,6 @@ import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -14,8 +13,10 @@ from pyspark.sql import functions as F
 from salesnest import Batch, SalesDocuments, SalesTables, Store
 from salesnest.migration.embedding import to_documents
 from salesnest.reports import document
-from salesnest.sources.collection import DELETED, MAX_UPDATE_FOLDERS, NESTED_FORMATS
+from salesnest.sources.files import Folder
+from salesnest.sources.partitioning import Partitioning, by_key
 from salesnest.sources.schemas import MissingColumnError
+from tests import support
 from tests.datasets import AWKWARD_TEXTS, table
 from tests.support import assert_rows
 
@@ -32,7 +33,7 @@ def text_store(spark, folder: Path, file_format: str, name: str, text: str) -> S
     return Store(spark, str(folder), file_format)
 
 
-@pytest.mark.parametrize("file_format", NESTED_FORMATS)
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_collections_keep_every_value(spark, odd_folder, tmp_path, file_format):
     documents = Store(spark, odd_folder).read("order_docs")
     store = Store(spark, str(tmp_path), file_format)
@@ -52,24 +53,37 @@ def test_json_export_spells_out_nulls_dates_and_cents(spark, odd_folder, tmp_pat
     ]
 
 
-def test_write_modes(spark, store):
-    collection = store.collection("things")
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "xml"])
+def test_any_reader_sees_what_each_write_mode_leaves(spark, tmp_path, file_format):
+    options = {"rowTag": "thing"}
+    collection = Store(spark, str(tmp_path), file_format, options).collection("things")
+
+    def assert_stored(expected):
+        assert_rows(spark.read.load(collection.path, file_format, **options), expected)
+        assert_rows(collection.read(), expected)
+
     collection.write(pairs(spark, (1, "a")))
     with pytest.raises(FileExistsError):
         collection.write(pairs(spark, (1, "a")))
     collection.write(pairs(spark, (1, "a")), "append")
-    before = collection.read()
+    assert_stored([(1, "a"), (1, "a")])
     collection.write(pairs(spark, (2, "b")), "overwrite")
-    assert_rows(before, [(1, "a"), (1, "a")])
-    assert_rows(collection.read(), [(2, "b")])
-    assert len(collection.unused_folders()) == 2
+    assert_stored([(2, "b")])
+    assert len(list(tmp_path.glob("_archive/things/*/replaced/part-*"))) == 2
 
 
-def test_foreign_files_are_never_written_over(spark, store):
+def test_writing_and_appending_leave_nothing_but_what_spark_writes(spark, store):
     store.write("things", pairs(spark, (1, "a")))
-    for mode in ("error", "append", "overwrite"):
-        with pytest.raises(FileExistsError, match="no part of a collection"):
-            store.collection("things").write(pairs(spark, (2, "b")), mode)
+    store.collection("things").write(pairs(spark, (2, "b")), "append")
+    assert_rows(store.read("things"), [(1, "a"), (2, "b")])
+    folders = [entry.name for entry in Path(store.location).rglob("*") if entry.is_dir()]
+    assert folders == ["things"]
+
+
+def test_folders_divided_by_another_tool_are_not_added_to(spark, store):
+    store.write("things", pairs(spark, (1, "a")), partition_by=["value"])
+    with pytest.raises(FileExistsError, match="another tool"):
+        store.collection("things").write(pairs(spark, (2, "b")), "append")
     assert_rows(store.read("things"), [(1, "a")])
 
 
@@ -85,44 +99,58 @@ def test_a_failed_write_is_not_read_and_can_be_repeated(spark, store):
     assert_rows(collection.read(), [(1, "a"), (2, "b")])
 
 
-def test_updates_replace_earlier_documents_but_not_later_ones(spark, store):
-    collection = store.collection("things")
-    collection.write(pairs(spark, (1, "old"), (1, "copy"), (2, "old"), (3, "old")))
-    update = pairs(spark, (1, "new"), (2, "gone"), (4, "new"))
-    collection.upsert(update.withColumn(DELETED, F.col("value") == "gone"), ["key"])
-    collection.write(pairs(spark, (1, "appended")), "append")
-    expected = [(1, "new"), (1, "appended"), (3, "old"), (4, "new")]
-    assert_rows(collection.read(), expected)
-    collection.compact()
-    assert_rows(collection.read(), expected)
-    assert len({Path(file).parent for file in collection.read().inputFiles()}) == 1
-
-
-def test_many_updates_are_folded(spark, store):
-    collection = store.collection("things")
-    collection.write(pairs(spark, (-1, "kept"), (-2, "old")))
-    collection.upsert(pairs(spark, (-2, "updated")), ["key"])
-    collection.write(pairs(spark, (-2, "appended")), "append")
-    steps = range(MAX_UPDATE_FOLDERS + 2)
-    for step in steps:
-        collection.upsert(pairs(spark, (step % 5, step)), ["key"], [Batch("feed", step)])
-    latest = {step % 5: str(step) for step in steps}
-    earlier = [(-1, "kept"), (-2, "updated"), (-2, "appended")]
-    assert_rows(collection.read(), [*earlier, *latest.items()])
-    assert len({Path(file).parent for file in collection.read().inputFiles()}) < 8
-
-
-def test_candidates_come_only_from_the_files_with_a_match(spark, store, large_tables):
-    collection = store.collection("things")
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_a_merge_that_died_while_moving_files_is_finished(spark, store, monkeypatch, moves_made):
+    collection, batch, move, calls = store.collection("things"), Batch("merge"), Folder.move, []
+
+    def move_or_die(*arguments):
+        if len(calls) == moves_made:
+            raise OSError("the job was stopped")
+        calls.append(move(*arguments))
+
+    collection.write(pairs(spark, (1, "old")), partitioning=Partitioning("part", "key", "range"))
+    news = pairs(spark, (1, "new"))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "move", move_or_die)
+        collection.replace(collection.section(news, "key"), news, [batch])
+    assert store.collection("things").pending([batch]) == []
+    assert_rows(spark.read.parquet(collection.path), [(1, "new", 1)])
+
+
+def test_a_section_holds_only_the_files_with_a_match(spark, tmp_path, large_tables):
+    collection = Store(spark, str(tmp_path / "with space")).collection("things")
     collection.write(pairs(spark, (9, "far")))
-    far_files = collection.read().inputFiles()
-    collection.write(pairs(spark, (1, "wanted"), (2, "wanted"), (3, "other")), "append")
-    collection.upsert(pairs(spark, (2, "moved on")), ["key"])
-    found = collection.candidates(pairs(spark, (0, "wanted")), "value")
-    for file in far_files:
-        # Deliberately corrupted for the test: reading it again would fail.
-        Path(urlparse(file).path).write_bytes(b"unreadable")
-    assert_rows(found.where("value = 'wanted'"), [(1, "wanted")])
+    far_files = set(collection.read().inputFiles())
+    collection.write(pairs(spark, (1, "wanted"), (3, "near")).coalesce(1), "append")
+    section = collection.section(pairs(spark, (0, "wanted")), "value")
+    assert_rows(section.documents, [(1, "wanted"), (3, "near")])
+    collection.replace(section, section.documents.where("key = 3"))
+    assert_rows(collection.read(), [(3, "near"), (9, "far")])
+    assert far_files < set(collection.read().inputFiles())
+
+
+@pytest.mark.parametrize("kind, size", [("range", 10), ("hash", 5)])
+def test_a_section_by_the_partitioning_key_opens_no_other_folder(spark, store, kind, size):
+    collection, rows = store.collection("things"), spark.range(50).selectExpr("id", "0 AS visits")
+    collection.write(rows, partitioning=Partitioning("part", "id", kind, size))
+    section = collection.section(spark.range(23, 24), "id")
+    for file in Path(collection.path).glob("part=*/*.parquet"):
+        if f"{file.parent.name}/{file.name}" not in section.files:
+            # Deliberately corrupted for the test: reading it would fail.
+            file.write_bytes(b"unreadable")
+    for _ in range(2):
+        section = collection.section(spark.range(23, 24), "id")
+        collection.replace(section, section.documents.withColumn("visits", F.col("visits") + 1))
+    found = collection.section(spark.range(23, 24), "id").documents.collect()
+    assert (23, 2) in found and len(found) < 20
+
+
+def test_folders_are_sized_by_the_table_and_not_by_stray_keys(spark, store):
+    keys = spark.range(20_000).union(spark.range(2**62, 2**62 + 1))
+    rows = store.write("keys", keys.withColumn("code", F.col("id").cast("string")))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        for key in rows.columns:
+            assert 5 <= rows.select(by_key(rows, key).value()).distinct().count() <= 30
 
 
 def test_columns_may_be_added_but_not_retyped(spark, store):

@@ -1,18 +1,24 @@
 """A stream that dies in the middle of a batch gives the same result once it is restarted."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesnest import SalesTables, Store
 from salesnest.catalog import all_queries, defining_sql
+from salesnest.session import STATE_ON_DISK
 from salesnest.sources.files import Folder
+from salesnest.sources.partitioning import by_key
 from salesnest.sources.schemas import SCHEMAS
-from salesnest.streaming import queries, reports
+from salesnest.streaming import jobs, queries, reports
+from salesnest.streaming.documents import awaiting_lines
+from salesnest.streaming.lookups import keyed_copy
 from salesnest.streaming.replay import replay
 from salesnest.streaming.runner import StreamRun, read_feed
-from tests.datasets import table
-from tests.support import assert_matches_sql, assert_rows
+from tests.datasets import table, write_tables
+from tests.support import assert_matches_sql, assert_rows, settings
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -67,3 +73,83 @@ def test_a_running_stream_updates_its_report_after_each_arrival(spark, shop, sto
         assert_rows(balances.read(), [(100, 10, 10, 0, False)])
     finally:
         stream.stop()
+
+
+def row_about(name: str, number: int) -> tuple:
+    """A row in which the order, the customer and the product all have this number."""
+    line = (f"P{number}", 1, 5)
+    return {
+        "customer_orders": (number, number),
+        "order_details": (number, *line),
+        "payments": (number, 2),
+        "products": (f"P{number}", f"Model {number**7}"),
+        "order_docs": (number, number, number, *(None,) * 5, [line]),
+        "order_changes": (number, number, "update", "2024-01-01", "2024-01-01"),
+    }[name]
+
+
+@pytest.mark.parametrize(
+    "job, feeds",
+    [
+        (jobs.migrate_orders, ["customer_orders"]),
+        (jobs.embed_lines, ["order_details"]),
+        (jobs.balances, ["order_details", "payments"]),
+        (jobs.product_sales, ["order_docs"]),
+        (jobs.order_states, ["order_changes"]),
+    ],
+)
+def test_a_small_batch_reads_only_its_own_folders(spark, tmp_path, store, job, feeds):
+    def deliver(numbers):
+        for name in feeds:
+            rows = table(spark, name, [row_about(name, number) for number in numbers])
+            rows.coalesce(1).write.mode("append").parquet(f"{wiring.inbox}/{name}")
+        job(wiring).awaitTermination()
+
+    static = ("customer_orders", "order_details", "payments", "products")
+    rows = {name: [row_about(name, number) for number in range(2000)] for name in static}
+    tables = SalesTables.in_folder(spark, write_tables(tmp_path, rows))
+    wiring = jobs.Wiring(str(tmp_path / "inbox"), tables, store, StreamRun(store.path("position")))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        if job is jobs.embed_lines:
+            empty = awaiting_lines(tables.customer_orders, SCHEMAS["order_details"])
+            store.collection("orders").write(empty, partitioning=by_key(empty, "order_number"))
+        deliver(range(0, 2000, 100))
+        others = []
+        for folder in Path(store.location).rglob("*_*=*"):
+            key = folder.name.rpartition("_")[0]
+            value = "'P7'" if key == "product_code" else "7"
+            if "_archive" not in folder.parts and not is_folder_of(spark, folder, key, value):
+                others += folder.glob("*.parquet")
+        for file in others:
+            # Deliberately corrupted for the test: reading it would fail.
+            file.write_bytes(b"unreadable")
+        deliver([7])
+    assert others and all(file.exists() for file in others)
+
+
+def is_folder_of(spark, folder: Path, key: str, value: str) -> bool:
+    collection = Store(spark, str(folder.parents[1])).collection(folder.parent.name)
+    files = collection.section(spark.sql(f"SELECT {value} AS {key}"), key).files
+    folders = {Path(file).parent.name for file in files}
+    assert len(folders) <= 1
+    return folder.name in folders
+
+
+def test_a_keyed_copy_is_made_again_only_when_its_table_has_changed(spark, store):
+    def lookup():
+        rows = spark.read.parquet(store.path("table"))
+        return keyed_copy(rows, "id", StreamRun(store.path("position")), "table")(spark.range(9))
+
+    spark.range(3).write.parquet(store.path("table"))
+    assert lookup().inputFiles() == lookup().inputFiles()
+    spark.range(3, 5).write.mode("append").parquet(store.path("table"))
+    assert_rows(lookup(), spark.range(5))
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd_folder, shop, store):
+    store.write("order_changes", Store(spark, odd_folder).read("order_changes"))
+    wiring = jobs.Wiring(store.location, shop, store, StreamRun(store.path("position")))
+    stream = jobs.daily_changes(wiring)
+    stream.awaitTermination()
+    assert "rocksdb" in str(stream.lastProgress["stateOperators"][0]["customMetrics"])
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
