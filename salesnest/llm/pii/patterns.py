@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
+# How the access keys of some widely used services begin.
+KEY_PREFIXES = ("AKIA", "ghp_", "sk-")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -52,7 +54,9 @@ def plausible(kind: str, found: str) -> bool:
         case "national_id":
             return digits == 9 and digits < len(found)
         case "secret":
-            return len(found) >= 10 and digits > 0 and any(map(str.isalpha, found))
+            is_mixed = digits > 0 and any(map(str.isalpha, found))
+            is_one_word = len(found) >= 10 and len(found.split()) == 1
+            return is_one_word and (is_mixed or found.startswith(KEY_PREFIXES))
     return True
 
 
