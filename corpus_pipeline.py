@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Null and empty
 and count as copies of each other, so one of them reaches the end, where it has no tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from salesnest.llm.queries import read_table, toxicity_model
 from salesnest.llm.simhash import drop_near_duplicates
 from salesnest.llm.toxicity import drop_toxic
 from salesnest.plans.lineage import materialize
+from salesnest.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.target)
