@@ -29,7 +29,8 @@ def yearly_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_employee_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The employees with their offices, inserted into a JSON collection and read back."""
+    """The employees with their offices, appended to JSON Lines files and read back plainly."""
+    documents = to_documents(SalesTables.in_folder(spark, folder)).employees
     employees = Store.scratch(spark, "collections", "json").collection("employees")
-    employees.write(to_documents(SalesTables.in_folder(spark, folder)).employees, "append")
-    return employees.read()
+    employees.write(documents, "append")
+    return spark.read.json(employees.path, documents.schema)
