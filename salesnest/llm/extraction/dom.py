@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from enum import IntEnum
 from typing import NamedTuple
@@ -71,11 +72,15 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node(NamedTuple):
-    """Nodes are listed in page order, parents first. Node 0 is the page, and its own parent."""
+    """Nodes are listed in page order, parents first. Node 0 is the page, and its own parent.
+
+    ``style`` is a hash of the class of the nearest element that has one.
+    """
 
     parent: int
     depth: int
     role: int
+    style: int = 0
     mark: int = Mark.NONE
     link_chars: int = 0
     text: str = ""
@@ -124,8 +129,8 @@ class _TreeBuilder:
         _, node, is_hidden = self._stack[-1]
         if tag in _ROLE_OF:
             self.end_run()
-            depth = self.nodes[node].depth + 1
-            node = self._add(Node(node, depth, _ROLE_OF[tag], _mark(tag, attributes)), tag)
+            style = zlib.crc32(attributes.get("class", "").strip("\"'").encode())
+            node = self._add(tag, _ROLE_OF[tag], style, mark=_mark(tag, attributes))
         self._stack.append(_Open(tag, node, is_hidden or tag in INVISIBLE or _hides(attributes)))
         self._open_tags[tag] += 1
 
@@ -147,12 +152,13 @@ class _TreeBuilder:
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            parent, links = self._stack[-1].node, min(self._link_chars, len(text))
-            self._add(Node(parent, self.nodes[parent].depth + 1, Role.RUN, Mark.NONE, links, text))
+            self._add("", Role.RUN, link_chars=min(self._link_chars, len(text)), text=text)
         self._run, self._link_chars = [], 0
 
-    def _add(self, node: Node, tag: str = "") -> int:
-        self.nodes.append(node)
+    def _add(self, tag: str, role: int, style: int = 0, **fields: int | str) -> int:
+        number = self._stack[-1].node
+        parent = self.nodes[number]
+        self.nodes.append(Node(number, parent.depth + 1, role, style or parent.style, **fields))
         self._node_tags.append(tag)
         return len(self.nodes) - 1
 

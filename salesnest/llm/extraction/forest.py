@@ -22,8 +22,9 @@ FEATURE_SIZES = {
     "length": len(LENGTH_STEPS) + 1,
     "links": len(LINK_SHARE_STEPS) + 1,
     "sentences": 2,
+    "style": 4096,
 }
-CORE_SHARE = 0.7
+CORE_SHARE, STORY_SHARE = 0.7, 0.15
 SENTENCE_ENDS = tuple('.!?…。"”»')
 
 
@@ -33,7 +34,7 @@ class Forest:
     def __init__(self, pages: Sequence[Sequence[Node]]):
         sizes = np.array([len(page) for page in pages])
         *numbers, self.texts = zip(*(node for page in pages for node in page))
-        parent, depth, self.role, self.mark, self._own_links = map(np.array, numbers)
+        parent, depth, self.role, self._style, self.mark, self._own_links = map(np.array, numbers)
         self.firsts = offsets_of(sizes)
         self.root = self.firsts[spread(sizes)[0]]
         self.parent = parent + self.root
@@ -84,6 +85,7 @@ class Forest:
             "length": np.digitize(self.chars, LENGTH_STEPS),
             "links": np.digitize(self.below(self._own_links) / chars, LINK_SHARE_STEPS),
             "sentences": 2 * self.below(self.own_chars * ends_sentence) > chars,
+            "style": self._style % FEATURE_SIZES["style"],
         }
         return np.stack([feature_offset(name) + values[name] for name in FEATURE_SIZES], axis=1)
 
@@ -91,14 +93,23 @@ class Forest:
         return (self.chars == self.chars[self.root]) & (self.below(mark == Mark.ARTICLE) > 0)
 
     def _core(self, own_prose: np.ndarray) -> np.ndarray:
-        """The core is the deepest container that has most of the unlinked text."""
-        prose = self.below(own_prose)
+        """The core is the deepest container that has most of the unlinked text.
+
+        Where a title has a story beside it, only the text of their container counts, so that a
+        long discussion below cannot outweigh it.
+        """
         is_container = np.isin(self.role, (Role.BOX, Role.ITEM, Role.PAGE))
+        in_title = self.within(self.role == Role.TITLE)
+        title, story = self.below(own_prose * in_title), self.below(own_prose * ~in_title)
+        titled = is_container & (title > 0) & (story > STORY_SHARE * story[self.root])
+        prose = self.below(own_prose * self._within_deepest(titled | (self.role == Role.PAGE)))
         holds = is_container & (prose > CORE_SHARE * prose[self.root])
-        inside = self.within(holds & (self.below(holds) == 1))
-        cases = [inside, holds, prose[self.root] > 0]
+        cases = [self._within_deepest(holds), holds, prose[self.root] > 0]
         return np.select(cases, [Core.INSIDE, Core.ABOVE, Core.OUTSIDE], Core.NONE)
 
+    def _within_deepest(self, flags: np.ndarray) -> np.ndarray:
+        return self.within(flags & (self.below(flags) == 1))
+
 
 def feature_offset(name: str) -> int:
     """The number of a feature's first value."""

@@ -39,6 +39,7 @@ LAYOUTS = {
         <div class=sidebar><p>{REMARK}</div></div>""",
     "bare": f"""<div>{MENU}</div><div><div>{STORY}</div><div><p>Offers for you</div></div>
         <div>Imprint <a href=/t>Terms</a></div>""",
+    "discussion": f"<div><div>{STORY}</div><div>{f'<div><p>{REMARK}</div>' * 6}</div></div>",
     "table in a form": f"<form><table><tr><td>{MENU}<td>{STORY}<tr><td>Imprint</table></form>",
 }
 
@@ -113,6 +114,17 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
     assert found.split() == " ".join(body).split()
 
 
+def test_labels_teach_a_sites_own_class_names(spark):
+    def page(seed: int) -> tuple[str, list[str]]:
+        wanted, teaser = prose(40, seed), prose(40, -seed)
+        return f"<div><p class=k1>{wanted}<p class=k2>{teaser}</div>", [wanted]
+
+    labelled = frame(spark, map(page, range(1, 30)), "html string, main_blocks array<string>")
+    source, (wanted,) = page(99)
+    found = extract_main_text(frame(spark, [(1, source)], PAGES), fit_extractor(labelled))
+    assert found.first().text.split() == wanted.split()
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     deep = "<article>" + "<div>" * 5000 + FIRST
     long = "<article>" + f"<p>{FIRST}" * 5000
