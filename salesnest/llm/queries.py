@@ -23,8 +23,10 @@ URL_RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
-# The quality rules whose breach labels a page as spam, and those that no document may break.
+# A page is labelled as spam if it breaks one of these quality rules, or its URL has such a word.
 SPAM_RULES = ("symbols", "shouting", "repetitive")
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "xxx")
+# The quality rules that no document may break, whatever else the table holds.
 BASE_RULES = ("too_short", "repetitive")
 
 
@@ -83,11 +85,12 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to crawl each page's URL. Pages whose words read as spam label the templates."""
+    """Whether to crawl each page's URL. Pages that look like spam label the templates."""
     words = F.regexp_replace(text_of("html"), r"<[^<>]*+>|&#?\w++;", " ")
     is_spam = ~compile_rules(words, rules_named(SPAM_RULES))["kept"]
-    pages = read_table(spark, folder, "pages")
-    judged = filter_urls(pages, F.when(F.col("html").isNotNull(), is_spam), URL_RULES)
+    is_named_so = F.col("url").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
+    label = F.when(is_named_so, True).when(F.col("html").isNotNull(), is_spam)
+    judged = filter_urls(read_table(spark, folder, "pages"), label, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
