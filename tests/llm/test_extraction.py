@@ -103,7 +103,7 @@ def test_layouts_that_the_model_has_not_seen(spark, model):
 
 def test_labels_teach_what_the_markup_does_not_say(spark):
     def page(seed: int) -> tuple[str, list[str]]:
-        body = [prose(40, seed), prose(40, -seed)]
+        body = [prose(40, seed), prose(40, seed + 500)]
         return f"<div><h2>Advert</h2><p>{body[0]}<h2>Read on</h2><p>{body[1]}</div>", body
 
     labelled = frame(spark, map(page, range(1, 30)), "html string, main_blocks array<string>")
@@ -116,7 +116,7 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
 
 def test_labels_teach_a_sites_own_class_names(spark):
     def page(seed: int) -> tuple[str, list[str]]:
-        wanted, teaser = prose(40, seed), prose(40, -seed)
+        wanted, teaser = prose(40, seed), prose(40, seed + 500)
         return f"<div><p class=k1>{wanted}<p class=k2>{teaser}</div>", [wanted]
 
     labelled = frame(spark, map(page, range(1, 30)), "html string, main_blocks array<string>")

@@ -156,7 +156,7 @@ def test_a_new_kind_is_learned_from_labelled_spans(spark):
     for seed in range(200):
         before, badge = prose(12, seed), f"#{rng.randrange(10**5):05d}"
         span = {"kind": "badge", "start": len(before) + 1, "end": len(before) + 7}
-        rows.append((f"{before} {badge} {prose(12, -seed)}", [span]))
+        rows.append((f"{before} {badge} {prose(12, seed + 500)}", [span]))
     trained = fit_tagger(frame(spark, rows, f"text string, spans {SPANS}"), steps=60)
     masked = redact_personal_data(numbered(spark, ["the painter #40912 opens"]), trained)
     assert masked.first().text == "the painter [BADGE] opens"

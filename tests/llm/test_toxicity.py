@@ -66,7 +66,7 @@ def test_without_usable_labels_the_grammar_stays_as_built(spark):
 
 def test_an_unknown_insult_is_learned_with_its_endings(spark):
     endings = ["en", "er", "es", "ig"] * 10
-    toxic = [f"{prose(30, n)} zarg{end}. {prose(9, -n)} zargo." for n, end in enumerate(endings)]
+    toxic = [f"{prose(30, n)} zarg{end}. {prose(9, n)} zargo." for n, end in enumerate(endings)]
     clean = [prose(60, seed) for seed in range(100, 300)]
     labels = frame(spark, [(n, int(n < len(toxic))) for n in range(240)], LABELS)
     model = fit_toxicity(numbered(spark, toxic + clean), labels)
