@@ -71,9 +71,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]
     right_pieces = hot_keys(right, keys) if _hash_alike(left, right, keys) else {}
     if not right_pieces:
         return spread_join(left, right, keys)
-    # Matches multiply here, so even one partition's rows are split, by their numbers and dates.
-    left, right = _salted(left, right, keys, hot_keys(left, keys), "_row", *_narrow_columns(left))
-    right, left = _salted(right, left, keys, right_pieces, "_column", *_narrow_columns(right))
+    left, right = _salted(left, right, keys, hot_keys(left, keys), "_row")
+    right, left = _salted(right, left, keys, right_pieces, "_column")
     # A broadcast would leave the matches in the tasks that read the other side.
     return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
 
@@ -91,9 +90,15 @@ def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], width: int) -> Piece
     return dict(hot.select("key", F.least(F.ceil(tasks * PIECES_PER_TASK), "count")).collect())
 
 
-def _narrow_columns(rows: DataFrame) -> list[Column]:
-    narrow = (T.NumericType, T.DateType)
-    return [quoted(field.name) for field in rows.schema if isinstance(field.dataType, narrow)]
+def _piece_of_row(rows: DataFrame, count: Column) -> Column:
+    """Deal the rows out evenly to ``count`` pieces, numbered from 0.
+
+    Unlike a random number, this is the same when a lost task runs again. Only numbers and dates are
+    hashed, so no text or list is read for the salt's sake. The partition sets equal rows apart.
+    """
+    narrow_types = (T.NumericType, T.DateType)
+    content = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, narrow_types)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *content), count)
 
 
 def _piece_count(keys: Sequence[str], pieces: Pieces) -> Column:
@@ -119,14 +124,9 @@ def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def _salted(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], pieces: Pieces, salt: str, *by: Column
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], pieces: Pieces, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Send each row of ``split`` to one piece of its key, and each row of ``copied`` to all.
-
-    The piece follows from the partition that a row comes from, and from any columns ``by``. So
-    salting reads no other column, and unlike a random number is the same when a task runs again.
-    """
+    """Send each row of ``split`` to one piece of its key, and each row of ``copied`` to all."""
     count = _piece_count(keys, pieces)
-    origin = F.xxhash64(F.spark_partition_id(), *by) if by else F.spark_partition_id().cast("long")
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    return split.withColumn(salt, F.pmod(origin, count)), copied.withColumn(salt, every_piece)
+    return split.withColumn(salt, _piece_of_row(split, count)), copied.withColumn(salt, every_piece)
