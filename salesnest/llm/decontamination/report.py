@@ -14,7 +14,8 @@ def contamination_report(index: DataFrame, matches: DataFrame, key: str = "doc_i
 
     ``n_hit`` counts the words inside phrase matches, and makes the row ``contaminated``. ``items``
     has the ids behind them and ``near_items`` those with proximity matches, as sorted texts; a
-    null id is the empty text. ``spans`` are the phrase matches. A text without words has no hits.
+    null id is the empty text. ``spans`` are the phrase matches. A text without words has no hits,
+    and an empty index gives no rows. Only key and text were indexed, so no other column can clash.
     """
     item, exact = text_of("item_id"), F.col("exact")
     gathered = {

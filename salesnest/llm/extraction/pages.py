@@ -52,7 +52,8 @@ def extract_main_text(
 
     The text is the blocks above ``threshold``, joined in page order by one space. Pages are read
     whole, at any length and depth, and broken markup is mended where possible. A null or empty
-    page has an empty text. Repeated rows stay, and columns of these two names are replaced.
+    page has an empty text, and a block exactly at the threshold is left out. Repeated rows stay, no
+    rows give no rows, and columns of these two names are replaced.
     """
 
     def blocks(sources: pa.Array) -> list[tuple]:

@@ -29,8 +29,8 @@ def scan_licenses(
     holds ``min_similarity`` of the word pairs of one of that family's templates.
 
     Whole texts are read. Without a confirmed notice, as for a null or empty text, the licence is
-    ``unknown``; of equally likely ones the first wins. Repeated rows stay, and columns of these
-    three names are replaced.
+    ``unknown``; of equally likely ones the first wins. Repeated rows stay, no rows give no rows,
+    and columns of these three names are replaced.
     """
     # A paragraph without any of these words has no feature, which leaves it in the unknown class.
     telling = sorted({word for gram in model.weights for word in content_words(gram)})

@@ -36,7 +36,8 @@ def sample_segmentations(
 
     The draw depends on ``seed``, the key and the text alone. So a task that runs again repeats it,
     repeated rows agree, and null is a key like any other. A text with fewer segmentations gives
-    all of them: one without ids if it is null or empty. Columns of these two names are replaced.
+    all of them: one without ids if it is null or empty. The noise decides between equally likely
+    ones. No rows give no rows, and columns of these two names are replaced.
     """
     if samples < 1:
         raise ValueError("At least one sample is needed.")

@@ -45,7 +45,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
 
     The tagger reads every character, however long the text. Its spans are widened to whole words
     and must pass their kind's check; where one overlaps a pattern's span, the pattern wins. Null
-    and empty texts have no spans, repeated rows stay, and columns of these names are replaced.
+    and empty texts have no spans, repeated rows stay, no rows give no rows, and columns of these
+    two names are replaced.
     """
     schema = f"pattern_spans {SPANS}, tagged_spans {SPANS}"
 

@@ -44,8 +44,8 @@ def format_preferences(
 
     A null role or text is empty, a null turn comes first, and null is a key like any other. A
     repeated message counts once, and messages that tie on their turn sort by role and text. Equal
-    sides give empty completions, a missing side gives an empty prompt, and other columns are
-    ignored.
+    sides give empty completions, a missing side gives an empty prompt, and no rows give no rows.
+    Texts of any length are rendered whole, and other columns are ignored, whatever their names.
     """
     message = F.struct(
         F.col("turn").cast("long").alias("turn"),

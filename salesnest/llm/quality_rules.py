@@ -63,7 +63,8 @@ def check_quality(
     """Add the counts that the rules use, the names of the ``failed_rules``, and ``kept``.
 
     Whole texts are measured. A null text counts 0 of everything, a ratio to 0 breaks no rule, and
-    a value equal to a bound passes. Repeated rows stay, and columns of these names are replaced.
+    a value equal to a bound passes. Repeated rows stay, no rows give no rows, and columns of these
+    names are replaced.
     """
     return with_fields(docs, compile_rules(text_of(text), rules))
 

@@ -57,7 +57,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``score``, from 0 to 1, and the matched ``clauses`` with their patterns and weights.
 
     Only the text is read, all of it, however long. A null or empty text scores 0. Every row is
-    scored on its own, so repeated rows stay, and columns with these two names are replaced.
+    scored on its own, so repeated rows stay and no rows give no rows. Columns with these two names
+    are replaced.
     """
 
     def scores(texts: pa.Array) -> list[tuple]:

@@ -36,7 +36,8 @@ def filter_urls(
     from all rows and decide for all, labelled or not; repeated rows count each time.
 
     A null URL, or one without ``://``, has an empty host and path. Between equally long rules the
-    longer host wins, and then ``block``. Columns with the added names are replaced.
+    longer host wins, and then ``block``. URLs of any length are read whole, no rows give no rows,
+    and columns with the added names are replaced.
     """
     host = ascii_lower(F.regexp_extract(text_of(url), _HOST_AND_PATH, 1))
     path = F.regexp_extract(text_of(url), _HOST_AND_PATH, 2)
