@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the input
-tables. All but the last return the columns that they were given. Null and empty texts are clean
-and count as copies of each other, so one of them reaches the end, where it has no tokens.
+tables. Every stage reads texts whole, however long, turns no rows into no rows, and carries null
+values and further columns along, whatever their names. All but the last return the given columns.
 """
 
 import argparse
@@ -23,29 +23,44 @@ from salesnest.session import build_session
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the grammar, fitted to ``labels``, scores at 0.7 or more.
 
-    Only the text decides, so null ids and repeated rows are treated like any others.
+    Only the text decides, so null ids and repeated rows are treated like any others. Null and empty
+    texts stay.
     """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the lowest id, null ids coming last."""
+    """Keep one row of each SimHash group: that with the lowest id, null ids coming last.
+
+    Of repeated rows one stays, and a hash decides between rows with one id. Null and empty texts
+    form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that repeat ten words in a row of a ``benchmark`` item, whatever their id."""
+    """Drop the rows that repeat ten words in a row of a ``benchmark`` item, whatever their id.
+
+    Null and empty texts stay, and so does every copy of a clean row.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``, which is null for a null text."""
+    """Replace personal data by marks and recount ``n_chars``, which is null for a null text.
+
+    All rows stay, repeated ones too. Overlapping findings become one mark.
+    """
     masked = redact_personal_data(docs, bootstrap_tagger(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its sampled ``segmentations``, seeded by its id."""
+    """Replace every row's text by its sampled ``segmentations``, seeded by its id.
+
+    Repeated rows get the same ones, a null id is an id like any other, and a null or empty text has
+    no pieces. Given columns named ``segmentations`` or ``round_trip`` are replaced.
+    """
     return sample_segmentations(docs, load_vocabulary()).drop("text")
 
 
