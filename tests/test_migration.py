@@ -2,15 +2,17 @@
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesnest import Batch, SalesTables, Store
+from salesnest.catalog import defining_sql
 from salesnest.documents import json_load
 from salesnest.documents.repair import repair_migration, repair_orders
-from salesnest.migration import incremental
+from salesnest.migration import incremental, queries
 from salesnest.migration.consolidation import consolidate_orders
 from salesnest.migration.embedding import order_documents, to_documents
 from salesnest.migration.full import describe_collections, migrate
@@ -19,7 +21,7 @@ from salesnest.migration.sync import sync_orders
 from salesnest.sources.files import Folder
 from salesnest.sources.schemas import COLLECTIONS
 from tests.datasets import BIGGEST_ID, table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, database, rows_of
 
 
 @pytest.fixture
@@ -287,3 +289,24 @@ def test_consolidation_keeps_the_best_candidate_and_accounts_for_the_rest(spark,
         store.read("quarantine").select("source", "source_id", "reason"),
         [("store", 9, "no_key"), ("export", 3, "no_key"), ("export", 4, "bad_type")],
     )
+
+
+def test_consolidation_of_the_sample_equals_choosing_in_python(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    source, merged = Store(spark, folder), defining_sql(queries.migrate_upsert_changes)
+    figures = ("order_number", "status", "coalesce(size(order_details), 0)")
+    export = json_load.parse_orders(source.read("order_json")).sort("line_id").select("document.*")
+    by_rising_precedence = {
+        "flat": database(folder).sql(merged).select("order_number, status, line_count").fetchall(),
+        "export": rows_of(export.selectExpr(*figures)),
+        "store": rows_of(source.read("order_docs").sort("document_id").selectExpr(*figures)),
+    }
+    best, counts = {}, Counter()
+    for name, candidates in by_rising_precedence.items():
+        best |= {row[0]: (*row, name) for row in candidates if row[0] is not None}
+        counts.update(row[0] for row in candidates)
+    kept = queries.consolidate_order_stores(spark, folder)
+    assert_rows(
+        kept.select("order_number", "status", "line_count", "source", "candidate_count"),
+        [(*row, counts[number]) for number, row in best.items()],
+    )
