@@ -54,8 +54,9 @@ def drop_near_duplicates(
     keyed = docs.select(identity.alias("key"), quoted(text).alias("text"))
     name = unused_name(docs, "identity")
     groups = _with_group(keyed, shingle_words, max_distance).groupBy("group")
-    staying = groups.agg(F.min("key").alias(name)).select(name)
-    distinct = docs.withColumn(name, identity).dropDuplicates([name])
+    # As text, both sides' keys have one type, so the join reuses the shuffle that drops repeats.
+    staying = groups.agg(F.min("key").cast("string").alias(name)).select(name)
+    distinct = docs.withColumn(name, identity.cast("string")).dropDuplicates([name])
     return distinct.join(staying, name, "left_semi").drop(name)
 
 
