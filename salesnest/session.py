@@ -16,6 +16,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Report suites and streams repeat more stages than the default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to a single session, so none needs a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
