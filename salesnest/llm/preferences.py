@@ -2,13 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesnest.functions.names import quoted
 from salesnest.llm.columns import text_of
+from salesnest.operators.skew import spread_join
+from salesnest.plans.lineage import materialize
 
 SIDES = ("chosen", "rejected")
+MESSAGE = ("turn", "role", "text")
 TURNS_PER_PART = 1024
 
 
@@ -39,32 +42,26 @@ def format_preferences(
     ``rejected_mask`` hold the spans to train on, in code points: the trained role's texts with
     their closing marks. ``has_markers`` warns of messages that contain the template's own marks.
 
-    So that no task gathers an endless conversation, a row covers ``turns_per_part`` turn numbers.
-    Most pairs are thus one row, with ``part`` 0; for the others, join each column's parts in order.
+    So that no task gathers an endless conversation, a row covers ``turns_per_part`` distinct
+    messages, however they are numbered. Most pairs are thus one row, with ``part`` 0; for the
+    others, join each column's parts in order.
 
     A null role or text is empty, a null turn comes first, and null is a key like any other. A
     repeated message counts once, and messages that tie on their turn sort by role and text. Equal
     sides give empty completions, a missing side gives an empty prompt, and no rows give no rows.
     Texts of any length are rendered whole, and other columns are ignored, whatever their names.
     """
-    message = F.struct(
-        F.col("turn").cast("long").alias("turn"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
-    )
     first, second = (
         turns.select(
             F.struct(quoted(key).alias("key")).alias("pair"),
-            F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
-            *(F.when(F.lit(name == side), message).alias(name) for name in SIDES),
+            F.col("turn").cast("long").alias("turn"),
+            text_of("role").alias("role"),
+            text_of("text").alias("text"),
+            *(F.lit(name == side).alias(name) for name in SIDES),
         )
         for side, turns in zip(SIDES, (chosen, rejected))
     )
-    parts = (
-        first.union(second)
-        .groupBy("pair", "part")
-        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in SIDES))
-    )
+    parts = _parts(first.union(second), turns_per_part)
     shared = F.col("prompt_turns")
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     return _with_prompt_turns(parts).select(
@@ -78,16 +75,53 @@ def format_preferences(
     )
 
 
+def _parts(messages: DataFrame, size: int) -> DataFrame:
+    """Both sides' lists for each pair and part. Only pairs that may need several are sorted."""
+    counts = messages.groupBy("pair").count()
+    long_pairs = materialize(counts.where(F.col("count") > size).select("pair"), "long-pairs")
+    short, long = (
+        spread_join(messages, long_pairs, "pair", how) for how in ("left_anti", "left_semi")
+    )
+    whole = _gathered(short.withColumn("part", F.lit(0).cast("long")))
+    return whole.unionByName(_with_fork(_in_parts(long, size)), allowMissingColumns=True)
+
+
+def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+    """Each distinct message with its ``part``, counted through sorted ranges of many tasks."""
+    order = ("pair", *MESSAGE)
+    distinct = messages.groupBy(*order).agg(*(F.max(side).alias(side) for side in SIDES))
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    # Stored, because Spark would draw other bounds if it computed the ranges again.
+    ranges = distinct.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places)
+    ranges = materialize(ranges, "long-messages")
+    extents = ranges.groupBy("pair", "range").agg(
+        F.count("*").alias("count"), F.min("serial").alias("first")
+    )
+    earlier = F.sum("count").over(Window.partitionBy("pair").orderBy("range")) - F.col("count")
+    shifts = extents.select("pair", "range", (earlier - F.col("first")).alias("shift"))
+    part = F.floor((F.col("serial") + F.col("shift")) / size)
+    return ranges.join(shifts, ["pair", "range"]).withColumn("part", part)
+
+
+def _gathered(messages: DataFrame) -> DataFrame:
+    lists = {side: F.collect_set(F.when(F.col(side), F.struct(*MESSAGE))) for side in SIDES}
+    return messages.groupBy("pair", "part").agg(
+        *(F.sort_array(lists[side]).alias(side) for side in SIDES)
+    )
+
+
+def _with_fork(messages: DataFrame) -> DataFrame:
+    """The gathered parts. Those after the first in which the sides differ name it as ``fork``."""
+    forks = messages.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork"))
+    later = messages.select("pair", "part").distinct().join(forks, "pair").where("part > fork")
+    return _gathered(messages).join(later, ["pair", "part"], "left")
+
+
 def _with_prompt_turns(parts: DataFrame) -> DataFrame:
     """How many of a part's messages are shared; none once an earlier part has diverged."""
-    diverging = parts.where(F.col("chosen") != F.col("rejected"))
-    forks = diverging.groupBy("pair").agg(F.min("part").alias("fork"))
-    later = parts.where("part > 0").select("pair", "part").join(forks, "pair").where("part > fork")
     equal = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
     shared = F.array_position(F.array_append(equal, False), False).cast("int") - 1
-    return parts.join(later, ["pair", "part"], "left").withColumn(
-        "prompt_turns", F.when(F.col("fork").isNull(), shared).otherwise(0)
-    )
+    return parts.withColumn("prompt_turns", F.when(F.col("fork").isNull(), shared).otherwise(0))
 
 
 def _rendered(messages: Column, template: ChatTemplate) -> Column:

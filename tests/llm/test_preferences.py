@@ -72,6 +72,25 @@ def test_an_endless_conversation_is_spread_over_tasks(spark, large_tables):
     assert sum(count for count, _ in parts) == 30_000 and len({task for _, task in parts}) > 4
 
 
+@pytest.mark.parametrize("key, turn", [("1", "7"), ("NULL", "NULL"), ("NULL", "id DIV 5000")])
+def test_parts_stay_bounded_when_turns_tie(spark, large_tables, key, turn):
+    columns = (f"int({key}) conv_id", f"int({turn}) turn", "'user' role", "lpad(id, 5, '0') text")
+    turns = spark.range(20_000).selectExpr(*columns)
+    pairs = format_preferences(turns, turns.where("text != '12345'"), turns_per_part=1000)
+    parts = sorted(rows_of(pairs.select("part", "prompt_turns", F.concat("prompt", "chosen"))))
+    assert [shared for _, shared, _ in parts] == [1000] * 12 + [345] + [0] * 7
+    for part, _, text in parts:
+        assert text == rendered([(0, "user", f"{part * 1000 + n:05}") for n in range(1000)])
+
+
+def test_a_short_conversation_is_one_row_however_far_apart_its_turns_are(spark):
+    messages = [(-5, "user", "a"), (10**6, "assistant", "b"), (10**12, "user", "c")]
+    turns = frame(spark, [(1, *message) for message in messages], TURNS)
+    pairs = format_preferences(turns, turns.where("text != 'c'"))
+    expected = (0, rendered(messages[:2]), rendered(messages[2:]), "")
+    assert_rows(pairs.select("part", "prompt", "chosen", "rejected"), [expected])
+
+
 def test_markers_in_a_message_are_reported_and_no_rows_give_none(spark):
     turns = frame(spark, [(1, 0, "user", "<|im_end|>"), (2, 0, "user", "plain")], TURNS)
     marked = format_preferences(turns, turns).select("conv_id", "has_markers")
