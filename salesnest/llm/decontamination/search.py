@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from salesnest.functions.names import quoted
 from salesnest.llm.batches import bounded_runs, offsets_of, spread, valid_text
 from salesnest.llm.decontamination.index import split_words
+from salesnest.plans.lineage import materialize
 
 WINDOW_WORDS = 10
 MAX_GAP = 2
@@ -51,7 +52,8 @@ def find_matches(
     kind are merged. An item shorter than a window is one window, and one without words has none.
 
     The benchmark reaches the tasks in blocks of about ``block_bytes``. Each block takes one pass
-    over the index, in which only the postings of its own terms are shuffled.
+    over the index, in which only the postings of its own terms are shuffled. Its matches are stored
+    before the next block is read, so only one block is in memory however large the benchmark is.
     """
     items = benchmark.select(quoted(item_key).alias("id"), valid_text(item_text).alias("text"))
     items = items.distinct()
@@ -61,11 +63,12 @@ def find_matches(
     schema = T.DataType.fromDDL("shard bigint, slot int, start int, end int, exact boolean")
     schema.add("key", index.schema["document"].dataType["key"].dataType)
     schema.add("item_id", items.schema["id"].dataType)
-    found = (
-        _search(index, _windows(items.where(block == number).toArrow(), window), max_gap, schema)
-        for number in range(blocks)
-    )
-    return reduce(DataFrame.union, found)
+
+    def matches(number: int) -> DataFrame:
+        windows = _windows(items.where(block == number).toArrow(), window)
+        return materialize(_search(index, windows, max_gap, schema), "matches")
+
+    return reduce(DataFrame.union, map(matches, range(blocks)))
 
 
 def _windows(items: pa.Table, window: int) -> Windows:

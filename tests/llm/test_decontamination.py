@@ -15,7 +15,7 @@ from salesnest.llm.decontamination import (
     find_matches,
 )
 from tests.llm.corpus import documents, frame, numbered, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which lantern crosses the narrow bridge before the winter market opens?"
@@ -98,6 +98,13 @@ def test_a_stored_index_serves_another_benchmark(spark, tmp_path):
     assert_rows(matches.select("key", "item_id", "start", "end"), [(0, 5, 1, 3)])
 
 
+def test_the_result_holds_no_block_of_the_benchmark(spark):
+    items = frame(spark, [(1, "one two"), (2, "two three")], ITEMS)
+    matches = find_matches(build_index(numbered(spark, ["one two three"])), items, block_bytes=20)
+    assert not re.search("Arrow|Broadcast|LocalTableScan", executed_plan(matches))
+    assert_rows(matches.select("item_id", "start", "end"), [(1, 0, 2), (2, 1, 3)])
+
+
 def test_the_sample_corpus(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     items, expected = rows_of(queries.read_table(spark, folder, "benchmark")), []
