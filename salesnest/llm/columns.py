@@ -38,14 +38,3 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     held = rows.withColumn(holder, record)
     fields = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
-
-
-def bounded_sample(rows: DataFrame, size: int, total: int | None = None) -> DataFrame:
-    """At most ``size`` distinct rows to fit a model on, chosen by hash and so on every run alike.
-
-    Given or counted, the ``total`` of rows sets a filter that only about twice ``size`` rows pass.
-    """
-    columns = [quoted(name) for name in rows.columns]
-    rank = F.shiftrightunsigned(F.xxhash64(*columns), 1) / float(1 << 63)
-    share = (2 * size + 50) / max(rows.count() if total is None else total, 1)
-    return rows.where(rank <= share).distinct().orderBy(rank, *columns).limit(size)

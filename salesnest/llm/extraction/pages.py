@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.llm.batches import annotate, valid_text
-from salesnest.llm.columns import bounded_sample
 from salesnest.llm.extraction.dom import Role, parse_page
 from salesnest.llm.extraction.forest import Forest, Zone
 from salesnest.llm.extraction.model import TreeModel, marginals, prior_model, train
+from salesnest.llm.sampling import SAMPLE_BYTES, text_sample
 
 MAX_PAGES = 300
 BLOCKS = "blocks array<struct<text: string, probability: double>>"
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeModel:
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = MAX_PAGES, max_bytes: int = SAMPLE_BYTES
+) -> TreeModel:
     """Train on at most ``max_pages`` rows of ``html`` and ``main_blocks``, its wanted blocks.
 
-    A page with null blocks is unlabelled. Without labelled pages the result is the prior model.
+    The sample holds ``max_bytes`` at most. A page with null blocks is unlabelled. Without labelled
+    pages the result is the prior model.
     """
     rows = labelled.where(F.col("main_blocks").isNotNull())
-    sample = bounded_sample(rows.select(valid_text("html").alias("html"), "main_blocks"), max_pages)
-    return _fit(sample)
+    pages = rows.select(valid_text("html").alias("html"), "main_blocks")
+    return _fit(text_sample(pages, max_pages, max_bytes))
 
 
 def bootstrap_extractor(
-    pages: DataFrame, max_pages: int = MAX_PAGES, html: str = "html"
+    pages: DataFrame, max_pages: int = MAX_PAGES, html: str = "html", max_bytes: int = SAMPLE_BYTES
 ) -> TreeModel:
-    """Train without given labels, on what ``label_by_markup`` says of ``max_pages`` pages."""
-    sample = bounded_sample(pages.select(valid_text(html).alias("html")), max_pages)
+    """Train on what ``label_by_markup`` says of at most ``max_pages`` pages and ``max_bytes``."""
+    sample = text_sample(pages.select(valid_text(html).alias("html")), max_pages, max_bytes)
     return _fit(label_by_markup(sample).where(F.col("main_blocks").isNotNull()))
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.llm.batches import offsets_of, spread
-from salesnest.llm.columns import bounded_sample, text_of
+from salesnest.llm.columns import text_of
 from salesnest.llm.licenses.notices import TEMPLATES, UNKNOWN, notice_examples
 from salesnest.llm.optimizer import Adam
+from salesnest.llm.sampling import SAMPLE_BYTES, text_sample
 
 # The same words in Python and in Spark: ASCII letters and digits, and accented Latin letters.
 WORD = "[a-z0-9à-öø-ɏß]+"
@@ -46,13 +47,15 @@ def fit_license_model(
     labelled: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     max_examples: int = 20_000,
+    max_bytes: int = SAMPLE_BYTES,
 ) -> LicenseModel:
     """Train on the built-in notices and ``max_examples`` rows of ``paragraph`` and ``family``.
 
-    A null family is unknown. A family without ``templates`` can be predicted but not confirmed.
+    The sample holds ``max_bytes`` at most. A null family is unknown. A family without
+    ``templates`` can be predicted but not confirmed.
     """
     rows = labelled.select(text_of("paragraph"), F.coalesce("family", F.lit(UNKNOWN)))
-    sample = bounded_sample(rows.toDF("paragraph", "family"), max_examples).collect()
+    sample = text_sample(rows.toDF("paragraph", "family"), max_examples, max_bytes).collect()
     return train([*notice_examples(), *map(tuple, sample)], templates)
 
 

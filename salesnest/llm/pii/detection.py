@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.names import quoted
 from salesnest.llm.batches import annotate, valid_text
-from salesnest.llm.columns import bounded_sample, unused_name
+from salesnest.llm.columns import unused_name
 from salesnest.llm.pii.examples import planted_examples
 from salesnest.llm.pii.patterns import Span, pattern_spans, plausible
 from salesnest.llm.pii.tagger import TRAINING_STEPS, Tagger, tag_texts, train_tagger
+from salesnest.llm.sampling import SAMPLE_BYTES, text_sample
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 PLANTED_EXAMPLES = 2500
@@ -19,24 +20,30 @@ SLICE_BYTES = 900_000
 
 
 def fit_tagger(
-    labelled: DataFrame, max_documents: int = 5000, steps: int = TRAINING_STEPS
+    labelled: DataFrame,
+    max_documents: int = 5000,
+    steps: int = TRAINING_STEPS,
+    max_bytes: int = SAMPLE_BYTES,
 ) -> Tagger:
     """Train on at most ``max_documents`` rows of ``text`` and ``spans`` (kind, start, end).
 
-    Any kinds may occur. Null spans mean a clean text, and a span with a null field is ignored.
+    The sample holds ``max_bytes`` at most. Any kinds may occur. Null spans mean a clean text, and
+    a span with a null field is ignored.
     """
     spans = F.transform("spans", lambda span: F.struct(*(span[name] for name in Span._fields)))
     rows = labelled.select(valid_text("text").alias("text"), spans.alias("spans"))
     examples = [
         (text, [Span(*span) for span in found or () if None not in tuple(span)])
-        for text, found in bounded_sample(rows, max_documents).collect()
+        for text, found in text_sample(rows, max_documents, max_bytes).collect()
     ]
     return train_tagger(examples, steps=steps)
 
 
-def bootstrap_tagger(docs: DataFrame, max_documents: int = 500, text: str = "text") -> Tagger:
-    """Train without given labels, on identifiers planted in at most ``max_documents`` texts."""
-    sample = bounded_sample(docs.select(valid_text(text).alias("text")), max_documents)
+def bootstrap_tagger(
+    docs: DataFrame, max_documents: int = 500, text: str = "text", max_bytes: int = SAMPLE_BYTES
+) -> Tagger:
+    """Train on identifiers planted in at most ``max_documents`` texts of ``max_bytes`` in all."""
+    sample = text_sample(docs.select(valid_text(text).alias("text")), max_documents, max_bytes)
     return train_tagger(planted_examples([row[0] for row in sample.collect()], PLANTED_EXAMPLES))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.names import quoted
 from salesnest.llm.batches import annotate, valid_text
-from salesnest.llm.columns import bounded_sample
+from salesnest.llm.sampling import SAMPLE_BYTES, bounded_sample, text_sample
 from salesnest.llm.toxicity.learning import learn_lexicon, learn_weights
 from salesnest.llm.toxicity.model import ToxicityModel
 
@@ -23,12 +23,13 @@ def fit_toxicity(
     max_clean: int = 6000,
     key: str = "doc_id",
     text: str = "text",
+    max_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
     """Learn insults and weights from ``labels`` (``key``, and ``toxic`` as 0 or 1).
 
-    The sample holds ``max_toxic`` toxic and ``max_clean`` clean documents at most. Null keys and
-    labels are ignored, and a key labelled both ways is toxic. Without labelled documents the
-    result is the built-in English grammar.
+    The sample holds ``max_toxic`` toxic and ``max_clean`` clean documents at most, and
+    ``max_bytes`` in all. Null keys and labels are ignored, and a key labelled both ways is toxic.
+    Without labelled documents the result is the built-in English grammar.
     """
     verdicts = (
         labels.select(quoted(key).alias("key"), F.col("toxic").cast("boolean").alias("toxic"))
@@ -42,8 +43,9 @@ def fit_toxicity(
         bounded_sample(verdicts.where("NOT toxic"), max_clean, all_clean)
     )
     texts = docs.select(quoted(key).alias("key"), valid_text(text).alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic")
-    sample = labelled.agg(F.max("text").alias("text")).toArrow().sort_by("key")
+    by_key = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic")
+    labelled, size = by_key.agg(F.max("text").alias("text")), max_toxic + max_clean
+    sample = text_sample(labelled, size, max_bytes, total=size).toArrow().sort_by("key")
     toxic, clean = (
         sample["text"].filter(wanted).combine_chunks()
         for wanted in (sample["toxic"], pc.invert(sample["toxic"]))
