@@ -79,11 +79,13 @@ def _parts(messages: DataFrame, size: int) -> DataFrame:
     """Both sides' lists for each pair and part. Only pairs that may need several are sorted."""
     counts = messages.groupBy("pair").count()
     long_pairs = materialize(counts.where(F.col("count") > size).select("pair"), "long-pairs")
-    short, long = (
-        spread_join(messages, long_pairs, "pair", how) for how in ("left_anti", "left_semi")
-    )
+    short = spread_join(messages, long_pairs, "pair", "left_anti")
     whole = _gathered(short.withColumn("part", F.lit(0).cast("long")))
-    return whole.unionByName(_with_fork(_in_parts(long, size)), allowMissingColumns=True)
+    whole = whole.withColumn("fork", F.lit(None).cast("long"))
+    if long_pairs.isEmpty():
+        return whole
+    long = spread_join(messages, long_pairs, "pair", "left_semi")
+    return whole.unionByName(_with_fork(_in_parts(long, size)))
 
 
 def _in_parts(messages: DataFrame, size: int) -> DataFrame:
