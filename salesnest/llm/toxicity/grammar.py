@@ -15,8 +15,8 @@ Arc = tuple[Hashable, Symbol, Pattern]
 
 # A slight is an insult that has harmless uses too.
 TRIGGERS = ("insult", "slight", "violence")
-WORD_CLASSES = (*TRIGGERS, "intent", "target", "negator", "report", "filler", "word")
-CLAUSE_ENDS = frozenset({"pause", "stop", "quote", "break"})
+WORD_CLASSES = (*TRIGGERS, "intent", "target", "writer", "negator", "report", "filler", "word")
+CLAUSE_ENDS = frozenset({"pause", "stop", "quote", "unquote", "break"})
 # How many words, fillers aside, a negator or a statement of intent reaches over.
 REACH = 2
 
@@ -116,16 +116,23 @@ def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
 
 
 def _reported_speech(state: tuple[str, str | None], symbol: Symbol) -> Arc:
-    """Weaken a clause whose hits are all quoted or follow a verb of saying in their sentence."""
+    """Weaken a clause whose hits are all quoted or follow a verb of saying in their sentence.
+
+    What writers report of themselves, as in "I told you", stays their own.
+    """
     voice, speaker = state
+    if voice == "first_person" and "filler" not in symbol:
+        voice = "own"
+    elif voice == "own" and symbol & {"writer", "report"}:
+        voice = "first_person" if "writer" in symbol else "attributed"
     if "hit" in symbol:
         return (voice, "writer" if voice == "own" else speaker or "other"), symbol, ()
-    if "quote" in symbol:
-        voice = "own" if voice == "quoted" else "quoted"
+    if voice == "quoted" and symbol & {"quote", "unquote"}:
+        voice = "own"
+    elif "quote" in symbol:
+        voice = "quoted"
     elif "break" in symbol or ("stop" in symbol and voice == "attributed"):
         voice = "own"
-    elif "report" in symbol and voice == "own":
-        voice = "attributed"
     if symbol & CLAUSE_ENDS:
         return (voice, None), symbol, ("reported",) if speaker == "other" else ()
     return (voice, speaker), symbol, ()

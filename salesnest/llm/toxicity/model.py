@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,30 +16,17 @@ from salesnest.llm.toxicity.grammar import (
     Pattern,
     clause_grammar,
 )
+from salesnest.llm.toxicity.words import CONTRACTIONS, LOOKALIKES, PUNCTUATION, seed_classes
 
-# English words of each class. Insults of any language are added by learning.
-SEED_WORDS = {
-    "insult": """asshole bastard bitch cretin dimwit dumbass idiot idiotic idiots imbecile moron
-        moronic morons scumbag stupid""",
-    "slight": "disgusting dumb fool garbage jerk loser pathetic pig scum ugly useless worthless",
-    "violence": "beat burn choke destroy hang hurt kill murder punch shoot smash stab strangle",
-    "intent": "going gonna i'd i'll shall should wanna want we'll will won't would",
-    "target": "he he's her him she she's them they they're u you you're your yours yourself",
-    "negator": """ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no
-        nobody nor not wasn't weren't wouldn't""",
-    "report": """according alleged called claimed claims quoted replied reported said says shouted
-        testified told tweeted writes wrote yelled""",
-    "filler": "a an are at be ever is just really so such that the to very was were",
-    "pause": "although because but however whereas",
-}
-PUNCTUATION = {"pause": ",;:", "stop": ".!?", "quote": '"“”„«»', "break": "\n"}
-# The one contraction that both negates and states an intent.
-CONTRACTIONS = {"won't": ("intent", "negator")}
 # Any long text has stray slights, so they count by their number in this many characters.
 SLIGHT_SPAN = 1000
 
 WORD = re.compile(r"\w+(?:'\w+)?")
-_TOKEN = re.compile(f"{WORD.pattern}|[{''.join(PUNCTUATION.values())}]")
+# A quotation mark that clings to what it follows, like the mark for inches, opens no quotation.
+_UNQUOTE = rf"(?<=[\w.!?,])[{PUNCTUATION['quote']}]"
+_TOKEN = re.compile(f"{WORD.pattern}|(?P<unquote>{_UNQUOTE})|[{''.join(PUNCTUATION.values())}]")
+_DISGUISED = re.compile(rf"[{''.join(LOOKALIKES.values())}]|(.)\1\1")
+_AS_LETTERS = str.maketrans({digit: letter for letter, digit in LOOKALIKES.items()})
 
 
 class Clause(NamedTuple):
@@ -59,6 +47,7 @@ class ToxicityModel:
     """The clause grammar with its weights and lexicon.
 
     ``lexicon`` gives the class of further words, and of all words that begin like a ``stem*``.
+    Built-in insults also count with digits for letters, or with a letter drawn out.
     """
 
     def __init__(
@@ -66,12 +55,13 @@ class ToxicityModel:
     ):
         self.lexicon = dict(sorted((lexicon or {}).items()))
         self.weights = DEFAULT_WEIGHTS | dict(weights or {})
-        seeds = {word: kind for kind, words in SEED_WORDS.items() for word in words.split()}
-        marks = {mark: kind for kind, signs in PUNCTUATION.items() for mark in signs}
-        terms = {term: (kind,) for term, kind in (seeds | marks | self.lexicon).items()}
+        seeds = seed_classes()
+        terms = {term: (kind,) for term, kind in (seeds | self.lexicon).items()}
         self._stems = {term[:-1]: kinds for term, kinds in terms.items() if term.endswith("*")}
         self._words = {term: kinds for term, kinds in terms.items() if not term.endswith("*")}
         self._words |= CONTRACTIONS
+        abusive = (word for word, kind in seeds.items() if kind in ("insult", "slight"))
+        self._skeletons = {_skeleton(word): self._words[word] for word in abusive}
         self._longest_first = tuple(sorted(self._stems, key=len, reverse=True))
         self._grammar = clause_grammar()
 
@@ -92,19 +82,24 @@ class ToxicityModel:
 
     def _trigger(self) -> str:
         words = [word for word, kinds in self._words.items() if kinds[0] in TRIGGERS]
-        whole = f"(?:{'|'.join(map(re.escape, words))})(?:$|[^a-z])"
+        spellings = [*map(re.escape, words), *map(_disguises, self._skeletons)]
+        whole = f"(?:{'|'.join(spellings)})(?:$|[^a-z])"
         return f"(?:^|[^a-z])(?:{'|'.join([whole, *map(re.escape, self._stems)])})"
 
     def _classes(self, token: str) -> tuple[str, ...]:
-        if token in self._words or not token.startswith(self._longest_first):
-            return self._words.get(token, ("word",))
-        return self._stems[next(filter(token.startswith, self._longest_first))]
+        if token in self._words:
+            return self._words[token]
+        if token.startswith(self._longest_first):
+            return self._stems[next(filter(token.startswith, self._longest_first))]
+        if _DISGUISED.search(token):
+            return self._skeletons.get(_skeleton(token), ("word",))
+        return ("word",)
 
     def _run(self, text: str) -> Iterator[Clause]:
         state, start, end = 0, None, 0
         slight_share = SLIGHT_SPAN / max(len(text), SLIGHT_SPAN)
         for token in _TOKEN.finditer(text + "\n"):
-            for kind in self._classes(token[0]):
+            for kind in ("unquote",) if token["unquote"] else self._classes(token[0]):
                 state, pattern = self._grammar[state][kind]
                 if pattern:
                     yield Clause(start, end, pattern, slight_share if "slight" in pattern else 1.0)
@@ -112,3 +107,13 @@ class ToxicityModel:
                     start = None
                 else:
                     start, end = token.start() if start is None else start, token.end()
+
+
+def _skeleton(word: str) -> str:
+    """The word with letters for its digits, and with each run of one letter written once."""
+    return "".join(letter for letter, _ in groupby(word.translate(_AS_LETTERS)))
+
+
+def _disguises(skeleton: str) -> str:
+    """A pattern for all words with this skeleton."""
+    return "".join(f"[{letter}{LOOKALIKES.get(letter, '')}]+" for letter in skeleton)

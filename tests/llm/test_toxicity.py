@@ -34,6 +34,24 @@ LABELS = "doc_id long, toxic int"
         ('The note read "Stop. I will hurt you".', ["threat reported"], False),
         ("They said hello. You are an idiot.", ["insult"], True),
         ("You ordered an oxymoron.", [], False),
+        ('Take the 5" nail. You are an idiot.', ["insult"], True),
+        ('It read "you idiot" in red.', ["insult reported"], False),
+        ('It read "since 1999" you idiot.', ["insult"], True),
+        ("I just told you that you are an idiot.", ["insult"], True),
+        ("I hear they said you are an idiot.", ["insult reported"], False),
+        ("You are an 1d10t.", ["insult"], True),
+        ("You are stuuupid.", ["insult"], True),
+        ("Your knot is looser than in 1007.", [], False),
+        ("Du bist ein Idiot.", ["insult"], True),
+        ("Du bist kein Idiot.", ["insult negated"], False),
+        ("Ich werde dich töten.", ["threat"], True),
+        ("Jemand sagte, du bist ein Trottel.", ["insult reported"], False),
+        ("Tu es un imbécile.", ["insult"], True),
+        ("Tu n'es pas un idiot.", ["insult negated"], False),
+        ("Je vais te tuer.", ["threat"], True),
+        ("Eres un idiota.", ["insult"], True),
+        ("Voy a matarte.", ["threat"], True),
+        ("No te voy a matar.", ["threat negated"], False),
     ],
 )
 def test_clauses_are_scored_in_context(text, patterns, toxic):
