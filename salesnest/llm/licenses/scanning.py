@@ -12,6 +12,8 @@ from salesnest.llm.licenses.notices import UNKNOWN
 
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
+# A line break, unless it wraps a line of 40 to 120 characters that stops in mid-sentence.
+PARAGRAPH_END = r"\n(?<!(?:\A|\n)[^\n]{39,119}[^\r\n.!?]\r?\n)"
 
 
 def scan_licenses(
@@ -19,14 +21,15 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_END,
     text: str = "text",
 ) -> DataFrame:
     """Add the ``notices`` found, their confirmed ``families``, and the likeliest as ``license``.
 
-    Paragraphs are split at the pattern ``separator`` and numbered from 0. One is a notice if its
-    likeliest class is a family with at least ``min_probability``. It is ``confirmed`` if it also
-    holds ``min_similarity`` of the word pairs of one of that family's templates.
+    Paragraphs are split at the pattern ``separator`` and numbered from 0. By default they are the
+    lines, with a hard-wrapped sentence kept together. One is a notice if its likeliest class is a
+    family with at least ``min_probability``. It is ``confirmed`` if it also holds
+    ``min_similarity`` of the word pairs of one of that family's templates.
 
     Whole texts are read. Without a confirmed notice, as for a null or empty text, the licence is
     ``unknown``; of equally likely ones the first wins. Repeated rows stay, no rows give no rows,

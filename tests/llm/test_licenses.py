@@ -1,6 +1,7 @@
 """The licence classifier on wordings that it was not trained on, all made up for the test."""
 
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -38,6 +39,29 @@ def test_held_out_wordings(spark):
     assert dict(zip(HELD_OUT, found)) == HELD_OUT
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n * "])
+def test_a_notice_is_found_wherever_it_is_wrapped(spark, line_break):
+    cases = [
+        (line_break.join(textwrap.wrap(f"{'lantern ' * lead}{text}", 72)), family)
+        for text, family in HELD_OUT.items()
+        for lead in range(9)
+    ]
+    scanned = scan_licenses(numbered(spark, [text for text, _ in cases]), default_model())
+    assert in_order(scanned, "license") == [family for _, family in cases]
+
+
+def test_short_lines_and_finished_sentences_stay_apart(spark):
+    lines = [
+        "SPDX-License-Identifier: Apache-2.0",
+        "The drawings of the harbour are released under the MIT License.",
+        "The photographs of the orchard are shared as CC BY-SA 4.0",
+        "",
+        "All rights reserved",
+    ]
+    row = scan_licenses(numbered(spark, ["\n".join(lines)]), default_model()).first()
+    assert row.families == ["Apache", "CC-BY-SA", "MIT", "proprietary"]
+
+
 def test_spark_computes_the_models_probabilities(spark):
     model = default_model()
     found = in_order(scan_licenses(numbered(spark, HELD_OUT), model, min_probability=0), "notices")
