@@ -52,16 +52,38 @@ def format_preferences(
     Texts of any length are rendered whole, and other columns are ignored, whatever their names.
     """
     first, second = (
-        turns.select(
-            F.struct(quoted(key).alias("key")).alias("pair"),
-            F.col("turn").cast("long").alias("turn"),
-            text_of("role").alias("role"),
-            text_of("text").alias("text"),
-            *(F.lit(name == side).alias(name) for name in SIDES),
-        )
-        for side, turns in zip(SIDES, (chosen, rejected))
+        _messages(turns, key, F.lit(side)) for side, turns in zip(SIDES, (chosen, rejected))
     )
-    parts = _parts(first.union(second), turns_per_part)
+    return _formatted(_parts(first.union(second), turns_per_part), template, key)
+
+
+def format_preference_log(
+    turns: DataFrame,
+    template: ChatTemplate = CHATML,
+    key: str = "conv_id",
+    side: str = "side",
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``format_preferences`` for one table, whose ``side`` reads ``chosen`` or ``rejected``.
+
+    Rows with another or a null side belong to no conversation. Where both sides of a pair are
+    stored together they travel in one shuffle record, and what they share is compressed away.
+    """
+    messages = _messages(turns.where(quoted(side).isin(*SIDES)), key, quoted(side))
+    return _formatted(_parts(messages, turns_per_part), template, key)
+
+
+def _messages(turns: DataFrame, key: str, side: Column) -> DataFrame:
+    return turns.select(
+        F.struct(quoted(key).alias("key")).alias("pair"),
+        F.col("turn").cast("long").alias("turn"),
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+        *((side == name).alias(name) for name in SIDES),
+    )
+
+
+def _formatted(parts: DataFrame, template: ChatTemplate, key: str) -> DataFrame:
     shared = F.col("prompt_turns")
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     return _with_prompt_turns(parts).select(

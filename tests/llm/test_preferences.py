@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesnest.llm.preferences import ChatTemplate, format_preferences
+from salesnest.llm.preferences import ChatTemplate, format_preference_log, format_preferences
 from tests.llm.corpus import frame
 from tests.support import assert_rows, executed_plan, rows_of
 
@@ -65,6 +65,20 @@ def test_odd_conversations_equal_a_plain_loop(spark, turns_per_part):
             assert found[key, side, "mask"] == "".join(f"{text}<|im_end|>" for text in answers)
 
 
+def test_one_table_with_both_sides_gives_the_same_pairs(spark):
+    rng, sides = Random(1), ["chosen", "rejected", "draft", None]
+    rows = [
+        (key, turn, role, rng.choice(["a", "a", "a", "b", None]), side)
+        for key in (None, *range(20))
+        for turn, role in ((None, "user"), (1, "assistant"), (2, None))
+        for side in sides
+    ]
+    log = frame(spark, rows + rows[:9], f"{TURNS}, chosen string").withColumn("pair", F.lit(0))
+    expected = format_preferences(*(log.where(F.col("chosen") == side) for side in sides[:2]))
+    assert_rows(format_preference_log(log, side="chosen"), expected)
+    assert format_preference_log(log.limit(0), side="chosen").isEmpty()
+
+
 def test_an_endless_conversation_is_spread_over_tasks(spark, large_tables):
     turns = spark.range(50_000).selectExpr("1 AS conv_id", "id AS turn", "'user' role", "'a' text")
     pairs = format_preferences(turns, turns.where("turn != 30000"))
