@@ -1,7 +1,8 @@
 """Connected components by hooking and shortcutting, with contraction inside each task.
 
 Every pass hooks each node to its lowest neighbour, halves the depth of the trees and moves the
-other edges up to the parents (Liu and Tarjan, 2019). No step gathers a node's edges in one task.
+other edges up to the parents (Liu and Tarjan, 2019). No step gathers a node's edges in one task,
+and the parents, which grow with the graph, are never broadcast.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges, "edges")
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("parent")), "parents")
         hooked = (
-            edges.join(lowest.toDF("node", "above_node"), "node")
-            .join(lowest.toDF("parent", "above_parent"), "parent", "left")
+            edges.join(lowest.toDF("node", "above_node").hint("merge"), "node")
+            .join(lowest.toDF("parent", "above_parent").hint("merge"), "parent", "left")
             .withColumn("in_tree", F.col("parent") == F.col("above_node"))
         )
         if hooked.where("NOT in_tree OR above_parent IS NOT NULL").count() == 0:

@@ -64,5 +64,5 @@ def _with_group(keyed: DataFrame, shingle_words: int, max_distance: int) -> Data
     """Each row's ``key``, ``fingerprint`` and ``group``, the lowest fingerprint it reaches."""
     prints = materialize(with_fingerprint(keyed, shingle_words).drop("text"), "fingerprints")
     roots = connected_components(link_fingerprints(prints, max_distance))
-    linked = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    linked = prints.join(roots.toDF("fingerprint", "root").hint("merge"), "fingerprint", "left")
     return linked.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))

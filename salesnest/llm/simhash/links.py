@@ -4,6 +4,9 @@ Cut into ``distance // 2 + 1`` segments, two fingerprints within the distance ha
 differs in one bit at most. Each distinct segment value is indexed under its variants with one bit
 made a wildcard. A variant fits just two values, so the equality join on variants has no hot key.
 The fingerprints behind equal or joined values are then verified in tiles of bounded size.
+
+Variants and blocks are joined by merging. Spark sizes them by their compressed files, unaware that
+each value becomes dozens of variants, and would gather millions of rows to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -38,7 +41,7 @@ def link_fingerprints(
     tiles = _tiles(_close_values(values), block_size)
     for side in ("left", "right"):
         keys = ["mask", f"{side}_value", f"{side}_block"]
-        tiles = tiles.join(blocks.toDF(*keys, side), keys)
+        tiles = tiles.join(blocks.toDF(*keys, side).hint("merge"), keys)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right in (batch.columns for batch in batches):
@@ -65,7 +68,7 @@ def _close_values(values: DataFrame) -> DataFrame:
         .withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
     )
     zeros = variants.where("getbit(value, wildcard) = 0")
-    ones = variants.where("getbit(value, wildcard) = 1")
+    ones = variants.where("getbit(value, wildcard) = 1").hint("merge")
     neighbours = zeros.selectExpr("wildcard", "variant", "mask", "count AS left_count").join(
         ones.selectExpr("wildcard", "variant", "count AS right_count"), ["wildcard", "variant"]
     )
