@@ -29,7 +29,7 @@ def near_duplicate_groups(
     members = materialize(_with_group(keyed, shingle_words, max_distance), "members")
     lowest = members.groupBy("group").agg(F.min("key").alias("component_id"))
     # With both sides read from tables, adaptive execution can split a large group's rows.
-    named = members.join(materialize(lowest, "groups"), "group")
+    named = members.join(materialize(lowest, "groups").hint("merge"), "group")
     return named.select(F.col("key").alias(key), "fingerprint", "component_id")
 
 

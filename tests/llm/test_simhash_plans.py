@@ -25,3 +25,7 @@ def test_dropping_near_duplicates_broadcasts_only_the_crowded_values(docs, monke
         monkeypatch.setattr(module, "materialize", watched)
     assert dedup.drop_near_duplicates(docs).count() == 2
     assert broadcasting == {"fingerprint-blocks"}
+
+
+def test_group_ids_are_not_broadcast(docs):
+    assert "BroadcastExchange" not in executed_plan(dedup.near_duplicate_groups(docs))
