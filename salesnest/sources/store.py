@@ -14,8 +14,9 @@ from salesnest.sources.files import Folder
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.text_dump import read_dump, write_dump
 
-# The options that make the text formats lossless.
+# The options that keep documents compact in Parquet, and make the text formats lossless.
 DEFAULT_OPTIONS = {
+    "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
     "csv": {
         "header": "true",
