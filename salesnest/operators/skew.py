@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from salesnest.functions.names import quoted
 from salesnest.plans.memo import once_per_frame
-from salesnest.plans.sizing import fits_broadcast, shuffle_width
+from salesnest.plans.sizing import fits_broadcast, in_bounded_tasks, shuffle_width, tasks_for
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -22,6 +22,8 @@ MIN_SAMPLED_ROWS = 20
 HOT_TASK_SHARE = 0.5
 # Pieces are kept smaller than a task, since several may hash to the same one.
 PIECES_PER_TASK = 4
+# Large tables are judged as if divided among up to so many tasks, however few the session has.
+LARGE_TABLE_WIDTH = 200
 
 # The number of pieces for each hot key, by the key's hash.
 Pieces = dict[int, int]
@@ -33,7 +35,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Pieces:
     By their definition there are fewer than two hot keys per shuffle partition. The sample is the
     same on every run, and is drawn once for all jobs that are given the same DataFrame.
     """
-    return _sampled_hot_keys(rows, tuple(keys), shuffle_width(rows.sparkSession))
+    width = max(shuffle_width(rows.sparkSession), min(tasks_for(rows) or 0, LARGE_TABLE_WIDTH))
+    return _sampled_hot_keys(rows, tuple(keys), width)
 
 
 def spread_join(
@@ -48,6 +51,7 @@ def spread_join(
     ``few`` is broadcast if it is within the session's threshold. Otherwise each hot key of ``many``
     is split, and only the rows of ``few`` with that key are copied. Pass as ``keys_from`` the table
     that ``many`` stems from: it is cheaper to sample, and other joins can share the sample.
+    The number of tasks grows with the two sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
@@ -57,9 +61,10 @@ def spread_join(
     sampled = many if keys_from is None else keys_from
     pieces = hot_keys(sampled, keys) if _hash_alike(many, few, keys) else {}
     if not pieces:
-        return many.join(few, keys, how)
+        return many.join(in_bounded_tasks(few, keys, many), keys, how)
     many, few = _salted(many, few, keys, pieces, "_salt")
-    return many.join(few, [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    return many.join(in_bounded_tasks(few, salted, many), salted, how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

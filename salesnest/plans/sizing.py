@@ -1,10 +1,19 @@
 """What the session knows about sizes before anything runs."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesnest.functions.names import quoted
+
 # Spark's scans give a task no less than about 4 MB, which is a lot if the rows are costly.
 SMALLEST_SCAN_TASK_BYTES = 4 << 20
 SMALLEST_COSTLY_TASK_BYTES = 128 << 10
+# Compressed columns grow ten- to fiftyfold as the rows of a sort or a hash table.
+SOURCE_BYTES_PER_TASK = 4 << 20
+# What Spark gives as the size of a source that it knows nothing about.
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -35,3 +44,40 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_COSTLY_TASK_BYTES)
     return rows.repartition(tasks) if tasks > max(1, size / SMALLEST_SCAN_TASK_BYTES) else rows
+
+
+def tasks_for(*frames: DataFrame) -> int | None:
+    """How many tasks a shuffle of ``frames`` needs; None if the session's own will do.
+
+    It goes by the tables that they are read from, as estimates after a join are far too high.
+    """
+    if any(frame.isStreaming for frame in frames):
+        return None
+    spark = frames[0].sparkSession
+    sizes = {source: size for frame in frames for source, size in _source_sizes(frame).items()}
+    tasks, width = math.ceil(sum(sizes.values()) / SOURCE_BYTES_PER_TASK), shuffle_width(spark)
+    return max(tasks, width) if tasks > min(width, spark.sparkContext.defaultParallelism) else None
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], *partners: DataFrame) -> DataFrame:
+    """Divide large input by ``keys`` among more tasks as it grows, so that their size does not.
+
+    A grouping or window by these keys then needs no shuffle of its own, and in a join Spark divides
+    the ``partners`` to match. Small input is left to the session.
+    """
+    tasks = tasks_for(rows, *partners)
+    return rows.repartition(tasks, *map(quoted, keys)) if tasks else rows
+
+
+def _source_sizes(rows: DataFrame) -> dict[int, int]:
+    """The bytes of each distinct source of ``rows`` whose size is known."""
+    sources, sizes = rows._jdf.queryExecution().analyzed().collectLeaves(), {}
+    for source in map(sources.apply, range(sources.size())):
+        size = int(source.stats().sizeInBytes())
+        if size >= _UNKNOWN_SIZE:
+            continue
+        if source.nodeName() == "LogicalRDD":
+            # A checkpoint inherits the estimate of the joins that it was made from.
+            size = min(size, source.rdd().getNumPartitions() * SOURCE_BYTES_PER_TASK)
+        sizes[source.semanticHash()] = size
+    return sizes

@@ -14,7 +14,7 @@ from salesnest.model import SalesTables
 from salesnest.operators.joins import without_match
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
-from salesnest.plans.sizing import fits_broadcast
+from salesnest.plans.sizing import fits_broadcast, in_bounded_tasks
 from salesnest.reports import facts
 from salesnest.reports.margins import TOP_PRODUCTS, best_mean_margins
 
@@ -66,11 +66,15 @@ def product_sales(tables: SalesTables) -> DataFrame:
     lines = tables.order_details.select("order_number", "product_code", "quantity_ordered")
     known_order = F.col("order_number").alias("known_order")
     quantity = F.sum("quantity_ordered").alias("quantity_ordered")
-    sold = (
+    pair = ["product_code", "customer_number"]
+    per_order = (
         facts.with_order(lines, tables, [known_order, "customer_number"], "left")
-        .groupBy("product_code", "customer_number", "order_number", "known_order")
+        .groupBy(*pair, "order_number", "known_order")
         .agg(quantity)
-        .groupBy("product_code", "customer_number")
+    )
+    sold = (
+        in_bounded_tasks(per_order, pair)
+        .groupBy(*pair)
         .agg(F.count("known_order").alias("orders"), quantity)
         .groupBy("product_code")
         .agg(

@@ -2,9 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesnest import SalesTables, Store, build_session
+from salesnest.plans import sizing
 from tests import datasets
+from tests.shuffles import WIDTH
 from tests.support import LARGE_TABLES, settings
 
 
@@ -57,3 +60,24 @@ def store(spark, tmp_path) -> Store:
 def large_tables(spark):
     with settings(spark, LARGE_TABLES):
         yield
+
+
+@pytest.fixture
+def plans(spark, monkeypatch, large_tables):
+    """Treats a few kilobytes as large, and gathers the plans of all that is written."""
+    written, explain = [], spark._jvm.PythonSQLUtils.explainString
+
+    def watch(name):
+        write = getattr(DataFrameWriter, name)
+
+        def watched(writer, *arguments, **options):
+            written.append(explain(writer._df._jdf.queryExecution(), "formatted"))
+            return write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, watched)
+
+    watch("save")
+    watch("parquet")
+    monkeypatch.setattr(sizing, "SOURCE_BYTES_PER_TASK", 1500, raising=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(WIDTH)}):
+        yield written
