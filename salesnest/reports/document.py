@@ -21,6 +21,7 @@ from salesnest.operators.crosstab import with_placeholder_rows
 from salesnest.operators.joins import without_match
 from salesnest.operators.nesting import sorted_list
 from salesnest.operators.skew import spread_join
+from salesnest.plans.sizing import in_bounded_tasks
 from salesnest.reports.margins import TOP_PRODUCTS, best_mean_margins
 
 FEATURED_PRODUCT_LINES = ("Classic Cars", "Vintage Cars")
@@ -80,14 +81,29 @@ def is_foreign() -> Column:
 
 
 def product_sales(documents: SalesDocuments) -> DataFrame:
-    """Distinct orders, quantity and distinct customers per sold product."""
+    """Distinct orders, quantity and distinct customers per sold product.
+
+    Each line is entered once under its order and once under its customer, so that one grouping
+    removes the repeats of both.
+    """
+    counted = ("order_number", "customer_number")
+    keys = ["product_code", *counted]
+
+    def entry(*filled: str) -> Column:
+        names = (*counted, "quantity_ordered")
+        return F.struct(*(name if name in filled else F.lit(None).alias(name) for name in names))
+
+    both = F.array(entry("order_number", "quantity_ordered"), entry("customer_number"))
+    lines = embedded_lines(documents.orders, ["quantity_ordered"], *counted)
     sold = (
-        embedded_lines(documents.orders, ["quantity_ordered"], "order_number", "customer_number")
+        in_bounded_tasks(lines.select("product_code", F.inline(both)), keys)
+        .groupBy(*keys)
+        .agg(F.sum("quantity_ordered").alias("quantity_ordered"))
         .groupBy("product_code")
         .agg(
-            F.count_distinct("order_number").alias("number_of_orders"),
+            F.count("order_number").alias("number_of_orders"),
             sum_or_zero("quantity_ordered").alias("total_quantity_ordered"),
-            F.count_distinct("customer_number").alias("number_of_distinct_customers"),
+            F.count("customer_number").alias("number_of_distinct_customers"),
         )
     )
     products = documents.products.select("product_code", "product_name")
@@ -125,8 +141,9 @@ def line_country_orders(
     Documents without an order number count as one order together.
     """
     chosen = documents.products.where(F.col("product_line").isin(list(product_lines)))
+    lines = _lines_by_cell(documents.replacing(products=chosen), F.col("order_number"))
     cells = (
-        _lines_by_cell(documents.replacing(products=chosen), F.col("order_number"))
+        in_bounded_tasks(lines, lines.columns)
         .distinct()
         .groupBy("product_line", "country")
         .agg(F.count("*").alias("number_of_orders"))
