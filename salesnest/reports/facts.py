@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesnest.functions.money import line_value, money_or_zero, money_total
 from salesnest.model import SalesTables
 from salesnest.operators.skew import spread_join
+from salesnest.plans.sizing import in_bounded_tasks
 
 FACT_COUNTS = ("order_count", "empty_order_count", "line_count", "payment_count")
 VALUE_COLUMNS = ("quantity_ordered", "price_each")
@@ -107,11 +108,15 @@ def customer_product_lines(tables: SalesTables) -> DataFrame:
     lines, so reports on the same tables share the plan.
     """
     lines = lines_with_product(tables, ["order_number"], ["product_line"])
-    return (
+    per_order = (
         with_order(lines, tables, ["customer_number", F.lit(True).alias("is_known")], "left")
         .groupBy("order_number", "customer_number", "is_known", "product_line")
         .count()
-        .groupBy("customer_number", "product_line")
+    )
+    pair = ["customer_number", "product_line"]
+    return (
+        in_bounded_tasks(per_order, pair)
+        .groupBy(*pair)
         .agg(F.count("is_known").alias("order_count"), F.sum("count").alias("line_count"))
     )
 
