@@ -2,15 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from salesnest.documents.identity import GENERATED_COLUMNS, with_new_ids
+from salesnest.functions.arrays import list_length, or_empty
+from salesnest.functions.digests import content_digest
 from salesnest.functions.names import columns_except
-from salesnest.functions.nulls import differs, sum_or_zero
+from salesnest.functions.nulls import differs
 from salesnest.functions.orders import LISTS, document_totals
 from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
-from salesnest.operators.joins import without_match
+from salesnest.operators.picking import split_by_match
+from salesnest.operators.skew import hot_keys, spread_join
 from salesnest.plans.lineage import materialize
+from salesnest.plans.sizing import in_bounded_tasks, tasks_for
 from salesnest.sources.collection import Collection
 from salesnest.sources.store import Store
 
@@ -25,10 +30,7 @@ def sync_orders(orders: Collection, snapshot: SalesTables, reports: Store) -> Da
     ``order_changes_applied`` before anything is changed, and returned with the lists' new lengths.
     """
     differences = materialize(_differences(orders.read(), order_documents(snapshot)), "differences")
-    report = differences.select("order_number", "action")
-    for name in LISTS:
-        report = report.join(_element_changes(differences, name), "order_number", "left")
-    report = reports.write("order_changes_applied", report.fillna(0, report.columns[2:]))
+    report = reports.write("order_changes_applied", _element_changes(differences))
     if not differences.isEmpty():
         _apply(orders, differences)
     lengths = ["line_count", "payment_count"]
@@ -38,9 +40,10 @@ def sync_orders(orders: Collection, snapshot: SalesTables, reports: Store) -> Da
 
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each differing order's ``action``, its ``old`` and ``new`` form, and its stored identity."""
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        wanted.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
+    if tasks_for(stored, wanted):
+        both, order = _doubtful_forms(stored, wanted), ["_route", "order_number"]
+    else:
+        both, order = _both_forms(stored, wanted), ["order_number"]
     is_stored, content = F.col("_stored"), F.struct(*columns_except(wanted))
     identity = F.struct("_stored", *(name for name in GENERATED_COLUMNS if name in stored.columns))
     action = (
@@ -49,8 +52,7 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         .when((F.col("copies") > 1) | differs(F.col("old"), F.col("new")), "update")
     )
     return (
-        both.withColumns({name: F.sort_array(name) for name in LISTS})
-        .groupBy("order_number")
+        both.groupBy(*order)
         .agg(
             F.count_if(is_stored).alias("copies"),
             F.max(identity).alias("identity"),
@@ -59,27 +61,89 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         )
         .withColumn("action", action)
         .where(F.col("action").isNotNull())
+        .drop("_route")
     )
 
 
-def _element_changes(differences: DataFrame, name: str) -> DataFrame:
-    """Per order, the elements of the list ``name`` that only one of its two forms has."""
+def _both_forms(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents of both sides with their lists sorted, told apart by ``_stored``."""
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(
+        wanted.withColumn("_stored", F.lit(False)), allowMissingColumns=True
+    )
+    return both.withColumns({name: F.sort_array(name) for name in LISTS})
 
-    def elements(form: str, sign: int) -> DataFrame:
-        element = F.explode(F.col(form)[name]).alias("element")
-        return differences.select("order_number", element, F.lit(sign).alias("surplus"))
 
-    def total(surplus: Column, what: str) -> Column:
-        return sum_or_zero(F.greatest(surplus, F.lit(0))).alias(f"{_ELEMENTS[name]}_{what}")
+def _doubtful_forms(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """:func:`_both_forms`, less the orders that each side has once and with the same digest.
 
-    return (
-        elements("new", 1)
-        .union(elements("old", -1))
-        .groupBy("order_number", "element")
-        .agg(F.sum("surplus").alias("surplus"))
+    All forms of an order share a ``_route`` to a task. So do a customer's orders, whose copies of
+    the payments then compress, unless the customer is hot or the order has changed hands.
+    """
+    wanted = Store.scratch(wanted.sparkSession, "snapshot").write("orders", wanted)
+    both, payer = _both_forms(stored, wanted), F.xxhash64("customer_number")
+    digest = content_digest(both.select(*columns_except(wanted)).schema).alias("digest")
+    digests = both.select("order_number", "customer_number", "_stored", digest)
+    is_paired = (F.count("*") == 2) & (F.count_if("_stored") == 1)
+    doubtful = materialize(
+        in_bounded_tasks(digests, ["order_number"])
         .groupBy("order_number")
-        .agg(total(F.col("surplus"), "added"), total(-F.col("surplus"), "removed"))
+        .agg(
+            (is_paired & (F.min("digest") == F.max("digest"))).alias("_is_equal"),
+            (F.min(payer) != F.max(payer)).alias("_is_moved"),
+        )
+        .where(~F.col("_is_equal") | F.col("order_number").isNull())
+        .drop("_is_equal"),
+        "doubtful-orders",
     )
+    numbered = (split_by_match(side, doubtful, "order_number")[0] for side in (stored, wanted))
+    forms = _both_forms(*numbered).union(both.where("order_number IS NULL"))
+    moved = materialize(doubtful.where("_is_moved"), "moved-orders")
+    goes_alone = F.col("_is_moved") | F.col("order_number").isNull()
+    goes_alone |= payer.isin(list(hot_keys(both, ["customer_number"])))
+    route = F.when(goes_alone, F.xxhash64("order_number")).otherwise(payer)
+    routed = spread_join(forms, moved, "order_number", "left", both).withColumn("_route", route)
+    return in_bounded_tasks(routed, ["_route"])
+
+
+def _element_changes(differences: DataFrame) -> DataFrame:
+    """Per order, its action and the elements of each list that only one of its two forms has."""
+    shared, counts = {}, []
+    for name, label in _ELEMENTS.items():
+        # Documents without a number are not the forms of one order, so nothing is counted.
+        old, new = (
+            or_empty(F.when(F.col("order_number").isNotNull(), F.col(form)[name]))
+            for form in ("old", "new")
+        )
+        element = differences.schema["new"].dataType[name].dataType.elementType
+        shared[label] = _shared_elements(old, new, element)
+        counts.append((list_length(new) - F.col(label)).alias(f"{label}_added"))
+        counts.append((list_length(old) - F.col(label)).alias(f"{label}_removed"))
+    return differences.withColumns(shared).select("order_number", "action", *counts)
+
+
+def _shared_elements(old: Column, new: Column, element: DataType) -> Column:
+    """How many elements two lists have in common, repeats included.
+
+    Sorted together, the old copies of an element come just before the new ones that use them up.
+    """
+
+    def tagged(elements: Column, is_new: bool) -> Column:
+        tag = F.lit(is_new).alias("is_new")
+        return F.transform(elements, lambda value: F.struct(value.alias("value"), tag))
+
+    def tally(value: Column, spare: Column, shared: Column) -> Column:
+        return F.struct(value.alias("value"), spare.alias("spare"), shared.alias("shared"))
+
+    def step(before: Column, entry: Column) -> Column:
+        spare = F.when(entry["value"].eqNullSafe(before["value"]), before["spare"]).otherwise(0)
+        is_shared = entry["is_new"] & (spare > 0)
+        left = spare + F.when(entry["is_new"], -1).otherwise(1)
+        return tally(entry["value"], left, before["shared"] + is_shared.cast("int"))
+
+    entries = F.sort_array(F.concat(tagged(old, False), tagged(new, True)))
+    start = tally(F.lit(None).cast(element), F.lit(0), F.lit(0))
+    counted = F.aggregate(entries, start, step, lambda end: end["shared"])
+    return F.when(old == new, F.size(new)).otherwise(counted)
 
 
 def _apply(orders: Collection, differences: DataFrame) -> None:
@@ -88,8 +152,8 @@ def _apply(orders: Collection, differences: DataFrame) -> None:
     new = updated.unionByName(inserted, allowMissingColumns=True)
 
     def revised(stored: DataFrame) -> DataFrame:
-        equal = without_match(stored.dropna(subset="order_number"), differences, "order_number")
-        return equal.unionByName(new, allowMissingColumns=True)
+        _, equal = split_by_match(stored, differences, "order_number")
+        return equal.dropna(subset="order_number").unionByName(new, allowMissingColumns=True)
 
     if differences.where("order_number IS NULL").isEmpty():
         section = orders.section(differences, "order_number")
