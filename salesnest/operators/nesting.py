@@ -16,6 +16,7 @@ from salesnest.functions.arrays import or_empty
 from salesnest.functions.names import columns_except, quoted
 from salesnest.operators.ordering import with_running_total
 from salesnest.operators.skew import spread_join
+from salesnest.plans.sizing import in_bounded_tasks
 
 
 def embed_many(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
@@ -155,7 +156,7 @@ def unwind(
 def _child_lists(children: DataFrame, parent_keys: DataFrame, key: str, name: str) -> DataFrame:
     wanted = spread_join(children, parent_keys, key, "left_semi")
     element = F.struct(*columns_except(children, key))
-    return wanted.groupBy(key).agg(sorted_list(element).alias(name))
+    return in_bounded_tasks(wanted, [key]).groupBy(key).agg(sorted_list(element).alias(name))
 
 
 def _with_list(joined: DataFrame, parents: DataFrame, name: str) -> DataFrame:
