@@ -16,6 +16,7 @@ from salesnest.migration.embedding import order_documents
 from salesnest.model import SalesTables
 from salesnest.operators.joins import without_match
 from salesnest.operators.nesting import extend_lists
+from salesnest.operators.picking import split_by_match
 from salesnest.operators.skew import spread_join
 from salesnest.operators.unions import union_all
 from salesnest.plans.lineage import materialize
@@ -80,13 +81,13 @@ def apply_changes(orders: Collection, changes: DataFrame, tables: SalesTables) -
     news = _unless_outdated(materialize(latest_changes(changes), "latest-changes"), orders)
     section = orders.section(news, "order_number")
     living = news.where(~F.col("is_deleted")).select("order_number", *ORDER_COLUMNS)
-    changed = materialize(_changed_documents(section.documents, living, orders), "changed-orders")
+    touched, untouched = split_by_match(section.documents, news, "order_number")
+    changed = materialize(_changed_documents(touched, living, orders), "changed-orders")
     is_new, has_new_payer = F.col("_is_new"), F.col("_has_new_payer")
     unpaid = changed.where(has_new_payer)
     new = extend_lists(changed.where(is_new), tables.order_details, "order_number", "order_details")
     lined = new.unionByName(unpaid.where(~is_new))
     paid = extend_lists(lined, tables.payments, "customer_number", "payments", unpaid)
-    untouched = without_match(section.documents, news, "order_number")
     parts = (untouched, paid, changed.where(~has_new_payer))
     orders.replace(section, union_all(part.drop("_is_new", "_has_new_payer") for part in parts))
 

@@ -36,6 +36,12 @@ def test_a_large_migration_is_accepted_in_more_tasks(spark, odd_folder, plans):
     assert "product_code, order_number, customer_number" in widened(shuffles(plans))
 
 
+def test_a_merge_shuffles_only_the_changed_documents(run):
+    found = run("migrate_upsert_changes")
+    assert "_file, _block" in widened(with_documents(found))
+    assert all(tasks > WIDTH for _, _, tasks in with_documents(found))
+
+
 def test_consolidation_gathers_lists_in_more_tasks(spark, odd_folder, plans):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         QUERIES["consolidate_order_stores"](spark, odd_folder)
