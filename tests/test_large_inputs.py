@@ -47,3 +47,7 @@ def test_consolidation_gathers_lists_in_more_tasks(spark, odd_folder, plans):
         QUERIES["consolidate_order_stores"](spark, odd_folder)
     lines = [shuffle for shuffle in shuffles(plans) if "price_each" in shuffle[0]]
     assert widened(lines) == {"order_number"}
+
+
+def test_payments_are_added_in_more_tasks(run):
+    assert widened(with_documents(run("migrate_refresh_payments"))) == {"customer_number"}
