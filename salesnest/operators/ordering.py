@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesnest.functions.names import columns_except
 from salesnest.operators.skew import hot_keys
 from salesnest.plans.lineage import pin_partitions
-from salesnest.plans.sizing import shuffle_width
+from salesnest.plans.sizing import in_bounded_tasks, shuffle_width, tasks_for
 
 # Spark numbers its files with five digits; with more ranges their names would sort wrongly.
 MAX_RANGES = 100_000
@@ -64,7 +64,7 @@ def with_running_total(
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     if not hot_keys(rows if keys_from is None else keys_from, group):
-        return rows.withColumn(name, total_so_far(*group))
+        return in_bounded_tasks(rows, group).withColumn(name, total_so_far(*group))
 
     # As a struct, a null group equals itself in the join below.
     ranges = pin_partitions(_in_ranges(rows, [*group, *order])).withColumns(
@@ -88,6 +88,6 @@ def with_running_total(
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range-partition the rows. The partition they come from divides long runs of equal rows."""
-    count = min(shuffle_width(rows.sparkSession), MAX_RANGES)
+    count = min(tasks_for(rows) or shuffle_width(rows.sparkSession), MAX_RANGES)
     marked = rows.withColumn("_origin", F.spark_partition_id())
     return marked.repartitionByRange(count, *order, "_origin").drop("_origin")

@@ -51,3 +51,8 @@ def test_consolidation_gathers_lists_in_more_tasks(spark, odd_folder, plans):
 
 def test_payments_are_added_in_more_tasks(run):
     assert widened(with_documents(run("migrate_refresh_payments"))) == {"customer_number"}
+
+
+def test_lines_are_paged_in_more_tasks_even_if_the_orders_are_broadcast(spark, run):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "order_number" in widened(run("migrate_order_line_pages"))
