@@ -56,3 +56,7 @@ def test_payments_are_added_in_more_tasks(run):
 def test_lines_are_paged_in_more_tasks_even_if_the_orders_are_broadcast(spark, run):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "order_number" in widened(run("migrate_order_line_pages"))
+
+
+def test_the_table_of_payments_gets_more_tasks(run):
+    assert "customer_number, product_line" in widened(run("rel_line_country_paid"))
