@@ -18,12 +18,14 @@ from salesnest.model import SalesTables
 from salesnest.operators.ordering import with_running_total
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
+from salesnest.plans.sizing import in_bounded_tasks
 from salesnest.reports import facts
 
 SUGGESTIONS = 5
 # How many purchases' worth of evidence everyone's taste counts for.
 PRIOR_PURCHASES = 3.0
 WHOLE_CATALOGUE = "all"
+_PURCHASE = ["customer_number", "product_code"]
 
 
 def purchase_history(tables: SalesTables, cutoff: date) -> DataFrame:
@@ -31,14 +33,16 @@ def purchase_history(tables: SalesTables, cutoff: date) -> DataFrame:
     earlier = tables.customer_orders.where(F.col("order_date") < cutoff)
     lines = facts.lines_with_product(tables, ["order_number", "product_code"], ["product_line"])
     lines = facts.with_order(lines, tables.replacing(customer_orders=earlier), ["customer_number"])
-    return facts.with_customer(lines.drop("order_number").distinct(), tables, [])
+    purchases = in_bounded_tasks(lines.drop("order_number"), _PURCHASE).distinct()
+    return facts.with_customer(purchases, tables, [])
 
 
 def suggest_products(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each customer in ``history``, the ``count`` best products that only others bought."""
     history = materialize(history, "purchase-history")
+    shelved = history.select("customer_number", _each_shelf())
     owned = (
-        history.select("customer_number", _each_shelf())
+        in_bounded_tasks(shelved, shelved.columns)
         .groupBy("customer_number", "shelf")
         .agg(F.count("*").alias("owned"))
     )
@@ -46,11 +50,15 @@ def suggest_products(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     places = owned.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
     own_taste = F.when(is_catalogue, 0).otherwise(F.col("owned") * F.col("shelf_share"))
     best_first = Window.partitionBy("customer_number").orderBy(F.desc("weight"), "product_code")
-    return (
-        spread_join(places, materialize(_shelves(history), "shelf-places"), ["shelf", "place"])
-        .groupBy("customer_number", "product_code")
+    offers = spread_join(places, materialize(_shelves(history), "shelf-places"), ["shelf", "place"])
+    candidates = (
+        in_bounded_tasks(offers, _PURCHASE)
+        .groupBy(*_PURCHASE)
         .agg(F.max(own_taste + PRIOR_PURCHASES * F.col("overall_share")).alias("weight"))
-        .join(history, ["customer_number", "product_code"], "left_anti")
+        .join(history, _PURCHASE, "left_anti")
+    )
+    return (
+        in_bounded_tasks(candidates, ["customer_number"])
         .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= count)
         .join(owned.where(is_catalogue), "customer_number")

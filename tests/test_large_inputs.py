@@ -60,3 +60,12 @@ def test_lines_are_paged_in_more_tasks_even_if_the_orders_are_broadcast(spark, r
 
 def test_the_table_of_payments_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("rel_line_country_paid"))
+
+
+def test_suggestions_are_the_same_in_more_tasks(spark, odd_folder, request):
+    expected = sorted(QUERIES["learn_product_recommendations"](spark, odd_folder).collect())
+    request.getfixturevalue("plans")
+    found = QUERIES["learn_product_recommendations"](spark, odd_folder)
+    keys = widened(shuffles([executed_plan(found)]))
+    assert {"customer_number, product_code", "customer_number"} <= keys
+    assert sorted(found.collect()) == expected
