@@ -69,3 +69,7 @@ def test_suggestions_are_the_same_in_more_tasks(spark, odd_folder, request):
     keys = widened(shuffles([executed_plan(found)]))
     assert {"customer_number, product_code", "customer_number"} <= keys
     assert sorted(found.collect()) == expected
+
+
+def test_the_contingency_table_gets_more_tasks(run):
+    assert "customer_number, product_line" in widened(run("line_country_independence"))
