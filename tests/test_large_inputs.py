@@ -73,3 +73,7 @@ def test_suggestions_are_the_same_in_more_tasks(spark, odd_folder, request):
 
 def test_the_contingency_table_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("line_country_independence"))
+
+
+def test_the_table_of_orders_gets_more_tasks(run):
+    assert "customer_number, product_line" in widened(run("rel_line_country_orders"))
