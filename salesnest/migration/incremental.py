@@ -54,8 +54,9 @@ def add_lines(orders: Collection, lines: DataFrame, unmatched: Collection, batch
     if orders.pending([batch]):
         section = orders.section(lines, "order_number")
         unmatched.write(without_match(lines, section.documents, "order_number"), "append", [batch])
-        extended = extend_lists(section.documents, lines, "order_number", "order_details")
-        orders.replace(section, extended, [batch])
+        touched, untouched = split_by_match(section.documents, lines, "order_number")
+        extended = extend_lists(touched, lines, "order_number", "order_details", section.documents)
+        orders.replace(section, extended.unionByName(untouched), [batch])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -77,3 +77,7 @@ def test_the_contingency_table_gets_more_tasks(run):
 
 def test_the_table_of_orders_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("rel_line_country_orders"))
+
+
+def test_late_lines_are_joined_only_to_the_documents_picked_for_them(run):
+    assert "_file, _block" in widened(run("stream_embed_late_lines"))
