@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesnest.migration.embedding import order_documents, restricted_to
 from salesnest.model import SalesTables
+from salesnest.plans.sizing import tasks_for
 from salesnest.sources.collection import Batch, Collection
 from salesnest.sources.partitioning import BY_ORDER_MONTH, UNDATED
 
@@ -40,7 +41,10 @@ def migrate_by_month(
         documents = order_documents(restricted_to(tables, share))
         # Documents that no earlier step wrote would be doubled, so the first step refuses them.
         mode = "error" if waiting == months else "append"
-        orders.write(documents, mode, [Batch(month) for month in step], BY_ORDER_MONTH)
+        # A large step is built in tasks of bounded size, and regrouping it by month would shuffle
+        # every copy of the payments.
+        regroup = tasks_for(documents) is None
+        orders.write(documents, mode, [Batch(month) for month in step], BY_ORDER_MONTH, regroup)
         waiting = waiting[len(step) :]
     return waiting
 

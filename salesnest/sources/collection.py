@@ -122,27 +122,35 @@ class Collection:
         mode: str = "error",
         batches: Sequence[Batch] = (),
         partitioning: Partitioning | None = None,
+        regroup: bool = True,
     ) -> None:
         """Store documents, unless all ``batches`` were written before.
 
         Appended documents follow the stored partitioning. Overwriting starts afresh, and so
-        forgets the earlier batches; :meth:`rewrite` remembers them.
+        forgets the earlier batches; :meth:`rewrite` remembers them. Without ``regroup``, documents
+        are not shuffled by folder first, and each task writes a file into each of its folders.
         """
         if batches and not self.pending(batches):
             return
         self.check_writable(mode)
         if mode == "overwrite" or not self.exists():
             old = [*self._folder.files(), *self._folder.files(NOTES)]
-            self._store(documents, StructType(), partitioning, {}, batches, old)
+            self._store(documents, StructType(), partitioning, {}, batches, old, regroup)
         else:
-            self.replace(Section(documents.limit(0), ()), documents, batches)
+            self.replace(Section(documents.limit(0), ()), documents, batches, regroup)
 
-    def replace(self, old: Section, documents: DataFrame, batches: Sequence[Batch] = ()) -> None:
+    def replace(
+        self,
+        old: Section,
+        documents: DataFrame,
+        batches: Sequence[Batch] = (),
+        regroup: bool = True,
+    ) -> None:
         """Store documents in place of a section, unless all ``batches`` were written before."""
         if not batches or self.pending(batches):
             self.check_writable("append")
             layout, applied = self._partitioning(), self._record().batches
-            self._store(documents, self.schema(), layout, applied, batches, old.files)
+            self._store(documents, self.schema(), layout, applied, batches, old.files, regroup)
 
     def rewrite(self, documents: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Store a repaired, compacted or newly divided form of the whole collection."""
@@ -157,6 +165,7 @@ class Collection:
         applied: dict[str, int],
         batches: Sequence[Batch],
         replaced: Sequence[str],
+        regroup: bool = True,
     ) -> None:
         documents = _with_columns_of(documents, stored)
         schema = documents.schema.toNullable()
@@ -164,7 +173,7 @@ class Collection:
         writer = documents.write
         if partitioning:
             divided = documents.withColumn(partitioning.name, partitioning.value())
-            writer = divided.hint("rebalance", partitioning.name).write
+            writer = (divided.hint("rebalance", partitioning.name) if regroup else divided).write
             writer = writer.partitionBy(partitioning.name)
         writer = writer.format(self._format).options(**self._options)
         if batches or replaced:

@@ -81,3 +81,8 @@ def test_the_table_of_orders_gets_more_tasks(run):
 
 def test_late_lines_are_joined_only_to_the_documents_picked_for_them(run):
     assert "_file, _block" in widened(run("stream_embed_late_lines"))
+
+
+def test_a_large_step_of_months_shuffles_no_payment_copies(run):
+    found = run("migrate_resume")
+    assert found and not with_documents(found)
