@@ -118,12 +118,10 @@ def migrate_refresh_payments(
 
 
 def publish_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the collections as JSON Lines before and after a merge; list what a reader finds.
-
-    The files are gzipped, as JSON spells out every field name and each order's copy of payments.
-    """
+    """Publish the collections as JSON Lines before and after a merge; list what a reader finds."""
     tables, stored = SalesTables.in_folder(spark, folder), Store.scratch(spark, "collections")
     location, archive = (scratch_folder(spark, label) for label in ("published", "unpublished"))
+    # Compressed, as JSON spells out every field name and each order's copy of the payments.
     target = Store(spark, location, "json", {"compression": "gzip"}, archive)
     full.publish(full.migrate(tables, stored), target)
     changes = Store(spark, folder).read("order_changes")

@@ -79,7 +79,9 @@ def _doubtful_forms(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     All forms of an order share a ``_route`` to a task. So do a customer's orders, whose copies of
     the payments then compress, unless the customer is hot or the order has changed hands.
     """
-    wanted = Store.scratch(wanted.sparkSession, "snapshot").write("orders", wanted)
+    snapshot = Store.scratch(wanted.sparkSession, "snapshot").collection("orders")
+    snapshot.write(wanted)
+    wanted = snapshot.read()
     both, payer = _both_forms(stored, wanted), F.xxhash64("customer_number")
     digest = content_digest(both.select(*columns_except(wanted)).schema).alias("digest")
     digests = both.select("order_number", "customer_number", "_stored", digest)

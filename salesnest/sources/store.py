@@ -14,9 +14,8 @@ from salesnest.sources.files import Folder
 from salesnest.sources.schemas import SCHEMAS
 from salesnest.sources.text_dump import read_dump, write_dump
 
-# The options that keep documents compact in Parquet, and make the text formats lossless.
+# The options that make the text formats lossless.
 DEFAULT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
     "csv": {
         "header": "true",
@@ -27,6 +26,8 @@ DEFAULT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# Documents repeat whole lists, which zstd packs far better than the default codec.
+DOCUMENT_OPTIONS = {"parquet": {"compression": "zstd"}}
 UNTYPED_FORMATS = ("csv", "json")
 
 
@@ -61,7 +62,8 @@ class Store:
     def collection(self, name: str) -> Collection:
         """A table that can be appended to, updated and superseded."""
         archive = f"{self.archive or self.path('_archive')}/{name}"
-        return Collection(self.spark, self.path(name), self.format, self.options_for(name), archive)
+        options = DOCUMENT_OPTIONS.get(self.format, {}) | self.options_for(name)
+        return Collection(self.spark, self.path(name), self.format, options, archive)
 
     def read(
         self, name: str, schema: StructType | None = None, discover: bool = True
