@@ -35,15 +35,17 @@ def embed_shared(
     key: str,
     name: str,
     keys_from: DataFrame | None = None,
+    bulky: bool = False,
 ) -> DataFrame:
     """Like :func:`embed_many`, where any number of parents may have the same key.
 
     Each list is built once and copied to its parents by the last join, so the copies are never
-    shuffled. ``keys_from`` is a cheaper table with exactly the parents' keys.
+    shuffled. ``keys_from`` is a cheaper table with exactly the parents' keys. Parents that are
+    ``bulky`` are not sorted for that join; see :func:`spread_join`.
     """
     keys = parents if keys_from is None else keys_from
     lists = _child_lists(children, keys.select(key).distinct(), key, name)
-    return _with_list(spread_join(parents, lists, key, "left", keys), parents, name)
+    return _with_list(spread_join(parents, lists, key, "left", keys, bulky), parents, name)
 
 
 def with_empty_list(parents: DataFrame, child_schema: StructType, key: str, name: str) -> DataFrame:
@@ -59,12 +61,16 @@ def extend_lists(
     name: str,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge further children into the parents' list ``name`` and sort it; other lists stay."""
+    """Merge further children into the parents' list ``name`` and sort it; other lists stay.
+
+    Copies of a list take next to no room in a file but their full size in a task, so the parents
+    are joined as bulky rows.
+    """
     fields = parents.schema[name].dataType.elementType.names
     if set(children.columns) != {key, *fields}:
         raise ValueError(f"The elements of {name} hold {fields}, not {children.columns}.")
     further = children.select(key, *map(quoted, fields))
-    extended = embed_shared(parents, further, key, "_further", keys_from)
+    extended = embed_shared(parents, further, key, "_further", keys_from, bulky=True)
     merged = F.sort_array(F.concat(or_empty(name), "_further"))
     lists = F.when(F.size("_further") > 0, merged).otherwise(F.col(name))
     return extended.withColumn(name, lists).drop("_further")

@@ -14,7 +14,13 @@ from pyspark.sql import types as T
 
 from salesnest.functions.names import quoted
 from salesnest.plans.memo import once_per_frame
-from salesnest.plans.sizing import fits_broadcast, in_bounded_tasks, shuffle_width, tasks_for
+from salesnest.plans.sizing import (
+    as_bounded_lookup,
+    fits_broadcast,
+    in_bounded_tasks,
+    shuffle_width,
+    tasks_for,
+)
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -45,13 +51,15 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    bulky: bool = False,
 ) -> DataFrame:
     """``many.join(few, on, how)``, where ``few`` has few rows per key and ``many`` any number.
 
     ``few`` is broadcast if it is within the session's threshold. Otherwise each hot key of ``many``
     is split, and only the rows of ``few`` with that key are copied. Pass as ``keys_from`` the table
     that ``many`` stems from: it is cheaper to sample, and other joins can share the sample.
-    The number of tasks grows with the two sides.
+    The number of tasks grows with the two sides. If ``many`` is ``bulky``, far larger than its
+    files suggest, it passes through those tasks without being sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
@@ -60,11 +68,12 @@ def spread_join(
         return many.join(F.broadcast(few), keys, how)
     sampled = many if keys_from is None else keys_from
     pieces = hot_keys(sampled, keys) if _hash_alike(many, few, keys) else {}
+    divided = as_bounded_lookup if bulky else in_bounded_tasks
     if not pieces:
-        return many.join(in_bounded_tasks(few, keys, many), keys, how)
+        return many.join(divided(few, keys, many), keys, how)
     many, few = _salted(many, few, keys, pieces, "_salt")
     salted = [*keys, "_salt"]
-    return many.join(in_bounded_tasks(few, salted, many), salted, how).drop("_salt")
+    return many.join(divided(few, salted, many), salted, how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

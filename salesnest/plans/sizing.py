@@ -1,7 +1,7 @@
 """What the session knows about sizes before anything runs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +69,28 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], *partners: DataFrame)
     return rows.repartition(tasks, *map(quoted, keys)) if tasks else rows
 
 
+def as_bounded_lookup(rows: DataFrame, keys: Sequence[str], partner: DataFrame) -> DataFrame:
+    """Like :func:`in_bounded_tasks`, for a join whose tasks hold only their share of ``rows``.
+
+    ``partner`` passes through row by row, unsorted. As a hash table cannot spill, rows from a
+    source of unknown size are still joined by merging.
+    """
+    divided = in_bounded_tasks(rows, keys, partner)
+    if divided is rows:
+        return rows
+    is_sized = all(int(source.stats().sizeInBytes()) < _UNKNOWN_SIZE for source in _sources(rows))
+    return divided.hint("shuffle_hash") if is_sized else divided
+
+
+def _sources(rows: DataFrame) -> Iterator:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return map(leaves.apply, range(leaves.size()))
+
+
 def _source_sizes(rows: DataFrame) -> dict[int, int]:
     """The bytes of each distinct source of ``rows`` whose size is known."""
-    sources, sizes = rows._jdf.queryExecution().analyzed().collectLeaves(), {}
-    for source in map(sources.apply, range(sources.size())):
+    sizes = {}
+    for source in _sources(rows):
         size = int(source.stats().sizeInBytes())
         if size >= _UNKNOWN_SIZE:
             continue

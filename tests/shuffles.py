@@ -1,4 +1,4 @@
-"""Reading the shuffles out of plans."""
+"""Reading the shuffles and sorts out of plans."""
 
 import re
 
@@ -13,6 +13,13 @@ def shuffles(plans) -> list[tuple[set[str], str, int]]:
     return [(set(columns.split(", ")), keys, int(tasks)) for columns, keys, tasks in found]
 
 
+def sorted_columns(plans) -> list[set[str]]:
+    """The columns that each sort has to hold."""
+    text = re.sub(r"#\d+L?", "", "".join(plans))
+    found = re.findall(r"\) Sort\b.*\nInput \[\d+\]: \[(.*)\]", text)
+    return [set(columns.split(", ")) for columns in found]
+
+
 def widened(found) -> set[str]:
     """The keys of the shuffles that got more tasks than the session has."""
     return {keys for _, keys, tasks in found if tasks > WIDTH}

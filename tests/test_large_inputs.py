@@ -3,7 +3,8 @@
 import pytest
 
 from salesnest.catalog import all_queries, defining_sql
-from tests.shuffles import WIDTH, shuffles, widened, with_documents
+from salesnest.operators import skew
+from tests.shuffles import WIDTH, shuffles, sorted_columns, widened, with_documents
 from tests.support import assert_matches_sql, executed_plan, settings
 
 QUERIES = all_queries()
@@ -53,6 +54,22 @@ def test_payments_are_added_in_more_tasks(run):
     assert widened(with_documents(run("migrate_refresh_payments"))) == {"customer_number"}
 
 
+@pytest.mark.parametrize("pieces", [{}, {0: 2}], ids=["plain", "salted"])
+def test_payments_are_added_without_sorting_the_stored_documents(run, plans, monkeypatch, pieces):
+    monkeypatch.setattr(skew, "hot_keys", lambda rows, keys: pieces)
+    run("migrate_refresh_payments")
+    orders = [columns for columns in sorted_columns(plans) if "order_number" in columns]
+    assert orders and not any("payments" in columns for columns in orders)
+
+
+def test_a_side_of_unknown_size_is_not_held_in_a_hash_table(spark, odd_folder, plans):
+    documents = spark.read.parquet(f"{odd_folder}/order_docs.parquet")
+    unsized = spark.createDataFrame([(1, 2)], "customer_number long, rank long")
+    plan = executed_plan(skew.spread_join(documents, unsized, "customer_number", bulky=True))
+    assert widened(shuffles([plan])) == {"customer_number"}
+    assert "SortMergeJoin" in plan
+
+
 def test_lines_are_paged_in_more_tasks_even_if_the_orders_are_broadcast(spark, run):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "order_number" in widened(run("migrate_order_line_pages"))
