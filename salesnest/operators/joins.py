@@ -1,10 +1,11 @@
-"""Natural joins, and tests for the existence of a match."""
+"""Natural joins, joins in tasks of bounded size, and tests for the existence of a match."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesnest.functions.names import columns_except
 from salesnest.operators.skew import many_to_many_join, spread_join
+from salesnest.plans.sizing import fits_broadcast, fits_task, in_bounded_tasks, tasks_for
 
 
 def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -21,6 +22,16 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return many_to_many_join(left, right, shared)
 
 
+def bounded_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``left.join(right, key, how)`` in more tasks as the two grow, where no key is hot.
+
+    On large input ``right`` is broadcast only if it is no more than a task would hold anyway.
+    """
+    if tasks_for(left, right) and not (fits_broadcast(right) and fits_task(right)):
+        right = in_bounded_tasks(right, [key], left).hint("merge")
+    return left.join(right, key, how)
+
+
 def with_match(rows: DataFrame, others: DataFrame, key: str, unique: bool = False) -> DataFrame:
     """The rows whose ``key`` some row of ``others`` has.
 

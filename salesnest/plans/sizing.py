@@ -37,6 +37,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def fits_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` is no more than one task's share of a large shuffle."""
+    return estimated_bytes(rows) <= SOURCE_BYTES_PER_TASK
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Share out an input too small to occupy every core, ahead of costly work on each row."""
     if rows.isStreaming:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesTables
-from salesnest.operators.joins import without_match
+from salesnest.operators.joins import bounded_join, without_match
 from salesnest.operators.skew import spread_join
 from salesnest.plans.lineage import materialize
 from salesnest.plans.sizing import fits_broadcast, in_bounded_tasks
@@ -118,7 +118,8 @@ def line_country_orders(tables: SalesTables) -> DataFrame:
 
 def line_country_paid(tables: SalesTables) -> DataFrame:
     """Payments per product line and customer country. A payment counts once per line."""
-    buyers = _buyers(tables).join(facts.payments_per_customer(tables), "customer_number", "left")
+    payments = facts.payments_per_customer(tables)
+    buyers = bounded_join(_buyers(tables), payments, "customer_number", "left")
     paid = F.col("paid") * F.col("line_count")
     return _line_country_table(tables, buyers, paid, "total_amount", "double")
 
@@ -190,7 +191,7 @@ def _line_country_table(
     tables: SalesTables, buyers: DataFrame, term: Column, name: str, result_type: str
 ) -> DataFrame:
     """Sum ``term`` per cell. Unsold products and unknown buyers make a cell without a country."""
-    sold = facts.customer_product_lines(tables).join(buyers, "customer_number", "left")
+    sold = bounded_join(facts.customer_product_lines(tables), buyers, "customer_number", "left")
     products = tables.products.select("product_code", "product_line")
     unsold = without_match(products, tables.order_details, "product_code", unique=True)
     return (

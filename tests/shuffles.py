@@ -25,6 +25,11 @@ def widened(found) -> set[str]:
     return {keys for _, keys, tasks in found if tasks > WIDTH}
 
 
+def carrying(found, key: str, column: str) -> list[int]:
+    """The number of tasks of each shuffle by ``key`` that carries ``column``."""
+    return [tasks for columns, keys, tasks in found if keys == key and column in columns]
+
+
 def with_documents(found) -> list:
     """The shuffles that carry orders with their copies of the payments."""
     return [shuffle for shuffle in found if {"order_number", "payments"} <= shuffle[0]]

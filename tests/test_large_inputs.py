@@ -4,7 +4,7 @@ import pytest
 
 from salesnest.catalog import all_queries, defining_sql
 from salesnest.operators import skew
-from tests.shuffles import WIDTH, shuffles, sorted_columns, widened, with_documents
+from tests.shuffles import WIDTH, carrying, shuffles, sorted_columns, widened, with_documents
 from tests.support import assert_matches_sql, executed_plan, settings
 
 QUERIES = all_queries()
@@ -79,6 +79,12 @@ def test_the_table_of_payments_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("rel_line_country_paid"))
 
 
+def test_sales_meet_their_buyers_and_payments_in_more_tasks(run):
+    found = run("rel_line_country_paid")
+    for column in ("line_count", "country", "paid"):
+        assert min(carrying(found, "customer_number", column)) > WIDTH
+
+
 def test_suggestions_are_the_same_in_more_tasks(spark, odd_folder, request):
     expected = sorted(QUERIES["learn_product_recommendations"](spark, odd_folder).collect())
     request.getfixturevalue("plans")
