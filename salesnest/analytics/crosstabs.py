@@ -7,6 +7,7 @@ from salesnest.functions.money import line_value, money_total
 from salesnest.functions.nulls import sum_or_zero
 from salesnest.model import SalesTables
 from salesnest.operators.crosstab import full_grid
+from salesnest.operators.joins import bounded_join
 from salesnest.plans.lineage import materialize
 from salesnest.reports.facts import VALUE_COLUMNS, customer_product_lines, lines_with_product
 
@@ -52,9 +53,9 @@ def line_country_independence(tables: SalesTables) -> DataFrame:
     The squared residuals add up to the table's chi-square statistic.
     """
     cell = ["product_line", "country"]
+    buyers = tables.customers.select("customer_number", "country")
     observed = materialize(
-        customer_product_lines(tables)
-        .join(tables.customers.select("customer_number", "country"), "customer_number")
+        bounded_join(customer_product_lines(tables), buyers, "customer_number")
         .dropna(subset=cell)
         .groupBy(*cell)
         .agg(F.sum("order_count").alias("observed")),

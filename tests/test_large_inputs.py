@@ -98,6 +98,12 @@ def test_the_contingency_table_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("line_country_independence"))
 
 
+def test_the_contingency_table_looks_up_countries_in_more_tasks(run):
+    found = run("line_country_independence")
+    for column in ("order_count", "country"):
+        assert min(carrying(found, "customer_number", column)) > WIDTH
+
+
 def test_the_table_of_orders_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("rel_line_country_orders"))
 
