@@ -59,5 +59,5 @@ def _existence_join(
     rows: DataFrame, others: DataFrame, key: str, how: str, unique: bool
 ) -> DataFrame:
     keys = others.select(key).distinct()
-    joined = rows.join(keys, key, how) if unique else spread_join(rows, keys, key, how)
+    joined = bounded_join(rows, keys, key, how) if unique else spread_join(rows, keys, key, how)
     return joined.select(*columns_except(rows))

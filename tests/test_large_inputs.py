@@ -108,6 +108,12 @@ def test_the_table_of_orders_gets_more_tasks(run):
     assert "customer_number, product_line" in widened(run("rel_line_country_orders"))
 
 
+def test_unsold_products_are_found_in_more_tasks(run):
+    found = run("rel_line_country_orders")
+    assert min(carrying(found, "product_code", "product_line")) > WIDTH
+    assert min(carrying(found, "customer_number", "order_count")) > WIDTH
+
+
 def test_late_lines_are_joined_only_to_the_documents_picked_for_them(run):
     assert "_file, _block" in widened(run("stream_embed_late_lines"))
 
